@@ -1,0 +1,52 @@
+"""General DataFrame helpers that keep plans cheap and safe under skew."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# At a few fixed-width key columns per row, this many rows make a hash table of some 50 MB.
+BROADCAST_ROW_LIMIT = 500_000
+
+
+def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per ``key``: the first in ``order``.
+
+    Spark applies the limit in each input partition before the shuffle, so a key that repeats
+    without bound sends one row per partition to its reducer.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")
+
+
+def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the last in ``order``, where null comes before any value."""
+    return keep_first(rows, key, [F.desc_nulls_last(name) for name in order])
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    After ``withColumns`` the optimizer may copy an expression into every later filter and lambda
+    that names it, which would parse a file once per use. It never copies a generator's output.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of a scan that has too few partitions; leave a large one alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def broadcast_if_small(keys: DataFrame, at_most: int) -> DataFrame:
+    """Broadcast ``keys`` if its counted bound of ``at_most`` rows allows; else let it shuffle."""
+    return F.broadcast(keys) if at_most <= BROADCAST_ROW_LIMIT else keys

@@ -1,0 +1,89 @@
+"""Look at landed files without trusting them: their bytes, encodings and column layouts."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.logic import first_case
+from loadcurve.functions.text import split_lines
+from loadcurve.operators.archive import walk_months
+from loadcurve.operators.frames import compute_once
+from loadcurve.sources.monthly import HEADER_LINE
+
+PREVIEW_LINES = 3
+
+# Gives every byte one character, so that bytes can be searched and cut before they are decoded.
+_BYTEWISE = "ISO-8859-1"
+
+
+def _top_lines(text: Column, count: int) -> Column:
+    return split_lines(F.regexp_extract(text, rf"\A(?:[^\n]*+\n?){{{count}}}", 0))
+
+
+def _field_count(line: Column) -> Column:
+    return F.regexp_count(line, F.lit(",")) + 1
+
+
+def profile_files(captures: DataFrame) -> DataFrame:
+    """Replace ``content`` by its size, line ends, possible encodings and first lines."""
+    content, raw, preview = F.col("content"), F.col("raw"), F.col("preview")
+    texts = {
+        "utf-8": F.try_validate_utf8(content.cast("string")),
+        CP932: decode_strictly(content, CP932),
+        "shift_jis": decode_strictly(content, "shift_jis"),
+    }
+    files = compute_once(
+        captures.where(content.isNotNull()), raw=F.decode(content, _BYTEWISE), **texts
+    )
+    files = compute_once(files, preview=_top_lines(F.coalesce(*texts), PREVIEW_LINES))
+
+    def fields_in(line_no: int) -> Column:
+        fields = F.coalesce(_field_count(F.get(preview, line_no - 1)), F.lit(0))
+        return F.when(preview.isNotNull(), fields).alias(f"fields_line{line_no}")
+
+    open_last_line = ((raw != "") & ~raw.endswith("\n")).cast("bigint")
+    ending = first_case((raw.contains("\r\n"), "CRLF"), (raw.contains("\n"), "LF"), otherwise="none")
+    return files.select(
+        *(name for name in captures.columns if name != "content"),
+        F.octet_length(content).cast("bigint").alias("byte_count"),
+        (F.regexp_count(raw, F.lit("\n")) + open_last_line).alias("line_count"),
+        ending.alias("line_ending"),
+        *(F.col(name).isNotNull().alias(f"is_{name.replace('-', '')}") for name in texts),
+        first_case(*((F.col(name).isNotNull(), name) for name in texts)).alias("encoding"),
+        F.array_join(preview, "\n").alias("first_lines"),
+        fields_in(1),
+        fields_in(2),
+    )
+
+
+def layout_drift(captures: DataFrame) -> DataFrame:
+    """Group each series' months by the exact header of their newest monthly file.
+
+    Layouts are numbered from 1 as they first appear. Layout 0 gathers the months whose header
+    cannot be read. Only the header is decoded, so a bad byte further down does not hide it.
+    """
+    top = _top_lines(F.decode("content", _BYTEWISE), HEADER_LINE)
+    header_bytes = F.encode(F.get(top, HEADER_LINE - 1), _BYTEWISE)
+    headers = captures.withColumns(
+        {"available": F.col("content").isNotNull(), "header": decode_strictly(header_bytes, CP932)}
+    )
+    layouts = (
+        walk_months(headers.drop("content"))
+        .groupBy("series_id", "header")
+        .agg(F.sort_array(F.collect_list("file_month")).alias("months"))
+    )
+    as_they_appear = Window.partitionBy("series_id").orderBy(F.array_min("months"))
+    layout_no = F.when(F.col("header").isNull(), 0).otherwise(F.count("header").over(as_they_appear))
+    month_names = F.transform("months", lambda month: F.date_format(month, "yyyyMM"))
+    return layouts.select(
+        "series_id",
+        layout_no.cast("int").alias("layout_no"),
+        "header",
+        _field_count(F.col("header")).alias("column_count"),
+        F.array_size("months").cast("bigint").alias("month_count"),
+        F.array_min("months").alias("first_month"),
+        F.array_max("months").alias("last_month"),
+        F.array_join(month_names, ",").alias("months"),
+    )

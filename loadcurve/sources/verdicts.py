@@ -1,0 +1,65 @@
+"""What can become of a captured file, and the exit codes that tell a scheduler about it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from loadcurve.functions.logic import first_case
+
+OK = "ok"
+RETRY = "retry"  # Not there yet or incomplete: a later attempt may succeed.
+SKIP = "skip"  # Gone for good: go on without it.
+HALT = "halt"  # Not the file we know: a person has to look.
+
+# Exit codes of sysexits.h.
+EXIT_OK = 0
+EXIT_SHAPE_CHANGED = 65
+EXIT_OPEN_GAPS = 66
+EXIT_UNAVAILABLE = 69
+EXIT_FAILED = 70
+EXIT_RETRY = 75
+EXIT_BAD_CONFIG = 78
+
+_BY_SEVERITY = (EXIT_OK, EXIT_UNAVAILABLE, EXIT_RETRY, EXIT_SHAPE_CHANGED, EXIT_FAILED)
+
+_RETRY_REASONS = ("unpublished", "http", "pending")
+_SKIP_REASONS = ("expired", "unavailable")
+
+# Reasons which mean that the publisher changed the format: of daily, monthly and weather files.
+_SHAPE_REASONS = (
+    *("header", "unit", "row", "count"),
+    *("columns", "timestamp"),
+    *("hourly", "keys", "lengths"),
+)
+
+
+def verdict_for(reason: Column) -> Column:
+    """The verdict that a reason calls for. Any reason not known to be harmless halts."""
+    return first_case(
+        (reason == OK, OK),
+        (reason.isin(*_RETRY_REASONS), RETRY),
+        (reason.isin(*_SKIP_REASONS), SKIP),
+        otherwise=HALT,
+    )
+
+
+def exit_code_for(verdict: Column, reason: Column) -> Column:
+    return first_case(
+        (verdict == OK, EXIT_OK),
+        (verdict == RETRY, EXIT_RETRY),
+        (verdict == SKIP, EXIT_UNAVAILABLE),
+        (reason.isin(*_SHAPE_REASONS), EXIT_SHAPE_CHANGED),
+        otherwise=EXIT_FAILED,
+    )
+
+
+def worst_exit_code(codes: Iterable[int]) -> int:
+    """The code for a run over many files: a halt outranks a retry, which outranks a skip."""
+    return max(codes, key=_BY_SEVERITY.index, default=EXIT_OK)
+
+
+def is_accepted() -> Column:
+    return F.col("verdict") == OK
