@@ -15,16 +15,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.config import Config, ConfigError
 from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.parallel import together
-from loadcurve.schemas import WEATHER
 from loadcurve.sources.landing import read_landing, stream_landing
 from loadcurve.sources.tables import read_captures, read_table, stream_table
-from loadcurve.sources.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, HALT, worst_exit_code
+from loadcurve.sources.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, worst_exit_code
 from loadcurve.storage.files import Folder
 from loadcurve.storage.store import Store
 from loadcurve.streaming.captures import follow_captures
@@ -86,14 +86,9 @@ def run_loads(
         log.error("%s", error)
         return Outcome(EXIT_BAD_CONFIG, error)
 
-    def in_turn(weather: bool) -> list[int]:
-        chosen = [command for command in commands if (command == WEATHER) == weather]
-        return [_load(store, config, command, only_new) for command in chosen]
-
+    loads = (partial(_load, store, config, command, only_new) for command in commands)
     try:
-        # The two demand feeds share a table and take turns; weather has a table of its own.
-        demand, weather = together(spark, lambda: in_turn(False), lambda: in_turn(True))
+        return Outcome(worst_exit_code(together(spark, *loads)))
     except Exception as error:
-        log.exception("unforeseen failure: %s", HALT)
+        log.exception("the loads failed in an unforeseen way")
         return Outcome(EXIT_FAILED, error)
-    return Outcome(worst_exit_code(demand + weather))

@@ -27,10 +27,11 @@ def write_temperature_report(store: Store) -> DataFrame:
 def rebuild_and_report(
     store: Store, daily: DataFrame, monthly: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """Load all three feeds and report from the written tables. Each table has one writer."""
+    """Load all three feeds and report from the written tables."""
     together(
         store.spark,
-        lambda: (load_daily(store, daily), load_monthly(store, monthly)),
+        lambda: load_daily(store, daily),
+        lambda: load_monthly(store, monthly),
         lambda: load_weather(store, weather),
     )
     return write_temperature_report(store)

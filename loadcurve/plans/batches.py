@@ -10,7 +10,7 @@ from loadcurve.plans import inputs
 from loadcurve.schemas import DEMAND_MEASURES
 from loadcurve.sources.tables import read_table
 
-_MEASURES_SQL = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in DEMAND_MEASURES)
+_MEASURES_SQL = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in DEMAND_MEASURES)
 
 _CHECKS_SQL = f"""
 lines AS (

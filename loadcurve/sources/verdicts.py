@@ -16,6 +16,7 @@ HALT = "halt"  # Not the file we know: a person has to look.
 
 # Exit codes of sysexits.h.
 EXIT_OK = 0
+EXIT_REFUSED = 64
 EXIT_SHAPE_CHANGED = 65
 EXIT_OPEN_GAPS = 66
 EXIT_UNAVAILABLE = 69

@@ -7,13 +7,15 @@ numbered text file lists the folders that make up the table::
     <table>/write=<id>/source=daily/month=2026-04-01/part-*.parquet
     <table>/_versions/00000007.txt
 
-Nothing is ever deleted, so a reader keeps its version while a writer works. One writer at a time.
+Nothing is ever deleted, so a reader keeps its version while a writer works. Threads that share a
+`Table` take turns to write; of two processes writing at once, the slower fails and changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +52,7 @@ class Table:
     sort_by: Sequence[str] = ()
     compression: str = "snappy"
     baseline: DataFrame | None = None
+    _writing: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def read(self, **partitions: Collection[object]) -> DataFrame:
         """The rows as of now; later writes do not affect the result."""
@@ -59,15 +62,16 @@ class Table:
         self, change: Callable[[DataFrame], DataFrame], **partitions: Collection[object]
     ) -> None:
         """Replace the named partitions, or all, by ``change`` of their rows. Others are not read."""
-        version, folders = self._current()
-        rows = self._conform(change(self._rows(folders, partitions)))
-        if folders is None and self.baseline is not None:
-            rows = rows.unionByName(self._conform(self.baseline.where(~self._selects(partitions))))
-        written = self._write(rows)
-        if folders and (stray := [name for name in written if not _lies_in(name, partitions)]):
-            raise ValueError(f"{self.path}: rows outside the rewritten partitions, in {stray}")
-        kept = [name for name in folders or () if not _lies_in(name, partitions)]
-        self._publish(version + 1, kept + written)
+        with self._writing:
+            version, folders = self._current()
+            rows = self._conform(change(self._rows(folders, partitions)))
+            if folders is None and self.baseline is not None:
+                rows = rows.unionByName(self._conform(self.baseline.where(~self._selects(partitions))))
+            written = self._write(rows)
+            if folders and (stray := [name for name in written if not _lies_in(name, partitions)]):
+                raise ValueError(f"{self.path}: rows outside the rewritten partitions, in {stray}")
+            kept = [name for name in folders or () if not _lies_in(name, partitions)]
+            self._publish(version + 1, kept + written)
 
     def replace(self, rows: DataFrame, **partitions: Collection[object]) -> None:
         """Make ``rows`` the contents of the named partitions, or of the whole table."""
@@ -80,14 +84,15 @@ class Table:
 
         Rows are left out if the named partitions already hold their ``unless_stored`` key.
         """
-        version, folders = self._current()
-        rows = self._conform(rows)
-        if unless_stored:
-            rows = rows.join(self._rows(folders, partitions), list(unless_stored), "left_anti")
-        if folders is None:
-            folders = [] if self.baseline is None else self._write(self._conform(self.baseline))
-        written = self._write(rows)
-        self._publish(version + 1, folders + written)
+        with self._writing:
+            version, folders = self._current()
+            rows = self._conform(rows)
+            if unless_stored:
+                rows = rows.join(self._rows(folders, partitions), list(unless_stored), "left_anti")
+            if folders is None:
+                folders = [] if self.baseline is None else self._write(self._conform(self.baseline))
+            written = self._write(rows)
+            self._publish(version + 1, folders + written)
         return self._rows(written, {})
 
     def folders(self) -> list[str]:
