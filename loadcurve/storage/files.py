@@ -17,8 +17,9 @@ class Folder:
     """A folder on the cluster's file system; it need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(str(path))
+        self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):

@@ -54,3 +54,11 @@ def table(spark: SparkSession) -> Callable[[str, list[dict]], DataFrame]:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def no_automatic_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as on a cluster, where no table is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
