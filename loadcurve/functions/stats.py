@@ -14,6 +14,15 @@ def round_half_away(value: Column | str, digits: int) -> Column:
     return F.round(F.round(value, _SIGNIFICANT_DECIMALS), digits)
 
 
+def precise_sum(value: Column) -> Column:
+    """An aggregate sum in which a few huge terms do not swallow the digits of the others.
+
+    Whole parts add up exactly in any order, and the fractions are all of one size.
+    """
+    whole = F.rint(value)
+    return F.sum(whole) + F.sum(value - whole)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null where that is zero."""
     return F.try_divide(100.0 * part, whole)

@@ -36,6 +36,11 @@ def months_spanned(first: Column | str, last: Column | str) -> Column:
     return F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH"))
 
 
+def within_days(ts: Column | str, days: Collection[dt.date]) -> Column:
+    """Whether ``ts`` falls between the earliest and the latest of ``days``, both included."""
+    return F.to_date(ts).between(min(days), max(days)) if days else F.lit(False)
+
+
 def day_of_week(day: Column | str) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(day) - 1

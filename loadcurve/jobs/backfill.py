@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.stats import array_sum
-from loadcurve.jobs.loads import correct_months
 from loadcurve.operators.archive import LOADED, plan_backfill
+from loadcurve.operators.captures import apply_monthly
 from loadcurve.operators.frames import broadcast_if_small, keep_last
 from loadcurve.schemas import MONTHLY
 from loadcurve.sources import monthly
@@ -38,7 +38,7 @@ def backfill(store: Store, captures: DataFrame) -> DataFrame:
         chosen = keep_last(months.where(is_loaded), ["series_id", "data_month"], ["file_month"])
         accepted = files.join(broadcast_if_small(chosen, file_count), "capture_id", "left_semi")
         store.demand.rewrite(
-            lambda stored: correct_months(stored, accepted, file_count),
+            lambda stored: apply_monthly(stored, accepted, file_count),
             source=[MONTHLY],
             month=per_month.keys(),
         )

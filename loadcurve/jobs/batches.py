@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loadcurve.functions.times import months_spanned, within_days
 from loadcurve.jobs.parallel import together
-from loadcurve.operators.constraints import check_batches
+from loadcurve.operators.constraints import MERGE, check_batches
 from loadcurve.operators.frames import broadcast_if_small
 from loadcurve.operators.replay import replay
 from loadcurve.schemas import TABLES
@@ -24,8 +25,20 @@ def refused_batches(store: Store) -> Table:
     return store.table("refused_batches", schema, sort_by=["batch_id", "line_no"])
 
 
+def _tally(verdicts: DataFrame) -> list[Row]:
+    """Batches per verdict and, if accepted, per ``target``; the calendar bounds these rows."""
+    months = months_spanned("first_day", "last_day").alias("months")
+    target = F.when(is_accepted(), F.struct("write_mode", "source", months))
+    groups = verdicts.groupBy("verdict", target.alias("target")).agg(
+        F.count("*").alias("batches"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
+    return groups.collect()
+
+
 def write_batches(store: Store, batches: DataFrame, mode: str | None = None) -> dict[str, int]:
-    """Apply the batches that pass `check_batches`, as if by rising ``batch_id``; set the rest aside.
+    """Apply the batches that pass `check_batches`, by rising ``batch_id``; set the rest aside.
 
     With a ``mode``, batches of other write modes are left for another run. Returns the number of
     batches per verdict.
@@ -35,27 +48,28 @@ def write_batches(store: Store, batches: DataFrame, mode: str | None = None) ->
         checked = checked.where((F.col("write_mode") == mode) | (F.col("verdict") == "mixed"))
 
     with staged(store.spark, checked, "batch-verdicts") as verdicts:
-        # Only accepted batches are told apart by their target, so the calendar bounds this.
-        target = F.when(is_accepted(), F.struct("write_mode", "source", "months")).alias("target")
-        tally = verdicts.groupBy("verdict", target).agg(F.count("*").alias("batches")).collect()
         outcome, per_mode, touched = Counter(), Counter(), {"source": set(), "month": set()}
-        for row in tally:
+        merged_days = []
+        for row in _tally(verdicts):
             outcome[row.verdict] += row.batches
-            if row.verdict == OK:
-                per_mode[row.target.write_mode] += row.batches
-                touched["source"].add(row.target.source)
-                touched["month"].update(row.target.months)
+            if target := row.target:
+                per_mode[target.write_mode] += row.batches
+                touched["source"].add(target.source)
+                touched["month"].update(target.months)
+                merged_days += [row.first_day, row.last_day] if target.write_mode == MERGE else []
 
         accepted = verdicts.where(is_accepted())
         refused = broadcast_if_small(
             verdicts.where(~is_accepted()).select("batch_id", "verdict"),
             outcome.total() - outcome[OK],
         )
+
+        def change(stored: DataFrame) -> DataFrame:
+            return replay(stored, batches, accepted, per_mode, within_days("ts", merged_days))
+
         together(
             store.spark,
-            lambda: store.demand.rewrite(
-                lambda stored: replay(stored, batches, accepted, per_mode), **touched
-            ),
+            lambda: store.demand.rewrite(change, **touched),
             lambda: refused_batches(store).append(
                 batches.join(refused, "batch_id"), unless_stored=["batch_id", "line_no"]
             ),

@@ -61,15 +61,19 @@ def open_store(spark: SparkSession, config: Config) -> Store:
     return store
 
 
+def _captures(spark: SparkSession, config: Config, feed: str, as_stream: bool) -> DataFrame:
+    if config.landing:
+        return (stream_landing if as_stream else read_landing)(spark, config.landing, feed)
+    if as_stream:
+        return stream_table(spark, config.tables, f"{feed}_files")
+    return read_captures(spark, config.tables, feed)
+
+
 def _load(store: Store, config: Config, command: str, only_new: bool) -> int:
-    spark = store.spark
-    if only_new and config.landing:
-        return follow_captures(store, command, stream_landing(spark, config.landing, command))
+    captures = _captures(store.spark, config, command, as_stream=only_new)
     if only_new:
-        return follow_captures(store, command, stream_table(spark, config.tables, f"{command}_files"))
-    if config.landing:
-        return LOADS[command](store, read_landing(spark, config.landing, command)).exit_code
-    return LOADS[command](store, read_captures(spark, config.tables, command)).exit_code
+        return follow_captures(store, command, captures)
+    return LOADS[command](store, captures).exit_code
 
 
 def run_loads(

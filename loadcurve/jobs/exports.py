@@ -92,7 +92,7 @@ def export_large_plants(files: DataFrame, folder: str, threshold_mw: int) -> dic
     lines = read_plant_lines(files)
     valid, large = F.col("status") == OK, F.col("capacity_mw") > threshold_mw
     plants = lines.where(large).select(F.concat_ws(",", "plant_name", "plant_type", "capacity_mw"))
-    bad = lines.where(~valid).select("file_id", "line_no", F.col("status").alias("reason"), "raw_line")
+    bad = lines.where(~valid).selectExpr("file_id", "line_no", "status AS reason", "raw_line")
     counts = lines.agg(
         F.count_if(valid).alias("valid"),
         F.count_if(large).alias("exported"),

@@ -43,7 +43,7 @@ def _message() -> Column:
 def report_gaps(
     store: Store, series: DataFrame, demand: DataFrame, acks: DataFrame, as_of: dt.date
 ) -> int:
-    """Write the night's gap report. The exit code returned fails while any gap is unacknowledged."""
+    """Write the night's gap report, and return a failing exit code while any gap alerts."""
     found = gaps.capture_gaps(series, demand, acks, as_of).withColumns(
         {"message": F.when(F.col("alert"), _message()), "run_date": F.lit(as_of)}
     )
@@ -56,7 +56,9 @@ def report_gaps(
     return exit_code
 
 
-def acknowledge(store: Store, requests: DataFrame, series: DataFrame, demand: DataFrame) -> DataFrame:
+def acknowledge(
+    store: Store, requests: DataFrame, series: DataFrame, demand: DataFrame
+) -> DataFrame:
     """Record the first valid request for each lost day, and return every request's ``outcome``.
 
     The table is the only record that a loss happened, so it is only ever appended to. A day that

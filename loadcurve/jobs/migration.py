@@ -9,6 +9,7 @@ from loadcurve.functions.logic import any_of
 from loadcurve.operators.constraints import breaches
 from loadcurve.operators.frames import broadcast_if_small
 from loadcurve.schemas import DEMAND_KEY, MONTHLY, TABLES
+from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
 from loadcurve.storage.table import Table
 
@@ -33,9 +34,9 @@ def migrate_legacy(store: Store, legacy: DataFrame) -> int:
     report = held_back_rows(store)
     report.replace(rows.where(any_of(rules.values())).withColumn("broken_rules", names))
 
-    held_back = report.read().select("series_id").distinct()
-    series_count = held_back.count()
-    sound = rows.join(broadcast_if_small(held_back, series_count), "series_id", "left_anti")
-    store.demand.append(sound, unless_stored=DEMAND_KEY)
+    with staged(store.spark, report.read().select("series_id").distinct(), "held-back") as series:
+        series_count = series.count()
+        sound = rows.join(broadcast_if_small(series, series_count), "series_id", "left_anti")
+        store.demand.append(sound, unless_stored=DEMAND_KEY)
     store.record_status("migration", {"series_held_back": series_count})
     return series_count

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.operators.frames import keep_first
+from loadcurve.jobs.loads import LOADS, LoadReport
+from loadcurve.jobs.parallel import together
+from loadcurve.operators.frames import keep_first, spread
 from loadcurve.schemas import DAILY, MONTHLY
-from loadcurve.sources.daily import with_source_stamp
+from loadcurve.sources.daily import with_header
 from loadcurve.storage.store import Store
 from loadcurve.storage.table import Table
 
@@ -52,9 +54,18 @@ def restore_captures(store: Store, source: str) -> DataFrame:
     return archived.withColumn(column, F.to_date("period", pattern)).drop("source", "period")
 
 
+def reload_archive(store: Store) -> list[LoadReport]:
+    """Parse and load every archived file again, as is needed after a reader has been corrected."""
+
+    def reload(source: str) -> LoadReport:
+        return LOADS[source](store, spread(restore_captures(store, source), "capture_id"))
+
+    return together(store.spark, lambda: reload(DAILY), lambda: reload(MONTHLY))
+
+
 def inventory(store: Store) -> DataFrame:
     """Size, checksum and publisher's update stamp of every file, from the archived bytes."""
-    return with_source_stamp(_archive(store).read()).select(
+    return with_header(_archive(store).read()).select(
         *_KEY,
         "capture_id",
         F.octet_length("content").cast("bigint").alias("byte_count"),

@@ -18,6 +18,7 @@ from loadcurve.functions.times import SUNDAY, day_of_week, is_holiday, is_rest_d
 from loadcurve.models.heating_cooling import MIN_HOURS, response_features
 from loadcurve.models.regression import fit_ridge, fitted_demand
 from loadcurve.operators.alignment import bridge_weather, hourly_pairs
+from loadcurve.operators.frames import salted_join
 from loadcurve.schemas import PERIOD_HOURS, PERIOD_MINUTES
 
 WORKING_HOURS = (8, 17)
@@ -56,7 +57,7 @@ def day_ahead_forecast(
     features, slot = _features("hour_ts", holidays), F.col("hour_of_day")
     models = fit_ridge(train, features, slot).where(F.col("n") >= MIN_HOURS)
     predicted = F.greatest(fitted_demand(features, slot), F.lit(0.0))
-    return test.join(models, "series_id").select(
+    return salted_join(test, models, ["series_id"], "day").select(
         "series_id",
         "area_id",
         "hour_ts",
@@ -84,7 +85,7 @@ def exceedance_probability(
     models = fit_ridge(train, features, slot).where(F.col("n") >= MIN_HOURS / PERIOD_HOURS)
     scale = F.greatest("rmse_mw", F.lit(_MIN_ERROR_MW)) * (math.sqrt(3) / math.pi)
     probability = 1 / (1 + F.exp((threshold_mw - fitted_demand(features, slot)) / scale))
-    return test.join(models, "series_id").select(
+    return salted_join(test, models, ["series_id"], "day").select(
         "series_id",
         "ts",
         (F.col("demand_mw") > threshold_mw).alias("exceeded"),

@@ -12,6 +12,8 @@ from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import round_half_away
 from loadcurve.functions.times import is_rest_day
 from loadcurve.models.regression import fit_ridge, fitted_demand
+from loadcurve.operators.frames import salted_join
+from loadcurve.storage.scratch import materialize
 
 HEATING_BELOW_C = 18.0
 COOLING_ABOVE_C = 22.0
@@ -52,8 +54,9 @@ def unexplained_days(pairs: DataFrame, holidays: Collection[dt.date]) -> DataFra
     """Flag days whose mean demand misses the model by over twice the series' usual daily error."""
     features = response_features(holidays)
     fitted = fitted_demand(list(features.values()), F.col("hour_of_day"))
+    pairs = materialize(pairs.drop("area_id", "hour_ts"), "hourly-pairs")
     days = (
-        pairs.join(_fit(pairs, features), "series_id")
+        salted_join(pairs, _fit(pairs, features), ["series_id"], "day")
         .groupBy("series_id", "day")
         .agg(
             F.count("*").alias("hours"),

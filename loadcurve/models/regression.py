@@ -21,7 +21,8 @@ def fit_ridge(
     """Fit ``demand_mw = level[slot] + coefficients . features`` per ``series_id``.
 
     Minimises the squared errors plus ``penalty`` times the squared coefficients, so a feature that
-    never applies gets 0. Returns ``n``, ``coefficients``, ``levels``, ``mean_level`` and ``rmse_mw``.
+    never applies gets 0. A series' row has ``n``, ``coefficients``, ``levels``, ``mean_level`` and
+    ``rmse_mw``.
     """
     y = len(features)
     terms = range(y + 1)

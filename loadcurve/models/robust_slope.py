@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.operators.frames import keep_first
-from loadcurve.storage.scratch import materialize
+from loadcurve.functions.stats import precise_sum
+from loadcurve.operators.frames import keep_first, salted_join
+from loadcurve.storage.scratch import materialize, staged
 
 HUBER_THRESHOLD_MW = 100.0
 
@@ -29,16 +30,20 @@ def _centred(pairs: DataFrame) -> DataFrame:
     hour = ["series_id", "hour_of_day"]
     means = pairs.groupBy(*hour).agg(
         F.avg("temperature_c").alias("mean_c"),
-        F.avg("demand_mw").alias("mean_mw"),
+        (precise_sum(F.col("demand_mw")) / F.count("*")).alias("mean_mw"),
         (F.min("temperature_c") < F.max("temperature_c")).alias("varies"),
     )
-    return pairs.join(means, hour).select(
+    return salted_join(pairs, means, hour, "demand_mw").select(
         "series_id",
         F.when(F.col("varies"), F.col("temperature_c") - F.col("mean_c")).otherwise(0.0).alias("x"),
         (F.col("demand_mw") - F.col("mean_mw")).alias("y"),
     )
 
 
+def _join(points: DataFrame, per_series: DataFrame) -> DataFrame:
+    return salted_join(points, per_series, ["series_id"], "y")
+
+
 def _knots(points: DataFrame, threshold: float) -> DataFrame:
     """The two slopes between which a point's loss is quadratic, and its ``pull`` outside them."""
     x, y = F.col("x"), F.col("y")
@@ -47,7 +52,7 @@ def _knots(points: DataFrame, threshold: float) -> DataFrame:
         points.where(x != 0)
         .withColumn("side", F.explode(F.lit([-1.0, 1.0])))
         .select(
-            "series_id",
+            "*",
             (y / x + side * threshold / F.abs(x)).alias("knot"),
             (-side * x * x).alias("weight"),
             (F.abs(x) * threshold / 2).alias("pull"),
@@ -74,7 +79,8 @@ def _turning_cell(cells: DataFrame, curvature: Column, offset: Column) -> DataFr
 
     The arguments ``curvature`` and ``offset`` are the sums before the series' first cell.
     """
-    below = Window.partitionBy("series_id").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    rising = Window.partitionBy("series_id").orderBy("cell")
+    below = rising.rowsBetween(Window.unboundedPreceding, -1)
     running = cells.withColumns(
         {
             "curvature": curvature + F.zeroifnull(F.sum("weight").over(below)),
@@ -86,12 +92,10 @@ def _turning_cell(cells: DataFrame, curvature: Column, offset: Column) -> DataFr
 
 
 def _best_slopes(points: DataFrame, threshold: float) -> DataFrame:
-    knots = _knots(points, threshold)
     all_pull = F.sum("pull").over(Window.partitionBy("series_id"))
-    coarse = _turning_cell(_sum_cells(knots, _COARSE), F.lit(0.0), all_pull)
-    nearby = knots.withColumn("cell", _cell(_COARSE)).join(
-        coarse.select("series_id", "cell", "curvature", "offset"), ["series_id", "cell"]
-    )
+    coarse = _turning_cell(_sum_cells(_knots(points, threshold), _COARSE), F.lit(0.0), all_pull)
+    bracketed = _join(points, coarse.select("series_id", "cell", "curvature", "offset"))
+    nearby = _knots(bracketed, threshold).where(_cell(_COARSE) == F.col("cell"))
     fine = _turning_cell(
         _sum_cells(nearby, _FINE, "curvature", "offset"), F.col("curvature"), F.col("offset")
     )
@@ -100,21 +104,25 @@ def _best_slopes(points: DataFrame, threshold: float) -> DataFrame:
     return fine.select("series_id", F.least(root, "first_knot").alias("slope_mw_per_c"))
 
 
-def robust_temperature_slope(pairs: DataFrame, threshold_mw: float = HUBER_THRESHOLD_MW) -> DataFrame:
+def robust_temperature_slope(
+    pairs: DataFrame, threshold_mw: float = HUBER_THRESHOLD_MW
+) -> DataFrame:
     """The slope of least Huber loss and that loss, with the hour of day held fixed.
 
     ``pairs`` is the result of `hourly_pairs`. Errors count squared up to ``threshold_mw`` and
     linearly beyond. A series whose temperature never varies within an hour of day has no row.
     """
-    points = materialize(_centred(pairs), "centred-pairs")
+    needed = pairs.select("series_id", "hour_of_day", "temperature_c", "demand_mw")
+    with staged(pairs.sparkSession, needed, "hourly-pairs") as written:
+        points = materialize(_centred(written), "centred-pairs")
     error = F.abs(F.col("y") - F.col("slope_mw_per_c") * F.col("x"))
     capped = F.least(error, F.lit(threshold_mw))
     return (
-        points.join(_best_slopes(points, threshold_mw), "series_id")
+        _join(points, _best_slopes(points, threshold_mw))
         .groupBy("series_id")
         .agg(
             F.count("*").alias("n"),
             F.first("slope_mw_per_c").alias("slope_mw_per_c"),
-            F.sum(capped * (error - capped / 2)).alias("huber_loss"),
+            precise_sum(capped * (error - capped / 2)).alias("huber_loss"),
         )
     )

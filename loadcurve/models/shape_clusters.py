@@ -25,6 +25,8 @@ WEEKDAY_GROUP, SATURDAY_GROUP, SUNDAY_GROUP = range(3)
 # Distances closer than this differ only by the order of summation, and count as tied.
 _TIE = 1e-12
 
+_PARTIAL_SUMS = "cluster bigint, period bigint, total double, days bigint, moved boolean"
+
 # From a batch of days to their shapes, cluster numbers and distances.
 Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray | None]]
 
@@ -88,7 +90,7 @@ def _step(days: DataFrame, assign: Assign, previous: Assign) -> tuple[dict[int,
 
     cells = (
         days.select("calendar_group", "shape")
-        .mapInArrow(partial_sums, "cluster long, period long, total double, days long, moved boolean")
+        .mapInArrow(partial_sums, _PARTIAL_SUMS)
         .groupBy("cluster", "period")
         .agg(F.expr("sum(total) / sum(days) AS mean"), F.bool_or("moved").alias("moved"))
         .collect()

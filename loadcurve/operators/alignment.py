@@ -1,7 +1,7 @@
 """Bring half-hourly demand and hourly weather together without interpolating either.
 
-Every join is on area and hour. Weather grows with the number of areas, so no broadcast is forced,
-and the hour in the key spreads a large area over many tasks.
+Every join is on area and hour. Weather grows with the number of areas, so no broadcast is forced.
+The hour in the key spreads a large area over many tasks, and adaptive execution splits the rest.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.times import hour_start
+from loadcurve.operators.frames import salted_join
 
 AREA_HOUR = ["area_id", "hour_ts"]
 
@@ -39,8 +40,7 @@ def join_coverage(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per series, the readings that find weather by their hour and by their exact time."""
     observed = with_hour(weather).groupBy(*AREA_HOUR).agg(F.collect_list("ts").alias("observed"))
     return (
-        with_hour(readings)
-        .join(observed, AREA_HOUR, "left")
+        salted_join(with_hour(readings), observed, AREA_HOUR, "series_id", "left", salts=2)
         .groupBy("series_id")
         .agg(
             F.count("*").alias("demand_rows"),

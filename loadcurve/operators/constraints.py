@@ -1,4 +1,4 @@
-"""The rules of the demand table, and the checks that hold batches of rows to them.
+"""The rules of the stored tables, and the checks that hold batches of rows to them.
 
 Parquet enforces nothing, so every writer checks first. A batch may be of any size: each check
 aggregates by key within the batch before it aggregates by batch.
@@ -6,12 +6,14 @@ aggregates by key within the batch before it aggregates by batch.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import all_of, any_of, first_case, is_true
-from loadcurve.functions.times import month_start, months_spanned
-from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, MONTHLY, SOURCES
+from loadcurve.functions.times import month_start
+from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, HUMIDITY_RANGE_PCT, MONTHLY, SOURCES
 from loadcurve.sources.verdicts import OK
 
 MERGE = "merge"
@@ -36,6 +38,31 @@ def breaches() -> dict[str, Column]:
     }
 
 
+def weather_breaches() -> dict[str, Column]:
+    """As `breaches`, for a row of the weather table."""
+    return {
+        "bad_ts": F.col("ts").isNull(),
+        "bad_humidity": is_true(~F.col("relative_humidity_pct").between(*HUMIDITY_RANGE_PCT)),
+    }
+
+
+def audit_table(table: DataFrame, key: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+    """Per month and rule, how many rows of a stored table break it.
+
+    The rule ``repeated_key`` counts every row after the first of its ``key``.
+    """
+    keys = table.groupBy(*key).agg(
+        F.count("*").alias("copies"),
+        *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
+    )
+    months = keys.groupBy(month_start("ts").alias("data_month")).agg(
+        F.sum("copies").alias("rows_checked"),
+        *(F.sum(rule).alias(rule) for rule in rules),
+        F.sum(F.col("copies") - 1).alias("repeated_key"),
+    )
+    return months.unpivot(["data_month", "rows_checked"], None, "rule", "breaches")
+
+
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Read NaN as not published. Spark sorts it above every number, so it would pass ``>= 0``."""
     return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in DEMAND_MEASURES})
@@ -71,8 +98,9 @@ def count_breaches(batches: DataFrame) -> DataFrame:
 def check_batches(batches: DataFrame) -> DataFrame:
     """Accept or refuse each batch whole.
 
-    An accepted batch has one ``write_mode``, ``series_id`` and ``source``, and its rows lie in
-    ``months``. If it replaces, it may delete from ``scope_start`` up to but excluding ``scope_end``.
+    An accepted batch has one ``write_mode``, ``series_id`` and ``source``, and rows from
+    ``first_day`` to ``last_day``. If it replaces, it may delete from ``scope_start`` up to but
+    excluding ``scope_end``.
     """
     target = ("write_mode", "series_id", "source")
     periods = (
@@ -110,5 +138,6 @@ def check_batches(batches: DataFrame) -> DataFrame:
         F.when(verdict == OK, start).cast("timestamp_ntz").alias("scope_start"),
         F.when(verdict == OK, end).cast("timestamp_ntz").alias("scope_end"),
         "target.*",
-        F.when(verdict == OK, months_spanned("first_day", "last_day")).alias("months"),
+        "first_day",
+        "last_day",
     )

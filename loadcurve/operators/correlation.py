@@ -87,6 +87,8 @@ def _with_r(moments: DataFrame) -> DataFrame:
 
 def correlate_by_hour(readings: DataFrame, weather: DataFrame, grain: str) -> DataFrame:
     """Per series and hour of day with pairs: their number, their means and their correlation."""
+    if grain == ON_THE_HOUR:
+        readings = readings.where(F.minute("ts") == 0)
     return (
         _with_r(_moments(readings, weather, [grain], "hour_of_day"))
         .where(F.col("n") > 0)

@@ -16,7 +16,7 @@ SERIES_MONTH = ["series_id", "data_month"]
 
 
 def monthly_energy_balance(readings: DataFrame, tolerance_mw: float) -> DataFrame:
-    """Each month's energy, its wind and solar share, and the periods where supply does not match."""
+    """Each month's energy, its wind and solar share, and the periods that do not balance."""
     imbalance = F.abs(F.col("supply_total_mw") - F.col("demand_mw"))
     demand_where_known = F.when(F.col("wind_solar_mw").isNotNull(), F.col("demand_mw"))
     return readings.groupBy("series_id", month_start("day").alias("data_month")).agg(

@@ -48,5 +48,24 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
 
 
 def broadcast_if_small(keys: DataFrame, at_most: int) -> DataFrame:
-    """Broadcast ``keys`` if its counted bound of ``at_most`` rows allows; else let it shuffle."""
-    return F.broadcast(keys) if at_most <= BROADCAST_ROW_LIMIT else keys
+    """Broadcast ``keys`` if its counted bound of ``at_most`` rows allows, else have it shuffled."""
+    return keys.hint("broadcast" if at_most <= BROADCAST_ROW_LIMIT else "merge")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    salt_by: str,
+    how: str = "inner",
+    salts: int = 4,
+) -> DataFrame:
+    """Join ``rows``, where one key may be hot, with a ``lookup`` that has one row per key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+    a lookup aggregated by the same key does not. The salt divides a hot key a few ways by the
+    column ``salt_by``, and gives the lookup the shuffle that lets Spark divide it further.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import first_case, is_true
 from loadcurve.functions.times import month_start, one_period
-from loadcurve.operators.frames import keep_first
+from loadcurve.operators.frames import keep_first, salted_join
 from loadcurve.schemas import (
     CAPTURE_ORDER,
     DAILY,
@@ -102,7 +102,9 @@ def _acknowledged(acks: DataFrame, as_of: dt.date) -> DataFrame:
     return acks.where(valid).groupBy(*GAP_KEY).agg(F.min("acked_at").alias("acked_at"))
 
 
-def capture_gaps(series: DataFrame, demand: DataFrame, acks: DataFrame, as_of: dt.date) -> DataFrame:
+def capture_gaps(
+    series: DataFrame, demand: DataFrame, acks: DataFrame, as_of: dt.date
+) -> DataFrame:
     """One row per expected day without daily rows; it alerts unless it is acknowledged."""
     age_days = F.datediff(F.lit(as_of), "gap_date")
     return (
@@ -153,16 +155,16 @@ def screen_ack_requests(requests: DataFrame, series: DataFrame, demand: DataFram
         (~is_true(F.col("capture_start") <= F.col("gap_date")) | F.col("captured"), "no_gap"),
         (~_entered_after_loss(), RECOVERABLE),
     )
-    return (
-        requests.join(series.select("series_id", "capture_start"), "series_id", "left")
-        .join(captured_days(demand).withColumn("captured", F.lit(True)), GAP_KEY, "left")
-        .select(*requests.columns, refusal.alias("refusal"))
-    )
+    registered = requests.join(series.select("series_id", "capture_start"), "series_id", "left")
+    captured = captured_days(demand).withColumn("captured", F.lit(True))
+    known = salted_join(registered, captured, GAP_KEY, "request_id", "left", salts=2)
+    return known.select(*requests.columns, refusal.alias("refusal"))
 
 
 def first_requests(screened: DataFrame) -> DataFrame:
     """Of the requests that `screen_ack_requests` lets through, the earliest for each gap."""
-    return keep_first(screened.where(F.col("refusal").isNull()), GAP_KEY, ["acked_at", "request_id"])
+    valid = screened.where(F.col("refusal").isNull())
+    return keep_first(valid, GAP_KEY, ["acked_at", "request_id"])
 
 
 def triage_expected_days(series: DataFrame, verdicts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -191,3 +193,27 @@ def triage_expected_days(series: DataFrame, verdicts: DataFrame, as_of: dt.date)
             outcome.alias("outcome"),
         )
     )
+
+
+def retry_progress(verdicts: DataFrame) -> DataFrame:
+    """For each daily file that was ever caught half-published, whether retrying has helped.
+
+    ``completed`` once any attempt is accepted. Otherwise ``republishing`` if the publisher's update
+    stamp has moved between the half-published attempts, ``stalled`` if it has not, and
+    ``seen_once`` if there is only one such attempt.
+    """
+    pending = F.col("reason") == "pending"
+    stamp = F.when(pending, F.col("source_stamp"))
+    progress = first_case(
+        (F.bool_or(is_accepted()), "completed"),
+        (F.min(stamp) != F.max(stamp), "republishing"),
+        (F.count_if(pending) > 1, "stalled"),
+        otherwise="seen_once",
+    )
+    files = verdicts.groupBy("series_id", "file_date").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(pending).alias("pending_attempts"),
+        F.max(F.when(pending, F.col("measured_rows"))).alias("periods_published"),
+        progress.alias("progress"),
+    )
+    return files.where(F.col("pending_attempts") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.times import month_start
-from loadcurve.operators.ramps import with_ramp
+from loadcurve.operators.ramps import pair_readings
 
 # An estimate's rank is off by at most one part in this many of the group's size.
 ACCURACY = 1000
@@ -43,9 +43,9 @@ def ramp_quantiles(
 ) -> DataFrame:
     """Typical and rare absolute ramp sizes per area and hour of day."""
     return (
-        with_ramp(readings)
+        pair_readings(readings)
         .where(F.col("ramp_mw").isNotNull())
-        .groupBy("area_id", F.hour("ts").alias("hour_of_day"))
+        .groupBy("area_id", F.hour("half_hour").alias("hour_of_day"))
         .agg(F.count("*").alias("n"), _sketch(F.abs("ramp_mw"), percents, accuracy))
         .select("area_id", "hour_of_day", "n", *_estimates(percents))
     )

@@ -10,37 +10,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.stats import percent, round_half_away
-from loadcurve.functions.times import day_of_week
+from loadcurve.functions.times import day_of_week, one_period
 
 # Hourly averaging hides real movement once a ramp exceeds this share of mean demand.
 MATERIAL_RAMP_PCT = 5.0
 
 
-def with_ramp(readings: DataFrame) -> DataFrame:
-    """Add ``mw_at_00`` and ``ramp_mw``; both are null on readings that end no ramp."""
-    # A frame of time instead of `lag`, so that a stray reading at :15 cannot separate a pair.
-    earlier = F.expr(
-        "first(demand_mw) OVER (PARTITION BY series_id, day ORDER BY ts "
-        "RANGE BETWEEN INTERVAL 30 MINUTES PRECEDING AND INTERVAL 30 MINUTES PRECEDING)"
-    )
-    return readings.withColumn("mw_at_00", F.when(F.minute("ts") == 30, earlier)).withColumn(
-        "ramp_mw", F.col("demand_mw") - F.col("mw_at_00")
+def pair_readings(readings: DataFrame) -> DataFrame:
+    """Fold each :00 reading into the row of its :30 partner; without one, ``ramp_mw`` is null.
+
+    Pairs are found by time, not by adjacency, so a stray reading at :15 does not separate them.
+    """
+    first, second, demand = F.minute("ts") == 0, F.minute("ts") == 30, F.col("demand_mw")
+    half_hour = F.when(first, F.col("ts") + one_period()).otherwise(F.col("ts"))
+    return (
+        readings.groupBy("series_id", "day", half_hour.alias("half_hour"))
+        .agg(
+            F.max(F.when(second, F.col("area_id"))).alias("area_id"),
+            F.max(F.when(first, demand)).alias("mw_at_00"),
+            F.max(F.when(second, demand)).alias("mw_at_30"),
+            F.count("*").alias("readings"),
+            F.sum(demand).alias("total_mw"),
+        )
+        .withColumn("ramp_mw", F.col("mw_at_30") - F.col("mw_at_00"))
     )
 
 
 def intra_hour_ramps(readings: DataFrame) -> DataFrame:
     """One row per ramp, with the two readings that make it."""
-    return (
-        with_ramp(readings)
-        .where(F.col("ramp_mw").isNotNull())
-        .select(
-            "series_id",
-            F.col("ts").alias("half_hour"),
-            "mw_at_00",
-            F.col("demand_mw").alias("mw_at_30"),
-            "ramp_mw",
-        )
-    )
+    ramps = pair_readings(readings).where(F.col("ramp_mw").isNotNull())
+    return ramps.select("series_id", "half_hour", "mw_at_00", "mw_at_30", "ramp_mw")
 
 
 def top_ramps(readings: DataFrame, k: int) -> DataFrame:
@@ -58,9 +57,9 @@ def top_ramps(readings: DataFrame, k: int) -> DataFrame:
 def ramp_summary(readings: DataFrame, material_pct: float = MATERIAL_RAMP_PCT) -> DataFrame:
     """Each series' ramp sizes, and whether they justify keeping the half-hourly grain."""
     largest = F.max(F.abs("ramp_mw"))
-    share = percent(largest, F.avg("demand_mw"))
+    share = percent(largest, F.sum("total_mw") / F.sum("readings"))
     return (
-        with_ramp(readings)
+        pair_readings(readings)
         .groupBy("series_id")
         .agg(
             F.count("ramp_mw").alias("pairs"),

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from loadcurve.functions.times import month_start
 from loadcurve.operators.constraints import MERGE, REPLACE_DAY, REPLACE_MONTH, nan_as_null
 from loadcurve.operators.frames import broadcast_if_small, keep_last
-from loadcurve.operators.writes import replace_days, replace_months, upsert
+from loadcurve.operators.writes import SCOPE, replace_days, replace_months, upsert
 from loadcurve.schemas import DEMAND_COLUMNS, DEMAND_KEY
 
-_SCOPE = ["series_id", "source", "period"]
+_WRITE_ORDER = ["batch_id", "line_no"]
 
 # From the widest scope to the narrowest.
 _RELOADS = ((REPLACE_MONTH, month_start, replace_months), (REPLACE_DAY, F.to_date, replace_days))
@@ -26,22 +26,26 @@ _RELOADS = ((REPLACE_MONTH, month_start, replace_months), (REPLACE_DAY, F.to_dat
 
 def _after(writes: DataFrame, period: Column, reloads: DataFrame) -> DataFrame:
     """The ``writes`` that no later reload of their ``period`` erases."""
-    erasers = reloads.select(*_SCOPE, F.col("batch_id").alias("reload_id"))
+    erasers = reloads.select(*SCOPE, F.col("batch_id").alias("reload_id"))
     return (
         writes.withColumn("period", period)
-        .join(erasers, _SCOPE, "left")
+        .join(erasers, SCOPE, "left")
         .where(F.col("reload_id").isNull() | (F.col("reload_id") < F.col("batch_id")))
         .select(*writes.columns)
     )
 
 
 def replay(
-    table: DataFrame, batches: DataFrame, accepted: DataFrame, batch_counts: Mapping[str, int]
+    table: DataFrame,
+    batches: DataFrame,
+    accepted: DataFrame,
+    batch_counts: Mapping[str, int],
+    merged_within: Column | None = None,
 ) -> DataFrame:
     """The table after the ``accepted`` batches of `check_batches`, by rising ``batch_id``.
 
-    ``batch_counts`` says how many of them each write mode has. A merge does not carry
-    ``supply_total_mw``, which keeps whatever value the row has at that moment.
+    ``batch_counts`` says how many of them each write mode has, and ``merged_within`` is `upsert`'s
+    ``within``. A merge does not carry ``supply_total_mw``, which keeps the value that it has.
     """
     rows = nan_as_null(batches)
 
@@ -53,14 +57,13 @@ def replay(
 
     merge_count = batch_counts.get(MERGE, 0)
     merges = rows_of(broadcast_if_small(of_mode(accepted, MERGE), merge_count), MERGE)
+    merges = keep_last(merges.drop("supply_total_mw"), DEMAND_KEY, _WRITE_ORDER)
     for mode, period_of, replace in _RELOADS:
         if not batch_counts.get(mode):
             continue
         reloads = of_mode(accepted, mode).withColumn("period", F.to_date("scope_start"))
-        last = broadcast_if_small(keep_last(reloads, _SCOPE, ["batch_id"]), batch_counts[mode])
+        last = broadcast_if_small(keep_last(reloads, SCOPE, ["batch_id"]), batch_counts[mode])
         table = replace(table, rows_of(last, mode).select(*DEMAND_COLUMNS).distinct(), last)
         accepted = _after(accepted, period_of("scope_start"), last)
         merges = _after(merges, period_of("ts"), last)
-    if merge_count:
-        table = upsert(table, merges.drop("supply_total_mw"), DEMAND_KEY, ["batch_id", "line_no"])
-    return table
+    return upsert(table, merges, DEMAND_KEY, _WRITE_ORDER, merged_within) if merge_count else table

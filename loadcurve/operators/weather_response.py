@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import array_sum, round_half_away
 from loadcurve.functions.times import day_of_week, is_rest_day, month_start
+from loadcurve.operators.frames import salted_join
 from loadcurve.schemas import PERIODS_PER_DAILY_FILE
 
 
@@ -37,7 +38,7 @@ def daily_demand_weather(readings: DataFrame, weather: DataFrame, weekday: int)
         )
     )
     conditions = daily_temperatures(weather.where(day_of_week("ts") == weekday))
-    return days.join(conditions, ["area_id", "day"]).select(
+    return salted_join(days, conditions, ["area_id", "day"], "series_id").select(
         *days.columns, "avg_temp_c", "min_temp_c", "max_temp_c"
     )
 
@@ -79,6 +80,7 @@ def soft_day_diagnosis(
     ``near_miss``, within ``near_miss_mw`` of the threshold; else ``unexplained``.
     """
     peer_group = {"month": month_start("day"), "dow": day_of_week("day")}
+    peer_key = ["area_id", *peer_group]
     soft_days = (
         readings.where(~is_rest_day("day", holidays))
         .groupBy("series_id", "area_id", "day")
@@ -89,7 +91,7 @@ def soft_day_diagnosis(
     peers = (
         daily_temperatures(weather.where(F.col("temperature_c").isNotNull()))
         .withColumns(peer_group)
-        .groupBy("area_id", *peer_group)
+        .groupBy(*peer_key)
         .agg(F.sort_array(F.collect_list(F.struct("day", "avg_temp_c"))).alias("dates"))
     )
     own = F.filter("dates", lambda date: date["day"] == F.col("day"))["avg_temp_c"]
@@ -101,8 +103,7 @@ def soft_day_diagnosis(
         otherwise="unexplained",
     )
     return (
-        soft_days.withColumns(peer_group)
-        .join(peers, ["area_id", *peer_group], "left")
+        salted_join(soft_days.withColumns(peer_group), peers, peer_key, "series_id", "left")
         .select(
             *soft_days.columns,
             F.get(own, 0).alias("avg_temp_c"),

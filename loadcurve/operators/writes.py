@@ -11,61 +11,72 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.logic import is_true
 from loadcurve.functions.times import month_start
-from loadcurve.operators.frames import keep_last
+from loadcurve.operators.frames import broadcast_if_small, keep_last
 
+# What a replacing write speaks for. ``period`` is a day, or the first day of a month.
+SCOPE = ["series_id", "source", "period"]
 
-def upsert(table: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+
+def upsert(
+    table: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    within: Column | None = None,
+) -> DataFrame:
     """Insert or update by ``key`` and delete nothing. Of repeated keys the last in ``order`` wins.
 
     Only the columns that the batch carries are set, and those even to null. If the table keeps
-    leading columns of ``order``, a stored row that is later by them is left alone.
+    leading columns of ``order``, a stored row that is later by them is left alone. ``within`` is
+    a condition on the key that the whole batch meets; other stored rows then skip the shuffle.
     """
+    reachable = F.lit(True) if within is None else is_true(within)
     carried = [name for name in table.columns if name in batch.columns and name not in key]
     updates = keep_last(batch, key, order).select(*key, F.struct(*carried).alias("update"))
     update = F.col("update")
     applies = update.isNotNull()
     if version := [name for name in order if name in carried]:
         applies &= F.struct(*(update[name].alias(name) for name in version)) >= F.struct(*version)
-    return (
-        table.join(updates, list(key), "full")
-        .withColumns({name: F.when(applies, update[name]).otherwise(F.col(name)) for name in carried})
-        .select(*table.columns)
-    )
+    values = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in carried}
+    merged = table.where(reachable).join(updates, list(key), "full").withColumns(values)
+    return merged.select(*table.columns).unionByName(table.where(~reachable))
 
 
 def _replace_periods(
     table: DataFrame, batch: DataFrame, scopes: DataFrame | None, period_of: Callable[[str], Column]
 ) -> DataFrame:
-    scope = ["series_id", "source", "period"]
     if scopes is None:
-        scopes = batch.withColumn("period", period_of("ts")).select(*scope).distinct()
-    kept = table.withColumn("period", period_of("ts")).join(scopes, scope, "left_anti")
-    return kept.select(*table.columns).unionByName(batch, allowMissingColumns=True).select(*table.columns)
+        scopes = batch.withColumn("period", period_of("ts")).select(*SCOPE).distinct()
+    kept = table.withColumn("period", period_of("ts")).join(scopes, SCOPE, "left_anti")
+    return kept.unionByName(batch, allowMissingColumns=True).select(*table.columns)
 
 
 def replace_days(table: DataFrame, batch: DataFrame, scopes: DataFrame | None = None) -> DataFrame:
     """Replace each series' and source's calendar days that the batch has rows for.
 
-    A caller that knows the days can pass them as ``scopes`` (``series_id``, ``source``, and the
-    date as ``period``) to save a pass over the batch.
+    A caller that knows these days can pass their `SCOPE` columns to save a pass over the batch.
     """
     return _replace_periods(table, batch, scopes, F.to_date)
 
 
-def replace_months(table: DataFrame, batch: DataFrame, scopes: DataFrame | None = None) -> DataFrame:
+def replace_months(
+    table: DataFrame, batch: DataFrame, scopes: DataFrame | None = None
+) -> DataFrame:
     """As `replace_days`, for whole calendar months: periods that the batch lacks disappear."""
     return _replace_periods(table, batch, scopes, month_start)
 
 
 def replace_spans(
-    table: DataFrame, batch: DataFrame, spans: DataFrame, order: Sequence[str]
+    table: DataFrame, batch: DataFrame, spans: DataFrame, order: Sequence[str], span_days: int
 ) -> DataFrame:
     """Keep each weather row, stored or new, unless a span that is later in ``order`` covers it.
 
     ``spans`` has ``area_id``, ``first_ts`` and ``last_ts``, both included, and all three frames
     have the ``order`` columns. Spans are cut at midnight and only the latest of equal pieces is
     kept, so a row meets a handful of pieces however many downloads overlap in its area.
+    ``span_days``, the days of all spans added up, bounds the number of pieces.
     """
     midnight = F.col("span_day").cast("timestamp_ntz")
     day_end = midnight + F.expr("INTERVAL '23:59:59.999999' HOUR TO SECOND")
@@ -84,4 +95,5 @@ def replace_spans(
         & F.col("ts").between(F.col("span_from"), F.col("span_to"))
         & (F.struct(*order) < F.col("span_rank"))
     )
-    return table.unionByName(batch.select(*table.columns)).join(latest, covered, "left_anti")
+    rows = table.unionByName(batch.select(*table.columns))
+    return rows.join(broadcast_if_small(latest, span_days), covered, "left_anti")

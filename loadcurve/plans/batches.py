@@ -1,17 +1,27 @@
-"""Queries that check batches of parsed rows, and that write them to the demand table."""
+"""Queries that check rows against the tables' rules, and that write batches of parsed rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcurve.jobs.batches import write_batches
 from loadcurve.operators import constraints
+from loadcurve.operators.frames import union_all
 from loadcurve.plans import inputs
-from loadcurve.schemas import DEMAND_MEASURES
+from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, WEATHER_KEY
 from loadcurve.sources.tables import read_table
 
 _MEASURES_SQL = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in DEMAND_MEASURES)
 
+_BREACHES_SQL = """
+    count(*) - count(ts) AS bad_ts,
+    count(*) FILTER (source IS NULL OR source NOT IN ('daily', 'monthly')) AS bad_source,
+    count(*) FILTER (demand_mw IS NULL OR demand_mw < 0) AS bad_demand,
+    count(*) FILTER (solar_mw < 0 OR wind_mw < 0 OR wind_solar_mw < 0) AS bad_renewable,
+    count(*) FILTER (source = 'monthly'
+        AND coalesce(abs(wind_solar_mw - (wind_mw + solar_mw)) >= 0.05, true)) AS bad_sum"""
+
 _CHECKS_SQL = f"""
 lines AS (
     SELECT DISTINCT batch_id, line_no, write_mode, series_id, area_id, ts, source,
@@ -19,12 +29,7 @@ lines AS (
     FROM demand_batches
 ),
 breaches AS (
-    SELECT batch_id, count(*) AS row_count, count(*) - count(ts) AS bad_ts,
-           count(*) FILTER (source IS NULL OR source NOT IN ('daily', 'monthly')) AS bad_source,
-           count(*) FILTER (demand_mw IS NULL OR demand_mw < 0) AS bad_demand,
-           count(*) FILTER (solar_mw < 0 OR wind_mw < 0 OR wind_solar_mw < 0) AS bad_renewable,
-           count(*) FILTER (source = 'monthly'
-               AND coalesce(abs(wind_solar_mw - (wind_mw + solar_mw)) >= 0.05, true)) AS bad_sum,
+    SELECT batch_id, count(*) AS row_count, {_BREACHES_SQL},
            bad_ts + bad_source + bad_demand + bad_renewable + bad_sum AS total
     FROM lines GROUP BY batch_id
 ),
@@ -111,6 +116,36 @@ SELECT batch_id, verdict, scope_start, scope_end FROM verdicts
 """
 
 
+def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold the stored demand and weather to the writers' rules, since Parquet enforces none."""
+    checks = {
+        "area_demand": (DEMAND_KEY, constraints.breaches()),
+        "weather_hourly": (WEATHER_KEY, constraints.weather_breaches()),
+    }
+
+    def audit(name: str) -> DataFrame:
+        found = constraints.audit_table(read_table(spark, data_dir, name), *checks[name])
+        return found.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(audit, checks))
+
+
+AUDIT_STORED_TABLES_SQL = f"""
+UNPIVOT (
+    SELECT 'area_demand' AS table_name, date_trunc('month', ts)::DATE AS data_month,
+           count(*) AS rows_checked, {_BREACHES_SQL},
+           count(*) - count(DISTINCT (series_id, ts, source)) AS repeated_key
+    FROM area_demand GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'weather_hourly' AS table_name, date_trunc('month', ts)::DATE AS data_month,
+           count(*) AS rows_checked, count(*) - count(ts) AS bad_ts,
+           count(*) FILTER (relative_humidity_pct NOT BETWEEN 0 AND 100) AS bad_humidity,
+           count(*) - count(DISTINCT (area_id, ts)) AS repeated_key
+    FROM weather_hourly GROUP BY ALL
+) ON COLUMNS('^bad_|^repeated_') INTO NAME rule VALUE breaches
+"""
+
+
 def upsert_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The demand table after the merge batches, which set only the columns that they carry."""
     return _table_after(spark, data_dir, out_dir, constraints.MERGE)

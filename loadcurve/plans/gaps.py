@@ -46,6 +46,11 @@ def triage_expected_days(
     return gaps.triage_expected_days(inputs.series(spark, data_dir), verdicts, as_of)
 
 
+def retry_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each half-published daily file, whether the publisher is still adding to it."""
+    return gaps.retry_progress(daily.parse(read_captures(spark, data_dir, DAILY)))
+
+
 def nightly_gap_report(
     spark: SparkSession,
     data_dir: str,

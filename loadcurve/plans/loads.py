@@ -10,9 +10,12 @@ from loadcurve.plans import inputs
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
 from loadcurve.sources.tables import read_captures, read_table
 from loadcurve.storage.scratch import new_folder
+from loadcurve.storage.store import Store
 
 
-def load_daily_captures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_daily_captures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The demand table after upserting every accepted daily file."""
     store = inputs.seeded_store(spark, data_dir, out_dir)
     loads.load_daily(store, read_captures(spark, data_dir, DAILY))
@@ -79,14 +82,27 @@ WHERE series_id NOT IN (
 """
 
 
+def _archived(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
+    store = inputs.empty_store(spark, out_dir)
+    files = (read_table(spark, data_dir, f"{feed}_files") for feed in (DAILY, MONTHLY))
+    raw_archive.archive_captures(store, *files)
+    return store
+
+
 def archive_raw_captures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Retain every fetched demand file as received, and list what the archive then holds."""
-    store = inputs.empty_store(spark, out_dir)
-    files = (read_table(spark, data_dir, f"{feed}_files") for feed in (DAILY, MONTHLY))
-    raw_archive.archive_captures(store, *files)
-    return raw_archive.inventory(store)
+    return raw_archive.inventory(_archived(spark, data_dir, out_dir))
+
+
+def reload_from_raw_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Archive the demand files, and build the demand table from the archived bytes alone."""
+    store = _archived(spark, data_dir, out_dir)
+    raw_archive.reload_archive(store)
+    return store.demand_rows()
 
 
 def export_day_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

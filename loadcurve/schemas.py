@@ -22,6 +22,8 @@ RETENTION_DAYS = 2
 DEMAND_KEY = ("series_id", "ts", "source")
 DEMAND_MEASURES = ("demand_mw", "solar_mw", "wind_mw", "wind_solar_mw", "supply_total_mw")
 DEMAND_COLUMNS = ("series_id", "area_id", "ts", "source", *DEMAND_MEASURES)
+
+WEATHER_KEY = ("area_id", "ts")
 WEATHER_MEASURES = (
     "temperature_c",
     "relative_humidity_pct",
@@ -29,6 +31,7 @@ WEATHER_MEASURES = (
     "snowfall_cm",
     "wind_speed_kmh",
 )
+HUMIDITY_RANGE_PCT = (0, 100)
 
 # Which of two captures of a file is the later one.
 CAPTURE_ORDER = ("captured_at", "capture_id")

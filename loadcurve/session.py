@@ -13,6 +13,8 @@ SETTINGS = {
     # One area can hold a large share of all readings, which skews the join with its weather.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The reports share their first stages; the default cache is too small to keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

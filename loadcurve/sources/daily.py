@@ -59,8 +59,11 @@ def _was_served() -> Column:
     return F.col("http_status").eqNullSafe(200)
 
 
-def _with_header(captures: DataFrame) -> DataFrame:
-    """Add the decoded ``lines``, the ``header_line`` number and the ``header`` cells."""
+def with_header(captures: DataFrame) -> DataFrame:
+    """Add the decoded ``lines``, the ``header_line`` number and the ``header`` cells.
+
+    Also ``source_stamp``: the publisher's update stamp on the line above, ``?`` with no banner.
+    """
 
     def is_header(cells: Column) -> Column:
         return (
@@ -74,7 +77,12 @@ def _with_header(captures: DataFrame) -> DataFrame:
     position = F.array_position(F.transform(top, is_header), True).cast("int")
     files = compute_once(captures, lines=split_lines(text))
     files = compute_once(files, header_line=F.nullifzero(position))
-    return compute_once(files, header=split_cells(F.element_at("lines", F.col("header_line"))))
+    line_no = F.col("header_line")
+    return compute_once(
+        files,
+        header=split_cells(F.get("lines", line_no - 1)),
+        source_stamp=F.when(line_no == 1, "?").otherwise(trim(F.get("lines", line_no - 2))),
+    )
 
 
 def _resolve_column(prefix: str) -> Column:
@@ -100,7 +108,7 @@ def _resolve_column(prefix: str) -> Column:
 def _with_columns(captures: DataFrame) -> DataFrame:
     """Add the positions of the date and start columns, and one struct per measure."""
     return compute_once(
-        _with_header(captures),
+        with_header(captures),
         date_column=column_of(F.col("header"), DATE_COLUMN),
         start_column=column_of(F.col("header"), START_COLUMN),
         **{measure: _resolve_column(prefix) for measure, prefix in MEASURE_PREFIXES.items()},
@@ -163,13 +171,6 @@ def _with_periods(captures: DataFrame, bounds: Bounds) -> DataFrame:
     return compute_once(_with_columns(captures), periods=periods)
 
 
-def with_source_stamp(captures: DataFrame) -> DataFrame:
-    """Add the header and ``source_stamp``: the publisher's line above it, ``?`` with no banner."""
-    above = trim(F.get("lines", F.col("header_line") - 2))
-    stamp = F.when(F.col("header_line") == 1, "?").otherwise(above)
-    return _with_header(captures).withColumn("source_stamp", stamp)
-
-
 def locate_headers(captures: DataFrame) -> DataFrame:
     """Find each served file's header by its content, since the banner above it changes height."""
     status = first_case(
@@ -177,7 +178,7 @@ def locate_headers(captures: DataFrame) -> DataFrame:
         (F.col("header_line").isNull(), "no_header"),
         otherwise="found",
     )
-    return with_source_stamp(captures.where(_was_served())).select(
+    return with_header(captures.where(_was_served())).select(
         "capture_id",
         status.alias("status"),
         "header_line",
@@ -207,7 +208,7 @@ def classify_lines(captures: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Data
 
 
 def parse(captures: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Add to each capture its ``verdict`` and ``reason`` and, if accepted, its ``rows``.
+    """Add to each capture a ``verdict`` and ``reason`` and, if accepted, its ``rows``.
 
     The count must be exact: a 48th measured period means that the publisher changed something.
     """
@@ -242,6 +243,7 @@ def parse(captures: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
         *captures.columns,
         verdict_for(reason).alias("verdict"),
         reason,
+        "source_stamp",
         F.when(counted, F.array_size(measured)).cast("bigint").alias("measured_rows"),
         F.when(reason == "pending", pending_names).alias("pending_periods"),
         F.when(reason == OK, rows).alias("rows"),

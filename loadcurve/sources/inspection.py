@@ -44,7 +44,7 @@ def profile_files(captures: DataFrame) -> DataFrame:
         return F.when(preview.isNotNull(), fields).alias(f"fields_line{line_no}")
 
     open_last_line = ((raw != "") & ~raw.endswith("\n")).cast("bigint")
-    ending = first_case((raw.contains("\r\n"), "CRLF"), (raw.contains("\n"), "LF"), otherwise="none")
+    ending = F.when(raw.contains("\r\n"), "CRLF").when(raw.contains("\n"), "LF").otherwise("none")
     return files.select(
         *(name for name in captures.columns if name != "content"),
         F.octet_length(content).cast("bigint").alias("byte_count"),
@@ -74,8 +74,9 @@ def layout_drift(captures: DataFrame) -> DataFrame:
         .groupBy("series_id", "header")
         .agg(F.sort_array(F.collect_list("file_month")).alias("months"))
     )
-    as_they_appear = Window.partitionBy("series_id").orderBy(F.array_min("months"))
-    layout_no = F.when(F.col("header").isNull(), 0).otherwise(F.count("header").over(as_they_appear))
+    by_first_month = Window.partitionBy("series_id").orderBy(F.array_min("months"))
+    headers_so_far = F.count("header").over(by_first_month)
+    layout_no = F.when(F.col("header").isNull(), 0).otherwise(headers_so_far)
     month_names = F.transform("months", lambda month: F.date_format(month, "yyyyMM"))
     return layouts.select(
         "series_id",

@@ -93,7 +93,7 @@ def with_wind_solar(rows: DataFrame) -> DataFrame:
 
 
 def parse(captures: DataFrame, optional: Mapping[str, str] | None = None) -> DataFrame:
-    """Add to each capture its ``verdict`` and ``reason`` and, if accepted, its month and ``rows``.
+    """Add to each capture a ``verdict`` and ``reason`` and, if accepted, its month and ``rows``.
 
     ``optional`` names further columns to read into ``rows``; they are null in a file without them.
     """
@@ -130,9 +130,10 @@ def parse(captures: DataFrame, optional: Mapping[str, str] | None = None) -> Dat
 
 def read_demand(captures: DataFrame) -> DataFrame:
     """The half-hours of every file that can be read, whether or not they may be loaded."""
-    rows = (
+    return (
         _with_periods(captures, {})
         .where(~_has_bad_timestamp())
         .select("capture_id", "series_id", F.inline("periods"))
+        .transform(with_wind_solar)
+        .select("capture_id", "line_no", "series_id", "ts", *DEMAND_MEASURES)
     )
-    return with_wind_solar(rows).select("capture_id", "line_no", "series_id", "ts", *DEMAND_MEASURES)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.operators.frames import spread
@@ -28,5 +26,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream insists on a folder unless its path is a glob, so name the table as one.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

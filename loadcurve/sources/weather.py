@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.logic import all_of, first_case, is_true
 from loadcurve.functions.text import to_wall_clock
 from loadcurve.operators.frames import compute_once
-from loadcurve.schemas import WEATHER_MEASURES
+from loadcurve.schemas import HUMIDITY_RANGE_PCT, WEATHER_MEASURES
 from loadcurve.sources.verdicts import OK, verdict_for
 
 # The provider's array names, by the names that we give them.
@@ -69,13 +69,13 @@ def _with_arrays(captures: DataFrame) -> DataFrame:
 
 
 def parse(captures: DataFrame) -> DataFrame:
-    """Add to each capture its ``verdict`` and ``reason`` and, if accepted, its span and ``rows``."""
+    """Add to each capture a ``verdict`` and ``reason`` and, if accepted, its span and ``rows``."""
     types, row_count = F.col("types"), F.array_size("ts")
     missing_keys = F.concat_ws(
         ",", *(F.when(~is_true(types[key].startswith("ARRAY")), key) for key in REQUIRED_KEYS)
     )
     all_numbers = all_of(types[key].rlike(_ARRAY_OF_NUMBERS) for key in MEASURE_KEYS.values())
-    bad_humidity = F.exists("relative_humidity_pct", lambda value: ~value.between(0, 100))
+    bad_humidity = F.exists("relative_humidity_pct", lambda pct: ~pct.between(*HUMIDITY_RANGE_PCT))
     # Only a document that does not fit is parsed again, to tell bad syntax from a wrong shape.
     misfit = F.when(_parsed_cleanly(_parse_json("variant")), "hourly").otherwise("json")
     gate = first_case(

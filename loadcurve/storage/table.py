@@ -61,12 +61,13 @@ class Table:
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], **partitions: Collection[object]
     ) -> None:
-        """Replace the named partitions, or all, by ``change`` of their rows. Others are not read."""
+        """Replace the named partitions, or all, by ``change`` of their rows."""
         with self._writing:
             version, folders = self._current()
             rows = self._conform(change(self._rows(folders, partitions)))
             if folders is None and self.baseline is not None:
-                rows = rows.unionByName(self._conform(self.baseline.where(~self._selects(partitions))))
+                untouched = self.baseline.where(~self._selects(partitions))
+                rows = rows.unionByName(self._conform(untouched))
             written = self._write(rows)
             if folders and (stray := [name for name in written if not _lies_in(name, partitions)]):
                 raise ValueError(f"{self.path}: rows outside the rewritten partitions, in {stray}")
@@ -78,21 +79,25 @@ class Table:
         self.rewrite(lambda _: rows, **partitions)
 
     def append(
-        self, rows: DataFrame, unless_stored: Sequence[str] = (), **partitions: Collection[object]
+        self, rows: DataFrame, unless_stored: Sequence[str] = (), among: Column | None = None
     ) -> DataFrame:
         """Add rows, and return them as written.
 
-        Rows are left out if the named partitions already hold their ``unless_stored`` key.
+        Rows whose ``unless_stored`` key the table already has are left out. ``among`` narrows the
+        stored rows that have to be looked at for that.
         """
         with self._writing:
             version, folders = self._current()
             rows = self._conform(rows)
             if unless_stored:
-                rows = rows.join(self._rows(folders, partitions), list(unless_stored), "left_anti")
-            if folders is None:
-                folders = [] if self.baseline is None else self._write(self._conform(self.baseline))
+                stored = self._rows(folders, {}).where(F.lit(True) if among is None else among)
+                rows = rows.join(stored, list(unless_stored), "left_anti")
+            kept = folders or []
+            if folders is None and self.baseline is not None:
+                kept = self._write(self._conform(self.baseline))
             written = self._write(rows)
-            self._publish(version + 1, folders + written)
+            if kept + written != folders:
+                self._publish(version + 1, kept + written)
         return self._rows(written, {})
 
     def folders(self) -> list[str]:
@@ -132,7 +137,7 @@ class Table:
         """Write to a new folder without a shuffle, so a large partition keeps all its writers."""
         name, levels = f"write={unique_name()}", self._levels()
         rows = rows.withColumns(levels).sortWithinPartitions(*levels, *self.sort_by)
-        rows.write.parquet(f"{self.path}/{name}", partitionBy=[*levels], compression=self.compression)
+        rows.write.partitionBy(*levels).parquet(f"{self.path}/{name}", compression=self.compression)
         return Folder(self.spark, self.path).find("/".join([name, *(f"{x}=*" for x in levels)]))
 
     def _versions(self) -> Folder:

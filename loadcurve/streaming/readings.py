@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.times import month_start
+from loadcurve.jobs.parallel import together
 from loadcurve.operators.alignment import AREA_HOUR, temperatures, with_hour
 from loadcurve.operators.frames import broadcast_if_small
 from loadcurve.operators.peaks import daily_summary
@@ -37,19 +38,23 @@ def follow_daily_summary(
         sort_by=_SERIES_DAY,
     )
 
-    def update(batch: DataFrame) -> None:
-        arrived = seen.append(batch)
-        days = arrived.select("series_id", F.to_date("ts").alias("day")).distinct()
-        per_month = dict(days.groupBy(month_start("day")).count().collect())
-        days = broadcast_if_small(days, sum(per_month.values()))
+    def summarise(days: DataFrame) -> None:
+        months = dict(days.groupBy(month_start("day")).count().collect())
+        days = broadcast_if_small(days, sum(months.values()))
+        logged = seen.read(month=months).withColumn("day", F.to_date("ts"))
         # A replayed row is logged twice, and `current_readings` keeps one of the two.
-        rows = seen.read(month=per_month.keys()).withColumn("day", F.to_date("ts"))
-        fresh = daily_summary(current_readings(rows.join(days, _SERIES_DAY, "semi")), threshold_mw)
+        readings = current_readings(logged.join(days, _SERIES_DAY, "left_semi"))
+        fresh = daily_summary(readings, threshold_mw)
         summary.rewrite(
-            lambda stored: stored.join(days, _SERIES_DAY, "anti").unionByName(fresh),
-            month=per_month.keys(),
+            lambda stored: stored.join(days, _SERIES_DAY, "left_anti").unionByName(fresh),
+            month=months,
         )
 
+    def update(batch: DataFrame) -> None:
+        touched = seen.append(batch).select("series_id", F.to_date("ts").alias("day")).distinct()
+        with staged(store.spark, touched, "touched-days") as days:
+            summarise(days)
+
     run_stream(store, "daily_summary", demand.select(*_READING_COLUMNS), update, every)
     return summary
 
@@ -75,22 +80,24 @@ def follow_weather_pairs(
         sort_by=["series_id", "ts"],
     )
 
-    def pair(readings: DataFrame, observed: DataFrame) -> DataFrame:
-        known = temperatures(observed).dropDuplicates(AREA_HOUR).withColumn("known", F.lit(True))
-        paired = with_hour(current_readings(readings)).join(known, AREA_HOUR, "left")
-        return paired.withColumn("has_weather", F.col("known").isNotNull())
-
     def update(batch: DataFrame) -> None:
-        with staged(store.spark, batch, "pairing-input") as rows:
-            months = [row[0] for row in rows.select(month_start("ts")).distinct().collect()]
-            hours.append(rows.where(F.col("series_id").isNull()))
-            arrived = rows.where(F.col("series_id").isNotNull()).select(*_READING_COLUMNS)
-            pairs.rewrite(
-                lambda stored: pair(
-                    stored.select(*_READING_COLUMNS).unionByName(arrived), hours.read(month=months)
-                ),
-                month=months,
-            )
+        is_weather = F.col("series_id").isNull()
+        touched, _ = together(
+            store.spark,
+            lambda: batch.select(month_start("ts").alias("month")).distinct().collect(),
+            lambda: hours.append(batch.where(is_weather)),
+        )
+        months = [row.month for row in touched]
+        known = temperatures(hours.read(month=months)).withColumn("known", F.lit(True))
+
+        def pair(stored: DataFrame) -> DataFrame:
+            arrived = batch.where(~is_weather).select(*_READING_COLUMNS)
+            rows = with_hour(stored.select(*_READING_COLUMNS).unionByName(arrived))
+            # Precedence comes last, so that it also removes what a replayed row has doubled.
+            paired = current_readings(rows.join(known, AREA_HOUR, "left"))
+            return paired.withColumn("has_weather", F.col("known").isNotNull())
+
+        pairs.rewrite(pair, month=months)
 
     both = demand.select(*_READING_COLUMNS).unionByName(
         weather.select("area_id", "ts", "temperature_c"), allowMissingColumns=True

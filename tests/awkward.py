@@ -54,7 +54,8 @@ def _demand(rng: Random) -> list[dict]:
         return round(level + rng.gauss(0, 40), 1) * rng.choices([1, 0, 1.5], [200, 1, 1])[0]
 
     def series(series_id: int, area_id: int, times: list, value, source: str = "monthly") -> list:
-        return [reading(ts, value(ts), source, series_id=series_id, area_id=area_id) for ts in times]
+        ids = {"series_id": series_id, "area_id": area_id}
+        return [reading(ts, value(ts), source, **ids) for ts in times]
 
     def some(times: list, share: float) -> list:
         return [ts for ts in times if rng.random() < share]
@@ -189,7 +190,7 @@ def _damaged_json(rng: Random, arrays: dict[str, list]) -> bytes | None:
         case 1:
             arrays[key] = rng.choice([None, "[]", {}, 5, [], arrays[key][1:], [None] * 6])
         case 2:
-            arrays = {name: values * rng.choice([0, 2, 2, 2, 2, 2]) for name, values in arrays.items()}
+            arrays = {name: arrays[name] * rng.choice([0, 2, 2, 2, 2, 2]) for name in arrays}
         case 3 | 4 | 5:
             arrays[key][0] = rng.choice(ODD_ELEMENTS)
     data = json_bytes(arrays)
@@ -197,7 +198,8 @@ def _damaged_json(rng: Random, arrays: dict[str, list]) -> bytes | None:
     others += [data[:-1], data + b"}", data + data, data + b" \n", b"[" + data + b"]"]
     others += [b"\xef\xbb\xbf" + data, data.replace(b'"', b"'"), data.replace(b"12,", b"NaN,")]
     others += [data.replace(b"elevation", b"\xff"), data.replace(b"12,", b'1,"elevation":2,', 1)]
-    others += [json.dumps({"hourly": arrays}, indent=2).encode(), json_bytes(dict.fromkeys(arrays, []))]
+    others += [json.dumps({"hourly": arrays}, indent=2).encode()]
+    others += [json_bytes(dict.fromkeys(arrays, []))]
     return rng.choice(others) if rng.random() < 0.3 else data
 
 
@@ -216,7 +218,8 @@ def _weather_files(rng: Random) -> list[dict]:
 
 def _batches(rng: Random) -> list[dict]:
     faults = [
-        *({"ts": None}, {"source": None}, {"source": "Daily"}, {"source": "daily"}, {"series_id": 77}),
+        *({"ts": None}, {"source": None}, {"source": "Daily"}, {"source": "daily"}),
+        {"series_id": 77},
         *({"demand_mw": value} for value in (None, math.nan, -1.0, -0.0)),
         *({"wind_solar_mw": value} for value in (None, math.nan, 50.04, 50.06, -1.0)),
         *({"solar_mw": -1.0}, {"supply_total_mw": math.nan}, {"write_mode": "merge"}),
@@ -249,7 +252,7 @@ def _legacy() -> list[dict]:
 
 
 def _ack_requests(rng: Random) -> list[dict]:
-    requests = []
+    requests, sources = [], ["daily", "monthly", "Daily", " daily", None]
     for request_id in rng.sample(range(1000), 200):
         day = on("2026-05-01") + dt.timedelta(days=rng.randrange(8))
         requests.append(
@@ -257,7 +260,7 @@ def _ack_requests(rng: Random) -> list[dict]:
                 "request_id": request_id,
                 "series_id": rng.choice([1, 2, 3, 4, 9, 77]),
                 "gap_date": rng.choices([day, None], [20, 1])[0],
-                "source": rng.choices(["daily", "monthly", "Daily", " daily", None], [20] + [1] * 4)[0],
+                "source": rng.choices(sources, [20, 1, 1, 1, 1])[0],
                 "acked_at": _captured_at(rng, day),
             }
         )
@@ -310,7 +313,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "legacy_demand": _legacy(),
         "ack_requests": _ack_requests(rng),
         "prefectures": [
-            {"prefecture_id": i, "prefecture_name": "Kita", "region_name": "North"} for i in (1, 2, 3)
+            {"prefecture_id": i, "prefecture_name": "Kita", "region_name": "North"}
+            for i in (1, 2, 3)
         ],
         "power_plants": _plants(rng),
         "plant_files": _plant_files(rng),

@@ -194,7 +194,8 @@ def _weather(capture: dict) -> SimpleNamespace:
     arrays = {key: document["hourly"].get(key) for key in weather.REQUIRED_KEYS}
     file.missing = [key for key, values in arrays.items() if not isinstance(values, list)]
     arrays |= dict.fromkeys(file.missing, [])
-    times = [_time(t, r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d))?") for t in arrays.pop("time")]
+    pattern = r"(\d{4})-(\d\d)-(\d\d)T(\d\d):(\d\d)(?::(\d\d))?"
+    times = [_time(text, pattern) for text in arrays.pop("time")]
     kinds = {type(value) for values in arrays.values() for value in values}
     file.reason = _first(
         keys=file.missing,
@@ -323,7 +324,8 @@ def _walks(tables: Tables) -> Iterator[tuple[int, dict[dt.date, dict | None]]]:
     """Per series, every month in its range with the newest capture that has content."""
     for series_id, captures in grouped(tables["monthly_files"], lambda c: c["series_id"]).items():
         asked = [capture["file_month"] for capture in captures]
-        walk = {_month(min(asked) + i * DAY): None for i in range((max(asked) - min(asked)).days + 1)}
+        days = range((max(asked) - min(asked)).days + 1)
+        walk = {_month(min(asked) + i * DAY): None for i in days}
         walk |= {c["file_month"]: c for c in _in_order(captures) if c["content"] is not None}
         yield series_id, walk
 
@@ -389,11 +391,15 @@ def curtailment_share(tables: Tables) -> Rows:
         yield result
 
 
+def _stored_months(tables: Tables) -> dict[tuple, list[dict]]:
+    return grouped(tables["area_demand"], lambda r: (r["series_id"], r["source"], _month(r["ts"])))
+
+
 def monthly_correction_diff(tables: Tables) -> Rows:
     def by_time(rows: list[dict]) -> dict:
         return {row["ts"]: _pick(row, "demand_mw solar_mw wind_mw supply_total_mw") for row in rows}
 
-    months = grouped(tables["area_demand"], lambda r: (r["series_id"], r["source"], _month(r["ts"])))
+    months = _stored_months(tables)
     for head, rows in _newest_months(tables):
         old, new = by_time(months[head["series_id"], "monthly", head["data_month"]]), by_time(rows)
         shared = old.keys() & new.keys()
@@ -413,12 +419,13 @@ def load_daily_captures(tables: Tables) -> Rows:
         for row in _daily(capture).rows:
             key = capture["series_id"], row["ts"], "daily"
             update = _pick(capture | row, "series_id area_id ts demand_mw wind_solar_mw")
-            stored[key] = stored.get(key, dict.fromkeys(DEMAND_COLUMNS) | {"source": "daily"}) | update
+            blank = dict.fromkeys(DEMAND_COLUMNS) | {"source": "daily"}
+            stored[key] = stored.get(key, blank) | update
     yield from stored.values()
 
 
 def load_monthly_files(tables: Tables) -> Rows:
-    months = grouped(tables["area_demand"], lambda r: (r["series_id"], r["source"], _month(r["ts"])))
+    months = _stored_months(tables)
     for capture in _in_order(tables["monthly_files"]):
         if (file := _monthly(capture)).rows:
             months[capture["series_id"], "monthly", file.month] = [
@@ -434,7 +441,8 @@ def load_weather_files(tables: Tables) -> Rows:
     for capture in _in_order(tables["weather_files"]):
         if rows := _weather(capture).rows:
             times, area_id = sorted(row["ts"] for row in rows), capture["area_id"]
-            areas[area_id] = [r for r in areas[area_id] if not times[0] <= r["ts"] <= times[-1]] + rows
+            kept = [row for row in areas[area_id] if not times[0] <= row["ts"] <= times[-1]]
+            areas[area_id] = kept + rows
     for rows in areas.values():
         yield from rows
 
@@ -471,9 +479,9 @@ def hourly_pairs(demand: list[dict], hours: list[dict]) -> Rows:
         lambda row: (row["series_id"], row["area_id"], row["ts"].replace(minute=0, second=0)),
     )
     for (series_id, area_id, ts), rows in by_hour.items():
-        if (temperature := temperatures.get((area_id, ts))) is not None:
-            mean = statistics.fmean(row["demand_mw"] for row in rows)
-            yield {"series_id": series_id, "area_id": area_id, "ts": ts, "x": temperature, "y": mean}
+        if (x := temperatures.get((area_id, ts))) is not None:
+            y = statistics.fmean(row["demand_mw"] for row in rows)
+            yield {"series_id": series_id, "area_id": area_id, "ts": ts, "x": x, "y": y}
 
 
 def files_to_temperature_report(tables: Tables) -> Rows:
@@ -500,7 +508,8 @@ def archive_raw_captures(tables: Tables) -> Rows:
             if (data := capture["content"]) is None:
                 continue
             is_daily = source == "daily"
-            period = f"{capture['file_date']:%Y%m%d}" if is_daily else f"{capture['file_month']:%Y%m}"
+            asked = capture["file_date" if is_daily else "file_month"]
+            period = asked.strftime("%Y%m%d" if is_daily else "%Y%m")
             entry = _pick(capture, "series_id captured_at capture_id") | {
                 "source": source,
                 "period": period,
@@ -508,10 +517,38 @@ def archive_raw_captures(tables: Tables) -> Rows:
                 "sha256": hashlib.sha256(data).hexdigest(),
                 "source_stamp": _daily(capture).stamp if is_daily else None,
             }
-            archive.setdefault((capture["series_id"], source, period, capture["captured_at"]), entry)
+            archive.setdefault((entry["series_id"], source, period, entry["captured_at"]), entry)
     yield from archive.values()
 
 
+def reload_from_raw_archive(tables: Tables) -> Rows:
+    kept = {(entry["source"], entry["capture_id"]) for entry in archive_raw_captures(tables)}
+    archived = {
+        f"{feed}_files": [c for c in tables[f"{feed}_files"] if (feed, c["capture_id"]) in kept]
+        for feed in ("daily", "monthly")
+    }
+    yield from load_daily_captures(archived | {"area_demand": []})
+    yield from load_monthly_files(archived | {"area_demand": []})
+
+
+def retry_progress(tables: Tables) -> Rows:
+    days = grouped(tables["daily_files"], lambda c: (c["series_id"], c["file_date"]))
+    for attempts in days.values():
+        files = grouped(map(_daily, attempts), lambda file: file.reason)
+        if pending := files["pending"]:
+            yield _pick(attempts[0], "series_id file_date") | {
+                "attempts": len(attempts),
+                "pending_attempts": len(pending),
+                "periods_published": max(len(file.measured) for file in pending),
+                "progress": _first(
+                    completed=files["ok"],
+                    republishing=len({file.stamp for file in pending}) > 1,
+                    stalled=len(pending) > 1,
+                    seen_once=True,
+                ),
+            }
+
+
 def _expected_days(tables: Tables) -> Iterator[tuple[int, dt.date, list[dict]]]:
     attempts = grouped(_in_order(tables["daily_files"]), lambda c: (c["series_id"], c["file_date"]))
     for series in tables["demand_series"]:
@@ -547,7 +584,8 @@ def stream_gap_alerts(tables: Tables) -> Rows:
         entered = [request["acked_at"].date() for request in acks[series_id, day, "daily"]]
         for age in range(1, (REPORT_DATE - day).days + 1):
             night = day + age * DAY
-            if any(d <= night for d in arrived) or any(day + 2 * DAY <= d <= night for d in entered):
+            acknowledged = any(day + 2 * DAY <= date <= night for date in entered)
+            if acknowledged or any(date <= night for date in arrived):
                 continue
             state = _first(recoverable=age == 1, newly_permanent=age == 2, permanent=True)
             yield {"series_id": series_id, "gap_date": day, "run_date": night, "state": state}

@@ -45,10 +45,8 @@ def daily_grid(day: str = "2026-05-01", demand_mw: float = 2400) -> Grid:
 
 def monthly_grid(times: Iterable[dt.datetime], demand_mw: float = 3000) -> Grid:
     """The cells of a good monthly file: a banner, the header, the periods and a blank line."""
-    periods = [
-        [f"{ts.year}/{ts.month}/{ts.day}", f"{ts.hour}:{ts:%M}", str(demand_mw), "40", "2.5", "3001"]
-        for ts in times
-    ]
+    values = [str(demand_mw), "40", "2.5", "3001"]
+    periods = [[f"{ts.year}/{ts.month}/{ts.day}", f"{ts.hour}:{ts:%M}", *values] for ts in times]
     return [["単位[MW平均]"], list(MONTHLY_HEADER), *periods, [""] * len(MONTHLY_HEADER)]
 
 

@@ -58,7 +58,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as db:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            db.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            db.execute(f"CREATE VIEW {name} AS FROM '{files}'")
         return db.sql(sql).to_arrow_table()
 
 

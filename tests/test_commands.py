@@ -8,7 +8,14 @@ import pytest
 
 from loadcurve import cli
 from loadcurve.jobs.loads import LOADS
-from tests.samples import csv_bytes, daily_grid, half_hours, json_bytes, monthly_grid, weather_arrays
+from tests.samples import (
+    csv_bytes,
+    daily_grid,
+    half_hours,
+    json_bytes,
+    monthly_grid,
+    weather_arrays,
+)
 from tests.support import at, on, values_of, write_tables
 
 TIMES = half_hours("2026-05-01", 3)
@@ -21,7 +28,7 @@ def run(spark, tmp_path, monkeypatch):
     write_tables(tmp_path / "data", demand_series=series)
     (tmp_path / "landing").mkdir()
     settings = tmp_path / "loadcurve.toml"
-    settings.write_text('store = "store"\nlanding = "landing"\ntables = "data"\nlog_level = "error"')
+    settings.write_text('store = "store"\nlanding = "landing"\ntables = "data"')
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     return lambda *arguments: cli.main(["--config", str(settings), *arguments])
 

@@ -28,7 +28,7 @@ def test_batches_apply_in_order_and_bad_ones_are_set_aside_whole(store, table):
     first, second, other_day = "2025-12-31 00:00", "2025-12-31 00:30", "2025-12-01 00:00"
     log = [
         *batch(1, "merge", reading("2025-12-15", 1.0)),
-        *batch(2, "replace_month", reading(other_day, 2.0), reading(first, 2.0), reading(second, 2.0)),
+        *batch(2, "replace_month", *(reading(ts, 2.0) for ts in (other_day, first, second))),
         *batch(3, "replace_day", reading(first, 3.0)),
         *batch(4, "merge", reading(first, 0.0), reading(first, 4.0), reading(second, 4.0)),
         *batch(5, "merge", reading(first, 5.0), reading(second, -5.0)),
@@ -122,7 +122,8 @@ def test_a_gap_alerts_every_night_until_a_person_acknowledges_it(store, table):
 
 def test_exported_documents_hold_exactly_the_current_readings(spark, data_dir):
     readings = brute_force.current_readings(read_tables(data_dir)["area_demand"])
-    days = grouped(sorted(readings, key=lambda r: r["ts"]), lambda r: (r["series_id"], r["ts"].date()))
+    readings.sort(key=lambda row: row["ts"])
+    days = grouped(readings, lambda row: (row["series_id"], row["ts"].date()))
     exported = rows_of(loads.export_day_json(spark, data_dir))
     assert sorted((row["series_id"], row["day"]) for row in exported) == sorted(days)
     for row in exported:
@@ -130,8 +131,8 @@ def test_exported_documents_hold_exactly_the_current_readings(spark, data_dir):
             {"datetime_jst": f"{r['ts']:%Y-%m-%d %H:%M}", "demand_mw": r["demand_mw"]}
             for r in days[row["series_id"], row["day"]]
         ]
-        assert row["row_count"] == len(rows)
-        assert json.loads(row["document"]) == {"date": str(row["day"]), "count": len(rows), "rows": rows}
+        expected = {"date": str(row["day"]), "count": len(rows), "rows": rows}
+        assert (json.loads(row["document"]), row["row_count"]) == (expected, len(rows))
 
 
 def test_a_document_is_found_by_series_and_day(spark, table, tmp_path):
@@ -151,7 +152,8 @@ def test_a_document_is_found_by_series_and_day(spark, table, tmp_path):
 def test_the_plant_export_accounts_for_every_line(spark, table, tmp_path):
     content = 'name,type,capacity\n"Kita",hydro, +0600\nNishi,wind,500\nMinami,wind,many\nHigashi\n'
     files, folder = table("plant_files", [{"file_id": 7, "content": content}]), str(tmp_path)
-    assert exports.export_large_plants(files, folder, 500) == {"valid": 2, "exported": 1, "set_aside": 2}
+    report = exports.export_large_plants(files, folder, 500)
+    assert report == {"valid": 2, "exported": 1, "set_aside": 2}
     assert values_of(exports.read_exported_plants(spark, folder), "line") == [('"Kita",hydro,600',)]
     set_aside = values_of(spark.read.parquet(f"{folder}/set_aside"), "file_id", "line_no", "reason")
     assert set_aside == [(7, 4, "capacity"), (7, 5, "field_count")]

@@ -29,7 +29,7 @@ HOURS = half_hours("2026-04-30 21:00", 12)[::2]
 
 
 def test_a_daily_load_keeps_the_period_that_its_file_cannot_supply(spark, table, tmp_path):
-    stored = [reading(f"2026-05-01 {time}", 1.0, "daily", solar_mw=7.0) for time in ("00:00", "23:30")]
+    stored = [reading(f"2026-05-01 {t}", 1.0, "daily", solar_mw=7.0) for t in ("00:00", "23:30")]
     store = Store(spark, tmp_path, demand=table("area_demand", stored))
     captures = [capture(1, csv_bytes(daily_grid())), capture(2, b"<html>", http_status=503)]
     report = load_daily(store, table("daily_files", captures))

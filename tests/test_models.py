@@ -98,7 +98,8 @@ def assert_least_huber_loss(results: list[dict], series: dict[int, list[dict]])
         low, high = -1e9, 1e9
         for _ in range(200):
             middle = (low + high) / 2
-            low, high = (middle, high) if x @ np.clip(y - middle * x, -100, 100) > 0 else (low, middle)
+            falling = x @ np.clip(y - middle * x, -100, 100) > 0
+            low, high = (middle, high) if falling else (low, middle)
         result = by_series.pop(series_id)
         assert result["n"] == len(pairs)
         assert result["huber_loss"] == pytest.approx(loss(result["slope_mw_per_c"]), abs=1e-6)
@@ -129,7 +130,8 @@ def test_robust_slope_copes_with_few_wild_or_perfect_points(spark):
 
 def k_means(readings: list[dict], iterations: int) -> list[dict]:
     on_grid = [row for row in readings if row["ts"].minute % 30 == row["ts"].second == 0]
-    days = grouped(sorted(on_grid, key=lambda r: r["ts"]), lambda r: (r["series_id"], r["ts"].date()))
+    on_grid.sort(key=lambda row: row["ts"])
+    days = grouped(on_grid, lambda row: (row["series_id"], row["ts"].date()))
     curves = {key: np.array([row["demand_mw"] for row in rows]) for key, rows in days.items()}
     curves = {key: curve for key, curve in curves.items() if len(curve) == 48 and curve.any()}
     shapes = np.array([curve / curve.mean() for curve in curves.values()])
@@ -168,7 +170,7 @@ def test_days_of_one_shape_all_go_to_the_lowest_cluster(table):
 
 
 def held_out(points: list[dict], least: int) -> dict[tuple, tuple[float, float]]:
-    """Each scored point's ``y`` and the training mean of its hour, for series with enough training."""
+    """Each scored point's ``y`` and its hour's training mean, given ``least`` training points."""
     scored = {}
     for series_id, rows in grouped(points, lambda point: point["series_id"]).items():
         parts = grouped(rows, lambda point: point["ts"].date() < TRAINING_CUTOFF)
@@ -182,7 +184,8 @@ def held_out(points: list[dict], least: int) -> dict[tuple, tuple[float, float]]
 def test_forecast_beats_the_hourly_mean_on_later_days(spark, sample_dir):
     scored = held_out(sum(pairs_by_series(sample_dir).values(), []), 168)
     rows = rows_of(modelling.day_ahead_forecast(spark, sample_dir))
-    actual, usual = np.array([scored.pop((r["series_id"], r["area_id"], r["hour_ts"])) for r in rows]).T
+    keys = [(row["series_id"], row["area_id"], row["hour_ts"]) for row in rows]
+    actual, usual = np.array([scored.pop(key) for key in keys]).T
     predicted = np.array([row["predicted_mw"] for row in rows])
     assert not scored and len(rows) > 1000 and (predicted >= 0).all()
     assert [row["actual_mw"] for row in rows] == pytest.approx(actual)

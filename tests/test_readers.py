@@ -148,7 +148,8 @@ def test_monthly_defects(table):
         ("duplicate", csv_bytes(monthly_grid(TIMES + TIMES[:1]))),
     ]
     for row in judge(monthly.parse, table, "monthly_files", cases)[:3]:
-        assert (row["data_month"], row["row_count"], row["dropped_rows"]) == (on("2026-04-01"), 4, 1)
+        assert row["data_month"] == on("2026-04-01")
+        assert (row["row_count"], row["dropped_rows"]) == (4, 1)
         assert [(r["ts"], r["demand_mw"]) for r in row["rows"]] == [(ts, 3000) for ts in TIMES]
 
 

@@ -14,7 +14,15 @@ from loadcurve.sources.tables import read_table, stream_table
 from loadcurve.storage.table import Table
 from loadcurve.streaming.gap_alerts import follow_gap_alerts
 from tests import brute_force
-from tests.support import assert_same_rows, on, read_tables, rows_of, run_sql, values_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    on,
+    read_tables,
+    rows_of,
+    run_sql,
+    values_of,
+    write_tables,
+)
 
 # Per query: the tables that it follows, and its result by brute force if it has no SQL.
 STREAMS = {
@@ -69,8 +77,9 @@ def test_late_and_repeated_rows_and_a_stop_do_not_change_the_result(
 
 def test_gap_alerts_are_the_same_over_several_micro_batches(spark, awkward_dir, store, tmp_path):
     tables = read_tables(awkward_dir)
+    files = shuffled(tables["daily_files"])
     for third in range(3):
-        landing = write_tables(tmp_path / "data", daily_files=shuffled(tables["daily_files"])[third::3])
+        landing = write_tables(tmp_path / "data", daily_files=files[third::3])
     alerts = follow_gap_alerts(
         store,
         stream_table(spark, landing, "daily_files", files_per_batch=1),
@@ -83,7 +92,7 @@ def test_gap_alerts_are_the_same_over_several_micro_batches(spark, awkward_dir,
 
 def test_a_silent_series_alerts_on_nights_when_nothing_lands(spark, tmp_path):
     series = [{"series_id": 1, "area_id": 10, "capture_start": on("2026-05-01")}]
-    data_dir = write_tables(tmp_path / "data", demand_series=series, ack_requests=[], daily_files=[])
+    data_dir = write_tables(tmp_path, demand_series=series, ack_requests=[], daily_files=[])
 
     def states(night: str) -> list[tuple]:
         alerts = streams.stream_gap_alerts(spark, data_dir, str(tmp_path / "store"), on(night))
