@@ -19,7 +19,7 @@ from loadcurve.plans.catalog import all_queries
 from loadcurve.schemas import DAILY, TABLES
 from loadcurve.session import build_session
 from loadcurve.sources.tables import read_table
-from loadcurve.sources.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, EXIT_OK, EXIT_REFUSED
+from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, EXIT_OK, EXIT_REFUSED
 
 log = logging.getLogger(__name__)
 

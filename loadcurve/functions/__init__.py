@@ -1 +1 @@
-"""Column expressions shared by the readers and operators."""
+"""Column expressions and general DataFrame helpers, shared by the readers and operators."""

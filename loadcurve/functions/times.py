@@ -38,7 +38,7 @@ def months_spanned(first: Column | str, last: Column | str) -> Column:
 
 def within_days(ts: Column | str, days: Collection[dt.date]) -> Column:
     """Whether ``ts`` falls between the earliest and the latest of ``days``, both included."""
-    return F.to_date(ts).between(min(days), max(days)) if days else F.lit(False)
+    return F.to_date(ts).between(str(min(days)), str(max(days))) if days else F.lit(False)
 
 
 def day_of_week(day: Column | str) -> Column:

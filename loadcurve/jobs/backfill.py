@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import broadcast_if_small, keep_last
 from loadcurve.functions.stats import array_sum
 from loadcurve.operators.archive import LOADED, plan_backfill
 from loadcurve.operators.captures import apply_monthly
-from loadcurve.operators.frames import broadcast_if_small, keep_last
 from loadcurve.schemas import MONTHLY
 from loadcurve.sources import monthly
 from loadcurve.storage.scratch import staged

@@ -7,16 +7,16 @@ from collections import Counter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.functions.times import months_spanned, within_days
 from loadcurve.jobs.parallel import together
 from loadcurve.operators.constraints import MERGE, check_batches
-from loadcurve.operators.frames import broadcast_if_small
 from loadcurve.operators.replay import replay
 from loadcurve.schemas import TABLES
-from loadcurve.sources.verdicts import OK, is_accepted
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
 from loadcurve.storage.table import Table
+from loadcurve.verdicts import OK, is_accepted
 
 
 def refused_batches(store: Store) -> Table:

@@ -24,10 +24,10 @@ from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.parallel import together
 from loadcurve.sources.landing import read_landing, stream_landing
 from loadcurve.sources.tables import read_captures, read_table, stream_table
-from loadcurve.sources.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, worst_exit_code
 from loadcurve.storage.files import Folder
 from loadcurve.storage.store import Store
 from loadcurve.streaming.captures import follow_captures
+from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, worst_exit_code
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from loadcurve.functions.times import month_start
 from loadcurve.jobs.parallel import together
 from loadcurve.sources.plant_lists import read_plant_lines
-from loadcurve.sources.verdicts import OK
 from loadcurve.storage.files import Folder
+from loadcurve.verdicts import OK
 
 log = logging.getLogger(__name__)
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import first_case
 from loadcurve.operators import gaps
-from loadcurve.sources.verdicts import EXIT_OK, EXIT_OPEN_GAPS
 from loadcurve.storage.scratch import materialize
 from loadcurve.storage.store import Store
 from loadcurve.storage.table import Table
+from loadcurve.verdicts import EXIT_OK, EXIT_OPEN_GAPS
 
 # A recoverable day is a task and a lost day is news, so they must not read alike.
 _WORDING = {

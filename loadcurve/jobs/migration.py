@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.functions.logic import any_of
 from loadcurve.operators.constraints import breaches
-from loadcurve.operators.frames import broadcast_if_small
 from loadcurve.schemas import DEMAND_KEY, MONTHLY, TABLES
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store

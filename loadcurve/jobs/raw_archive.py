@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import keep_first, spread
 from loadcurve.jobs.loads import LOADS, LoadReport
 from loadcurve.jobs.parallel import together
-from loadcurve.operators.frames import keep_first, spread
 from loadcurve.schemas import DAILY, MONTHLY
 from loadcurve.sources.daily import with_header
 from loadcurve.storage.store import Store

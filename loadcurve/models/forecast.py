@@ -13,12 +13,12 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import salted_join
 from loadcurve.functions.stats import round_half_away
 from loadcurve.functions.times import SUNDAY, day_of_week, is_holiday, is_rest_day
 from loadcurve.models.heating_cooling import MIN_HOURS, response_features
 from loadcurve.models.regression import fit_ridge, fitted_demand
 from loadcurve.operators.alignment import bridge_weather, hourly_pairs
-from loadcurve.operators.frames import salted_join
 from loadcurve.schemas import PERIOD_HOURS, PERIOD_MINUTES
 
 WORKING_HOURS = (8, 17)

@@ -8,11 +8,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import salted_join
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import round_half_away
 from loadcurve.functions.times import is_rest_day
 from loadcurve.models.regression import fit_ridge, fitted_demand
-from loadcurve.operators.frames import salted_join
 from loadcurve.storage.scratch import materialize
 
 HEATING_BELOW_C = 18.0

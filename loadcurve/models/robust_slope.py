@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import keep_first, salted_join
 from loadcurve.functions.stats import precise_sum
-from loadcurve.operators.frames import keep_first, salted_join
 from loadcurve.storage.scratch import materialize, staged
 
 HUBER_THRESHOLD_MW = 100.0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.times import SATURDAY, SUNDAY, day_of_week
-from loadcurve.schemas import PERIOD_MINUTES, PERIODS_PER_DAY
+from loadcurve.schemas import PERIODS_PER_DAY, PERIOD_MINUTES
 from loadcurve.storage.scratch import materialize
 
 MAX_ITERATIONS = 20

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.times import hour_start
-from loadcurve.operators.frames import salted_join
 
 AREA_HOUR = ["area_id", "hour_ts"]
 
@@ -38,14 +37,20 @@ def unmatched_periods(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
 def join_coverage(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per series, the readings that find weather by their hour and by their exact time."""
-    observed = with_hour(weather).groupBy(*AREA_HOUR).agg(F.collect_list("ts").alias("observed"))
+    ts, hour, found = F.col("ts"), F.col("hour_ts"), F.col("found")
+    by_hour, by_time = F.col("tried") == hour, F.col("tried") == ts
+    observed = weather.select("area_id", F.col("ts").alias("tried"), F.lit(True).alias("found"))
+    # One join tries both keys; for a reading on the hour they are the same.
+    keys = F.when(ts == hour, F.array(ts)).otherwise(F.array(ts, hour))
     return (
-        salted_join(with_hour(readings), observed, AREA_HOUR, "series_id", "left", salts=2)
+        with_hour(readings)
+        .withColumn("tried", F.explode(keys))
+        .join(observed, ["area_id", "tried"], "left")
         .groupBy("series_id")
         .agg(
-            F.count("*").alias("demand_rows"),
-            F.count_if(F.array_contains("observed", F.col("hour_ts"))).alias("matched_rows"),
-            F.count_if(F.array_contains("observed", F.col("ts"))).alias("matched_rows_exact"),
+            F.count_if(by_hour).alias("demand_rows"),
+            F.count_if(by_hour & found).alias("matched_rows"),
+            F.count_if(by_time & found).alias("matched_rows_exact"),
         )
     )
 

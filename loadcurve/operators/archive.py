@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import keep_last
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.times import month_start, months_spanned
-from loadcurve.operators.frames import keep_last
 from loadcurve.schemas import CAPTURE_ORDER
-from loadcurve.sources.verdicts import HALT
+from loadcurve.verdicts import HALT
 
 LOADED = "loaded"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.logic import all_of, any_of, first_case, is_true
 from loadcurve.functions.times import month_start
 from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, HUMIDITY_RANGE_PCT, MONTHLY, SOURCES
-from loadcurve.sources.verdicts import OK
+from loadcurve.verdicts import OK
 
 MERGE = "merge"
 REPLACE_DAY = "replace_day"

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import keep_last
 from loadcurve.functions.logic import all_of
 from loadcurve.functions.stats import array_sum, percent
 from loadcurve.functions.times import month_start
-from loadcurve.operators.frames import keep_last
 from loadcurve.schemas import CAPTURE_ORDER, DAILY, MONTHLY, PERIOD_HOURS
-from loadcurve.sources.verdicts import is_accepted
+from loadcurve.verdicts import is_accepted
 
 SERIES_MONTH = ["series_id", "data_month"]
 

@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import keep_first, salted_join
 from loadcurve.functions.logic import first_case, is_true
 from loadcurve.functions.times import month_start, one_period
-from loadcurve.operators.frames import keep_first, salted_join
 from loadcurve.schemas import (
     CAPTURE_ORDER,
     DAILY,
@@ -23,7 +23,7 @@ from loadcurve.schemas import (
     RETENTION_DAYS,
     UNPUBLISHED_PERIOD,
 )
-from loadcurve.sources.verdicts import HALT, OK, RETRY, SKIP, is_accepted
+from loadcurve.verdicts import HALT, OK, RETRY, SKIP, is_accepted
 
 GAP_KEY = ["series_id", "gap_date"]
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.text import split_lines
 from loadcurve.operators.archive import walk_months
-from loadcurve.operators.frames import compute_once
 from loadcurve.sources.monthly import HEADER_LINE
 
 PREVIEW_LINES = 3

@@ -12,9 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import broadcast_if_small, keep_last
 from loadcurve.functions.times import month_start
 from loadcurve.operators.constraints import MERGE, REPLACE_DAY, REPLACE_MONTH, nan_as_null
-from loadcurve.operators.frames import broadcast_if_small, keep_last
 from loadcurve.operators.writes import SCOPE, replace_days, replace_months, upsert
 from loadcurve.schemas import DEMAND_COLUMNS, DEMAND_KEY
 

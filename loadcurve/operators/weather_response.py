@@ -8,10 +8,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import salted_join
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import array_sum, round_half_away
 from loadcurve.functions.times import day_of_week, is_rest_day, month_start
-from loadcurve.operators.frames import salted_join
 from loadcurve.schemas import PERIODS_PER_DAILY_FILE
 
 

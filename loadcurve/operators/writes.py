@@ -11,9 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import broadcast_if_small, keep_last
 from loadcurve.functions.logic import is_true
 from loadcurve.functions.times import month_start
-from loadcurve.operators.frames import broadcast_if_small, keep_last
 
 # What a replacing write speaks for. ``period`` is a day, or the first day of a month.
 SCOPE = ["series_id", "source", "period"]

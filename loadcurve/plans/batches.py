@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import union_all
 from loadcurve.jobs.batches import write_batches
 from loadcurve.operators import constraints
-from loadcurve.operators.frames import union_all
 from loadcurve.plans import inputs
 from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, WEATHER_KEY
 from loadcurve.sources.tables import read_table
 
-_MEASURES_SQL = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in DEMAND_MEASURES)
+# NaN is found by its text: DuckDB may fold a numeric test away, as Parquet statistics omit NaN.
+_MEASURES_SQL = ", ".join(
+    f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in DEMAND_MEASURES
+)
 
 _BREACHES_SQL = """
     count(*) - count(ts) AS bad_ts,

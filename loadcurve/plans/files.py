@@ -1,15 +1,15 @@
-"""Queries that read and judge captured files without loading them."""
+"""Queries that read and check captured files without loading them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.operators import energy
-from loadcurve.operators.frames import spread, union_all
+from loadcurve.functions.frames import spread, union_all
+from loadcurve.operators import energy, inspection
 from loadcurve.plans import inputs
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
-from loadcurve.sources import daily, inspection, monthly, weather
+from loadcurve.sources import daily, monthly, weather
 from loadcurve.sources.tables import read_captures, read_table
 from loadcurve.storage.scratch import materialize
 

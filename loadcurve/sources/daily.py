@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import all_of, first_case
 from loadcurve.functions.text import (
     cell_at,
@@ -23,14 +24,13 @@ from loadcurve.functions.text import (
     to_wall_clock,
     trim,
 )
-from loadcurve.operators.frames import compute_once
 from loadcurve.schemas import (
-    PERIOD_HOURS,
     PERIODS_PER_DAILY_FILE,
+    PERIOD_HOURS,
     RETENTION_DAYS,
     UNPUBLISHED_PERIOD,
 )
-from loadcurve.sources.verdicts import OK, verdict_for
+from loadcurve.verdicts import OK, verdict_for
 
 # The publisher's column names: date, period start, and the prefixes of the two measures.
 DATE_COLUMN = "日付"

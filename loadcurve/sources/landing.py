@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
+from loadcurve.sources.tables import file_stream
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SUFFIXES = {DAILY: "csv", MONTHLY: "csv", WEATHER: "json"}
@@ -60,5 +61,5 @@ def read_landing(spark: SparkSession, landing: str, feed: str) -> DataFrame:
 
 def stream_landing(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """The files of one feed as they land."""
-    files = spark.readStream.load(f"{landing}/{feed}", "binaryFile", _FILES, **_options(feed))
+    files = file_stream(spark).load(f"{landing}/{feed}", "binaryFile", _FILES, **_options(feed))
     return _as_captures(files, feed)

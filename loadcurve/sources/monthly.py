@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import all_of, first_case, is_true
 from loadcurve.functions.text import (
     cell_at,
@@ -24,9 +25,8 @@ from loadcurve.functions.text import (
     trim,
 )
 from loadcurve.functions.times import month_start
-from loadcurve.operators.frames import compute_once
 from loadcurve.schemas import DEMAND_MEASURES
-from loadcurve.sources.verdicts import OK, verdict_for
+from loadcurve.verdicts import OK, verdict_for
 
 HEADER_LINE = 2
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.text import split_lines, trim
-from loadcurve.sources.verdicts import OK
+from loadcurve.verdicts import OK
 
 _INTEGER = r"\A[+-]?\d+\z"
 

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from loadcurve.operators.frames import spread
+from loadcurve.functions.frames import spread
 from loadcurve.schemas import TABLES
 
+# A backlog is worked off in steps of about this size, so that a stop does not lose all progress.
+MICRO_BATCH_BYTES = 2**40
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -18,12 +22,15 @@ def read_captures(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return spread(read_table(spark, data_dir, f"{feed}_files"), "capture_id")
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = MICRO_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every file. By default Spark drops those dated a week before the rest."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Follow a table as a stream, taking up each Parquet file once."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, batch_bytes).schema(TABLES[name])
     # A file stream insists on a folder unless its path is a glob, so name the table as one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

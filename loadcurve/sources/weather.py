@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import all_of, first_case, is_true
 from loadcurve.functions.text import to_wall_clock
-from loadcurve.operators.frames import compute_once
 from loadcurve.schemas import HUMIDITY_RANGE_PCT, WEATHER_MEASURES
-from loadcurve.sources.verdicts import OK, verdict_for
+from loadcurve.verdicts import OK, verdict_for
 
 # The provider's array names, by the names that we give them.
 TIME_KEY = "time"
@@ -37,25 +37,30 @@ _STRICT_JSON = {
 
 
 def _parse_json(document_type: str) -> Column:
-    """Parse ``content`` as the member ``document`` of an envelope.
+    """Parse ``content`` as the list ``documents`` of an envelope.
 
-    Spark stops reading after the first JSON value. The envelope's closing member is reached only
-    if nothing but white space follows the document.
+    Spark stops reading after the first JSON value and would overlook whatever follows. Inside the
+    envelope, that is a syntax error, a second document, or an end that comes too early.
     """
     text = F.try_validate_utf8(F.col("content").cast("string"))
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"end_of_document":true}'))
-    schema = f"document {document_type}, end_of_document boolean, corrupt string"
+    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
+    schema = f"documents array<{document_type}>, complete boolean, corrupt string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def _parsed_cleanly(envelope: Column) -> Column:
-    return is_true(envelope["end_of_document"]) & envelope["corrupt"].isNull()
+    one_document = envelope["complete"] & (F.array_size(envelope["documents"]) == 1)
+    return is_true(one_document) & envelope["corrupt"].isNull()
+
+
+def _hourly() -> Column:
+    return F.get("envelope.documents", 0)["hourly"]
 
 
 def _with_arrays(captures: DataFrame) -> DataFrame:
     """Add the parsed ``envelope``, each array's JSON ``types``, and the typed arrays."""
     members = ", ".join(f"`{key}` variant" for key in REQUIRED_KEYS)
-    hourly = F.col("envelope.document.hourly")
+    hourly = _hourly()
 
     def to_minute(time: Column) -> Column:
         return to_wall_clock(time, _TIME_FORMAT, F.substring_index(time, ":", 2))
@@ -81,7 +86,7 @@ def parse(captures: DataFrame) -> DataFrame:
     gate = first_case(
         (F.col("content").isNull(), "unavailable"),
         (~_parsed_cleanly(F.col("envelope")), misfit),
-        (F.col("envelope.document.hourly").isNull(), "hourly"),
+        (_hourly().isNull(), "hourly"),
         (missing_keys != "", "keys"),
         (~all_of(F.array_size(name) == row_count for name in MEASURE_KEYS), "lengths"),
         (row_count == 0, "empty"),

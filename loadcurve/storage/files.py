@@ -34,6 +34,11 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
+    def last(self, pattern: str) -> str | None:
+        """The last name in sort order that matches a glob, without fetching the others."""
+        found = self._fs.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

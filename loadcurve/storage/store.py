@@ -84,5 +84,5 @@ class Store:
 
     def last_status(self, job: str) -> dict[str, object] | None:
         folder = Folder(self.spark, f"{self.root}/status/{job}")
-        names = folder.find("*.json")
-        return json.loads(folder.read_text(names[-1])) if names else None
+        name = folder.last("*.json")
+        return json.loads(folder.read_text(name)) if name else None

@@ -13,6 +13,7 @@ Nothing is ever deleted, so a reader keeps its version while a writer works. Thr
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import all_of
-from loadcurve.functions.times import month_start
 from loadcurve.storage.files import Folder, unique_name
 
 Partitions = dict[str, Collection[object]]
@@ -107,13 +107,17 @@ class Table:
     def _columns(self) -> dict[str, str]:
         return dict(column.split(maxsplit=1) for column in self.schema.split(","))
 
-    def _levels(self) -> dict[str, Column]:
-        levels = {name: F.col(name) for name in self.partition_by}
-        return levels | {"month": month_start(self.month_of)} if self.month_of else levels
+    def _levels(self) -> dict[str, str]:
+        """The SQL expression of each folder level."""
+        month = {"month": f"trunc(to_date({self.month_of}), 'month')"} if self.month_of else {}
+        return {name: name for name in self.partition_by} | month
 
     def _selects(self, partitions: Partitions) -> Column:
-        levels = self._levels()
-        return all_of(levels[name].isin(list(wanted)) for name, wanted in partitions.items())
+        def among(level: str, wanted: Collection[object]) -> Column:
+            values = (f"DATE '{x}'" if isinstance(x, dt.date) else repr(x) for x in wanted)
+            return F.expr(f"{level} IN ({', '.join(values)})" if wanted else "false")
+
+        return all_of(among(self._levels()[name], wanted) for name, wanted in partitions.items())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -136,7 +140,8 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder without a shuffle, so a large partition keeps all its writers."""
         name, levels = f"write={unique_name()}", self._levels()
-        rows = rows.withColumns(levels).sortWithinPartitions(*levels, *self.sort_by)
+        rows = rows.withColumns({level: F.expr(sql) for level, sql in levels.items()})
+        rows = rows.sortWithinPartitions(*levels, *self.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{name}", compression=self.compression)
         return Folder(self.spark, self.path).find("/".join([name, *(f"{x}=*" for x in levels)]))
 
@@ -146,8 +151,8 @@ class Table:
     def _current(self) -> tuple[int, list[str] | None]:
         """The latest version and its folders; ``(0, None)`` before the first write."""
         versions = self._versions()
-        if names := versions.find("*.txt"):
-            return int(names[-1].removesuffix(".txt")), versions.read_text(names[-1]).splitlines()
+        if name := versions.last("*.txt"):
+            return int(name.removesuffix(".txt")), versions.read_text(name).splitlines()
         return 0, None
 
     def _publish(self, version: int, folders: list[str]) -> None:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from loadcurve.functions.frames import spread
 from loadcurve.jobs.loads import LOADS
-from loadcurve.operators.frames import spread
-from loadcurve.sources.verdicts import worst_exit_code
 from loadcurve.storage.store import Store
 from loadcurve.streaming.runner import run_stream
+from loadcurve.verdicts import worst_exit_code
 
 
 def follow_captures(store: Store, feed: str, captures: DataFrame, every: str | None = None) -> int:

@@ -7,14 +7,14 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from loadcurve.functions.frames import spread
 from loadcurve.functions.times import month_start
-from loadcurve.operators.frames import spread
 from loadcurve.operators.gaps import alert_history
 from loadcurve.sources import daily
-from loadcurve.sources.verdicts import is_accepted
 from loadcurve.storage.store import Store
 from loadcurve.storage.table import Table
 from loadcurve.streaming.runner import run_stream
+from loadcurve.verdicts import is_accepted
 
 
 def follow_gap_alerts(

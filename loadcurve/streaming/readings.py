@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.functions.times import month_start
 from loadcurve.jobs.parallel import together
 from loadcurve.operators.alignment import AREA_HOUR, temperatures, with_hour
-from loadcurve.operators.frames import broadcast_if_small
 from loadcurve.operators.peaks import daily_summary
 from loadcurve.operators.precedence import current_readings
 from loadcurve.storage.scratch import staged

@@ -36,7 +36,7 @@ def _first(**cases: object) -> str:
     return next((name for name, applies in cases.items() if applies), "ok")
 
 
-def _judged(reason: str) -> dict:
+def _outcome(reason: str) -> dict:
     return {"verdict": VERDICTS.get(reason, "halt"), "reason": reason}
 
 
@@ -244,7 +244,7 @@ def gate_daily_captures(tables: Tables) -> Rows:
         counted = file.reason in ("pending", "count", "ok")
         yield {
             **_pick(capture, "capture_id series_id file_date"),
-            **_judged(file.reason),
+            **_outcome(file.reason),
             "measured_rows": len(file.measured) if counted else None,
             "pending_periods": names if file.reason == "pending" else None,
         }
@@ -261,7 +261,7 @@ def monthly_file_verdicts(tables: Tables) -> Rows:
         file = _monthly(capture)
         yield {
             **_pick(capture, "capture_id"),
-            **_judged(file.reason),
+            **_outcome(file.reason),
             "missing_columns": ",".join(file.missing) if file.reason == "columns" else None,
             "data_month": file.month,
             "row_count": len(file.rows) or None,
@@ -283,7 +283,7 @@ def weather_file_verdicts(tables: Tables) -> Rows:
         times = [row["ts"] for row in file.rows]
         yield {
             **_pick(capture, "capture_id"),
-            **_judged(file.reason),
+            **_outcome(file.reason),
             "missing_keys": ",".join(file.missing) or None,
             "row_count": len(times) or None,
             "first_ts": min(times, default=None),
@@ -456,7 +456,7 @@ def run_load_commands(tables: Tables) -> Rows:
     for command, (read, shape_reasons) in feeds.items():
         for capture in tables[f"{command}_files"]:
             file = read(capture)
-            verdict = _judged(file.reason)["verdict"]
+            verdict = _outcome(file.reason)["verdict"]
             halt = 65 if file.reason in shape_reasons else 70
             yield {
                 "command": command,

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from loadcurve.functions import frames
 from loadcurve.jobs.loads import LOADS, load_daily, load_monthly, load_weather
-from loadcurve.operators import frames
 from loadcurve.operators.precedence import current_readings
 from loadcurve.plans import batches, inputs
 from loadcurve.sources.tables import read_captures
@@ -67,6 +67,14 @@ def test_an_hour_that_a_newer_download_omits_stays_gone(spark, table, tmp_path):
     assert [(r.rows_deleted, r.rows_inserted) for r in reports] == [(3, 2), (1, 1)]
 
 
+def test_a_mistyped_year_does_not_stop_the_load(spark, table, tmp_path):
+    grid = daily_grid()
+    grid[3][0] = "02260501"
+    store = Store(spark, tmp_path, demand=table("area_demand", [reading("2025-01-01", 1.0)]))
+    assert load_daily(store, table("daily_files", [capture(1, csv_bytes(grid))])).exit_code == 0
+    assert {ts.year for (ts,) in values_of(store.demand_rows(), "ts")} == {226, 2025, 2026}
+
+
 @pytest.mark.parametrize("feed", LOADS)
 def test_a_load_of_nothing_succeeds(store, table, feed):
     report = LOADS[feed](store, table(f"{feed}_files", []))

@@ -114,7 +114,7 @@ def test_an_audit_counts_broken_and_repeated_rows(table):
     assert found == [("bad_demand", 1), ("repeated_key", 2)]
 
 
-def test_retries_are_judged_by_the_publishers_stamp(table):
+def test_the_publishers_stamp_shows_whether_retries_help(table):
     def half_published(stamp: str) -> bytes:
         grid = daily_grid()
         grid[1], grid[40][4] = [stamp], ""

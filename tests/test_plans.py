@@ -76,7 +76,7 @@ def test_the_largest_ramps_are_chosen_before_the_shuffle_by_series(spark, sample
     [
         (daily.read_demand, "daily_files", "ArrowEvalPython"),
         (monthly.read_demand, "monthly_files", "ArrowEvalPython"),
-        (weather.read_weather, "weather_files", "from_json(StructField(document,StructType"),
+        (weather.read_weather, "weather_files", "StructField(documents,ArrayType(StructType"),
     ],
 )
 def test_files_are_parsed_once_and_never_shuffled(

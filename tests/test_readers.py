@@ -32,7 +32,7 @@ def edited(grid: Grid, *edits: tuple[int, int, str]) -> bytes:
     return csv_bytes(grid)
 
 
-def judge(parse: Callable, table: Callable, name: str, cases: list[tuple]) -> list[dict]:
+def check_reasons(parse: Callable, table: Callable, name: str, cases: list[tuple]) -> list[dict]:
     """Parse one file per ``(expected reason, content)`` and check every reason."""
     captures = [capture(i, content) for i, (_, content) in enumerate(cases)]
     parsed = rows_of(parse(table(name, captures)).orderBy("capture_id"))
@@ -88,7 +88,7 @@ def test_daily_defects(table):
         ("count", csv_bytes(good[:FIRST] + good[FIRST + 1 :])),
         ("count", edited(daily_grid(), (LAST, DEMAND, "1200000"))),
     ]
-    for row in judge(daily.parse, table, "daily_files", cases):
+    for row in check_reasons(daily.parse, table, "daily_files", cases):
         assert row["verdict"] == {"ok": "ok", "pending": "retry"}.get(row["reason"], "halt")
         assert len(row["rows"] or []) == (47 if row["verdict"] == "ok" else 0)
 
@@ -147,7 +147,7 @@ def test_monthly_defects(table):
         ("values", edited(monthly_grid(TIMES), (2, 2, "-1"))),
         ("duplicate", csv_bytes(monthly_grid(TIMES + TIMES[:1]))),
     ]
-    for row in judge(monthly.parse, table, "monthly_files", cases)[:3]:
+    for row in check_reasons(monthly.parse, table, "monthly_files", cases)[:3]:
         assert row["data_month"] == on("2026-04-01")
         assert (row["row_count"], row["dropped_rows"]) == (4, 1)
         assert [(r["ts"], r["demand_mw"]) for r in row["rows"]] == [(ts, 3000) for ts in TIMES]
@@ -155,7 +155,7 @@ def test_monthly_defects(table):
 
 def test_each_missing_monthly_column_is_named(table):
     cases = [("columns", edited(monthly_grid(TIMES), (1, i, "x"))) for i in range(6)]
-    parsed = judge(monthly.parse, table, "monthly_files", cases)
+    parsed = check_reasons(monthly.parse, table, "monthly_files", cases)
     assert [row["missing_columns"] for row in parsed] == MONTHLY_HEADER
 
 
@@ -171,10 +171,14 @@ def test_weather_defects(table):
         ("unavailable", None),
         ("json", changed()[:-1]),
         ("json", changed() + b"{}"),
+        ("json", changed() + b",{}"),
+        ("json", changed() + b',"extra":1'),
+        ("json", b""),
         ("json", changed(snowfall=[0, float("nan")])),
         ("json", changed().replace(b"elevation", b"\xff")),
         ("hourly", b'{"error": true}'),
         ("hourly", b'{"hourly": [1]}'),
+        ("hourly", b"null"),
         ("keys", changed(time=None, snowfall="[0, 0]")),
         ("lengths", changed(precipitation=[0.0])),
         ("empty", json_bytes(weather_arrays([]))),
@@ -184,6 +188,6 @@ def test_weather_defects(table):
         ("values", changed(relative_humidity_2m=[100, 100.1])),
         ("duplicate", changed(time=["2026-04-01T00:00", "2026-04-01T00:00:30"])),
     ]
-    parsed = judge(weather.parse, table, "weather_files", cases)
+    parsed = check_reasons(weather.parse, table, "weather_files", cases)
     assert {(row["first_ts"], row["last_ts"]) for row in parsed[:2]} == {(TIMES[0], TIMES[1])}
     assert {row["missing_keys"] for row in parsed} == {None, "time,snowfall"}

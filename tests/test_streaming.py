@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from random import Random
 
 import pytest
@@ -66,7 +67,11 @@ def test_late_and_repeated_rows_and_a_stop_do_not_change_the_result(
         run()
     land(1)
     run()
+    seen = set(landing.glob("*/*"))
     land(2, 0)
+    # A file that is moved into place keeps the time at which it was written.
+    for file in set(landing.glob("*/*")) - seen:
+        os.utime(file, (1e9, 1e9))
 
     if brute_forced:
         expected = list(brute_forced(tables))
@@ -82,7 +87,7 @@ def test_gap_alerts_are_the_same_over_several_micro_batches(spark, awkward_dir,
         landing = write_tables(tmp_path / "data", daily_files=files[third::3])
     alerts = follow_gap_alerts(
         store,
-        stream_table(spark, landing, "daily_files", files_per_batch=1),
+        stream_table(spark, landing, "daily_files", batch_bytes=1),
         inputs.series(spark, awkward_dir),
         read_table(spark, awkward_dir, "ack_requests"),
         REPORT_DATE,
