@@ -68,4 +68,7 @@ def salted_join(
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if how == "inner":
+        # Spark overestimates the size of an aggregate, and might broadcast ``rows`` instead.
+        copies = copies.hint("merge")
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")

@@ -85,9 +85,11 @@ def _turning_cell(cells: DataFrame, curvature: Column, offset: Column) -> DataFr
         {
             "curvature": curvature + F.zeroifnull(F.sum("weight").over(below)),
             "offset": offset + F.zeroifnull(F.sum("moment").over(below)),
+            "is_last": F.lead("cell").over(rising).isNull(),
         }
     )
-    turned = running.where("last_knot * (curvature + weight) >= offset + moment")
+    # Where the loss has a flat bottom, float noise can leave the derivative just short of 0.
+    turned = running.where("last_knot * (curvature + weight) >= offset + moment OR is_last")
     return keep_first(turned, ["series_id"], ["cell"])
 
 

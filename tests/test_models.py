@@ -112,6 +112,15 @@ def test_robust_slope_has_the_least_loss(spark, data_dir):
     assert_least_huber_loss(results, pairs_by_series(data_dir))
 
 
+def check_robust_slopes(spark, pairs: list[dict]) -> None:
+    frame = spark.createDataFrame(
+        [(p["series_id"], p["ts"].hour, p["x"], p["y"]) for p in pairs],
+        "series_id long, hour_of_day int, temperature_c double, demand_mw double",
+    )
+    results = rows_of(robust_temperature_slope(frame))
+    assert_least_huber_loss(results, grouped(pairs, lambda pair: pair["series_id"]))
+
+
 def test_robust_slope_copes_with_few_wild_or_perfect_points(spark):
     rng, times, pairs = np.random.default_rng(3), half_hours("2026-04-01", 4), []
     for series_id in range(400):
@@ -120,12 +129,19 @@ def test_robust_slope_copes_with_few_wild_or_perfect_points(spark):
             x = float(rng.integers(-3, 4) * (0.001 if series_id % 5 == 0 else 1.1))
             y = float(slope * x + rng.standard_cauchy() * noise)
             pairs.append({"series_id": series_id, "ts": times[i % 4], "x": x, "y": y})
-    frame = spark.createDataFrame(
-        [(p["series_id"], p["ts"].hour, p["x"], p["y"]) for p in pairs],
-        "series_id long, hour_of_day int, temperature_c double, demand_mw double",
-    )
-    results = rows_of(robust_temperature_slope(frame))
-    assert_least_huber_loss(results, grouped(pairs, lambda pair: pair["series_id"]))
+    check_robust_slopes(spark, pairs)
+
+
+def test_robust_slope_is_found_where_the_loss_has_a_flat_bottom(spark):
+    # Two hours pull equally hard in opposite directions, so all slopes in between are as good.
+    rng, pairs = np.random.default_rng(4), []
+    for series_id in range(2000):
+        temperatures = rng.uniform(0, 20, 6).tolist()
+        for ts, direction in zip(half_hours("2026-04-01", 3)[::2], (-1, 1)):
+            slope = direction * float(rng.uniform(3000, 9000))
+            for x in temperatures:
+                pairs.append({"series_id": series_id, "ts": ts, "x": x, "y": slope * x})
+    check_robust_slopes(spark, pairs)
 
 
 def k_means(readings: list[dict], iterations: int) -> list[dict]:

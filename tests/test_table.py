@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,13 @@ def test_a_rewrite_leaves_other_partitions_and_earlier_readers_alone(demand):
     assert len(folders & set(demand.folders())) == 2
 
 
+def test_files_are_sorted_so_that_scans_can_skip(store, table):
+    rows = [reading("2026-04-01", 1.0, series_id=series_id) for series_id in (3, 1, 2)]
+    store.demand.replace(table("area_demand", rows).coalesce(1))
+    [folder] = store.demand.folders()
+    assert pq.read_table(folder)["series_id"].to_pylist() == [1, 2, 3]
+
+
 def test_a_partition_can_be_emptied(demand):
     demand.rewrite(lambda rows: rows.where(F.col("demand_mw") < 0), month=[APRIL])
     assert demands(demand.read()) == [1]
