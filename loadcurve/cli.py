@@ -11,15 +11,27 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcurve.config import Config, ConfigError, read_config
 from loadcurve.jobs import gap_alerts
-from loadcurve.jobs.commands import COMMANDS, open_store, run_loads
+from loadcurve.jobs.backfill import backfill
+from loadcurve.jobs.commands import COMMANDS, configured_captures, open_store, run_loads
+from loadcurve.jobs.raw_archive import archive_captures
+from loadcurve.operators.archive import HALTED
 from loadcurve.plans.catalog import all_queries
-from loadcurve.schemas import DAILY, TABLES
+from loadcurve.schemas import DAILY, MONTHLY, TABLES
 from loadcurve.session import build_session
 from loadcurve.sources.tables import read_table
-from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, EXIT_OK, EXIT_REFUSED
+from loadcurve.verdicts import (
+    EXIT_BAD_CONFIG,
+    EXIT_FAILED,
+    EXIT_OK,
+    EXIT_REFUSED,
+    HALT,
+    exit_code_for,
+    worst_exit_code,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +50,19 @@ def _load(spark: SparkSession, config: Config, options: argparse.Namespace) -> i
     return run_loads(spark, config, [options.command], options.only_new).exit_code
 
 
+def _archive(spark: SparkSession, config: Config, _: argparse.Namespace) -> int:
+    feeds = (configured_captures(spark, config, feed) for feed in (DAILY, MONTHLY))
+    archive_captures(open_store(spark, config), *feeds)
+    return EXIT_OK
+
+
+def _backfill(spark: SparkSession, config: Config, _: argparse.Namespace) -> int:
+    months = backfill(open_store(spark, config), configured_captures(spark, config, MONTHLY))
+    code = exit_code_for(F.lit(HALT), F.col("reason"))
+    halts = months.where(F.col("status") == HALTED).select(code).distinct().collect()
+    return worst_exit_code(code for (code,) in halts)
+
+
 def _gaps(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     series, store = _series(spark, config), open_store(spark, config)
     return gap_alerts.report_gaps(
@@ -74,6 +99,9 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--only-new", action="store_true", help="pass over files seen before")
         load.set_defaults(run=_load)
 
+    commands.add_parser("archive", help="retain the demand files").set_defaults(run=_archive)
+    commands.add_parser("backfill", help="load months in order").set_defaults(run=_backfill)
+
     gaps = commands.add_parser("gaps", help="report the days missing from the daily feed")
     gaps.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     gaps.set_defaults(run=_gaps)

@@ -14,6 +14,9 @@ WHITE_SPACE = (
 # Casting alone would also take "12d", "NaN" and hexadecimal.
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
+# Visible ASCII without the double quote.
+_PLAIN_LINE = r"\A[!#-~]*+\z"
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT})?[^,]*+)'
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
@@ -39,7 +42,7 @@ def lines_after(lines: Column, line_no: Column | int) -> Column:
 
 
 def split_cells(line: Column) -> Column:
-    """The unquoted, untrimmed cells of one CSV line. Lines without quotes take a fast path."""
+    """The unquoted but untrimmed cells of one CSV line."""
 
     def unquote(cell: Column) -> Column:
         quoted = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
@@ -50,6 +53,12 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(cells, unquote)).otherwise(F.split(line, ","))
 
 
+def trimmed_cells(line: Column) -> Column:
+    """The unquoted, trimmed cells of one CSV line. Most lines only need to be split."""
+    careful = F.transform(split_cells(line), trim)
+    return F.when(line.rlike(_PLAIN_LINE), F.split(line, ",")).otherwise(careful)
+
+
 def column_of(header: Column, name: str) -> Column:
     """The number, from 1, of the last column called ``name``; null if there is none."""
     from_right = F.nullifzero(F.array_position(F.reverse(header), name))
@@ -57,8 +66,8 @@ def column_of(header: Column, name: str) -> Column:
 
 
 def cell_at(cells: Column, column_no: Column) -> Column:
-    """The trimmed cell in column ``column_no``, from 1; empty if the line is too short."""
-    return F.coalesce(trim(F.get(cells, column_no - 1)), F.lit(""))
+    """The cell in column ``column_no``, from 1; empty if the line is too short."""
+    return F.coalesce(F.get(cells, column_no - 1), F.lit(""))
 
 
 def to_number(text: Column) -> Column:

@@ -61,7 +61,10 @@ def open_store(spark: SparkSession, config: Config) -> Store:
     return store
 
 
-def _captures(spark: SparkSession, config: Config, feed: str, as_stream: bool) -> DataFrame:
+def configured_captures(
+    spark: SparkSession, config: Config, feed: str, as_stream: bool = False
+) -> DataFrame:
+    """A feed's captures: from the landing folder if there is one, else from the data folder."""
     if config.landing:
         return (stream_landing if as_stream else read_landing)(spark, config.landing, feed)
     if as_stream:
@@ -70,7 +73,7 @@ def _captures(spark: SparkSession, config: Config, feed: str, as_stream: bool) -
 
 
 def _load(store: Store, config: Config, command: str, only_new: bool) -> int:
-    captures = _captures(store.spark, config, command, as_stream=only_new)
+    captures = configured_captures(store.spark, config, command, as_stream=only_new)
     if only_new:
         return follow_captures(store, command, captures)
     return LOADS[command](store, captures).exit_code

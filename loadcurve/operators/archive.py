@@ -12,6 +12,7 @@ from loadcurve.schemas import CAPTURE_ORDER
 from loadcurve.verdicts import HALT
 
 LOADED = "loaded"
+HALTED = "halted"
 
 
 def walk_months(captures: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def plan_backfill(verdicts: DataFrame) -> DataFrame:
     first_halt = F.min(halts).over(Window.partitionBy("series_id"))
     status = first_case(
         (F.col("file_month") > first_halt, "not_reached"),
-        (F.col("file_month") == first_halt, "halted"),
+        (F.col("file_month") == first_halt, HALTED),
         (F.col("capture_id").isNull(), "skipped"),
         otherwise=LOADED,
     )

@@ -43,12 +43,13 @@ def profile_files(captures: DataFrame) -> DataFrame:
         fields = F.coalesce(_field_count(F.get(preview, line_no - 1)), F.lit(0))
         return F.when(preview.isNotNull(), fields).alias(f"fields_line{line_no}")
 
+    line_ends = F.octet_length(raw) - F.octet_length(F.replace(raw, F.lit("\n")))
     open_last_line = ((raw != "") & ~raw.endswith("\n")).cast("bigint")
     ending = F.when(raw.contains("\r\n"), "CRLF").when(raw.contains("\n"), "LF").otherwise("none")
     return files.select(
         *(name for name in captures.columns if name != "content"),
         F.octet_length(content).cast("bigint").alias("byte_count"),
-        (F.regexp_count(raw, F.lit("\n")) + open_last_line).alias("line_count"),
+        (line_ends + open_last_line).alias("line_count"),
         ending.alias("line_ending"),
         *(F.col(name).isNotNull().alias(f"is_{name.replace('-', '')}") for name in texts),
         first_case(*((F.col(name).isNotNull(), name) for name in texts)).alias("encoding"),

@@ -86,7 +86,7 @@ def area_coincident_peaks(readings: DataFrame) -> DataFrame:
     A series' own peak travels on one of its readings, so a single partial aggregation by area
     and half-hour yields both sums, however many series an area has.
     """
-    by_size = Window.partitionBy("series_id", "day", "area_id").orderBy(F.desc("demand_mw"))
+    by_size = Window.partitionBy("series_id", "day", "area_id").orderBy(F.desc("demand_mw"), "ts")
     own_peak = F.when(F.row_number().over(by_size) == 1, F.col("demand_mw"))
     loads = (
         readings.withColumn("own_peak_mw", own_peak)

@@ -20,8 +20,9 @@ def plants_over_capacity(plants: DataFrame, threshold_mw: float) -> DataFrame:
 def largest_plants(plants: DataFrame, k: int) -> DataFrame:
     """The ``k`` largest plants, ranked; unknown capacities come last, ties go to the lower id."""
     by_size = [F.desc_nulls_last("capacity_mw"), F.asc("plant_id")]
-    rank = F.row_number().over(Window.orderBy(*by_size))
+    # The limit is taken in each partition first, so the window sees only k rows.
     largest = plants.orderBy(*by_size).limit(k)
+    rank = F.row_number().over(Window.orderBy(*by_size))
     return largest.select(rank.alias("size_rank"), "plant_id", "plant_name", "capacity_mw")
 
 

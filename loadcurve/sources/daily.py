@@ -23,6 +23,7 @@ from loadcurve.functions.text import (
     to_number,
     to_wall_clock,
     trim,
+    trimmed_cells,
 )
 from loadcurve.schemas import (
     PERIODS_PER_DAILY_FILE,
@@ -125,7 +126,7 @@ def _with_periods(captures: DataFrame, bounds: Bounds) -> DataFrame:
     def pick(cells: Column, index: Column) -> Column:
         return F.struct(
             (F.col("header_line") + 1 + index).alias("line_no"),
-            F.exists(cells, lambda cell: trim(cell) != "").alias("filled"),
+            F.exists(cells, lambda cell: cell != "").alias("filled"),
             cell_at(cells, F.col("date_column")).alias("date"),
             cell_at(cells, F.col("start_column")).alias("start"),
             cell_at(cells, F.col("demand.column_no")).alias("demand"),
@@ -166,8 +167,9 @@ def _with_periods(captures: DataFrame, bounds: Bounds) -> DataFrame:
         )
 
     body = F.when(_units_ok(), lines_after(F.col("lines"), F.col("header_line")))
-    texts = F.filter(F.transform(F.transform(body, split_cells), pick), lambda text: text["filled"])
-    periods = F.transform(F.transform(texts, convert), classify)
+    texts = F.transform(F.transform(body, trimmed_cells), pick)
+    filled = F.filter(texts, lambda text: text["filled"])
+    periods = F.transform(F.transform(filled, convert), classify)
     return compute_once(_with_columns(captures), periods=periods)
 
 

@@ -18,11 +18,10 @@ from loadcurve.functions.text import (
     cell_at,
     column_of,
     lines_after,
-    split_cells,
     split_lines,
     to_number,
     to_wall_clock,
-    trim,
+    trimmed_cells,
 )
 from loadcurve.functions.times import month_start
 from loadcurve.schemas import DEMAND_MEASURES
@@ -71,14 +70,14 @@ def _with_periods(captures: DataFrame, optional: Mapping[str, str]) -> DataFrame
 
     header_line = F.coalesce(F.get("lines", HEADER_LINE - 1), F.lit(""))
     files = compute_once(captures, lines=split_lines(decode_strictly(F.col("content"), CP932)))
-    files = compute_once(files, header=F.transform(split_cells(header_line), trim))
+    files = compute_once(files, header=trimmed_cells(header_line))
     files = compute_once(
         files,
         missing=F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header"),
         **{f"{name}_column": column_of(F.col("header"), label) for name, label in wanted.items()},
     )
     body = F.when(F.array_size("missing") == 0, lines_after(F.col("lines"), HEADER_LINE))
-    texts = F.transform(F.transform(body, split_cells), pick)
+    texts = F.transform(F.transform(body, trimmed_cells), pick)
     dated = F.filter(texts, lambda text: text["date"] != "")
     return compute_once(files, periods=F.transform(dated, convert))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +56,14 @@ class Store:
             f"{_OUTCOME}, exit_code int, rows_written bigint, dropped_rows bigint, "
             "first_ts timestamp_ntz, last_ts timestamp_ntz",
             partition_by=["command"],
+            rebalance=True,
         )
         self.quarantine = self.table(
             "quarantine",
             f"{_OUTCOME}, detail string, file_date date, file_month date, http_status int, "
             "content binary",
             partition_by=["command"],
+            rebalance=True,
         )
         self.acks = self.table(
             "gap_acks", TABLES["ack_requests"], partition_by=["source"], sort_by=["series_id"]
@@ -71,11 +73,13 @@ class Store:
         """The table ``name`` in this store; see `Table` for the ``layout`` options."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
-    def demand_rows(self) -> DataFrame:
-        return self.demand.read().drop(*CAPTURE_ORDER)
+    def demand_rows(self, **partitions: Collection[object]) -> DataFrame:
+        """The demand table without provenance; ``month=[...]`` reads only those folders."""
+        return self.demand.read(**partitions).drop(*CAPTURE_ORDER)
 
-    def weather_rows(self) -> DataFrame:
-        return self.weather.read().drop(*CAPTURE_ORDER)
+    def weather_rows(self, **partitions: Collection[object]) -> DataFrame:
+        """As `demand_rows`, for the weather table."""
+        return self.weather.read(**partitions).drop(*CAPTURE_ORDER)
 
     def record_status(self, job: str, status: Mapping[str, object]) -> None:
         """Keep the outcome of one run as ``status/<job>/<time>.json``."""

@@ -41,6 +41,8 @@ class Table:
         partition_by: Columns that become folders.
         month_of: A time column whose month becomes the last folder level, ``month``.
         sort_by: The order within files, which lets scans skip row groups.
+        rebalance: Shuffle rows into files of a good size first. Worth it where they would
+            otherwise be spread thinly over many tasks; a large partition is still split.
         baseline: Rows that the table holds until its first write, which takes them over.
     """
 
@@ -50,6 +52,7 @@ class Table:
     partition_by: Sequence[str] = ()
     month_of: str | None = None
     sort_by: Sequence[str] = ()
+    rebalance: bool = False
     compression: str = "snappy"
     baseline: DataFrame | None = None
     _writing: Lock = field(default_factory=Lock, init=False, repr=False)
@@ -138,9 +141,11 @@ class Table:
         return reader.parquet(*paths).selectExpr(*self._columns())
 
     def _write(self, rows: DataFrame) -> list[str]:
-        """Write to a new folder without a shuffle, so a large partition keeps all its writers."""
+        """Write to a new folder, and return the partition folders in it."""
         name, levels = f"write={unique_name()}", self._levels()
         rows = rows.withColumns({level: F.expr(sql) for level, sql in levels.items()})
+        if self.rebalance:
+            rows = rows.hint("rebalance", *levels)
         rows = rows.sortWithinPartitions(*levels, *self.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{name}", compression=self.compression)
         return Folder(self.spark, self.path).find("/".join([name, *(f"{x}=*" for x in levels)]))

@@ -30,12 +30,14 @@ def follow_gap_alerts(
         "daily_arrivals",
         "series_id bigint, file_date date, captured_at timestamp_ntz",
         month_of="file_date",
+        rebalance=True,
     )
     alerts = store.table(
         "gap_alert_history",
         "series_id bigint, gap_date date, run_date date, state string",
         month_of="gap_date",
         sort_by=["series_id", "gap_date", "run_date"],
+        rebalance=True,
     )
     renewed = False
 

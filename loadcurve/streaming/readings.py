@@ -36,6 +36,7 @@ def follow_daily_summary(
         "periods_over bigint, avg_mw double, peak_mw double, peak_ts timestamp_ntz",
         month_of="day",
         sort_by=_SERIES_DAY,
+        rebalance=True,
     )
 
     def summarise(days: DataFrame) -> None:
@@ -78,6 +79,7 @@ def follow_weather_pairs(
         f"{_READING}, has_weather boolean, temperature_c double",
         month_of="ts",
         sort_by=["series_id", "ts"],
+        rebalance=True,
     )
 
     def update(batch: DataFrame) -> None:

@@ -8,6 +8,7 @@ import pytest
 
 from loadcurve import cli
 from loadcurve.jobs.loads import LOADS
+from loadcurve.jobs.raw_archive import inventory
 from tests.samples import (
     csv_bytes,
     daily_grid,
@@ -65,6 +66,15 @@ def test_the_worst_new_file_decides_the_exit_code(run, tmp_path):
     assert run("daily", "--only-new") == 0
 
 
+def test_archive_and_backfill(run, store, tmp_path):
+    land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
+    land(tmp_path, "monthly/3_7_202605_20260602T020000.csv", csv_bytes(monthly_grid(TIMES)))
+    land(tmp_path, "monthly/3_7_202606_20260702T020000.csv", b"a new format")
+    assert (run("archive"), run("backfill")) == (0, 65)
+    assert values_of(inventory(store), "period") == [("202605",), ("20260501",), ("202606",)]
+    assert store.demand_rows(month=[on("2026-05-01")]).count() == 3
+
+
 def test_an_unforeseen_failure_halts(run, store, tmp_path):
     land(tmp_path, "daily/copy of a file.csv", csv_bytes(daily_grid()))
     assert run("daily") == 70
