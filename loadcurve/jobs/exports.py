@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.times import month_start
 from loadcurve.jobs.parallel import together
+from loadcurve.operators.precedence import per_day
 from loadcurve.sources.plant_lists import read_plant_lines
 from loadcurve.storage.files import Folder
 from loadcurve.verdicts import OK
@@ -20,7 +21,8 @@ log = logging.getLogger(__name__)
 
 def day_documents(readings: DataFrame) -> DataFrame:
     """One JSON ``document`` per series and day of `current_readings`, its rows in time order."""
-    days = readings.groupBy("series_id", "day").agg(
+    days = per_day(
+        readings,
         F.count("*").alias("row_count"),
         F.sort_array(F.collect_list(F.struct("ts", "demand_mw"))).alias("rows"),
     )

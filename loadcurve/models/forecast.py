@@ -18,7 +18,8 @@ from loadcurve.functions.stats import round_half_away
 from loadcurve.functions.times import SUNDAY, day_of_week, is_holiday, is_rest_day
 from loadcurve.models.heating_cooling import MIN_HOURS, response_features
 from loadcurve.models.regression import fit_ridge, fitted_demand
-from loadcurve.operators.alignment import bridge_weather, hourly_pairs
+from loadcurve.operators.alignment import half_hourly_pairs, hourly_pairs
+from loadcurve.operators.precedence import current_readings
 from loadcurve.schemas import PERIOD_HOURS, PERIOD_MINUTES
 
 WORKING_HOURS = (8, 17)
@@ -37,23 +38,23 @@ def _features(ts: str, holidays: Collection[dt.date]) -> list[Column]:
 
 def _split(
     pair: Callable[[DataFrame, DataFrame], DataFrame],
-    readings: DataFrame,
+    demand: DataFrame,
     weather: DataFrame,
     cutoff: dt.date,
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test pairs. Splitting before pairing lets each side scan only its own days."""
-    measured = weather.where(F.col("temperature_c").isNotNull())
+    train, test = F.to_date("ts") < cutoff, F.to_date("ts") >= cutoff
     return (
-        pair(readings.where(F.col("day") < cutoff), measured.where(F.to_date("ts") < cutoff)),
-        pair(readings.where(F.col("day") >= cutoff), measured.where(F.to_date("ts") >= cutoff)),
+        pair(current_readings(demand, train), weather.where(train)),
+        pair(current_readings(demand, test), weather.where(test)),
     )
 
 
 def day_ahead_forecast(
-    readings: DataFrame, weather: DataFrame, cutoff: dt.date, holidays: Collection[dt.date]
+    demand: DataFrame, weather: DataFrame, cutoff: dt.date, holidays: Collection[dt.date]
 ) -> DataFrame:
     """Actual and predicted hourly demand from ``cutoff`` on, for series with a week before it."""
-    train, test = _split(hourly_pairs, readings, weather, cutoff)
+    train, test = _split(hourly_pairs, demand, weather, cutoff)
     features, slot = _features("hour_ts", holidays), F.col("hour_of_day")
     models = fit_ridge(train, features, slot).where(F.col("n") >= MIN_HOURS)
     predicted = F.greatest(fitted_demand(features, slot), F.lit(0.0))
@@ -67,7 +68,7 @@ def day_ahead_forecast(
 
 
 def exceedance_probability(
-    readings: DataFrame,
+    demand: DataFrame,
     weather: DataFrame,
     cutoff: dt.date,
     holidays: Collection[dt.date],
@@ -79,7 +80,7 @@ def exceedance_probability(
     training errors, ending above the threshold. Learning from demand itself, not from the yes or
     no, also works for a series that never crossed the threshold in training.
     """
-    train, test = _split(bridge_weather, readings, weather, cutoff)
+    train, test = _split(half_hourly_pairs, demand, weather, cutoff)
     features = _features("ts", holidays)
     slot = F.floor((F.hour("ts") * 60 + F.minute("ts")) / PERIOD_MINUTES)
     models = fit_ridge(train, features, slot).where(F.col("n") >= MIN_HOURS / PERIOD_HOURS)

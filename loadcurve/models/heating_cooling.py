@@ -54,9 +54,10 @@ def unexplained_days(pairs: DataFrame, holidays: Collection[dt.date]) -> DataFra
     """Flag days whose mean demand misses the model by over twice the series' usual daily error."""
     features = response_features(holidays)
     fitted = fitted_demand(list(features.values()), F.col("hour_of_day"))
-    pairs = materialize(pairs.drop("area_id", "hour_ts"), "hourly-pairs")
+    needed = pairs.select("series_id", "month", "day", "hour_of_day", "temperature_c", "demand_mw")
+    pairs = materialize(needed, "hourly-pairs")
     days = (
-        salted_join(pairs, _fit(pairs, features), ["series_id"], "day")
+        salted_join(pairs, _fit(pairs, features), ["series_id"], "month")
         .groupBy("series_id", "day")
         .agg(
             F.count("*").alias("hours"),

@@ -25,25 +25,31 @@ HUBER_THRESHOLD_MW = 100.0
 _COARSE, _FINE = 2**3, 2**24
 
 
+def _join(points: DataFrame, per_series: DataFrame) -> DataFrame:
+    return salted_join(points, per_series, ["series_id"], "month")
+
+
 def _centred(pairs: DataFrame) -> DataFrame:
     """Temperature ``x`` and demand ``y``, each less its series' mean at that hour of day."""
-    hour = ["series_id", "hour_of_day"]
-    means = pairs.groupBy(*hour).agg(
-        F.avg("temperature_c").alias("mean_c"),
-        (precise_sum(F.col("demand_mw")) / F.count("*")).alias("mean_mw"),
-        (F.min("temperature_c") < F.max("temperature_c")).alias("varies"),
+    temperature, demand = F.col("temperature_c"), F.col("demand_mw")
+    # The computed mean of equal values can miss them by a digit, which would pass for variation.
+    constant = F.when(F.min(temperature) == F.max(temperature), F.min(temperature))
+    means = F.struct(
+        F.coalesce(constant, F.avg(temperature)).alias("x"),
+        (precise_sum(demand) / F.count("*")).alias("y"),
+    )
+    per_series = (
+        pairs.groupBy("series_id", "hour_of_day")
+        .agg(means.alias("means"))
+        .groupBy("series_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "means"))).alias("means"))
     )
-    return salted_join(pairs, means, hour, "demand_mw").select(
-        "series_id",
-        F.when(F.col("varies"), F.col("temperature_c") - F.col("mean_c")).otherwise(0.0).alias("x"),
-        (F.col("demand_mw") - F.col("mean_mw")).alias("y"),
+    mean = F.element_at("means", F.col("hour_of_day"))
+    return _join(pairs, per_series).select(
+        "series_id", "month", (temperature - mean["x"]).alias("x"), (demand - mean["y"]).alias("y")
     )
 
 
-def _join(points: DataFrame, per_series: DataFrame) -> DataFrame:
-    return salted_join(points, per_series, ["series_id"], "y")
-
-
 def _knots(points: DataFrame, threshold: float) -> DataFrame:
     """The two slopes between which a point's loss is quadratic, and its ``pull`` outside them."""
     x, y = F.col("x"), F.col("y")
@@ -114,7 +120,7 @@ def robust_temperature_slope(
     ``pairs`` is the result of `hourly_pairs`. Errors count squared up to ``threshold_mw`` and
     linearly beyond. A series whose temperature never varies within an hour of day has no row.
     """
-    needed = pairs.select("series_id", "hour_of_day", "temperature_c", "demand_mw")
+    needed = pairs.select("series_id", "month", "hour_of_day", "temperature_c", "demand_mw")
     with staged(pairs.sparkSession, needed, "hourly-pairs") as written:
         points = materialize(_centred(written), "centred-pairs")
     error = F.abs(F.col("y") - F.col("slope_mw_per_c") * F.col("x"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.times import SATURDAY, SUNDAY, day_of_week
+from loadcurve.operators.precedence import per_day
 from loadcurve.schemas import PERIODS_PER_DAY, PERIOD_MINUTES
 from loadcurve.storage.scratch import materialize
 
@@ -34,16 +35,11 @@ Assign = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray | N
 def day_shapes(readings: DataFrame) -> DataFrame:
     """Each complete day with positive demand, as its 48 demands over their mean."""
     on_grid = F.col("ts") == F.window("ts", f"{PERIOD_MINUTES} minutes").start
-    days = (
-        readings.withColumn("on_grid", on_grid)
-        .where("on_grid")
-        .groupBy("series_id", "day")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("ts", "demand_mw"))).alias("curve"),
-            F.avg("demand_mw").alias("mean_mw"),
-        )
-        .where((F.array_size("curve") == PERIODS_PER_DAY) & (F.col("mean_mw") > 0))
-    )
+    days = per_day(
+        readings.withColumn("on_grid", on_grid).where("on_grid"),
+        F.sort_array(F.collect_list(F.struct("ts", "demand_mw"))).alias("curve"),
+        F.avg("demand_mw").alias("mean_mw"),
+    ).where((F.array_size("curve") == PERIODS_PER_DAY) & (F.col("mean_mw") > 0))
     group = first_case(
         (day_of_week("day") == SATURDAY, SATURDAY_GROUP),
         (day_of_week("day") == SUNDAY, SUNDAY_GROUP),

@@ -1,7 +1,7 @@
 """Bring half-hourly demand and hourly weather together without interpolating either.
 
-Every join is on area and hour. Weather grows with the number of areas, so no broadcast is forced.
-The hour in the key spreads a large area over many tasks, and adaptive execution splits the rest.
+Weather grows with the number of areas, so no broadcast is forced. Every join has the time in its
+key beside the area, which spreads a large area over many tasks; adaptive execution splits the rest.
 """
 
 from __future__ import annotations
@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.times import hour_start
+from loadcurve.functions.frames import salted_join
+from loadcurve.functions.times import hour_start, month_start
+from loadcurve.operators.precedence import SERIES_DAY
 
 AREA_HOUR = ["area_id", "hour_ts"]
 
@@ -25,8 +27,9 @@ def temperatures(weather: DataFrame) -> DataFrame:
 
 
 def bridge_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add to each reading the temperature of its hour; drop it if that hour has no weather row."""
-    return with_hour(readings).join(temperatures(weather), AREA_HOUR)
+    """Each reading with the temperature of its hour, unless that hour has no weather row."""
+    bridged = with_hour(readings).join(temperatures(weather), AREA_HOUR)
+    return bridged.select("series_id", "ts", "area_id", "demand_mw", "temperature_c")
 
 
 def unmatched_periods(readings: DataFrame, weather: DataFrame) -> DataFrame:
@@ -35,22 +38,33 @@ def unmatched_periods(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return unmatched.select("series_id", "ts", "area_id")
 
 
+def with_temperature(rows: DataFrame, weather: DataFrame) -> DataFrame:
+    """Add ``hour_of_day``, and the ``temperature_c`` at ``hour_ts`` or null, for aggregating.
+
+    A join on the exact hour would scatter a series over all partitions, and leave partial
+    aggregates nothing to combine. This one keeps together what a series has at one hour of day in
+    one ``month``, and looks each hour up in ``observed``: that month's temperatures at that hour.
+    """
+    key = ["area_id", "month", "hour_of_day"]
+    months = (
+        weather.withColumns({"month": month_start("ts"), "hour_of_day": F.hour("ts")})
+        .groupBy(*key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("ts", "temperature_c"))).alias("observed"))
+    )
+    keyed = rows.withColumn("hour_of_day", F.hour("hour_ts"))
+    joined = salted_join(keyed, months, key, "series_id", "left", salts=2)
+    return joined.withColumn("temperature_c", F.try_element_at("observed", "hour_ts"))
+
+
 def join_coverage(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per series, the readings that find weather by their hour and by their exact time."""
-    ts, hour, found = F.col("ts"), F.col("hour_ts"), F.col("found")
-    by_hour, by_time = F.col("tried") == hour, F.col("tried") == ts
-    observed = weather.select("area_id", F.col("ts").alias("tried"), F.lit(True).alias("found"))
-    # One join tries both keys; for a reading on the hour they are the same.
-    keys = F.when(ts == hour, F.array(ts)).otherwise(F.array(ts, hour))
     return (
-        with_hour(readings)
-        .withColumn("tried", F.explode(keys))
-        .join(observed, ["area_id", "tried"], "left")
+        with_temperature(with_hour(readings), weather)
         .groupBy("series_id")
         .agg(
-            F.count_if(by_hour).alias("demand_rows"),
-            F.count_if(by_hour & found).alias("matched_rows"),
-            F.count_if(by_time & found).alias("matched_rows_exact"),
+            F.count("*").alias("demand_rows"),
+            F.count_if(F.map_contains_key("observed", F.col("hour_ts"))).alias("matched_rows"),
+            F.count_if(F.map_contains_key("observed", F.col("ts"))).alias("matched_rows_exact"),
         )
     )
 
@@ -59,25 +73,21 @@ def resample_hourly(readings: DataFrame, *by: str) -> DataFrame:
     """Mean demand per series, clock hour and any columns ``by``. MW is power, so never a sum."""
     return (
         with_hour(readings)
-        .groupBy("series_id", *by, "day", "hour_ts")
+        .groupBy(*SERIES_DAY, *by, "hour_ts")
         .agg(F.count("*").alias("readings"), F.avg("demand_mw").alias("demand_mw"))
-        .drop("day")
     )
 
 
+def _pairs(rows: DataFrame, weather: DataFrame) -> DataFrame:
+    paired = with_temperature(rows, weather).drop("observed")
+    return paired.where(F.col("temperature_c").isNotNull())
+
+
 def hourly_pairs(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Hourly mean demand beside the temperature at the hour's start, where there is one."""
-    measured = temperatures(weather).where(F.col("temperature_c").isNotNull())
-    return (
-        resample_hourly(readings, "area_id")
-        .join(measured, AREA_HOUR)
-        .select(
-            "series_id",
-            "area_id",
-            "hour_ts",
-            F.to_date("hour_ts").alias("day"),
-            F.hour("hour_ts").alias("hour_of_day"),
-            "demand_mw",
-            "temperature_c",
-        )
-    )
+    return _pairs(resample_hourly(readings, "area_id"), weather)
+
+
+def half_hourly_pairs(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each reading beside the temperature at the start of its hour, where there is one."""
+    return _pairs(with_hour(readings), weather)

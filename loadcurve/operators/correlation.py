@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import is_true
 from loadcurve.functions.stats import fair_coin_tail, round_half_away
-from loadcurve.operators.alignment import AREA_HOUR, resample_hourly, temperatures, with_hour
+from loadcurve.operators.alignment import resample_hourly, with_hour, with_temperature
+from loadcurve.operators.precedence import SERIES_DAY
 
 HALF_HOURLY = "half_hourly"
 ON_THE_HOUR = "on_the_hour"
@@ -30,7 +31,7 @@ def _demand_by_grain(readings: DataFrame, grains: Sequence[str]) -> DataFrame:
         raise ValueError(f"grains must be among {GRAINS}, not {grains}")
     if set(grains) == {HOURLY_MEANS}:
         return resample_hourly(readings, "area_id").withColumnRenamed("demand_mw", HOURLY_MEANS)
-    hour = Window.partitionBy("series_id", "day", "hour_ts", "area_id")
+    hour = Window.partitionBy(*SERIES_DAY, "hour_ts", "area_id")
     opens_hour = F.col("ts") == F.min("ts").over(hour)
     return with_hour(readings).withColumns(
         {
@@ -66,9 +67,7 @@ def _moments(readings: DataFrame, weather: DataFrame, grains: Sequence[str], *by
         )
 
     return (
-        _demand_by_grain(readings, grains)
-        .join(temperatures(weather), AREA_HOUR, "left")
-        .withColumn("hour_of_day", F.hour("hour_ts"))
+        with_temperature(_demand_by_grain(readings, grains), weather)
         .groupBy("series_id", *by)
         .agg(F.array(*map(of_grain, grains)).alias("moments"))
         .select("series_id", *by, F.inline("moments"))
@@ -87,8 +86,6 @@ def _with_r(moments: DataFrame) -> DataFrame:
 
 def correlate_by_hour(readings: DataFrame, weather: DataFrame, grain: str) -> DataFrame:
     """Per series and hour of day with pairs: their number, their means and their correlation."""
-    if grain == ON_THE_HOUR:
-        readings = readings.where(F.minute("ts") == 0)
     return (
         _with_r(_moments(readings, weather, [grain], "hour_of_day"))
         .where(F.col("n") > 0)

@@ -19,7 +19,7 @@ def monthly_energy_balance(readings: DataFrame, tolerance_mw: float) -> DataFram
     """Each month's energy, its wind and solar share, and the periods that do not balance."""
     imbalance = F.abs(F.col("supply_total_mw") - F.col("demand_mw"))
     demand_where_known = F.when(F.col("wind_solar_mw").isNotNull(), F.col("demand_mw"))
-    return readings.groupBy("series_id", month_start("day").alias("data_month")).agg(
+    return readings.groupBy("series_id", F.col("month").alias("data_month")).agg(
         F.count("*").alias("periods"),
         F.count_if(F.col("source") == DAILY).alias("preliminary_periods"),
         (F.sum("demand_mw") * PERIOD_HOURS).alias("demand_mwh"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import percent, round_half_away
 from loadcurve.functions.times import SATURDAY, SUNDAY, day_of_week, is_holiday
+from loadcurve.operators.precedence import SERIES_DAY, per_day
 from loadcurve.schemas import DAILY, PERIODS_PER_DAILY_FILE
 
 _WATTS_PER_MW = 1e6
@@ -18,10 +19,14 @@ _WATTS_PER_MW = 1e6
 
 def _with_day_peak(readings: DataFrame, *by: str) -> DataFrame:
     """Add ``is_peak``: whether a reading equals the highest of its series, day and ``by``."""
-    highest = F.max("demand_mw").over(Window.partitionBy("series_id", "day", *by))
+    highest = F.max("demand_mw").over(Window.partitionBy(*SERIES_DAY, *by))
     return readings.withColumn("is_peak", F.col("demand_mw") == highest)
 
 
+def _first_peak() -> Column:
+    return F.min(F.when(F.col("is_peak"), F.col("ts")))
+
+
 def daily_peaks(readings: DataFrame) -> DataFrame:
     """Every reading that equals its day's maximum, so a flat-topped peak has several rows."""
     return (
@@ -40,32 +45,26 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
 
 def daily_summary(readings: DataFrame, threshold_mw: float) -> DataFrame:
     """Each day's mean, earliest peak and peak periods, and how much of it is still preliminary."""
-    return (
-        _with_day_peak(readings)
-        .groupBy("series_id", "day")
-        .agg(
-            F.count("*").alias("periods"),
-            F.count_if(F.col("source") == DAILY).alias("preliminary_periods"),
-            F.count_if(F.col("demand_mw") > threshold_mw).alias("periods_over"),
-            round_half_away(F.avg("demand_mw"), 1).alias("avg_mw"),
-            F.max("demand_mw").alias("peak_mw"),
-            F.min(F.when(F.col("is_peak"), F.col("ts"))).alias("peak_ts"),
-        )
+    return per_day(
+        _with_day_peak(readings),
+        F.count("*").alias("periods"),
+        F.count_if(F.col("source") == DAILY).alias("preliminary_periods"),
+        F.count_if(F.col("demand_mw") > threshold_mw).alias("periods_over"),
+        round_half_away(F.avg("demand_mw"), 1).alias("avg_mw"),
+        F.max("demand_mw").alias("peak_mw"),
+        _first_peak().alias("peak_ts"),
     )
 
 
 def peak_timing_by_day_type(readings: DataFrame, holidays: Collection[dt.date]) -> DataFrame:
     """Per area and type of day, how the hour of the peak is distributed over complete days."""
-    series_days = (
-        _with_day_peak(readings, "area_id")
-        .groupBy("series_id", "day", "area_id")
-        .agg(
-            F.count("*").alias("periods"),
-            F.max("demand_mw").alias("peak_mw"),
-            F.hour(F.min(F.when(F.col("is_peak"), F.col("ts")))).alias("peak_hour"),
-        )
-        .where(F.col("periods") >= PERIODS_PER_DAILY_FILE)
-    )
+    series_days = per_day(
+        _with_day_peak(readings, "area_id"),
+        F.count("*").alias("periods"),
+        F.max("demand_mw").alias("peak_mw"),
+        F.hour(_first_peak()).alias("peak_hour"),
+        by=["area_id"],
+    ).where(F.col("periods") >= PERIODS_PER_DAILY_FILE)
     day_type = first_case(
         (is_holiday("day", holidays), "holiday"),
         (day_of_week("day") == SATURDAY, "saturday"),
@@ -86,7 +85,7 @@ def area_coincident_peaks(readings: DataFrame) -> DataFrame:
     A series' own peak travels on one of its readings, so a single partial aggregation by area
     and half-hour yields both sums, however many series an area has.
     """
-    by_size = Window.partitionBy("series_id", "day", "area_id").orderBy(F.desc("demand_mw"), "ts")
+    by_size = Window.partitionBy(*SERIES_DAY, "area_id").orderBy(F.desc("demand_mw"), "ts")
     own_peak = F.when(F.row_number().over(by_size) == 1, F.col("demand_mw"))
     loads = (
         readings.withColumn("own_peak_mw", own_peak)

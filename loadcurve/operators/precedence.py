@@ -2,46 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcurve.functions.times import period_bounds
+from loadcurve.functions.times import month_start, period_bounds, within_days
 from loadcurve.schemas import MONTHLY
 
 CURRENT_VIEW = "area_demand_current"
 
+# Groups and windows of current readings that start with these columns need no further shuffle.
+SERIES_DAY = ("series_id", "month", "day")
+
+
+def _with_calendar(demand: DataFrame) -> DataFrame:
+    return demand.withColumns({"month": month_start("ts"), "day": F.to_date("ts")})
+
 
-def _series_day() -> WindowSpec:
-    """One series' rows of one day in time order, a correction after the row that it corrects."""
-    return Window.partitionBy("series_id", "day").orderBy("ts", F.col("source") == MONTHLY)
+def _in_time_order() -> WindowSpec:
+    """One series' rows of one month, a correction right after the row that it corrects."""
+    return Window.partitionBy("series_id", "month").orderBy("day", "ts", F.col("source") == MONTHLY)
 
 
-def current_readings(demand: DataFrame) -> DataFrame:
+def current_readings(demand: DataFrame, times: Column | None = None) -> DataFrame:
     """One reading per series and half-hour: the whole monthly row, else the daily one.
 
-    The result has the added column ``day`` and is partitioned by series and day. No series is
-    large enough to skew that, and the operators that take ``readings`` group by it again without
-    a second shuffle. Filters on ``series_id`` and ``day`` still reach the scan.
+    ``times`` is a condition on ``ts``. Given here, it reaches the scan; applied later, it does not.
+
+    The result has the added columns ``month`` and ``day``, and is partitioned by series and month.
+    That unit is too small for any series to skew, yet large enough for later partial aggregates to
+    shrink, however many partitions there are. A table bucketed by series is not shuffled at all.
     """
-    superseded = F.lead("ts").over(_series_day()).eqNullSafe(F.col("ts"))
+    superseded = F.lead("ts").over(_in_time_order()).eqNullSafe(F.col("ts"))
     return (
-        demand.withColumn("day", F.to_date("ts"))
+        _with_calendar(demand if times is None else demand.where(times))
         .withColumn("superseded", superseded)
         .where(~F.col("superseded"))
         .drop("superseded")
     )
 
 
+def per_day(readings: DataFrame, *aggregates: Column, by: Sequence[Column | str] = ()) -> DataFrame:
+    """Aggregate current readings by ``series_id``, any columns ``by``, and ``day``, in place."""
+    return readings.groupBy("series_id", *by, "month", "day").agg(*aggregates).drop("month")
+
+
 def publish_current_view(demand: DataFrame, name: str = CURRENT_VIEW) -> DataFrame:
     """Register the current readings as a view for SQL reports, and return that view."""
-    current_readings(demand).drop("day").createOrReplaceTempView(name)
+    current_readings(demand).select(*demand.columns).createOrReplaceTempView(name)
     return demand.sparkSession.table(name)
 
 
-def day_slice(readings: DataFrame, period: str) -> DataFrame:
-    """The demand of one day (``2026-04-01``), month (``2026-04``) or year (``2026``)."""
-    within = F.col("day").between(*period_bounds(period))
-    return readings.where(within).select("series_id", "ts", "demand_mw")
+def day_slice(demand: DataFrame, period: str) -> DataFrame:
+    """The current demand of one day (``2026-04-01``), month (``2026-04``) or year (``2026``)."""
+    readings = current_readings(demand, within_days("ts", period_bounds(period)))
+    return readings.select("series_id", "ts", "demand_mw")
 
 
 def source_agreement(demand: DataFrame, tolerance_mw: float) -> DataFrame:
@@ -50,13 +66,13 @@ def source_agreement(demand: DataFrame, tolerance_mw: float) -> DataFrame:
     The number of comparisons is always given, so that feeds which never overlap are not mistaken
     for feeds that agree.
     """
-    window = _series_day()
+    window = _in_time_order()
 
     def correction(measure: str) -> Column:
         in_both = F.lead("ts").over(window) == F.col("ts")
         return F.when(in_both, F.abs(F.lead(measure).over(window) - F.col(measure)))
 
-    differences = demand.withColumn("day", F.to_date("ts")).select(
+    differences = _with_calendar(demand).select(
         "series_id",
         correction("demand_mw").alias("demand"),
         correction("wind_solar_mw").alias("wind_solar"),

@@ -1,4 +1,8 @@
-"""Load profiles by hour, day and type of day. All take the result of `current_readings`."""
+"""Load profiles by hour, day and type of day.
+
+``readings`` is the result of `current_readings`. Reports on a selection of days take the ``demand``
+table instead, so that the selection comes before the shuffle.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import percent, round_half_away
 from loadcurve.functions.times import day_of_week, is_holiday, is_weekend
+from loadcurve.operators.precedence import current_readings, per_day
 from loadcurve.schemas import PERIODS_PER_DAY
 
 
@@ -43,14 +48,15 @@ def hourly_profile(readings: DataFrame) -> DataFrame:
 
 def incomplete_days(readings: DataFrame, expected: int = PERIODS_PER_DAY) -> DataFrame:
     """The days that have readings, but not the expected number of them."""
-    days = readings.groupBy("series_id", "day").agg(*_presence())
+    days = per_day(readings, *_presence())
     return days.where((F.col("rows_present") != expected) | (F.col("values_present") != expected))
 
 
 def daily_exceedance(readings: DataFrame, threshold_mw: float) -> DataFrame:
     """Each day's mean demand, and the share of its readings strictly above the threshold."""
     over = _count_over(threshold_mw)
-    return readings.groupBy("series_id", "day").agg(
+    return per_day(
+        readings,
         _mean_mw().alias("avg_mw"),
         over.alias(_over_name(threshold_mw)),
         round_half_away(percent(over, F.count("*")), 1).alias("pct_over"),
@@ -61,7 +67,8 @@ def day_type_profile(
     readings: DataFrame, holidays: Collection[dt.date], threshold_mw: float
 ) -> DataFrame:
     """Demand and peak periods on weekdays, weekends and holidays; a holiday outranks a weekend."""
-    days = readings.groupBy("series_id", "day").agg(
+    days = per_day(
+        readings,
         F.count("*").alias("periods"),
         F.sum("demand_mw").alias("total_mw"),
         F.max("demand_mw").alias("max_mw"),
@@ -91,12 +98,13 @@ def weekday_holiday_effect(readings: DataFrame, holidays: Collection[dt.date]) -
     )
 
 
-def day_audit(readings: DataFrame, series: DataFrame, day: dt.date) -> DataFrame:
+def day_audit(demand: DataFrame, series: DataFrame, day: dt.date) -> DataFrame:
     """One day of every registered series, so that a gap shows as zero rows instead of no row."""
-    found = (
-        readings.where(F.col("day") == day)
-        .groupBy("series_id", "day")
-        .agg(*_presence(), _mean_mw().alias("avg_mw"), F.max("demand_mw").alias("max_mw"))
+    found = per_day(
+        current_readings(demand, F.to_date("ts") == day),
+        *_presence(),
+        _mean_mw().alias("avg_mw"),
+        F.max("demand_mw").alias("max_mw"),
     )
     return series.join(found, "series_id", "left").select(
         "series_id",
@@ -109,15 +117,12 @@ def day_audit(readings: DataFrame, series: DataFrame, day: dt.date) -> DataFrame
 
 
 def same_weekday_thresholds(
-    readings: DataFrame, weekday: int, thresholds_mw: Sequence[float]
+    demand: DataFrame, weekday: int, thresholds_mw: Sequence[float]
 ) -> DataFrame:
     """All days of one weekday against several thresholds, to tell a near miss from a low day."""
-    return (
-        readings.where(day_of_week("day") == weekday)
-        .groupBy("series_id", "day")
-        .agg(
-            _mean_mw().alias("avg_mw"),
-            F.max("demand_mw").alias("max_mw"),
-            *(_count_over(limit).alias(_over_name(limit)) for limit in thresholds_mw),
-        )
+    return per_day(
+        current_readings(demand, day_of_week("ts") == weekday),
+        _mean_mw().alias("avg_mw"),
+        F.max("demand_mw").alias("max_mw"),
+        *(_count_over(limit).alias(_over_name(limit)) for limit in thresholds_mw),
     )

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.times import month_start
 from loadcurve.operators.ramps import pair_readings
 
 # An estimate's rank is off by at most one part in this many of the group's size.
@@ -27,7 +26,7 @@ def load_duration(
 ) -> DataFrame:
     """Each area's monthly spread of readings, from base load to near peak."""
     return (
-        readings.groupBy("area_id", month_start("day").alias("data_month"))
+        readings.groupBy("area_id", F.col("month").alias("data_month"))
         .agg(
             F.count("*").alias("n"),
             F.min("demand_mw").alias("min_mw"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.stats import percent, round_half_away
 from loadcurve.functions.times import day_of_week, one_period
+from loadcurve.operators.precedence import per_day
 
 # Hourly averaging hides real movement once a ramp exceeds this share of mean demand.
 MATERIAL_RAMP_PCT = 5.0
@@ -23,17 +24,16 @@ def pair_readings(readings: DataFrame) -> DataFrame:
     """
     first, second, demand = F.minute("ts") == 0, F.minute("ts") == 30, F.col("demand_mw")
     half_hour = F.when(first, F.col("ts") + one_period()).otherwise(F.col("ts"))
-    return (
-        readings.groupBy("series_id", "day", half_hour.alias("half_hour"))
-        .agg(
-            F.max(F.when(second, F.col("area_id"))).alias("area_id"),
-            F.max(F.when(first, demand)).alias("mw_at_00"),
-            F.max(F.when(second, demand)).alias("mw_at_30"),
-            F.count("*").alias("readings"),
-            F.sum(demand).alias("total_mw"),
-        )
-        .withColumn("ramp_mw", F.col("mw_at_30") - F.col("mw_at_00"))
+    pairs = per_day(
+        readings,
+        F.max(F.when(second, F.col("area_id"))).alias("area_id"),
+        F.max(F.when(first, demand)).alias("mw_at_00"),
+        F.max(F.when(second, demand)).alias("mw_at_30"),
+        F.count("*").alias("readings"),
+        F.sum(demand).alias("total_mw"),
+        by=[half_hour.alias("half_hour")],
     )
+    return pairs.withColumn("ramp_mw", F.col("mw_at_30") - F.col("mw_at_00"))
 
 
 def intra_hour_ramps(readings: DataFrame) -> DataFrame:

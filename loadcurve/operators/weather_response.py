@@ -12,6 +12,7 @@ from loadcurve.functions.frames import salted_join
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import array_sum, round_half_away
 from loadcurve.functions.times import day_of_week, is_rest_day, month_start
+from loadcurve.operators.precedence import current_readings, per_day
 from loadcurve.schemas import PERIODS_PER_DAILY_FILE
 
 
@@ -24,20 +25,19 @@ def daily_temperatures(weather: DataFrame) -> DataFrame:
     )
 
 
-def daily_demand_weather(readings: DataFrame, weather: DataFrame, weekday: int) -> DataFrame:
+def daily_demand_weather(demand: DataFrame, weather: DataFrame, weekday: int) -> DataFrame:
     """Demand beside temperature for all days of one weekday.
 
     Each side is reduced to days before the join, so neither is weighted by the other's grain.
     """
-    days = (
-        readings.where(day_of_week("day") == weekday)
-        .groupBy("series_id", "area_id", "day")
-        .agg(
-            round_half_away(F.avg("demand_mw"), 1).alias("avg_mw"),
-            F.max("demand_mw").alias("max_mw"),
-        )
+    on_weekday = day_of_week("ts") == weekday
+    days = per_day(
+        current_readings(demand, on_weekday),
+        round_half_away(F.avg("demand_mw"), 1).alias("avg_mw"),
+        F.max("demand_mw").alias("max_mw"),
+        by=["area_id"],
     )
-    conditions = daily_temperatures(weather.where(day_of_week("ts") == weekday))
+    conditions = daily_temperatures(weather.where(on_weekday))
     return salted_join(days, conditions, ["area_id", "day"], "series_id").select(
         *days.columns, "avg_temp_c", "min_temp_c", "max_temp_c"
     )
@@ -67,7 +67,7 @@ def temperature_bands(pairs: DataFrame, width_c: int) -> DataFrame:
 
 
 def soft_day_diagnosis(
-    readings: DataFrame,
+    demand: DataFrame,
     weather: DataFrame,
     holidays: Collection[dt.date],
     threshold_mw: float,
@@ -81,12 +81,12 @@ def soft_day_diagnosis(
     """
     peer_group = {"month": month_start("day"), "dow": day_of_week("day")}
     peer_key = ["area_id", *peer_group]
-    soft_days = (
-        readings.where(~is_rest_day("day", holidays))
-        .groupBy("series_id", "area_id", "day")
-        .agg(F.count("*").alias("periods"), F.max("demand_mw").alias("max_mw"))
-        .where(F.col("max_mw") <= threshold_mw)
-    )
+    soft_days = per_day(
+        current_readings(demand, ~is_rest_day("ts", holidays)),
+        F.count("*").alias("periods"),
+        F.max("demand_mw").alias("max_mw"),
+        by=["area_id"],
+    ).where(F.col("max_mw") <= threshold_mw)
     # A weekday occurs at most five times in a month.
     peers = (
         daily_temperatures(weather.where(F.col("temperature_c").isNotNull()))

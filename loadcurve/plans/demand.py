@@ -26,7 +26,7 @@ CURRENT_DEMAND_SQL = f"WITH {READINGS_SQL} SELECT * EXCLUDE (day, hour_ts) FROM
 
 def day_slice(spark: SparkSession, data_dir: str, period: str = defaults.SLICE_PERIOD) -> DataFrame:
     """The half-hourly demand of all series in one day, month or year."""
-    return precedence.day_slice(inputs.readings(spark, data_dir), period)
+    return precedence.day_slice(inputs.demand(spark, data_dir), period)
 
 
 DAY_SLICE_SQL = f"""WITH {READINGS_SQL}
@@ -60,7 +60,7 @@ GROUP BY ALL
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand at the weather's hourly grain."""
-    return alignment.resample_hourly(inputs.readings(spark, data_dir))
+    return alignment.resample_hourly(inputs.readings(spark, data_dir)).drop("month", "day")
 
 
 RESAMPLE_HOURLY_SQL = f"""WITH {READINGS_SQL}
@@ -143,7 +143,7 @@ FROM readings GROUP BY ALL
 
 def day_audit(spark: SparkSession, data_dir: str, day: dt.date = defaults.AUDIT_DAY) -> DataFrame:
     """One day of every registered series, to tell a data gap from a quiet day."""
-    return profiles.day_audit(inputs.readings(spark, data_dir), inputs.series(spark, data_dir), day)
+    return profiles.day_audit(inputs.demand(spark, data_dir), inputs.series(spark, data_dir), day)
 
 
 DAY_AUDIT_SQL = f"""WITH {READINGS_SQL}
@@ -161,8 +161,7 @@ def same_weekday_thresholds(
     thresholds_mw: Sequence[float] = (defaults.NEAR_PEAK_MW, defaults.PEAK_MW),
 ) -> DataFrame:
     """All days of one weekday against several thresholds."""
-    readings = inputs.readings(spark, data_dir)
-    return profiles.same_weekday_thresholds(readings, weekday, thresholds_mw)
+    return profiles.same_weekday_thresholds(inputs.demand(spark, data_dir), weekday, thresholds_mw)
 
 
 SAME_WEEKDAY_THRESHOLDS_SQL = f"""WITH {READINGS_SQL}

@@ -42,8 +42,8 @@ def day_ahead_forecast(
     holidays: Collection[dt.date] = defaults.HOLIDAYS,
 ) -> DataFrame:
     """Hourly demand from ``cutoff`` on, beside what the days before it predict."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
-    return forecast.day_ahead_forecast(readings, weather, cutoff, holidays)
+    demand, weather = inputs.demand(spark, data_dir), inputs.weather(spark, data_dir)
+    return forecast.day_ahead_forecast(demand, weather, cutoff, holidays)
 
 
 def exceedance_classifier(
@@ -54,5 +54,5 @@ def exceedance_classifier(
     threshold_mw: float = defaults.PEAK_MW,
 ) -> DataFrame:
     """The chance that each half-hour from ``cutoff`` on is a peak period, and whether it was."""
-    readings, weather = inputs.readings(spark, data_dir), inputs.weather(spark, data_dir)
-    return forecast.exceedance_probability(readings, weather, cutoff, holidays, threshold_mw)
+    demand, weather = inputs.demand(spark, data_dir), inputs.weather(spark, data_dir)
+    return forecast.exceedance_probability(demand, weather, cutoff, holidays, threshold_mw)

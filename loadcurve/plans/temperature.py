@@ -6,9 +6,11 @@ import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcurve.operators import alignment, correlation, weather_response
 from loadcurve.operators.correlation import HALF_HOURLY, HOURLY_MEANS, ON_THE_HOUR
+from loadcurve.operators.precedence import current_readings
 from loadcurve.plans import defaults, inputs
 from loadcurve.plans.inputs import PAIRS_SQL, READINGS_SQL, rounded_sql
 
@@ -49,8 +51,7 @@ def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def bridge_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with the temperature of the hour that it falls in."""
-    bridged = alignment.bridge_weather(*_both(spark, data_dir))
-    return bridged.select("series_id", "ts", "area_id", "demand_mw", "temperature_c")
+    return alignment.bridge_weather(*_both(spark, data_dir))
 
 
 BRIDGE_WEATHER_SQL = f"""WITH {READINGS_SQL}
@@ -88,7 +89,8 @@ def daily_demand_weather(
     spark: SparkSession, data_dir: str, weekday: int = defaults.WEEKDAY
 ) -> DataFrame:
     """Demand and temperature side by side for all days of one weekday."""
-    return weather_response.daily_demand_weather(*_both(spark, data_dir), weekday)
+    demand, weather = inputs.demand(spark, data_dir), inputs.weather(spark, data_dir)
+    return weather_response.daily_demand_weather(demand, weather, weekday)
 
 
 DAILY_DEMAND_WEATHER_SQL = f"""WITH {READINGS_SQL}
@@ -115,14 +117,15 @@ FROM pairs GROUP BY ALL
 """
 
 
-def _r_by_hour(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
-    by_hour = correlation.correlate_by_hour(*_both(spark, data_dir), grain)
+def _r_by_hour(readings: DataFrame, weather: DataFrame, grain: str) -> DataFrame:
+    by_hour = correlation.correlate_by_hour(readings, weather, grain)
     return by_hour.selectExpr("series_id", "hour_of_day", "n", "pearson_r AS r")
 
 
 def corr_by_hour_on_the_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation within each hour of day, from the :00 readings only."""
-    return _r_by_hour(spark, data_dir, ON_THE_HOUR)
+    readings = current_readings(inputs.demand(spark, data_dir), F.minute("ts") == 0)
+    return _r_by_hour(readings, inputs.weather(spark, data_dir), ON_THE_HOUR)
 
 
 CORR_BY_HOUR_ON_THE_HOUR_SQL = f"""WITH {_CORRELATIONS_SQL}
@@ -132,7 +135,7 @@ SELECT * EXCLUDE (grain) FROM by_hour WHERE grain = 'on_the_hour'
 
 def corr_by_hour_half_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation within each hour of day from all readings; a temperature counts twice."""
-    return _r_by_hour(spark, data_dir, HALF_HOURLY)
+    return _r_by_hour(*_both(spark, data_dir), HALF_HOURLY)
 
 
 CORR_BY_HOUR_HALF_HOURLY_SQL = f"""WITH {_CORRELATIONS_SQL}
@@ -205,7 +208,8 @@ def soft_day_diagnosis(
     threshold_mw: float = defaults.PEAK_MW,
 ) -> DataFrame:
     """Why a working day had no peak period: a data gap, warm weather, a near miss, or none."""
-    return weather_response.soft_day_diagnosis(*_both(spark, data_dir), holidays, threshold_mw)
+    demand, weather = inputs.demand(spark, data_dir), inputs.weather(spark, data_dir)
+    return weather_response.soft_day_diagnosis(demand, weather, holidays, threshold_mw)
 
 
 SOFT_DAY_DIAGNOSIS_SQL = f"""WITH {READINGS_SQL},

@@ -13,6 +13,8 @@ SETTINGS = {
     # One area can hold a large share of all readings, which skews the join with its weather.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2000 partitions Spark averages the sizes of shuffle blocks, which would hide the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A row of a capture table is a whole file, so the default 4096 could fill a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The reports share their first stages; the default cache is too small to keep them compiled.

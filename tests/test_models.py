@@ -114,8 +114,8 @@ def test_robust_slope_has_the_least_loss(spark, data_dir):
 
 def check_robust_slopes(spark, pairs: list[dict]) -> None:
     frame = spark.createDataFrame(
-        [(p["series_id"], p["ts"].hour, p["x"], p["y"]) for p in pairs],
-        "series_id long, hour_of_day int, temperature_c double, demand_mw double",
+        [(p["series_id"], p["ts"].date(), p["ts"].hour, p["x"], p["y"]) for p in pairs],
+        "series_id long, month date, hour_of_day int, temperature_c double, demand_mw double",
     )
     results = rows_of(robust_temperature_slope(frame))
     assert_least_huber_loss(results, grouped(pairs, lambda pair: pair["series_id"]))

@@ -40,13 +40,20 @@ def explain(capsys):
         "same_weekday_thresholds",
         "daily_peaks",
         "intra_hour_ramps",
+        "monthly_energy_balance",
     ],
 )
-def test_reports_within_a_day_scan_and_shuffle_once(spark, sample_dir, explain, name):
+def test_reports_within_a_month_scan_and_shuffle_once(spark, sample_dir, explain, name):
     plan = explain(QUERIES[name](spark, sample_dir))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_demand_that_is_already_partitioned_by_series_stays_in_place(spark, sample_dir, explain):
+    demand = read_table(spark, sample_dir, "area_demand").repartition("series_id")
+    [shuffle] = re.findall(r"Exchange (.*)", explain(current_readings(demand)))
+    assert "month" not in shuffle
+
+
 @pytest.mark.parametrize("name", ["day_slice", "day_audit", "day_ahead_forecast"])
 def test_a_range_of_days_reaches_the_scan(spark, sample_dir, explain, name):
     plan = explain(QUERIES[name](spark, sample_dir), "formatted")
