@@ -1,3 +1 @@
 """Load, reconcile and analyse half-hourly electricity demand and hourly weather with PySpark."""
-
-__version__ = "0.1.0"

@@ -81,7 +81,8 @@ def _ack(spark: SparkSession, config: Config, options: argparse.Namespace) -> in
 
 
 def _query(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](spark, _tables(config))
+    data_dir = config.store if options.on_store else _tables(config)
+    result = all_queries()[options.name](spark, data_dir)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -114,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query on the data folder")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.add_argument("--on-store", action="store_true", help="report on what has been loaded")
     query.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
     query.set_defaults(run=_query)
     return parser

@@ -33,6 +33,7 @@ def split_lines(text: Column) -> Column:
     def without_empty_tail(parts: Column) -> Column:
         return F.slice(parts, 1, F.array_size(parts) - (F.element_at(parts, -1) == "").cast("int"))
 
+    # Passing the parts through a lambda gives them a name, so the text is split only once.
     return F.transform(F.array(F.split(unix, "\n")), without_empty_tail)[0]
 
 

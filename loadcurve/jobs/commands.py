@@ -27,7 +27,7 @@ from loadcurve.sources.tables import read_captures, read_table, stream_table
 from loadcurve.storage.files import Folder
 from loadcurve.storage.store import Store
 from loadcurve.streaming.captures import follow_captures
-from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, worst_exit_code
+from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, HALT, worst_exit_code
 
 log = logging.getLogger(__name__)
 
@@ -73,10 +73,14 @@ def configured_captures(
 
 
 def _load(store: Store, config: Config, command: str, only_new: bool) -> int:
-    captures = configured_captures(store.spark, config, command, as_stream=only_new)
-    if only_new:
-        return follow_captures(store, command, captures)
-    return LOADS[command](store, captures).exit_code
+    try:
+        captures = configured_captures(store.spark, config, command, as_stream=only_new)
+        if only_new:
+            return follow_captures(store, command, captures)
+        return LOADS[command](store, captures).exit_code
+    except Exception as error:
+        store.record_status(command, {"verdict": HALT, "exit_code": EXIT_FAILED, "error": error})
+        raise
 
 
 def run_loads(

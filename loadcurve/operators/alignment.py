@@ -43,28 +43,38 @@ def with_temperature(rows: DataFrame, weather: DataFrame) -> DataFrame:
 
     A join on the exact hour would scatter a series over all partitions, and leave partial
     aggregates nothing to combine. This one keeps together what a series has at one hour of day in
-    one ``month``, and looks each hour up in ``observed``: that month's temperatures at that hour.
+    one ``month``, and looks each hour up among that month's 31 or fewer temperatures at that hour.
     """
     key = ["area_id", "month", "hour_of_day"]
     months = (
-        weather.withColumns({"month": month_start("ts"), "hour_of_day": F.hour("ts")})
+        with_hour(weather)
+        .where(F.col("ts") == F.col("hour_ts"))
+        .withColumns({"month": month_start("ts"), "hour_of_day": F.hour("ts")})
         .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("ts", "temperature_c"))).alias("observed"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("ts", "temperature_c"))).alias("by_time"))
     )
     keyed = rows.withColumn("hour_of_day", F.hour("hour_ts"))
-    joined = salted_join(keyed, months, key, "series_id", "left", salts=2)
-    return joined.withColumn("temperature_c", F.try_element_at("observed", "hour_ts"))
+    return salted_join(keyed, months, key, "series_id", "left", salts=2).select(
+        *keyed.columns, F.try_element_at("by_time", "hour_ts").alias("temperature_c")
+    )
 
 
 def join_coverage(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Per series, the readings that find weather by their hour and by their exact time."""
+    ts, hour, found = F.col("ts"), F.col("hour_ts"), F.col("found")
+    by_hour, by_time = F.col("tried") == hour, F.col("tried") == ts
+    observed = weather.select("area_id", ts.alias("tried"), F.lit(True).alias("found"))
+    # One join tries both keys; for a reading on the hour they are the same.
+    keys = F.when(ts == hour, F.array(ts)).otherwise(F.array(ts, hour))
     return (
-        with_temperature(with_hour(readings), weather)
+        with_hour(readings)
+        .withColumn("tried", F.explode(keys))
+        .join(observed, ["area_id", "tried"], "left")
         .groupBy("series_id")
         .agg(
-            F.count("*").alias("demand_rows"),
-            F.count_if(F.map_contains_key("observed", F.col("hour_ts"))).alias("matched_rows"),
-            F.count_if(F.map_contains_key("observed", F.col("ts"))).alias("matched_rows_exact"),
+            F.count_if(by_hour).alias("demand_rows"),
+            F.count_if(by_hour & found).alias("matched_rows"),
+            F.count_if(by_time & found).alias("matched_rows_exact"),
         )
     )
 
@@ -79,8 +89,7 @@ def resample_hourly(readings: DataFrame, *by: str) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, weather: DataFrame) -> DataFrame:
-    paired = with_temperature(rows, weather).drop("observed")
-    return paired.where(F.col("temperature_c").isNotNull())
+    return with_temperature(rows, weather).where(F.col("temperature_c").isNotNull())
 
 
 def hourly_pairs(readings: DataFrame, weather: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def _mean_mw() -> Column:
     return round_half_away(F.avg("demand_mw"), 1)
 
 
-def _over_name(threshold_mw: float) -> str:
+def over_column(threshold_mw: float) -> str:
+    """The name of the column that counts the periods above a threshold."""
     return f"periods_over_{threshold_mw:.15g}".replace(".", "_")
 
 
@@ -58,7 +59,7 @@ def daily_exceedance(readings: DataFrame, threshold_mw: float) -> DataFrame:
     return per_day(
         readings,
         _mean_mw().alias("avg_mw"),
-        over.alias(_over_name(threshold_mw)),
+        over.alias(over_column(threshold_mw)),
         round_half_away(percent(over, F.count("*")), 1).alias("pct_over"),
     )
 
@@ -84,7 +85,7 @@ def day_type_profile(
         F.sum("periods").alias("periods"),
         round_half_away(F.sum("total_mw") / F.sum("periods"), 1).alias("avg_mw"),
         F.max("max_mw").alias("max_mw"),
-        F.sum("over").alias(_over_name(threshold_mw)),
+        F.sum("over").alias(over_column(threshold_mw)),
         round_half_away(percent(F.sum("over"), F.sum("periods")), 1).alias("pct_over"),
     )
 
@@ -124,5 +125,5 @@ def same_weekday_thresholds(
         current_readings(demand, day_of_week("ts") == weekday),
         _mean_mw().alias("avg_mw"),
         F.max("demand_mw").alias("max_mw"),
-        *(_count_over(limit).alias(_over_name(limit)) for limit in thresholds_mw),
+        *(_count_over(limit).alias(over_column(limit)) for limit in thresholds_mw),
     )

@@ -1,6 +1,8 @@
 """Ready-made queries over a data folder, each a function ``(spark, data_dir) -> DataFrame``.
 
 A data folder holds one ``<table>.parquet`` file or folder per table of ``loadcurve.schemas``.
+The folder of a store serves as one for the reports on demand and weather.
+
 Queries that write take an ``out_dir``; without one they use a new folder under
 ``spark.checkpoint.dir``. Where SQL can state a result, a DuckDB statement of it stands beside the
 query as ``<NAME>_SQL``, and the tests hold the two to the same answer.

@@ -12,10 +12,18 @@ from loadcurve.storage.store import Store
 
 
 def demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand table of a data folder, or that of a store if ``data_dir`` is one."""
+    store = Store(spark, data_dir)
+    if store.demand.exists():
+        return store.demand_rows()
     return read_table(spark, data_dir, "area_demand")
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `demand`, for the weather table."""
+    store = Store(spark, data_dir)
+    if store.weather.exists():
+        return store.weather_rows()
     return read_table(spark, data_dir, "weather_hourly")
 
 

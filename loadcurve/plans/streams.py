@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcurve.operators.profiles import over_column
 from loadcurve.plans import defaults, inputs
 from loadcurve.plans.inputs import READINGS_SQL, rounded_sql
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
@@ -47,12 +48,15 @@ def stream_weather_loads(
 
 
 def stream_current_daily_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    threshold_mw: float = defaults.PEAK_MW,
 ) -> DataFrame:
     """Daily means, peaks and peak periods, kept current as corrections supersede daily rows."""
     demand = stream_table(spark, data_dir, "area_demand")
-    summary = follow_daily_summary(inputs.empty_store(spark, out_dir), demand, defaults.PEAK_MW)
-    return summary.read().withColumnRenamed("periods_over", f"periods_over_{defaults.PEAK_MW}")
+    summary = follow_daily_summary(inputs.empty_store(spark, out_dir), demand, threshold_mw)
+    return summary.read().withColumnRenamed("periods_over", over_column(threshold_mw))
 
 
 STREAM_CURRENT_DAILY_SUMMARY_SQL = f"""WITH {READINGS_SQL}

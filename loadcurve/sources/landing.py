@@ -6,7 +6,8 @@ The name says what a file is, and every attempt has a name of its own::
     monthly/<area_id>_<series_id>_<yyyyMM>_<captured>.csv
     weather/<area_id>_<captured>.json
 
-``<captured>`` is ``yyyyMMddTHHmmss``, and the status defaults to 200. Files may lie in subfolders.
+``<captured>`` is ``yyyyMMddTHHmmss``, and the status defaults to 200. The feed's folder must exist;
+files may lie in subfolders of it, and should be moved there only once they are complete.
 Spark does not list empty files; `triage_expected_days` reports their days as never attempted.
 """
 

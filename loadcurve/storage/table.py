@@ -21,7 +21,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcurve.functions.logic import all_of
+from loadcurve.functions.logic import all_of, is_true
 from loadcurve.storage.files import Folder, unique_name
 
 Partitions = dict[str, Collection[object]]
@@ -57,6 +57,10 @@ class Table:
     baseline: DataFrame | None = None
     _writing: Lock = field(default_factory=Lock, init=False, repr=False)
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self._current()[1] is not None
+
     def read(self, **partitions: Collection[object]) -> DataFrame:
         """The rows as of now; later writes do not affect the result."""
         return self._rows(self._current()[1], partitions)
@@ -69,7 +73,7 @@ class Table:
             version, folders = self._current()
             rows = self._conform(change(self._rows(folders, partitions)))
             if folders is None and self.baseline is not None:
-                untouched = self.baseline.where(~self._selects(partitions))
+                untouched = self.baseline.where(~is_true(self._selects(partitions)))
                 rows = rows.unionByName(self._conform(untouched))
             written = self._write(rows)
             if folders and (stray := [name for name in written if not _lies_in(name, partitions)]):

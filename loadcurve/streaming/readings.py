@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
-from loadcurve.functions.times import month_start
+from loadcurve.functions.times import month_start, within_days
 from loadcurve.jobs.parallel import together
 from loadcurve.operators.alignment import AREA_HOUR, temperatures, with_hour
 from loadcurve.operators.peaks import daily_summary
@@ -86,18 +86,21 @@ def follow_weather_pairs(
         is_weather = F.col("series_id").isNull()
         touched, _ = together(
             store.spark,
-            lambda: batch.select(month_start("ts").alias("month")).distinct().collect(),
+            lambda: batch.select(F.to_date("ts").alias("day")).distinct().collect(),
             lambda: hours.append(batch.where(is_weather)),
         )
-        months = [row.month for row in touched]
-        known = temperatures(hours.read(month=months)).withColumn("known", F.lit(True))
+        months = {row.day.replace(day=1) for row in touched}
+        in_reach = within_days("ts", [row.day for row in touched])
+        observed = hours.read(month=months).where(in_reach)
+        known = temperatures(observed).withColumn("known", F.lit(True))
 
         def pair(stored: DataFrame) -> DataFrame:
             arrived = batch.where(~is_weather).select(*_READING_COLUMNS)
-            rows = with_hour(stored.select(*_READING_COLUMNS).unionByName(arrived))
+            rows = with_hour(stored.where(in_reach).select(*_READING_COLUMNS).unionByName(arrived))
             # Precedence comes last, so that it also removes what a replayed row has doubled.
             paired = current_readings(rows.join(known, AREA_HOUR, "left"))
-            return paired.withColumn("has_weather", F.col("known").isNotNull())
+            fresh = paired.withColumn("has_weather", F.col("known").isNotNull())
+            return stored.where(~in_reach).unionByName(fresh.select(*stored.columns))
 
         pairs.rewrite(pair, month=months)
 

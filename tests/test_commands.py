@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
@@ -56,6 +57,9 @@ def test_a_night_of_loads_and_checks(run, store, tmp_path, capsys):
     assert run("ack", "7", "2026-04-30", "--note", "fetcher was down") == 0
     assert capsys.readouterr().out.split() == ["no_gap", "accepted"]
 
+    assert run("query", "join_coverage", "--on-store") == 0
+    assert re.findall(r"\d+", capsys.readouterr().out) == ["7", "47", "4", "2"]
+
 
 def test_the_worst_new_file_decides_the_exit_code(run, tmp_path):
     land(tmp_path, "daily/3_7_20260429_20260502T010000_404.csv", b"not found")
@@ -79,6 +83,7 @@ def test_an_unforeseen_failure_halts(run, store, tmp_path):
     land(tmp_path, "daily/copy of a file.csv", csv_bytes(daily_grid()))
     assert run("daily") == 70
     assert store.demand_rows().isEmpty()
+    assert store.last_status("daily")["exit_code"] == 70
 
 
 @pytest.mark.parametrize(

@@ -15,6 +15,7 @@ from loadcurve.sources.tables import read_table, stream_table
 from loadcurve.storage.table import Table
 from loadcurve.streaming.gap_alerts import follow_gap_alerts
 from tests import brute_force
+from tests.samples import reading, weather_hour
 from tests.support import (
     assert_same_rows,
     on,
@@ -80,6 +81,31 @@ def test_late_and_repeated_rows_and_a_stop_do_not_change_the_result(
     assert_same_rows(rows_of(run()), expected)
 
 
+def test_a_reading_waits_for_its_weather_and_other_days_stay_as_they_are(spark, tmp_path):
+    def after(**arrivals: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path, **arrivals)
+        pairs = streams.stream_late_weather_pairs(spark, data_dir, str(tmp_path / "store"))
+        return values_of(pairs, "demand_mw", "has_weather", "temperature_c")
+
+    readings = [reading("2026-04-01 00:30", 1.0), reading("2026-04-02 00:30", 2.0)]
+    first = after(area_demand=readings, weather_hourly=[weather_hour("2026-04-01", 4.0)])
+    assert first == [(1, True, 4), (2, False, None)]
+    second = after(weather_hourly=[weather_hour("2026-04-02", None)])
+    assert second == [(1, True, 4), (2, True, None)]
+
+
+def test_a_correction_lowers_the_peak_of_its_day_only(spark, tmp_path):
+    def after(*arrivals: dict) -> list[tuple]:
+        data_dir = write_tables(tmp_path, area_demand=list(arrivals))
+        summary = streams.stream_current_daily_summary(spark, data_dir, str(tmp_path / "store"))
+        return [row[1:] for row in values_of(summary, "day", "peak_mw", "periods_over_3500")]
+
+    demands = {"01 09:00": 3600.0, "01 09:30": 3400.0, "02 09:00": 3700.0}
+    preliminary = (reading(f"2026-04-{time}", mw, "daily") for time, mw in demands.items())
+    assert after(*preliminary) == [(3600, 1), (3700, 1)]
+    assert after(reading("2026-04-01 09:00", 3300.0)) == [(3400, 0), (3700, 1)]
+
+
 def test_gap_alerts_are_the_same_over_several_micro_batches(spark, awkward_dir, store, tmp_path):
     tables = read_tables(awkward_dir)
     files = shuffled(tables["daily_files"])
