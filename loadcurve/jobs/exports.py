@@ -51,7 +51,6 @@ def export_day_documents(readings: DataFrame, folder: str, shards: int = 1) -> N
     place = {"month": month_start("day"), "shard": F.pmod("series_id", F.lit(shards))}
     (
         documents.withColumns(place)
-        .hint("rebalance", *place)
         .sortWithinPartitions(*place, "series_id", "day")
         .select(*place, F.concat_ws("\t", *documents.columns))
         .write.partitionBy(*place)

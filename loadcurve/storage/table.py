@@ -66,20 +66,28 @@ class Table:
         return self._rows(self._current()[1], partitions)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], **partitions: Collection[object]
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        reach: Column | None = None,
+        **partitions: Collection[object],
     ) -> None:
-        """Replace the named partitions, or all, by ``change`` of their rows."""
+        """Replace the named partitions, or all, by ``change`` of their rows.
+
+        ``reach`` selects all stored rows that could matter to the change. Folders without such a
+        row are kept and not passed to it, so adding a day to a month writes only that day.
+        """
         with self._writing:
             version, folders = self._current()
-            rows = self._conform(change(self._rows(folders, partitions)))
-            if folders is None and self.baseline is not None:
-                untouched = self.baseline.where(~is_true(self._selects(partitions)))
-                rows = rows.unionByName(self._conform(untouched))
-            written = self._write(rows)
-            if folders and (stray := [name for name in written if not _lies_in(name, partitions)]):
+            if folders is None:
+                self._publish(1, self._write(self._first_contents(change, partitions)))
+                return
+            replaced = [name for name in folders if _lies_in(name, partitions)]
+            if replaced and reach is not None:
+                replaced = self._holding(replaced, reach)
+            written = self._write(self._conform(change(self._rows(replaced, {}))))
+            if stray := [name for name in written if not _lies_in(name, partitions)]:
                 raise ValueError(f"{self.path}: rows outside the rewritten partitions, in {stray}")
-            kept = [name for name in folders or () if not _lies_in(name, partitions)]
-            self._publish(version + 1, kept + written)
+            self._publish(version + 1, [*set(folders).difference(replaced), *written])
 
     def replace(self, rows: DataFrame, **partitions: Collection[object]) -> None:
         """Make ``rows`` the contents of the named partitions, or of the whole table."""
@@ -138,11 +146,28 @@ class Table:
     def _rows(self, folders: list[str] | None, partitions: Partitions) -> DataFrame:
         if folders is None and self.baseline is not None:
             return self._conform(self.baseline.where(self._selects(partitions)))
-        paths = [f"{self.path}/{name}" for name in folders or () if _lies_in(name, partitions)]
-        if not paths:
-            return self._conform(self.spark.range(0)).limit(0)
+        if chosen := [name for name in folders or () if _lies_in(name, partitions)]:
+            return self._scan(chosen).selectExpr(*self._columns())
+        return self._conform(self.spark.range(0)).limit(0)
+
+    def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self._columns())
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _holding(self, folders: list[str], condition: Column) -> list[str]:
+        """Those of the folders that have a row which meets the condition."""
+        places = self._scan(folders).where(condition).select("write", *self._levels()).distinct()
+        return ["/".join(f"{k}={v}" for k, v in row.asDict().items()) for row in places.collect()]
+
+    def _first_contents(
+        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions
+    ) -> DataFrame:
+        """The changed partitions with the rest of the baseline, so that one write takes both."""
+        rows = self._conform(change(self._rows(None, partitions)))
+        if self.baseline is None:
+            return rows
+        untouched = self.baseline.where(~is_true(self._selects(partitions)))
+        return rows.unionByName(self._conform(untouched))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the partition folders in it."""

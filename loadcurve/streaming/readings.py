@@ -79,7 +79,6 @@ def follow_weather_pairs(
         f"{_READING}, has_weather boolean, temperature_c double",
         month_of="ts",
         sort_by=["series_id", "ts"],
-        rebalance=True,
     )
 
     def update(batch: DataFrame) -> None:
@@ -102,7 +101,7 @@ def follow_weather_pairs(
             fresh = paired.withColumn("has_weather", F.col("known").isNotNull())
             return stored.where(~in_reach).unionByName(fresh.select(*stored.columns))
 
-        pairs.rewrite(pair, month=months)
+        pairs.rewrite(pair, in_reach, month=months)
 
     both = demand.select(*_READING_COLUMNS).unionByName(
         weather.select("area_id", "ts", "temperature_c"), allowMissingColumns=True

@@ -42,6 +42,17 @@ def test_a_daily_load_keeps_the_period_that_its_file_cannot_supply(spark, table,
     assert quarantined == [(2, "retry", "http", b"<html>")]
 
 
+def test_a_nightly_load_writes_only_its_own_day(store, table):
+    def load(capture_id: int, day: str) -> set[str]:
+        content = csv_bytes(daily_grid(day, 2000 + capture_id))
+        load_daily(store, table("daily_files", [capture(capture_id, content)]))
+        return set(store.demand.folders())
+
+    first, second, retry = load(1, "2026-05-01"), load(2, "2026-05-02"), load(3, "2026-05-02")
+    assert second & retry == first and len(retry) == 2
+    assert values_of(store.demand_rows(), "demand_mw") == [(2001,)] * 47 + [(2003,)] * 47
+
+
 def test_a_correction_retracts_periods_and_an_older_file_cannot_undo_it(store, table):
     times = half_hours("2026-05-01", 4)
     files = [capture(i, csv_bytes(monthly_grid(times[: 4 - i], 3000 + i))) for i in range(3)]
