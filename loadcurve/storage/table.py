@@ -148,7 +148,7 @@ class Table:
             return self._conform(self.baseline.where(self._selects(partitions)))
         if chosen := [name for name in folders or () if _lies_in(name, partitions)]:
             return self._scan(chosen).selectExpr(*self._columns())
-        return self._conform(self.spark.range(0)).limit(0)
+        return self._conform(self.spark.range(0)).where(F.lit(False))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)

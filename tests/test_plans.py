@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from loadcurve.functions.times import MONDAY
 from loadcurve.operators import alignment, correlation, weather_response
 from loadcurve.operators.precedence import current_readings
+from loadcurve.operators.writes import upsert
 from loadcurve.plans.catalog import all_queries
+from loadcurve.schemas import DEMAND_KEY
 from loadcurve.sources import daily, monthly, weather
 from loadcurve.sources.tables import read_table
 
@@ -54,6 +56,11 @@ def test_demand_that_is_already_partitioned_by_series_stays_in_place(spark, samp
     assert "month" not in shuffle
 
 
+def test_an_upsert_into_an_unwritten_table_needs_no_join(spark, sample_dir, store, explain):
+    batch = read_table(spark, sample_dir, "demand_batches")
+    assert "Join" not in explain(upsert(store.demand.read(), batch, DEMAND_KEY, ["batch_id"]))
+
+
 @pytest.mark.parametrize("name", ["day_slice", "day_audit", "day_ahead_forecast"])
 def test_a_range_of_days_reaches_the_scan(spark, sample_dir, explain, name):
     plan = explain(QUERIES[name](spark, sample_dir), "formatted")
