@@ -15,7 +15,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="loadcurve-"))
     return context.getCheckpointDir()
@@ -26,26 +26,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark)}/loadcurve/{purpose}-{unique_name()}"
 
 
-def _write_and_read(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+class Workspace:
+    """A new folder for intermediate results.
+
+    It is removed when its ``with`` block ends or, without one, when the application does.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark = spark
+        self._path = new_folder(spark, purpose)
+        self._made_here = spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        self._fs = self._made_here.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs.mkdirs(self._made_here)
+        self._fs.deleteOnExit(self._made_here)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._fs.delete(self._made_here, True)
+        self._fs.cancelDeleteOnExit(self._made_here)
+
+    def new_path(self) -> str:
+        return f"{self._path}/{unique_name()}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back."""
+        path = self.new_path()
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, for a lazy result that reads them several times.
 
     Unlike a cache, the written copy survives lost executors, and lets readers prune columns. It
-    stays in place, because only the caller knows when the result is no longer needed.
+    lasts as long as the application.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, purpose), rows.sparkSession)
+    return Workspace(rows.sparkSession, purpose).store(rows)
 
 
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As `materialize`, but read through ``spark`` and removed again when the block ends."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield _write_and_read(rows, folder, spark)
-    finally:
-        made_here = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+    with Workspace(spark, purpose) as workspace:
+        yield workspace.store(rows)
