@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import keep_first, salted_join
 from loadcurve.functions.stats import precise_sum
-from loadcurve.storage.scratch import materialize, staged
+from loadcurve.storage.scratch import materialize
 
 HUBER_THRESHOLD_MW = 100.0
 
@@ -25,12 +25,8 @@ HUBER_THRESHOLD_MW = 100.0
 _COARSE, _FINE = 2**3, 2**24
 
 
-def _join(points: DataFrame, per_series: DataFrame) -> DataFrame:
-    return salted_join(points, per_series, ["series_id"], "month")
-
-
-def _centred(pairs: DataFrame) -> DataFrame:
-    """Temperature ``x`` and demand ``y``, each less its series' mean at that hour of day."""
+def _hourly_means(pairs: DataFrame) -> DataFrame:
+    """Per series, the ``means`` of temperature ``x`` and demand ``y`` by hour of day."""
     temperature, demand = F.col("temperature_c"), F.col("demand_mw")
     # The computed mean of equal values can miss them by a digit, which would pass for variation.
     constant = F.when(F.min(temperature) == F.max(temperature), F.min(temperature))
@@ -38,16 +34,19 @@ def _centred(pairs: DataFrame) -> DataFrame:
         F.coalesce(constant, F.avg(temperature)).alias("x"),
         (precise_sum(demand) / F.count("*")).alias("y"),
     )
-    per_series = (
+    return (
         pairs.groupBy("series_id", "hour_of_day")
         .agg(means.alias("means"))
         .groupBy("series_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("hour_of_day", "means"))).alias("means"))
     )
+
+
+def _centred(pairs: DataFrame, per_series: DataFrame) -> DataFrame:
+    """The pairs as ``x`` and ``y`` less their ``means``, with the other columns of their series."""
     mean = F.element_at("means", F.col("hour_of_day"))
-    return _join(pairs, per_series).select(
-        "series_id", "month", (temperature - mean["x"]).alias("x"), (demand - mean["y"]).alias("y")
-    )
+    points = {"x": F.col("temperature_c") - mean["x"], "y": F.col("demand_mw") - mean["y"]}
+    return salted_join(pairs, per_series, ["series_id"], "month").withColumns(points).drop("means")
 
 
 def _knots(points: DataFrame, threshold: float) -> DataFrame:
@@ -99,11 +98,11 @@ def _turning_cell(cells: DataFrame, curvature: Column, offset: Column) -> DataFr
     return keep_first(turned, ["series_id"], ["cell"])
 
 
-def _best_slopes(points: DataFrame, threshold: float) -> DataFrame:
-    all_pull = F.sum("pull").over(Window.partitionBy("series_id"))
+def _best_slopes(pairs: DataFrame, means: DataFrame, threshold: float) -> DataFrame:
+    points, all_pull = _centred(pairs, means), F.sum("pull").over(Window.partitionBy("series_id"))
     coarse = _turning_cell(_sum_cells(_knots(points, threshold), _COARSE), F.lit(0.0), all_pull)
-    bracketed = _join(points, coarse.select("series_id", "cell", "curvature", "offset"))
-    nearby = _knots(bracketed, threshold).where(_cell(_COARSE) == F.col("cell"))
+    brackets = coarse.select("series_id", "cell", "curvature", "offset").join(means, "series_id")
+    nearby = _knots(_centred(pairs, brackets), threshold).where(_cell(_COARSE) == F.col("cell"))
     fine = _turning_cell(
         _sum_cells(nearby, _FINE, "curvature", "offset"), F.col("curvature"), F.col("offset")
     )
@@ -121,12 +120,12 @@ def robust_temperature_slope(
     linearly beyond. A series whose temperature never varies within an hour of day has no row.
     """
     needed = pairs.select("series_id", "month", "hour_of_day", "temperature_c", "demand_mw")
-    with staged(pairs.sparkSession, needed, "hourly-pairs") as written:
-        points = materialize(_centred(written), "centred-pairs")
+    pairs = materialize(needed, "hourly-pairs")
+    means = materialize(_hourly_means(pairs), "hourly-means")
     error = F.abs(F.col("y") - F.col("slope_mw_per_c") * F.col("x"))
     capped = F.least(error, F.lit(threshold_mw))
     return (
-        _join(points, _best_slopes(points, threshold_mw))
+        _centred(pairs, _best_slopes(pairs, means, threshold_mw).join(means, "series_id"))
         .groupBy("series_id")
         .agg(
             F.count("*").alias("n"),
