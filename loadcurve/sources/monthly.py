@@ -44,6 +44,22 @@ CURTAILMENT_COLUMNS = {
     "thermal_curtailed_mw": "火力出力制御量",
     "biomass_curtailed_mw": "バイオマス出力制御量",
 }
+SUPPLY_COLUMNS = {
+    "nuclear_mw": "原子力",
+    "lng_mw": "火力(LNG)",
+    "coal_mw": "火力(石炭)",
+    "oil_mw": "火力(石油)",
+    "thermal_other_mw": "火力(その他)",
+    "hydro_mw": "水力",
+    "geothermal_mw": "地熱",
+    "biomass_mw": "バイオマス",
+    "solar_mw": "太陽光発電実績",
+    "wind_mw": "風力発電実績",
+    "pumped_storage_mw": "揚水",
+    "battery_mw": "蓄電池",
+    "interconnector_mw": "連系線",
+    "other_mw": "その他",
+}
 
 REQUIRED_COLUMNS = (DATE_COLUMN, TIME_COLUMN, *MEASURE_COLUMNS.values())
 
