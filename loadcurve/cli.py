@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from loadcurve.config import Config, ConfigError, read_config
 from loadcurve.jobs import gap_alerts
 from loadcurve.jobs.backfill import backfill
-from loadcurve.jobs.commands import COMMANDS, configured_captures, open_store, run_loads
-from loadcurve.jobs.raw_archive import archive_captures
+from loadcurve.jobs.commands import COMMANDS, Selection, configured_captures, open_store, run_loads
+from loadcurve.jobs.named_day import day_reports, load_day
+from loadcurve.jobs.raw_archive import archive_captures, reload_archive, restore_captures
+from loadcurve.jobs.revisions import rebuild_history
+from loadcurve.jobs.screening import set_aside_misnamed
+from loadcurve.jobs.supply import load_supply
 from loadcurve.operators.archive import HALTED
-from loadcurve.plans.catalog import all_queries
-from loadcurve.schemas import DAILY, MONTHLY, TABLES
+from loadcurve.plans.catalog import all_queries, parse_parameters
+from loadcurve.schemas import DAILY, MONTHLY, SOURCES, TABLES
 from loadcurve.session import build_session
 from loadcurve.sources.tables import read_table
 from loadcurve.verdicts import (
@@ -47,20 +51,50 @@ def _series(spark: SparkSession, config: Config) -> DataFrame:
 
 
 def _load(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
-    return run_loads(spark, config, [options.command], options.only_new).exit_code
+    selection = Selection(options.only_new, options.file, under=options.under)
+    return run_loads(spark, config, [options.command], selection).exit_code
 
 
-def _archive(spark: SparkSession, config: Config, _: argparse.Namespace) -> int:
-    feeds = (configured_captures(spark, config, feed) for feed in (DAILY, MONTHLY))
-    archive_captures(open_store(spark, config), *feeds)
+def _day(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    series, store = _series(spark, config), open_store(spark, config)
+    day = options.day or options.as_of - dt.timedelta(days=1)
+    captures = configured_captures(spark, config, DAILY, Selection(day=day, under=options.under))
+    exit_code = load_day(store, captures, series, day, options.as_of)
+    day_reports(store).read(file_date=[day]).orderBy(F.desc("exit_code"), "series_id").show()
+    return exit_code
+
+
+def _demand_files(spark: SparkSession, config: Config, under: str = "") -> list[DataFrame]:
+    return [configured_captures(spark, config, feed, Selection(under=under)) for feed in SOURCES]
+
+
+def _archive(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    store = open_store(spark, config)
+    misnamed = archive_captures(store, *_demand_files(spark, config, options.under))
+    return EXIT_FAILED if misnamed else EXIT_OK
+
+
+def _reload(spark: SparkSession, config: Config, _: argparse.Namespace) -> int:
+    return worst_exit_code(report.exit_code for report in reload_archive(open_store(spark, config)))
+
+
+def _history(spark: SparkSession, config: Config, _: argparse.Namespace) -> int:
+    store = open_store(spark, config)
+    rebuild_history(store, *(restore_captures(store, source) for source in SOURCES))
     return EXIT_OK
 
 
+def _supply(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    store, selection = open_store(spark, config), Selection(under=options.under)
+    return load_supply(store, configured_captures(spark, config, MONTHLY, selection))
+
+
 def _backfill(spark: SparkSession, config: Config, _: argparse.Namespace) -> int:
-    months = backfill(open_store(spark, config), configured_captures(spark, config, MONTHLY))
-    code = exit_code_for(F.lit(HALT), F.col("reason"))
-    halts = months.where(F.col("status") == HALTED).select(code).distinct().collect()
-    return worst_exit_code(code for (code,) in halts)
+    store, captures = open_store(spark, config), configured_captures(spark, config, MONTHLY)
+    captures, misnamed = set_aside_misnamed(store, MONTHLY, captures)
+    halted = backfill(store, captures).where(F.col("status") == HALTED)
+    halts = halted.select(exit_code_for(F.lit(HALT), F.col("reason"))).distinct().collect()
+    return EXIT_FAILED if misnamed else worst_exit_code(code for (code,) in halts)
 
 
 def _gaps(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
@@ -81,8 +115,13 @@ def _ack(spark: SparkSession, config: Config, options: argparse.Namespace) -> in
 
 
 def _query(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
-    data_dir = config.store if options.on_store else _tables(config)
-    result = all_queries()[options.name](spark, data_dir)
+    query = all_queries()[options.name]
+    try:
+        parameters = parse_parameters(query, options.set)
+    except ValueError as error:
+        raise ConfigError(str(error)) from error
+    data_dir = open_store(spark, config).root if options.on_store else _tables(config)
+    result = query(spark, data_dir, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -95,13 +134,29 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--config", type=Path, default=Path("loadcurve.toml"))
     commands = parser.add_subparsers(dest="command", required=True)
 
+    landed = argparse.ArgumentParser(add_help=False)
+    landed.add_argument("--under", default="", help="look only in this subfolder of a feed")
+
     for feed in COMMANDS:
-        load = commands.add_parser(feed, help=f"load the {feed} files into the store")
-        load.add_argument("--only-new", action="store_true", help="pass over files seen before")
+        load = commands.add_parser(feed, parents=[landed], help=f"load the {feed} files")
+        choice = load.add_mutually_exclusive_group()
+        choice.add_argument("--only-new", action="store_true", help="pass over files seen before")
+        choice.add_argument("--file", help="load only the file with this name or capture id")
         load.set_defaults(run=_load)
 
-    commands.add_parser("archive", help="retain the demand files").set_defaults(run=_archive)
-    commands.add_parser("backfill", help="load months in order").set_defaults(run=_backfill)
+    day = commands.add_parser("day", parents=[landed], help="load one day's daily files")
+    day.add_argument("day", nargs="?", type=dt.date.fromisoformat, help="by default yesterday")
+    day.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
+    day.set_defaults(run=_day)
+
+    for name, run, parents, purpose in (
+        ("supply", _supply, [landed], "load the monthly files' supply by fuel"),
+        ("archive", _archive, [landed], "retain the demand files"),
+        ("reload", _reload, [], "load the retained files afresh"),
+        ("history", _history, [], "rebuild every reading's versions from the retained files"),
+        ("backfill", _backfill, [], "load months in order"),
+    ):
+        commands.add_parser(name, parents=parents, help=purpose).set_defaults(run=run)
 
     gaps = commands.add_parser("gaps", help="report the days missing from the daily feed")
     gaps.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
@@ -115,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query on the data folder")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--on-store", action="store_true", help="report on what has been loaded")
     query.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
     query.set_defaults(run=_query)

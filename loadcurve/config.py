@@ -22,12 +22,14 @@ class Config:
         tables: A data folder. It gives the series register and the rows that a new store starts
             from, and the captures unless ``landing`` is set.
         landing: The folder in which fetched files land.
+        buckets: Into how many parts a new store divides each month; see `Store`.
     """
 
     store: str
     tables: str | None = None
     landing: str | None = None
     log_level: str = "INFO"
+    buckets: int | None = None
 
     def __post_init__(self) -> None:
         if not self.store:
@@ -36,6 +38,8 @@ class Config:
             raise ConfigError("'tables' or 'landing' must name a folder to read from")
         if self.log_level not in logging.getLevelNamesMapping():
             raise ConfigError(f"{self.log_level!r} is not a log level")
+        if self.buckets is not None and self.buckets < 1:
+            raise ConfigError("'buckets' must be at least 1")
 
 
 def read_config(path: Path) -> Config:
@@ -47,10 +51,13 @@ def read_config(path: Path) -> Config:
 
     known = {field.name for field in fields(Config)}
     for name, value in settings.items():
-        if name not in known or not isinstance(value, str):
-            raise ConfigError(f"{path}: {name!r} is not one of the text settings {sorted(known)}")
+        if name not in known:
+            raise ConfigError(f"{path}: {name!r} is not one of the settings {sorted(known)}")
+        kind = int if name == "buckets" else str
+        if type(value) is not kind:
+            raise ConfigError(f"{path}: {name!r} must be of type {kind.__name__}")
         if name == "log_level":
             settings[name] = value.upper()
-        elif value and not urlparse(value).scheme:
+        elif kind is str and value and not urlparse(value).scheme:
             settings[name] = str(path.resolve().parent / value)
     return Config(**{"store": "", **settings})

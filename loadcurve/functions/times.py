@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.schemas import PERIOD_MINUTES
@@ -41,6 +41,13 @@ def within_days(ts: Column | str, days: Collection[dt.date]) -> Column:
     return F.to_date(ts).between(str(min(days)), str(max(days))) if days else F.lit(False)
 
 
+def on_days(rows: DataFrame, days: Collection[dt.date]) -> DataFrame:
+    """The rows whose ``ts`` is `within_days`. A column ``month`` is used to skip partitions."""
+    if days and "month" in rows.columns:
+        rows = rows.where(F.col("month").between(str(min(days).replace(day=1)), str(max(days))))
+    return rows.where(within_days("ts", days))
+
+
 def day_of_week(day: Column | str) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(day) - 1

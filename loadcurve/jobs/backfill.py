@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small, keep_last
 from loadcurve.functions.stats import array_sum
+from loadcurve.functions.times import month_start
+from loadcurve.jobs.screening import narrowed, set_aside_misnamed
 from loadcurve.operators.archive import LOADED, plan_backfill
 from loadcurve.operators.captures import apply_monthly
-from loadcurve.schemas import MONTHLY
+from loadcurve.schemas import CAPTURE_ORDER, MONTHLY
 from loadcurve.sources import monthly
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
+from loadcurve.storage.table import in_partitions
 
 _PROGRESS = (
     "series_id bigint, file_month date, capture_id bigint, status string, rows_loaded bigint, "
@@ -20,27 +23,41 @@ _PROGRESS = (
 )
 
 
+def _candidates(captures: DataFrame) -> DataFrame:
+    """The one capture of each series and month that the walk will look at."""
+    described = captures.withColumns(
+        {"month": month_start("file_month"), "available": F.col("content").isNotNull()}
+    )
+    return keep_last(described, ["series_id", "month"], ["available", *CAPTURE_ORDER])
+
+
 def backfill(store: Store, captures: DataFrame) -> DataFrame:
     """Load each series' months in calendar order up to its first bad file.
 
     Months before a halt stay loaded. Returns what became of every month, with the ``reason`` of
     its file, as written to the table ``backfill_progress``.
     """
-    parsed = monthly.parse(captures).withColumn("total_mw", array_sum(F.col("rows.demand_mw")))
-    is_loaded = F.col("status") == LOADED
+    captures, _ = set_aside_misnamed(store, MONTHLY, captures)
+    total, is_loaded = array_sum(F.col("rows.demand_mw")), F.col("status") == LOADED
+
+    def parse(chosen: DataFrame) -> DataFrame:
+        return monthly.parse(chosen).withColumn("total_mw", total).drop("content")
+
     with (
-        staged(store.spark, parsed.drop("content"), "archive-captures") as files,
+        narrowed(store, captures, _candidates(captures)) as candidates,
+        staged(store.spark, parse(candidates), "archive-captures") as files,
         staged(store.spark, plan_backfill(files.drop("rows")), "archive-months") as months,
     ):
         per_month = dict(months.where(is_loaded).groupBy("data_month").count().collect())
         file_count = sum(per_month.values())
         # Two files may hold the same month, whatever was asked for; the later in the walk wins.
         chosen = keep_last(months.where(is_loaded), ["series_id", "data_month"], ["file_month"])
-        accepted = files.join(broadcast_if_small(chosen, file_count), "capture_id", "left_semi")
+        chosen = broadcast_if_small(chosen, file_count)
+        accepted = files.join(chosen, "capture_id", "left_semi")
         store.demand.rewrite(
             lambda stored: apply_monthly(stored, accepted, file_count),
-            source=[MONTHLY],
-            month=per_month.keys(),
+            in_partitions(source=[MONTHLY], month=per_month),
+            holding=[chosen.selectExpr("series_id", "data_month AS month")],
         )
         progress = store.table("backfill_progress", _PROGRESS, sort_by=["series_id", "file_month"])
         totals = {

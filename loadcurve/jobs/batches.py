@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import product
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
+from loadcurve.functions.logic import any_of
 from loadcurve.functions.times import months_spanned, within_days
 from loadcurve.jobs.parallel import together
-from loadcurve.operators.constraints import MERGE, check_batches
+from loadcurve.operators.constraints import MERGE, REPLACE_MONTH, check_batches
 from loadcurve.operators.replay import replay
-from loadcurve.schemas import TABLES
+from loadcurve.schemas import SOURCES, TABLES
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
-from loadcurve.storage.table import Table
+from loadcurve.storage.table import Table, in_partitions
 from loadcurve.verdicts import OK, is_accepted
 
 
@@ -25,18 +27,31 @@ def refused_batches(store: Store) -> Table:
     return store.table("refused_batches", schema, sort_by=["batch_id", "line_no"])
 
 
-def _tally(verdicts: DataFrame) -> list[Row]:
+def _tally(verdicts: DataFrame, bucket: Column) -> list[Row]:
     """Batches per verdict and, if accepted, per ``target``; the calendar bounds these rows."""
-    months = months_spanned("first_day", "last_day").alias("months")
-    target = F.when(is_accepted(), F.struct("write_mode", "source", months))
+    target = F.when(is_accepted(), F.struct("write_mode", "source", "months"))
     groups = verdicts.groupBy("verdict", target.alias("target")).agg(
         F.count("*").alias("batches"),
+        F.collect_set(bucket).alias("buckets"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
     )
     return groups.collect()
 
 
+def _reach(groups: list[Row], mode: str, source: str) -> Column:
+    """The stored rows that the accepted batches of one mode and source can change."""
+    groups = [row for row in groups if row.target and row.target[:2] == (mode, source)]
+    folders = in_partitions(
+        source=[source],
+        month={month for row in groups for month in row.target.months},
+        bucket={bucket for row in groups for bucket in row.buckets},
+    )
+    if mode == REPLACE_MONTH:
+        return folders
+    return folders & within_days("ts", [d for row in groups for d in (row.first_day, row.last_day)])
+
+
 def write_batches(store: Store, batches: DataFrame, mode: str | None = None) -> dict[str, int]:
     """Apply the batches that pass `check_batches`, by rising ``batch_id``; set the rest aside.
 
@@ -46,19 +61,22 @@ def write_batches(store: Store, batches: DataFrame, mode: str | None = None) ->
     checked = check_batches(batches)
     if mode is not None:
         checked = checked.where((F.col("write_mode") == mode) | (F.col("verdict") == "mixed"))
+    months = F.when(is_accepted(), months_spanned("first_day", "last_day"))
 
-    with staged(store.spark, checked, "batch-verdicts") as verdicts:
-        outcome, per_mode, touched = Counter(), Counter(), {"source": set(), "month": set()}
-        merged_days = []
-        for row in _tally(verdicts):
+    with staged(store.spark, checked.withColumn("months", months), "batch-verdicts") as verdicts:
+        groups = _tally(verdicts, store.demand.bucket())
+        outcome, per_mode, merged_days, month_count = Counter(), Counter(), [], 0
+        for row in groups:
             outcome[row.verdict] += row.batches
             if target := row.target:
                 per_mode[target.write_mode] += row.batches
-                touched["source"].add(target.source)
-                touched["month"].update(target.months)
+                month_count += row.batches * len(target.months)
                 merged_days += [row.first_day, row.last_day] if target.write_mode == MERGE else []
 
+        reach = any_of(_reach(groups, *target) for target in product(per_mode, SOURCES))
         accepted = verdicts.where(is_accepted())
+        targets = accepted.select("series_id", "source", F.explode("months").alias("month"))
+        targets = broadcast_if_small(targets, month_count)
         refused = broadcast_if_small(
             verdicts.where(~is_accepted()).select("batch_id", "verdict"),
             outcome.total() - outcome[OK],
@@ -69,7 +87,7 @@ def write_batches(store: Store, batches: DataFrame, mode: str | None = None) ->
 
         together(
             store.spark,
-            lambda: store.demand.rewrite(change, **touched),
+            lambda: store.demand.rewrite(change, reach, [targets]),
             lambda: refused_batches(store).append(
                 batches.join(refused, "batch_id"), unless_stored=["batch_id", "line_no"]
             ),

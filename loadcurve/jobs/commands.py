@@ -12,21 +12,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadcurve.config import Config, ConfigError
 from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.parallel import together
-from loadcurve.sources.landing import read_landing, stream_landing
-from loadcurve.sources.tables import read_captures, read_table, stream_table
+from loadcurve.jobs.screening import narrowed
+from loadcurve.sources.landing import exactly, read_landing
+from loadcurve.sources.tables import read_captures, read_table
 from loadcurve.storage.files import Folder
 from loadcurve.storage.store import Store
-from loadcurve.streaming.captures import follow_captures
 from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, HALT, worst_exit_code
 
 log = logging.getLogger(__name__)
@@ -54,42 +56,68 @@ def open_store(spark: SparkSession, config: Config) -> Store:
         for folder in filter(None, (config.tables, config.landing)):
             if not Folder(spark, folder).contains("."):
                 raise FileNotFoundError(f"there is no folder {folder}")
-        store = Store(spark, config.store, existing("area_demand"), existing("weather_hourly"))
+        baselines = existing("area_demand"), existing("weather_hourly")
+        store = Store(spark, config.store, *baselines, config.buckets)
         store.record_status("opened", {"tables": config.tables, "landing": config.landing})
     except Exception as error:
         raise ConfigError(f"cannot open the store at {config.store}: {error}") from error
     return store
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Which of a feed's files a command takes; by default all.
+
+    Attributes:
+        only_new: Pass over the files that the run log already has.
+        file: Take just this one: a landed file's name or, without a landing folder, a capture id.
+        day: Take just the daily files of this date.
+        under: Look only in this subfolder of the feed's landing folder. It may be a glob.
+    """
+
+    only_new: bool = False
+    file: str | None = None
+    day: dt.date | None = None
+    under: str = ""
+
+
 def configured_captures(
-    spark: SparkSession, config: Config, feed: str, as_stream: bool = False
+    spark: SparkSession, config: Config, feed: str, selection: Selection = Selection()
 ) -> DataFrame:
     """A feed's captures: from the landing folder if there is one, else from the data folder."""
+    file, day = selection.file, selection.day
     if config.landing:
-        return (stream_landing if as_stream else read_landing)(spark, config.landing, feed)
-    if as_stream:
-        return stream_table(spark, config.tables, f"{feed}_files")
-    return read_captures(spark, config.tables, feed)
+        names = exactly(file) if file else f"*_{day:%Y%m%d}_*" if day else "*"
+        captures = read_landing(spark, config.landing, feed, names, selection.under)
+    else:
+        captures = read_captures(spark, config.tables, feed)
+        if file:
+            captures = captures.where(F.col("capture_id") == F.lit(file).try_cast("bigint"))
+    return captures.where(F.col("file_date") == day) if day else captures
 
 
-def _load(store: Store, config: Config, command: str, only_new: bool) -> int:
+def _load(store: Store, config: Config, command: str, selection: Selection) -> int:
     try:
-        captures = configured_captures(store.spark, config, command, as_stream=only_new)
-        if only_new:
-            return follow_captures(store, command, captures)
-        return LOADS[command](store, captures).exit_code
+        captures = configured_captures(store.spark, config, command, selection)
+        if selection.file and captures.isEmpty():
+            raise FileNotFoundError(f"there is no {command} file {selection.file}")
+        if not selection.only_new:
+            return LOADS[command](store, captures).exit_code
+        unseen = captures.join(store.run_log.read(command=[command]), "capture_id", "left_anti")
+        with narrowed(store, captures, unseen) as new:
+            return LOADS[command](store, new).exit_code
     except Exception as error:
         store.record_status(command, {"verdict": HALT, "exit_code": EXIT_FAILED, "error": error})
         raise
 
 
 def run_loads(
-    spark: SparkSession, config: Config, commands: Sequence[str], only_new: bool = False
+    spark: SparkSession, config: Config, commands: Sequence[str], selection: Selection = Selection()
 ) -> Outcome:
     """Run any of the commands ``daily``, ``monthly`` and ``weather`` against one store.
 
-    Every file's own outcome goes to the store's run log. With ``only_new``, files that an earlier
-    such run took up are not read again.
+    Every file's own outcome goes to the store's run log. The exit code is that of the selected
+    files alone.
     """
     try:
         store = open_store(spark, config)
@@ -97,7 +125,7 @@ def run_loads(
         log.error("%s", error)
         return Outcome(EXIT_BAD_CONFIG, error)
 
-    loads = (partial(_load, store, config, command, only_new) for command in commands)
+    loads = (partial(_load, store, config, command, selection) for command in commands)
     try:
         return Outcome(worst_exit_code(together(spark, *loads)))
     except Exception as error:

@@ -5,19 +5,23 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
+import math
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.times import month_start
 from loadcurve.jobs.parallel import together
-from loadcurve.operators.precedence import per_day
+from loadcurve.operators.precedence import current_readings, per_day
 from loadcurve.sources.plant_lists import read_plant_lines
 from loadcurve.storage.files import Folder
 from loadcurve.verdicts import OK
 
 log = logging.getLogger(__name__)
 
+_LAYOUT = "_layout.json"
+
 
 def day_documents(readings: DataFrame) -> DataFrame:
     """One JSON ``document`` per series and day of `current_readings`, its rows in time order."""
@@ -41,21 +45,27 @@ def day_documents(readings: DataFrame) -> DataFrame:
     return days.select("series_id", "day", "row_count", F.to_json(document).alias("document"))
 
 
-def export_day_documents(readings: DataFrame, folder: str, shards: int = 1) -> None:
-    """Write UTF-8 lines of ``series_id``, ``day``, ``row_count`` and ``document``, tab-separated.
+def export_day_documents(demand: DataFrame, folder: str, series_per_shard: int = 4000) -> None:
+    """Write the `day_documents` of a demand table as UTF-8 lines, their columns tab-separated.
 
-    A document lies under ``month=<first day>/shard=<series_id mod shards>``, and files are sorted
-    by series and day. Raise ``shards`` with the number of series to keep a look-up small.
+    A document lies under ``month=<first day>/day=<day>/shard=<CRC-32 of series_id mod shards>``.
+    There are enough shards for about ``series_per_shard`` documents in each, so a look-up reads
+    some 10 MB however large the export is. ``_layout.json`` has their number.
     """
-    documents = day_documents(readings)
-    place = {"month": month_start("day"), "shard": F.pmod("series_id", F.lit(shards))}
+    series = demand.agg(F.approx_count_distinct("series_id")).first()[0]
+    shards = max(1, math.ceil(series / series_per_shard))
+    documents = day_documents(current_readings(demand))
+    shard = F.crc32(F.col("series_id").cast("string")) % shards
+    place = {"month": month_start("day"), "day": F.col("day"), "shard": shard}
     (
         documents.withColumns(place)
-        .sortWithinPartitions(*place, "series_id", "day")
+        .repartition(*place)
+        .sortWithinPartitions(*place, "series_id")
         .select(*place, F.concat_ws("\t", *documents.columns))
         .write.partitionBy(*place)
         .text(folder)
     )
+    Folder(demand.sparkSession, folder).publish_text(_LAYOUT, json.dumps({"shards": shards}))
 
 
 def _as_documents(lines: DataFrame) -> DataFrame:
@@ -73,15 +83,15 @@ def read_day_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _as_documents(spark.read.text(folder))
 
 
-def find_day_document(
-    spark: SparkSession, folder: str, series_id: int, day: dt.date, shards: int = 1
-) -> str | None:
+def find_day_document(spark: SparkSession, folder: str, series_id: int, day: dt.date) -> str | None:
     """The exported document of one series and day, reading only the folder that can hold it."""
-    place = f"month={day.replace(day=1)}/shard={series_id % shards}"
-    if not Folder(spark, folder).contains(place):
+    export = Folder(spark, folder)
+    shard = zlib.crc32(str(series_id).encode()) % json.loads(export.read_text(_LAYOUT))["shards"]
+    place = f"month={day.replace(day=1)}/day={day}/shard={shard}"
+    if not export.contains(place):
         return None
     lines = spark.read.text(f"{folder}/{place}")
-    found = _as_documents(lines.where(F.col("value").startswith(f"{series_id}\t{day}\t"))).first()
+    found = _as_documents(lines.where(F.col("value").startswith(f"{series_id}\t"))).first()
     return found.document if found else None
 
 

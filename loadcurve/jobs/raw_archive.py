@@ -6,12 +6,16 @@ the retained bytes are the only thing left to parse again.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import keep_first, spread
+from loadcurve.functions.times import month_start
 from loadcurve.jobs.loads import LOADS, LoadReport
 from loadcurve.jobs.parallel import together
+from loadcurve.jobs.screening import narrowed, set_aside_misnamed
 from loadcurve.schemas import DAILY, MONTHLY
 from loadcurve.sources.daily import with_header
 from loadcurve.storage.store import Store
@@ -29,22 +33,32 @@ def _archive(store: Store) -> Table:
         "series_id bigint, source string, period string, captured_at timestamp_ntz, "
         "capture_id bigint, area_id bigint, http_status int, content binary",
         partition_by=["source"],
+        month_of="captured_at",
         sort_by=["period", "series_id"],
         compression="zstd",
     )
 
 
-def archive_captures(store: Store, daily: DataFrame, monthly: DataFrame) -> None:
-    """Append every body not archived yet, unparsed, error pages and undecodable bytes included."""
+def _archive_feed(store: Store, archive: Table, source: str, captures: DataFrame) -> int:
+    captures, misnamed = set_aside_misnamed(store, source, captures)
+    labels = {"source": F.lit(source), "period": F.date_format(*_PERIODS[source])}
+    captures = captures.withColumns(labels)
+    months = captures.select(month_start("captured_at")).distinct().collect()
+    stored = archive.read(source=[source], month=[month for (month,) in months])
+    with narrowed(store, captures, captures.join(stored, _KEY, "left_anti")) as new:
+        archive.append(keep_first(new.where(F.col("content").isNotNull()), _KEY, ["capture_id"]))
+    return misnamed
+
 
-    def labelled(captures: DataFrame, source: str) -> DataFrame:
-        return captures.withColumns(
-            {"source": F.lit(source), "period": F.date_format(*_PERIODS[source])}
-        )
+def archive_captures(store: Store, daily: DataFrame, monthly: DataFrame) -> int:
+    """Append every body not archived yet, unparsed, error pages and undecodable bytes included.
 
-    captures = labelled(daily, DAILY).unionByName(labelled(monthly, MONTHLY), True)
-    bodies = keep_first(captures.where(F.col("content").isNotNull()), _KEY, ["capture_id"])
-    _archive(store).append(bodies, unless_stored=_KEY)
+    New captures are found by their keys, so a body that is already stored is never shuffled.
+    Returns the number of misnamed files, whose bytes are kept in the quarantine instead.
+    """
+    archive_feed = partial(_archive_feed, store, _archive(store))
+    feeds = partial(archive_feed, DAILY, daily), partial(archive_feed, MONTHLY, monthly)
+    return sum(together(store.spark, *feeds))
 
 
 def restore_captures(store: Store, source: str) -> DataFrame:
@@ -55,10 +69,15 @@ def restore_captures(store: Store, source: str) -> DataFrame:
 
 
 def reload_archive(store: Store) -> list[LoadReport]:
-    """Parse and load every archived file again, as is needed after a reader has been corrected."""
+    """Parse and load every archived file again, as is needed after a reader has been corrected.
+
+    All rows that came from archived files are replaced, so a file that is now refused, or read
+    differently, leaves nothing behind. Rows of other origin stay as far as they still exist.
+    """
 
     def reload(source: str) -> LoadReport:
-        return LOADS[source](store, spread(restore_captures(store, source), "capture_id"))
+        captures = spread(restore_captures(store, source), "capture_id")
+        return LOADS[source](store, captures, afresh=True)
 
     return together(store.spark, lambda: reload(DAILY), lambda: reload(MONTHLY))
 

@@ -46,12 +46,17 @@ def weather_breaches() -> dict[str, Column]:
     }
 
 
-def audit_table(table: DataFrame, key: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:
+def audit_table(
+    table: DataFrame, key: Sequence[str], measures: Sequence[str], rules: Mapping[str, Column]
+) -> DataFrame:
     """Per month and rule, how many rows of a stored table break it.
 
-    The rule ``repeated_key`` counts every row after the first of its ``key``.
+    The rule ``not_a_number`` counts the rows with NaN among their ``measures``, which the other
+    rules read as null. ``repeated_key`` counts every row after the first of its ``key``.
     """
-    keys = table.groupBy(*key).agg(
+    rows = nan_as_null(table.withColumn("has_nan", any_of(map(F.isnan, measures))), measures)
+    rules = {**rules, "not_a_number": F.col("has_nan")}
+    keys = rows.groupBy(*key).agg(
         F.count("*").alias("copies"),
         *(F.count_if(broken).alias(rule) for rule, broken in rules.items()),
     )
@@ -63,9 +68,9 @@ def audit_table(table: DataFrame, key: Sequence[str], rules: Mapping[str, Column
     return months.unpivot(["data_month", "rows_checked"], None, "rule", "breaches")
 
 
-def nan_as_null(rows: DataFrame) -> DataFrame:
+def nan_as_null(rows: DataFrame, measures: Sequence[str] = DEMAND_MEASURES) -> DataFrame:
     """Read NaN as not published. Spark sorts it above every number, so it would pass ``>= 0``."""
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in DEMAND_MEASURES})
+    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in measures})
 
 
 def count_breaches(batches: DataFrame) -> DataFrame:

@@ -196,24 +196,40 @@ def triage_expected_days(series: DataFrame, verdicts: DataFrame, as_of: dt.date)
 
 
 def retry_progress(verdicts: DataFrame) -> DataFrame:
-    """For each daily file that was ever caught half-published, whether retrying has helped.
+    """For each daily file that was ever caught half-published, whether retrying still helps.
 
-    ``completed`` once any attempt is accepted. Otherwise ``republishing`` if the publisher's update
-    stamp has moved between the half-published attempts, ``stalled`` if it has not, and
-    ``seen_once`` if there is only one such attempt.
+    It is ``completed`` once any attempt is accepted, and ``seen_once`` until there is a second
+    half-published attempt. Otherwise the last two of those decide. More periods mean
+    ``republishing`` and fewer ``withdrawn``. With as many, a new update stamp means
+    ``republishing``, the same one ``stalled``, and a missing one ``unclear``.
     """
-    pending = F.col("reason") == "pending"
-    stamp = F.when(pending, F.col("source_stamp"))
-    progress = first_case(
-        (F.bool_or(is_accepted()), "completed"),
-        (F.min(stamp) != F.max(stamp), "republishing"),
-        (F.count_if(pending) > 1, "stalled"),
-        otherwise="seen_once",
-    )
-    files = verdicts.groupBy("series_id", "file_date").agg(
+    file, pending = ["series_id", "file_date"], F.col("reason") == "pending"
+    totals = verdicts.groupBy(*file).agg(
         F.count("*").alias("attempts"),
         F.count_if(pending).alias("pending_attempts"),
-        F.max(F.when(pending, F.col("measured_rows"))).alias("periods_published"),
+        F.bool_or(is_accepted()).alias("done"),
+    )
+    newest_first = Window.partitionBy(*file).orderBy(*map(F.desc, CAPTURE_ORDER))
+    recent = verdicts.where(pending).withColumn("age", F.row_number().over(newest_first))
+    stamp = F.when(~F.col("source_stamp").isin("?", ""), F.col("source_stamp"))
+    seen = F.struct(F.col("measured_rows").alias("periods"), stamp.alias("stamp"))
+    last_two = recent.where("age <= 2").groupBy(*file)
+    last_two = last_two.agg(F.min_by(seen, "age").alias("now"), F.max_by(seen, "age").alias("was"))
+
+    added = F.col("now.periods") - F.col("was.periods")
+    restamped = F.col("now.stamp") != F.col("was.stamp")
+    progress = first_case(
+        (F.col("done"), "completed"),
+        (F.col("pending_attempts") == 1, "seen_once"),
+        (added < 0, "withdrawn"),
+        ((added > 0) | restamped, "republishing"),
+        (~restamped, "stalled"),
+        otherwise="unclear",
+    )
+    return totals.join(last_two, file).select(
+        *file,
+        "attempts",
+        "pending_attempts",
+        F.col("now.periods").alias("periods_published"),
         progress.alias("progress"),
     )
-    return files.where(F.col("pending_attempts") > 0)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcurve.functions.times import month_start, period_bounds, within_days
+from loadcurve.functions.frames import keep_first
+from loadcurve.functions.times import month_start, on_days, period_bounds
 from loadcurve.schemas import MONTHLY
 
 CURRENT_VIEW = "area_demand_current"
@@ -49,14 +50,20 @@ def per_day(readings: DataFrame, *aggregates: Column, by: Sequence[Column | str]
 
 
 def publish_current_view(demand: DataFrame, name: str = CURRENT_VIEW) -> DataFrame:
-    """Register the current readings as a view for SQL reports, and return that view."""
-    current_readings(demand).select(*demand.columns).createOrReplaceTempView(name)
+    """Register the current readings as a view for SQL reports, and return that view.
+
+    Filters on ``series_id`` and ``ts`` pass through it to the scan, and so do those on the
+    partition column ``month`` if ``demand`` has one.
+    """
+    period = [column for column in ("series_id", "ts", "month") if column in demand.columns]
+    correction_first = [F.col("source") != MONTHLY]
+    keep_first(demand, period, correction_first).createOrReplaceTempView(name)
     return demand.sparkSession.table(name)
 
 
 def day_slice(demand: DataFrame, period: str) -> DataFrame:
     """The current demand of one day (``2026-04-01``), month (``2026-04``) or year (``2026``)."""
-    readings = current_readings(demand, within_days("ts", period_bounds(period)))
+    readings = current_readings(on_days(demand, period_bounds(period)))
     return readings.select("series_id", "ts", "demand_mw")
 
 

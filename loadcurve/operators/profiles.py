@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import percent, round_half_away
-from loadcurve.functions.times import day_of_week, is_holiday, is_weekend
+from loadcurve.functions.times import day_of_week, is_holiday, is_weekend, on_days
 from loadcurve.operators.precedence import current_readings, per_day
 from loadcurve.schemas import PERIODS_PER_DAY
 
@@ -102,7 +102,7 @@ def weekday_holiday_effect(readings: DataFrame, holidays: Collection[dt.date]) -
 def day_audit(demand: DataFrame, series: DataFrame, day: dt.date) -> DataFrame:
     """One day of every registered series, so that a gap shows as zero rows instead of no row."""
     found = per_day(
-        current_readings(demand, F.to_date("ts") == day),
+        current_readings(on_days(demand, [day])),
         *_presence(),
         _mean_mw().alias("avg_mw"),
         F.max("demand_mw").alias("max_mw"),

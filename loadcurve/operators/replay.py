@@ -44,8 +44,9 @@ def replay(
 ) -> DataFrame:
     """The table after the ``accepted`` batches of `check_batches`, by rising ``batch_id``.
 
-    ``batch_counts`` says how many of them each write mode has, and ``merged_within`` is `upsert`'s
-    ``within``. A merge does not carry ``supply_total_mw``, which keeps the value that it has.
+    ``batch_counts`` says how many of them each write mode has. ``merged_within`` is a condition on
+    ``ts`` that all merges meet; other rows then skip their shuffle. A merge does not carry
+    ``supply_total_mw``, which keeps the value that it has.
     """
     rows = nan_as_null(batches)
 
@@ -66,4 +67,7 @@ def replay(
         table = replace(table, rows_of(last, mode).select(*DEMAND_COLUMNS).distinct(), last)
         accepted = _after(accepted, period_of("scope_start"), last)
         merges = _after(merges, period_of("ts"), last)
-    return upsert(table, merges, DEMAND_KEY, _WRITE_ORDER, merged_within) if merge_count else table
+    if not merge_count:
+        return table
+    within = F.lit(True) if merged_within is None else merged_within
+    return upsert(table.where(within), merges, DEMAND_KEY, _WRITE_ORDER).union(table.where(~within))

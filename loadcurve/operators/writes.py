@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small, keep_last
-from loadcurve.functions.logic import is_true
 from loadcurve.functions.times import month_start
 
 # What a replacing write speaks for. ``period`` is a day, or the first day of a month.
@@ -20,19 +19,13 @@ SCOPE = ["series_id", "source", "period"]
 
 
 def upsert(
-    table: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    within: Column | None = None,
+    table: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Insert or update by ``key`` and delete nothing. Of repeated keys the last in ``order`` wins.
 
     Only the columns that the batch carries are set, and those even to null. If the table keeps
-    leading columns of ``order``, a stored row that is later by them is left alone. ``within`` is
-    a condition on the key that the whole batch meets; other stored rows then skip the shuffle.
+    leading columns of ``order``, a stored row that is later by them is left alone.
     """
-    reachable = F.lit(True) if within is None else is_true(within)
     carried = [name for name in table.columns if name in batch.columns and name not in key]
     updates = keep_last(batch, key, order).select(*key, F.struct(*carried).alias("update"))
     update = F.col("update")
@@ -40,8 +33,7 @@ def upsert(
     if version := [name for name in order if name in carried]:
         applies &= F.struct(*(update[name].alias(name) for name in version)) >= F.struct(*version)
     values = {name: F.when(applies, update[name]).otherwise(F.col(name)) for name in carried}
-    merged = table.where(reachable).join(updates, list(key), "full").withColumns(values)
-    return merged.select(*table.columns).unionByName(table.where(~reachable))
+    return table.join(updates, list(key), "full").withColumns(values).select(*table.columns)
 
 
 def _replace_periods(

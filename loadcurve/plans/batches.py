@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,14 @@ from loadcurve.functions.frames import union_all
 from loadcurve.jobs.batches import write_batches
 from loadcurve.operators import constraints
 from loadcurve.plans import inputs
-from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, WEATHER_KEY
+from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES, WEATHER_KEY, WEATHER_MEASURES
 from loadcurve.sources.tables import read_table
 
-# NaN is found by its text: DuckDB may fold a numeric test away, as Parquet statistics omit NaN.
-_MEASURES_SQL = ", ".join(
-    f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in DEMAND_MEASURES
-)
+
+def _nan_as_null_sql(measures: Sequence[str]) -> str:
+    # NaN is found by its text: DuckDB may fold a numeric test away, as Parquet statistics omit NaN.
+    return ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in measures)
+
 
 _BREACHES_SQL = """
     count(*) - count(ts) AS bad_ts,
@@ -28,7 +31,7 @@ _BREACHES_SQL = """
 _CHECKS_SQL = f"""
 lines AS (
     SELECT DISTINCT batch_id, line_no, write_mode, series_id, area_id, ts, source,
-           {_MEASURES_SQL}
+           {_nan_as_null_sql(DEMAND_MEASURES)}
     FROM demand_batches
 ),
 breaches AS (
@@ -120,32 +123,45 @@ SELECT batch_id, verdict, scope_start, scope_end FROM verdicts
 
 
 def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the stored demand and weather to the writers' rules, since Parquet enforces none."""
-    checks = {
-        "area_demand": (DEMAND_KEY, constraints.breaches()),
-        "weather_hourly": (WEATHER_KEY, constraints.weather_breaches()),
-    }
-
-    def audit(name: str) -> DataFrame:
-        found = constraints.audit_table(read_table(spark, data_dir, name), *checks[name])
-        return found.select(F.lit(name).alias("table_name"), "*")
+    """Hold the stored demand and weather to the writers' rules, since Parquet enforces none.
 
-    return union_all(map(audit, checks))
+    Rows that other tools have added, in ``unchecked_demand`` and ``unchecked_weather``, count too.
+    """
+    demand, weather = (
+        inputs.supplemented(spark, data_dir, stored(spark, data_dir), f"unchecked_{name}")
+        for name, stored in (("demand", inputs.demand), ("weather", inputs.weather))
+    )
+    audits = {
+        "area_demand": (demand, DEMAND_KEY, DEMAND_MEASURES, constraints.breaches()),
+        "weather_hourly": (weather, WEATHER_KEY, WEATHER_MEASURES, constraints.weather_breaches()),
+    }
+    return union_all(
+        constraints.audit_table(*audit).select(F.lit(name).alias("table_name"), "*")
+        for name, audit in audits.items()
+    )
 
 
 AUDIT_STORED_TABLES_SQL = f"""
 UNPIVOT (
     SELECT 'area_demand' AS table_name, date_trunc('month', ts)::DATE AS data_month,
            count(*) AS rows_checked, {_BREACHES_SQL},
+           count(*) FILTER (figures LIKE '%nan%') AS not_a_number,
            count(*) - count(DISTINCT (series_id, ts, source)) AS repeated_key
-    FROM area_demand GROUP BY ALL
+    FROM (SELECT series_id, ts, source, concat({", ".join(DEMAND_MEASURES)}) AS figures,
+                 {_nan_as_null_sql(DEMAND_MEASURES)}
+          FROM (FROM area_demand UNION ALL BY NAME FROM unchecked_demand))
+    GROUP BY ALL
     UNION ALL BY NAME
     SELECT 'weather_hourly' AS table_name, date_trunc('month', ts)::DATE AS data_month,
            count(*) AS rows_checked, count(*) - count(ts) AS bad_ts,
            count(*) FILTER (relative_humidity_pct NOT BETWEEN 0 AND 100) AS bad_humidity,
+           count(*) FILTER (figures LIKE '%nan%') AS not_a_number,
            count(*) - count(DISTINCT (area_id, ts)) AS repeated_key
-    FROM weather_hourly GROUP BY ALL
-) ON COLUMNS('^bad_|^repeated_') INTO NAME rule VALUE breaches
+    FROM (SELECT area_id, ts, concat({", ".join(WEATHER_MEASURES)}) AS figures,
+                 {_nan_as_null_sql(WEATHER_MEASURES)}
+          FROM (FROM weather_hourly UNION ALL BY NAME FROM unchecked_weather))
+    GROUP BY ALL
+) ON COLUMNS('^bad_|^not_|^repeated_') INTO NAME rule VALUE breaches
 """
 
 

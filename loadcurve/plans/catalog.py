@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +36,25 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _parse(text: str, kind: type) -> object:
+    if get_origin(kind) is UnionType:
+        return _parse(text, get_args(kind)[0])
+    if get_origin(kind):
+        return [_parse(item, get_args(kind)[0]) for item in text.split(",") if item]
+    return dt.date.fromisoformat(text) if kind is dt.date else kind(text)
+
+
+def parse_parameters(query: Callable[..., DataFrame], settings: Iterable[str]) -> dict[str, object]:
+    """Keyword arguments from texts such as ``day=2026-04-20`` and ``thresholds_mw=3400,3500``."""
+    kinds, parameters = get_type_hints(query), {}
+    known = list(inspect.signature(query).parameters)[2:]
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in known:
+            raise ValueError(f"{name!r} is not among the parameters of {query.__name__}: {known}")
+        parameters[name] = _parse(text, kinds[name])
+    return parameters
+
+
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of every query that has one."""
     statements = {

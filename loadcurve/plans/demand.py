@@ -18,7 +18,7 @@ _PCT_OVER_SQL = rounded_sql(f"100 * {_OVER_SQL} / count(*)", 1)
 
 def current_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reading per series and half-hour, also registered as the view ``area_demand_current``."""
-    return precedence.publish_current_view(inputs.demand(spark, data_dir))
+    return precedence.publish_current_view(inputs.demand(spark, data_dir)).drop("month")
 
 
 CURRENT_DEMAND_SQL = f"WITH {READINGS_SQL} SELECT * EXCLUDE (day, hour_ts) FROM readings"

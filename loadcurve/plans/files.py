@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import spread, union_all
-from loadcurve.operators import energy, inspection
+from loadcurve.operators import energy, inspection, supply
 from loadcurve.plans import inputs
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
 from loadcurve.sources import daily, monthly, weather
@@ -99,6 +99,12 @@ def curtailment_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.curtailment_share(monthly.parse(captures, monthly.CURTAILMENT_COLUMNS))
 
 
+def curtailment_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell of solar or wind curtailment, and the energy that it cost."""
+    captures = read_captures(spark, data_dir, MONTHLY)
+    return supply.curtailment_episodes(monthly.parse(captures, monthly.CURTAILMENT_COLUMNS))
+
+
 def monthly_correction_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of what loading the monthly files would add, change and retract."""
     parsed = monthly.parse(read_captures(spark, data_dir, MONTHLY)).drop("content")

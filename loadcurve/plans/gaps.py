@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcurve.functions.frames import spread
 from loadcurve.jobs import gap_alerts
 from loadcurve.operators import gaps
 from loadcurve.plans import defaults, inputs
@@ -13,6 +14,7 @@ from loadcurve.plans.inputs import READINGS_SQL
 from loadcurve.schemas import DAILY
 from loadcurve.sources import daily
 from loadcurve.sources.tables import read_captures, read_table
+from loadcurve.storage.scratch import materialize
 
 _CAPTURED_SQL = """
 captured AS (
@@ -48,7 +50,10 @@ def triage_expected_days(
 
 def retry_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each half-published daily file, whether the publisher is still adding to it."""
-    return gaps.retry_progress(daily.parse(read_captures(spark, data_dir, DAILY)))
+    fetches = read_table(spark, data_dir, "daily_files")
+    fetches = spread(inputs.supplemented(spark, data_dir, fetches, "daily_polls"), "capture_id")
+    verdicts = daily.parse(fetches).drop("content", "rows", "pending_periods")
+    return gaps.retry_progress(materialize(verdicts, "daily-verdicts"))
 
 
 def nightly_gap_report(

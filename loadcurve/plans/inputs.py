@@ -7,28 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcurve.operators.alignment import hourly_pairs
 from loadcurve.operators.precedence import current_readings
 from loadcurve.sources.tables import read_table
+from loadcurve.storage.files import Folder
 from loadcurve.storage.scratch import new_folder
 from loadcurve.storage.store import Store
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder or, for a store, of the data folder that it was last opened with."""
+    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
+        data_dir = (Store(spark, data_dir).last_status("opened") or {}).get("tables") or data_dir
+    return read_table(spark, data_dir, name)
+
+
+def supplemented(spark: SparkSession, data_dir: str, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with those of the optional table ``name``, if the folder has it."""
+    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
+        return rows
+    return rows.unionByName(read_table(spark, data_dir, name))
+
+
 def demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand table of a data folder, or that of a store if ``data_dir`` is one."""
+    """The demand table of a data folder, or that of a store, with its ``month``."""
     store = Store(spark, data_dir)
     if store.demand.exists():
-        return store.demand_rows()
-    return read_table(spark, data_dir, "area_demand")
+        return store.demand_by_month()
+    return table(spark, data_dir, "area_demand")
 
 
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As `demand`, for the weather table."""
+    """The weather table of a data folder, or that of a store."""
     store = Store(spark, data_dir)
     if store.weather.exists():
         return store.weather_rows()
-    return read_table(spark, data_dir, "weather_hourly")
+    return table(spark, data_dir, "weather_hourly")
 
 
 def series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "demand_series")
+    return table(spark, data_dir, "demand_series")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:

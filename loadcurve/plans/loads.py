@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.config import Config
-from loadcurve.jobs import backfill, commands, exports, loads, migration, raw_archive, rebuild
-from loadcurve.plans import inputs
+from loadcurve.jobs import (
+    backfill,
+    commands,
+    exports,
+    loads,
+    migration,
+    named_day,
+    raw_archive,
+    rebuild,
+    revisions,
+    supply,
+)
+from loadcurve.operators.supply import supply_mix
+from loadcurve.plans import defaults, inputs
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
 from loadcurve.sources.tables import read_captures, read_table
 from loadcurve.storage.scratch import new_folder
@@ -36,6 +50,35 @@ def load_weather_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.weather_rows()
 
 
+def load_named_day(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    day: dt.date | None = None,
+    as_of: dt.date = defaults.REPORT_DATE,
+) -> DataFrame:
+    """Load one day, by default that before ``as_of``; give each series' outcome and readings."""
+    store, day = inputs.seeded_store(spark, data_dir, out_dir), day or as_of - dt.timedelta(days=1)
+    captures, series = read_captures(spark, data_dir, DAILY), inputs.series(spark, data_dir)
+    named_day.load_day(store, captures, series, day, as_of)
+    return named_day.day_reports(store).read(file_date=[day])
+
+
+def load_supply_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the monthly files' supply, and report each month's energy by component."""
+    store = inputs.empty_store(spark, out_dir)
+    supply.load_supply(store, read_captures(spark, data_dir, MONTHLY))
+    return supply_mix(supply.area_supply(store).read())
+
+
+def demand_revision_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every value that each half-hour's reading has had, and from when to when."""
+    captures = (read_captures(spark, data_dir, feed) for feed in (DAILY, MONTHLY))
+    return revisions.rebuild_history(inputs.empty_store(spark, out_dir), *captures)
+
+
 def run_load_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all three loads as the command line does, and return every file's logged outcome."""
     config = Config(store=out_dir or new_folder(spark, "store"), tables=data_dir)
@@ -108,5 +151,5 @@ def reload_from_raw_archive(
 def export_day_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one JSON document of demand per series and day, and return them as written."""
     folder = out_dir or new_folder(spark, "day-documents")
-    exports.export_day_documents(inputs.readings(spark, data_dir), folder)
+    exports.export_day_documents(inputs.demand(spark, data_dir), folder)
     return exports.read_day_documents(spark, folder)

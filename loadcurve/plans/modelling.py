@@ -7,7 +7,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcurve.models import forecast, heating_cooling, robust_slope, shape_clusters
+from loadcurve.models import forecast, heating_cooling, robust_slope, shape_clusters, wind_curve
 from loadcurve.plans import defaults, inputs
 
 
@@ -16,6 +16,12 @@ def robust_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return robust_slope.robust_temperature_slope(inputs.pairs(spark, data_dir))
 
 
+def wind_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' wind output as a never-falling curve of wind speed, and how well that fits."""
+    demand, weather = inputs.demand(spark, data_dir), inputs.weather(spark, data_dir)
+    return wind_curve.wind_power_curve(demand, weather)
+
+
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete days grouped by curve shape, beside the group that the calendar gives them."""
     return shape_clusters.daily_shape_clusters(inputs.readings(spark, data_dir))

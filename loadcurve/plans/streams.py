@@ -75,7 +75,8 @@ def stream_late_weather_pairs(
     """Each current reading with its temperature, or marked as still waiting for the weather."""
     demand = stream_table(spark, data_dir, "area_demand")
     weather = stream_table(spark, data_dir, "weather_hourly")
-    return follow_weather_pairs(inputs.empty_store(spark, out_dir), demand, weather).read()
+    pairs = follow_weather_pairs(inputs.empty_store(spark, out_dir), demand, weather)
+    return pairs.read().drop("hour_ts")
 
 
 STREAM_LATE_WEATHER_PAIRS_SQL = f"""WITH {READINGS_SQL}

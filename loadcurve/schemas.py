@@ -78,3 +78,12 @@ TABLES = {
     ),
     "plant_files": "file_id bigint, content string",
 }
+
+# Optional tables, and the table whose columns each has: fetches that only watch a daily file
+# being published, and rows that other tools have added past the writers' checks.
+SUPPLEMENTS = {
+    "daily_polls": "daily_files",
+    "unchecked_demand": "area_demand",
+    "unchecked_weather": "weather_hourly",
+}
+TABLES |= {name: TABLES[like] for name, like in SUPPLEMENTS.items()}

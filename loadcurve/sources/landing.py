@@ -6,61 +6,89 @@ The name says what a file is, and every attempt has a name of its own::
     monthly/<area_id>_<series_id>_<yyyyMM>_<captured>.csv
     weather/<area_id>_<captured>.json
 
-``<captured>`` is ``yyyyMMddTHHmmss``, and the status defaults to 200. The feed's folder must exist;
-files may lie in subfolders of it, and should be moved there only once they are complete.
-Spark does not list empty files; `triage_expected_days` reports their days as never attempted.
+``<captured>`` is ``yyyyMMddTHHmmss``, and the status defaults to 200. The feed's folder must exist,
+and files may lie in subfolders of it. Every file counts, also an empty or a misnamed one, unless
+its name starts with ``.`` or ``_``; name a file so until it is complete.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions.logic import any_of
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
-from loadcurve.sources.tables import file_stream
+
+# Columns that captures from a landing folder have beyond those of the feed's capture table.
+LANDED_AT = "landed_at"
+MISNAMED = "misnamed"
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_SUFFIXES = {DAILY: "csv", MONTHLY: "csv", WEATHER: "json"}
 _NAMES = {
-    DAILY: r"\d+_\d+_\d{8}_\d{8}T\d{6}(_\d{3})?",
-    MONTHLY: r"\d+_\d+_\d{6}_\d{8}T\d{6}",
-    WEATHER: r"\d+_\d{8}T\d{6}",
+    DAILY: r"(\d+_\d+_\d{8}_\d{8}T\d{6}(_\d{3})?)\.csv",
+    MONTHLY: r"(\d+_\d+_\d{6}_\d{8}T\d{6})\.csv",
+    WEATHER: r"(\d+_\d{8}T\d{6})\.json",
 }
 
 
-def _options(feed: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"*.{_SUFFIXES[feed]}", "recursiveFileLookup": "true"}
+def _with_empty_files(scan: DataFrame) -> DataFrame:
+    """The ``uri``, `LANDED_AT` and ``content`` of every file that Spark has listed for a scan.
 
+    The scan itself passes over empty files. They are added by name, without a time.
+    """
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+    # The listing writes "file:///" where the scan writes "file:/".
+    listed = listed.select(F.regexp_replace("value", r"\A(\w+:)///", "$1/").alias("uri"))
+    files = scan.selectExpr("_metadata.file_path AS uri", f"modificationTime {LANDED_AT}", "content")
+    empty = listed.join(files.select("uri"), "uri", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
-def _as_captures(files: DataFrame, feed: str) -> DataFrame:
-    """Rows in the shape of the feed's capture table. A misnamed file fails the read."""
-    stem = F.regexp_extract("path", r"([^/]*)\.\w+\z", 1)
-    complaint = F.concat(F.lit(f"not the name of a {feed} capture: "), "path")
-    name = F.when(stem.rlike(rf"\A{_NAMES[feed]}\z"), stem).otherwise(F.raise_error(complaint))
 
-    def part(index: int) -> Column:
-        return F.get(F.split(name, "_"), index)
+def _described_by_name(feed: str) -> dict[str, Column]:
+    """What a file's name says; some value is null unless the name is sound."""
+    parts = F.split(F.regexp_extract("uri", rf"/{_NAMES[feed]}\z", 1), "_")
 
-    columns = {"capture_id": F.xxhash64(name), "area_id": part(0).cast("bigint")}
+    def dated(digits: Column, kind: str) -> Column:
+        as_iso = F.regexp_replace(digits, r"\A(?!0000)(....)(..)", "$1-$2-")
+        return F.regexp_replace(as_iso, "T(..)(..)", " $1:$2:").try_cast(kind)
+
+    columns = {"area_id": F.get(parts, 0).try_cast("bigint")}
     if feed != WEATHER:
-        columns["series_id"] = part(1).cast("bigint")
+        columns["series_id"] = F.get(parts, 1).try_cast("bigint")
     if feed == DAILY:
-        columns["file_date"] = F.to_date(part(2), "yyyyMMdd")
-        columns["http_status"] = F.coalesce(part(4).cast("int"), F.lit(200))
+        columns["file_date"] = dated(F.get(parts, 2), "date")
+        columns["http_status"] = F.coalesce(F.get(parts, 4).cast("int"), F.lit(200))
     if feed == MONTHLY:
-        columns["file_month"] = F.to_date(part(2), "yyyyMM")
-    captured = part(1 if feed == WEATHER else 3)
-    columns["captured_at"] = F.to_timestamp_ntz(captured, F.lit("yyyyMMdd'T'HHmmss"))
-    return files.withColumns(columns).select(*columns, "content")
-
-
-def read_landing(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """All files of one feed that have landed so far."""
-    files = spark.read.load(f"{landing}/{feed}", "binaryFile", _FILES, **_options(feed))
-    return _as_captures(files, feed)
-
-
-def stream_landing(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """The files of one feed as they land."""
-    files = file_stream(spark).load(f"{landing}/{feed}", "binaryFile", _FILES, **_options(feed))
-    return _as_captures(files, feed)
+        columns["file_month"] = dated(F.concat(F.get(parts, 2), F.lit("01")), "date")
+    columns["captured_at"] = dated(F.get(parts, 1 if feed == WEATHER else 3), "timestamp_ntz")
+    return columns
+
+
+def exactly(name: str) -> str:
+    """The glob that matches only this file name."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
+
+
+def read_landing(
+    spark: SparkSession, landing: str, feed: str, names: str = "*", under: str = ""
+) -> DataFrame:
+    """The files of one feed that match the glob ``names``; with ``under``, only that subfolder's.
+
+    A file whose name cannot be read has its path in column `MISNAMED`, and the jobs set it aside.
+    """
+    options = {"pathGlobFilter": names, "recursiveFileLookup": "true"}
+    scan = spark.read.load(f"{landing}/{feed}/{under}", "binaryFile", _FILES, **options)
+    path, columns = F.substring_index("uri", f"/{feed}/", -1), _described_by_name(feed)
+    unreadable = any_of(column.isNull() for column in columns.values())
+    return _with_empty_files(scan).select(
+        F.xxhash64(path).alias("capture_id"),
+        *(column.alias(name) for name, column in columns.items()),
+        "content",
+        LANDED_AT,
+        F.when(unreadable, F.col("uri")).alias(MISNAMED),
+    )

@@ -7,15 +7,15 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadcurve.schemas import CAPTURE_ORDER, TABLES
+from loadcurve.schemas import CAPTURE_ORDER, DEMAND_COLUMNS, TABLES
 from loadcurve.storage.files import Folder, unique_name
 from loadcurve.storage.table import Table
 
 # The capture that a row came from, null if none. It stops a late, older file from winning.
-_PROVENANCE = "captured_at timestamp_ntz, capture_id bigint"
+PROVENANCE = "captured_at timestamp_ntz, capture_id bigint"
 
 _OUTCOME = (
-    f"command string, {_PROVENANCE}, series_id bigint, area_id bigint, verdict string, "
+    f"command string, {PROVENANCE}, series_id bigint, area_id bigint, verdict string, "
     "reason string"
 )
 
@@ -25,6 +25,10 @@ class Store:
 
     ``demand`` and ``weather`` are existing rows for a new store to start from. A table that has
     been written before ignores them.
+
+    Each month is divided into ``buckets`` by series or area, and a correction rewrites only its
+    own. By default there is one for each of the cluster's cores, from 8 to 1024. A table keeps the
+    number that it was first written with.
     """
 
     def __init__(
@@ -33,21 +37,25 @@ class Store:
         root: str,
         demand: DataFrame | None = None,
         weather: DataFrame | None = None,
+        buckets: int | None = None,
     ) -> None:
         self.spark = spark
+        self.buckets = buckets or min(1024, max(8, spark.sparkContext.defaultParallelism))
         self.root = str(root).rstrip("/")
         self.demand = self.table(
             "area_demand",
-            f"{TABLES['area_demand']}, {_PROVENANCE}",
+            f"{TABLES['area_demand']}, {PROVENANCE}",
             partition_by=["source"],
             month_of="ts",
+            bucket_of="series_id",
             sort_by=["series_id", "ts"],
             baseline=demand,
         )
         self.weather = self.table(
             "weather_hourly",
-            f"{TABLES['weather_hourly']}, {_PROVENANCE}",
+            f"{TABLES['weather_hourly']}, {PROVENANCE}",
             month_of="ts",
+            bucket_of="area_id",
             sort_by=["area_id", "ts"],
             baseline=weather,
         )
@@ -71,12 +79,16 @@ class Store:
 
     def table(self, name: str, schema: str, **layout: object) -> Table:
         """The table ``name`` in this store; see `Table` for the ``layout`` options."""
-        return Table(self.spark, f"{self.root}/{name}", schema, **layout)
+        return Table(self.spark, f"{self.root}/{name}", schema, buckets=self.buckets, **layout)
 
     def demand_rows(self, **partitions: Collection[object]) -> DataFrame:
         """The demand table without provenance; ``month=[...]`` reads only those folders."""
         return self.demand.read(**partitions).drop(*CAPTURE_ORDER)
 
+    def demand_by_month(self) -> DataFrame:
+        """`demand_rows` with the partition column ``month``, by which filters can skip folders."""
+        return self.demand.scan().select(*DEMAND_COLUMNS, "month")
+
     def weather_rows(self, **partitions: Collection[object]) -> DataFrame:
         """As `demand_rows`, for the weather table."""
         return self.weather.read(**partitions).drop(*CAPTURE_ORDER)

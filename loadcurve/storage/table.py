@@ -1,14 +1,8 @@
-"""A partitioned Parquet table that changes in one step or not at all.
+"""An ordinary partitioned Parquet table, of which a write replaces only the folders it touches::
 
-Spark's partition overwrite deletes old files before it moves new ones in, so a stop in between
-loses rows that the daily feed cannot deliver again. Here every write goes to a new folder, and a
-numbered text file lists the folders that make up the table::
+    <table>/write=<id>/source=daily/month=2026-04-01/bucket=5/part-*.parquet
 
-    <table>/write=<id>/source=daily/month=2026-04-01/part-*.parquet
-    <table>/_versions/00000007.txt
-
-Nothing is ever deleted, so a reader keeps its version while a writer works. Threads that share a
-`Table` take turns to write; of two processes writing at once, the slower fails and changes nothing.
+Spark finds and prunes the partitions; `loadcurve.storage.publishing` makes a write take effect.
 """
 
 from __future__ import annotations
@@ -21,28 +15,36 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import union_all
 from loadcurve.functions.logic import all_of, is_true
+from loadcurve.functions.times import month_start
 from loadcurve.storage.files import Folder, unique_name
+from loadcurve.storage.publishing import Published, latest, publish
+
 
-Partitions = dict[str, Collection[object]]
+def in_partitions(**wanted: Collection[object]) -> Column:
+    """A condition on partition columns, such as ``source=["daily"], month=[...], bucket=[3]``."""
 
+    def among(name: str) -> Column:
+        values = [f"DATE '{x}'" if isinstance(x, dt.date) else repr(x) for x in wanted[name]]
+        return F.expr(f"{name} IN ({', '.join(values)})" if values else "false")
 
-def _lies_in(folder: str, partitions: Partitions) -> bool:
-    values = dict(level.split("=", 1) for level in folder.split("/"))
-    return all(values[name] in map(str, wanted) for name, wanted in partitions.items())
+    return all_of(map(among, wanted))
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at ``path``. Methods name partitions by keyword: ``source=[...], month=[...]``.
+    """A table at ``path``. Threads that share it take turns to write.
 
     Attributes:
         schema: The columns as DDL. Rows to be written get nulls for those that they lack.
         partition_by: Columns that become folders.
-        month_of: A time column whose month becomes the last folder level, ``month``.
+        month_of: A time column whose month becomes the partition column ``month``.
+        bucket_of: A key whose hash becomes the partition column ``bucket``.
+        buckets: Their number, which the first write fixes for good.
         sort_by: The order within files, which lets scans skip row groups.
-        rebalance: Shuffle rows into files of a good size first. Worth it where they would
-            otherwise be spread thinly over many tasks; a large partition is still split.
+        rebalance: Shuffle rows into files of a good size first, as a table with buckets always
+            does. A large partition is still split.
         baseline: Rows that the table holds until its first write, which takes them over.
     """
 
@@ -51,6 +53,8 @@ class Table:
     schema: str
     partition_by: Sequence[str] = ()
     month_of: str | None = None
+    bucket_of: str | None = None
+    buckets: int = 1
     sort_by: Sequence[str] = ()
     rebalance: bool = False
     compression: str = "snappy"
@@ -59,135 +63,132 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._current()[1] is not None
+        return self._latest().number > 0
+
+    def folders(self) -> list[str]:
+        """The folders in use, for other Parquet readers. Any other data folder may be expired."""
+        return [f"{self.path}/{name}" for name in self._latest().folders]
+
+    def scan(self) -> DataFrame:
+        """The rows as of now, with ``month`` and ``bucket``. Later writes do not affect them."""
+        return self._contents(self._latest()).drop("write")
 
     def read(self, **partitions: Collection[object]) -> DataFrame:
-        """The rows as of now; later writes do not affect the result."""
-        return self._rows(self._current()[1], partitions)
+        """The columns of ``schema``, from the partitions named as for `in_partitions`."""
+        return self.scan().where(in_partitions(**partitions)).selectExpr(*self._columns())
+
+    def bucket(self) -> Column:
+        """The bucket of a row, of this or any other table, by its column ``bucket_of``."""
+        return F.expr(f"pmod(hash({self.bucket_of}), {self._latest().buckets or self.buckets})")
+
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """Add ``month`` and ``bucket``, as far as the table has them."""
+        if self.month_of:
+            rows = rows.withColumn("month", month_start(self.month_of))
+        return rows.withColumn("bucket", self.bucket()) if self.bucket_of else rows
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the columns of ``schema``."""
+        present = set(rows.columns)
+        return rows.selectExpr(
+            *(
+                f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+                for name, kind in self._columns().items()
+            )
+        )
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        reach: Column | None = None,
-        **partitions: Collection[object],
-    ) -> None:
-        """Replace the named partitions, or all, by ``change`` of their rows.
+        where: Column | None = None,
+        holding: Sequence[DataFrame] = (),
+    ) -> int:
+        """Replace the rows that meet ``where``, or all, by ``change`` of them; say how many.
 
-        ``reach`` selects all stored rows that could matter to the change. Folders without such a
-        row are kept and not passed to it, so adding a day to a month writes only that day.
+        Only folders with such rows are written anew. ``holding`` narrows that to the folders in
+        which one of them matches a row of any of these tables of keys.
         """
+        selected = F.lit(True) if where is None else where
         with self._writing:
-            version, folders = self._current()
-            if folders is None:
-                self._publish(1, self._write(self._first_contents(change, partitions)))
-                return
-            replaced = [name for name in folders if _lies_in(name, partitions)]
-            if replaced and reach is not None:
-                replaced = self._holding(replaced, reach)
-            written = self._write(self._conform(change(self._rows(replaced, {}))))
-            if stray := [name for name in written if not _lies_in(name, partitions)]:
-                raise ValueError(f"{self.path}: rows outside the rewritten partitions, in {stray}")
-            self._publish(version + 1, [*set(folders).difference(replaced), *written])
+            before = self._latest()
+            rows = self._contents(before)
+            found = self._count_per_folder(rows.where(selected), holding if before.number else ())
+            if before.number:
+                rows = self._read_folders(found)
+            changed = self.conform(change(self.conform(rows.where(selected))))
+            written = self._write(changed.union(self.conform(rows.where(~is_true(selected)))))
+            self._publish(before, [*set(before.folders).difference(found), *written])
+        return sum(found.values())
 
     def replace(self, rows: DataFrame, **partitions: Collection[object]) -> None:
-        """Make ``rows`` the contents of the named partitions, or of the whole table."""
-        self.rewrite(lambda _: rows, **partitions)
+        """Put ``rows`` in the place of the named partitions, or of the whole table."""
+        self.rewrite(lambda _: rows, in_partitions(**partitions))
 
     def append(
         self, rows: DataFrame, unless_stored: Sequence[str] = (), among: Column | None = None
     ) -> DataFrame:
-        """Add rows, and return them as written.
+        """Add rows, and return them as written, with ``month`` and ``bucket``.
 
         Rows whose ``unless_stored`` key the table already has are left out. ``among`` narrows the
         stored rows that have to be looked at for that.
         """
         with self._writing:
-            version, folders = self._current()
-            rows = self._conform(rows)
+            before, rows = self._latest(), self.conform(rows)
             if unless_stored:
-                stored = self._rows(folders, {}).where(F.lit(True) if among is None else among)
+                stored = self._contents(before).where(F.lit(True) if among is None else among)
                 rows = rows.join(stored, list(unless_stored), "left_anti")
-            kept = folders or []
-            if folders is None and self.baseline is not None:
-                kept = self._write(self._conform(self.baseline))
+            kept = before.folders
+            if not before.number and self.baseline is not None:
+                kept = self._write(self.conform(self.baseline))
             written = self._write(rows)
-            if kept + written != folders:
-                self._publish(version + 1, kept + written)
-        return self._rows(written, {})
-
-    def folders(self) -> list[str]:
-        """The folders in use, for other Parquet readers. Any other data folder may be expired."""
-        return [f"{self.path}/{name}" for name in self._current()[1] or ()]
+            self._publish(before, kept + written)
+        return self._read_folders(written).drop("write")
 
     def _columns(self) -> dict[str, str]:
         return dict(column.split(maxsplit=1) for column in self.schema.split(","))
 
-    def _levels(self) -> dict[str, str]:
-        """The SQL expression of each folder level."""
-        month = {"month": f"trunc(to_date({self.month_of}), 'month')"} if self.month_of else {}
-        return {name: name for name in self.partition_by} | month
+    def _levels(self) -> list[str]:
+        derived = {"month": self.month_of, "bucket": self.bucket_of}
+        return [*self.partition_by, *filter(derived.get, derived)]
 
-    def _selects(self, partitions: Partitions) -> Column:
-        def among(level: str, wanted: Collection[object]) -> Column:
-            values = (f"DATE '{x}'" if isinstance(x, dt.date) else repr(x) for x in wanted)
-            return F.expr(f"{level} IN ({', '.join(values)})" if wanted else "false")
+    def _contents(self, published: Published) -> DataFrame:
+        if not published.number and self.baseline is not None:
+            return self._unwritten(self.baseline)
+        return self._read_folders(published.folders)
 
-        return all_of(among(self._levels()[name], wanted) for name, wanted in partitions.items())
+    def _unwritten(self, rows: DataFrame) -> DataFrame:
+        return self.with_partitions(self.conform(rows)).withColumn("write", F.lit(""))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        present = set(rows.columns)
-        return rows.selectExpr(
-            *(
-                f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
-                for name, kind in self._columns().items()
-            )
-        )
-
-    def _rows(self, folders: list[str] | None, partitions: Partitions) -> DataFrame:
-        if folders is None and self.baseline is not None:
-            return self._conform(self.baseline.where(self._selects(partitions)))
-        if chosen := [name for name in folders or () if _lies_in(name, partitions)]:
-            return self._scan(chosen).selectExpr(*self._columns())
-        return self._conform(self.spark.range(0)).where(F.lit(False))
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+    def _read_folders(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self._unwritten(self.spark.range(0)).where(F.lit(False))
+        schema = self.schema + (", month date" if self.month_of else "")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _holding(self, folders: list[str], condition: Column) -> list[str]:
-        """Those of the folders that have a row which meets the condition."""
-        places = self._scan(folders).where(condition).select("write", *self._levels()).distinct()
-        return ["/".join(f"{k}={v}" for k, v in row.asDict().items()) for row in places.collect()]
-
-    def _first_contents(
-        self, change: Callable[[DataFrame], DataFrame], partitions: Partitions
-    ) -> DataFrame:
-        """The changed partitions with the rest of the baseline, so that one write takes both."""
-        rows = self._conform(change(self._rows(None, partitions)))
-        if self.baseline is None:
-            return rows
-        untouched = self.baseline.where(~is_true(self._selects(partitions)))
-        return rows.unionByName(self._conform(untouched))
+    def _count_per_folder(self, rows: DataFrame, holding: Sequence[DataFrame]) -> dict[str, int]:
+        levels = ["write", *self._levels()]
+        counts = rows.groupBy(*levels).count()
+        if holding:
+            matches = (rows.join(keys, keys.columns, "left_semi") for keys in holding)
+            held = union_all(some.select(*levels) for some in matches).distinct()
+            counts = counts.join(held, levels, "left_semi")
+        return {"/".join(f"{x}={row[x]}" for x in levels): row["count"] for row in counts.collect()}
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the partition folders in it."""
         name, levels = f"write={unique_name()}", self._levels()
-        rows = rows.withColumns({level: F.expr(sql) for level, sql in levels.items()})
-        if self.rebalance:
+        rows = self.with_partitions(rows)
+        if self.rebalance or self.bucket_of:
             rows = rows.hint("rebalance", *levels)
         rows = rows.sortWithinPartitions(*levels, *self.sort_by)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{name}", compression=self.compression)
         return Folder(self.spark, self.path).find("/".join([name, *(f"{x}=*" for x in levels)]))
 
-    def _versions(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
-
-    def _current(self) -> tuple[int, list[str] | None]:
-        """The latest version and its folders; ``(0, None)`` before the first write."""
-        versions = self._versions()
-        if name := versions.last("*.txt"):
-            return int(name.removesuffix(".txt")), versions.read_text(name).splitlines()
-        return 0, None
+    def _latest(self) -> Published:
+        return latest(Folder(self.spark, self.path))
 
-    def _publish(self, version: int, folders: list[str]) -> None:
-        self._versions().publish_text(f"{version:08d}.txt", "\n".join(sorted(folders)))
+    def _publish(self, before: Published, folders: list[str]) -> None:
+        if not before.number or sorted(folders) != before.folders:
+            after = Published(before.number + 1, sorted(folders), before.buckets or self.buckets)
+            publish(Folder(self.spark, self.path), after)

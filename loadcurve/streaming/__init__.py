@@ -2,6 +2,6 @@
 
 No stream has a watermark: corrections come weeks late and must still win. Without one, Spark's
 state store would grow for ever, so the state is kept in the written tables, of which a micro-batch
-reads only the months that it touches. Every update is idempotent, so a micro-batch that is
+reads only the folders that it touches. Every update is idempotent, so a micro-batch that is
 replayed after a stop has no second effect.
 """

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
-from loadcurve.functions.times import month_start, within_days
+from loadcurve.functions.logic import is_true
+from loadcurve.functions.times import on_days, within_days
 from loadcurve.jobs.parallel import together
 from loadcurve.operators.alignment import AREA_HOUR, temperatures, with_hour
 from loadcurve.operators.peaks import daily_summary
 from loadcurve.operators.precedence import current_readings
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
-from loadcurve.storage.table import Table
+from loadcurve.storage.table import Table, in_partitions
 from loadcurve.streaming.runner import run_stream
 
 _READING_COLUMNS = ["series_id", "ts", "area_id", "source", "demand_mw"]
@@ -21,6 +25,10 @@ _READING = "series_id bigint, ts timestamp_ntz, area_id bigint, source string, d
 _SERIES_DAY = ["series_id", "day"]
 
 
+def _months(dates: Iterable[dt.date]) -> set[dt.date]:
+    return {date.replace(day=1) for date in dates}
+
+
 def follow_daily_summary(
     store: Store, demand: DataFrame, threshold_mw: float, every: str | None = None
 ) -> Table:
@@ -29,26 +37,30 @@ def follow_daily_summary(
     A correction can lower a peak, which no running total could undo. So readings are appended to
     a log, and each day that a micro-batch touches is summarised again from there.
     """
-    seen = store.table("summarised_readings", _READING, month_of="ts", sort_by=["series_id"])
+    by_series = {"bucket_of": "series_id", "month_of": "ts", "sort_by": ["ts"]}
+    seen = store.table("summarised_readings", _READING, **by_series)
     summary = store.table(
         "daily_summary",
         "series_id bigint, day date, periods bigint, preliminary_periods bigint, "
         "periods_over bigint, avg_mw double, peak_mw double, peak_ts timestamp_ntz",
         month_of="day",
+        bucket_of="series_id",
         sort_by=_SERIES_DAY,
-        rebalance=True,
     )
 
     def summarise(days: DataFrame) -> None:
-        months = dict(days.groupBy(month_start("day")).count().collect())
-        days = broadcast_if_small(days, sum(months.values()))
-        logged = seen.read(month=months).withColumn("day", F.to_date("ts"))
+        count, dates, log_buckets, buckets = days.agg(
+            F.count("*"), *map(F.collect_set, ("day", seen.bucket(), summary.bucket()))
+        ).first()
+        days, months = broadcast_if_small(days, count), _months(dates)
+        logged = on_days(seen.read(month=months, bucket=log_buckets), dates)
+        logged = logged.withColumn("day", F.to_date("ts")).join(days, _SERIES_DAY, "left_semi")
         # A replayed row is logged twice, and `current_readings` keeps one of the two.
-        readings = current_readings(logged.join(days, _SERIES_DAY, "left_semi"))
-        fresh = daily_summary(readings, threshold_mw)
+        fresh = daily_summary(current_readings(logged), threshold_mw)
         summary.rewrite(
             lambda stored: stored.join(days, _SERIES_DAY, "left_anti").unionByName(fresh),
-            month=months,
+            in_partitions(month=months, bucket=buckets),
+            holding=[days],
         )
 
     def update(batch: DataFrame) -> None:
@@ -60,48 +72,68 @@ def follow_daily_summary(
     return summary
 
 
+def _completed(pairs: DataFrame, hours: DataFrame) -> DataFrame:
+    """Give each of ``pairs`` the temperature of its hour, if that is among ``hours``."""
+    found = hours.select(*AREA_HOUR, F.struct("temperature_c").alias("weather"))
+    return pairs.join(found, AREA_HOUR, "left").select(
+        *_READING_COLUMNS,
+        "hour_ts",
+        (is_true(F.col("has_weather")) | F.col("weather").isNotNull()).alias("has_weather"),
+        F.coalesce("weather.temperature_c", "temperature_c").alias("temperature_c"),
+    )
+
+
 def follow_weather_pairs(
     store: Store, demand: DataFrame, weather: DataFrame, every: str | None = None
 ) -> Table:
     """Keep each current reading paired with its hour's temperature, whichever arrives first.
 
-    A reading waits with ``has_weather`` false for as long as it takes. Both streams run as one
-    query, so that the table has a single writer.
+    A reading waits with ``has_weather`` false for as long as it takes. A micro-batch rewrites only
+    the folders that hold a reading which it corrects, or whose ``hour_ts`` it has weather for.
+    Both streams run as one query, so that the table has a single writer.
     """
     hours = store.table(
         "paired_hours",
         "area_id bigint, ts timestamp_ntz, temperature_c double",
         month_of="ts",
-        sort_by=["area_id"],
+        bucket_of="area_id",
+        sort_by=["ts"],
     )
     pairs = store.table(
         "weather_pairs",
-        f"{_READING}, has_weather boolean, temperature_c double",
+        f"{_READING}, has_weather boolean, temperature_c double, hour_ts timestamp_ntz",
         month_of="ts",
-        sort_by=["series_id", "ts"],
+        bucket_of="series_id",
+        sort_by=["area_id", "ts"],
     )
-
-    def update(batch: DataFrame) -> None:
-        is_weather = F.col("series_id").isNull()
-        touched, _ = together(
-            store.spark,
-            lambda: batch.select(F.to_date("ts").alias("day")).distinct().collect(),
-            lambda: hours.append(batch.where(is_weather)),
+    is_weather = F.col("series_id").isNull()
+
+    def apply(batch: DataFrame) -> None:
+        tally = batch.agg(
+            F.count_if(is_weather),
+            F.count_if(~is_weather),
+            F.collect_set(F.to_date("ts")),
+            F.collect_set(F.when(~is_weather, hours.bucket())),
+        )
+        (hour_count, reading_count, dates, areas), _ = together(
+            store.spark, tally.first, lambda: hours.append(batch.where(is_weather))
         )
-        months = {row.day.replace(day=1) for row in touched}
-        in_reach = within_days("ts", [row.day for row in touched])
-        observed = hours.read(month=months).where(in_reach)
-        known = temperatures(observed).withColumn("known", F.lit(True))
+        new_hours = broadcast_if_small(temperatures(batch.where(is_weather)), hour_count)
+        known_hours = temperatures(on_days(hours.read(month=_months(dates), bucket=areas), dates))
+        arrived = pairs.conform(with_hour(batch.where(~is_weather)))
+        corrected = broadcast_if_small(arrived.select("series_id", "ts"), reading_count)
 
         def pair(stored: DataFrame) -> DataFrame:
-            arrived = batch.where(~is_weather).select(*_READING_COLUMNS)
-            rows = with_hour(stored.where(in_reach).select(*_READING_COLUMNS).unionByName(arrived))
             # Precedence comes last, so that it also removes what a replayed row has doubled.
-            paired = current_readings(rows.join(known, AREA_HOUR, "left"))
-            fresh = paired.withColumn("has_weather", F.col("known").isNotNull())
-            return stored.where(~in_reach).unionByName(fresh.select(*stored.columns))
+            rows = _completed(stored, new_hours).unionByName(_completed(arrived, known_hours))
+            return current_readings(rows)
 
-        pairs.rewrite(pair, in_reach, month=months)
+        reach = in_partitions(month=_months(dates)) & within_days("ts", dates)
+        pairs.rewrite(pair, reach, holding=[corrected, new_hours.select(*AREA_HOUR)])
+
+    def update(batch: DataFrame) -> None:
+        with staged(store.spark, batch, "arrivals") as arrivals:
+            apply(arrivals)
 
     both = demand.select(*_READING_COLUMNS).unionByName(
         weather.select("area_id", "ts", "temperature_c"), allowMissingColumns=True

@@ -98,7 +98,7 @@ def _weather(rng: Random) -> list[dict]:
             unknown = rng.random() < 0.03 or (area_id, ts.day) == (11, 20)
             if rng.random() < 0.98 and (area_id, ts.day) != (11, 15):
                 rows.append(weather_hour(ts, None if unknown else _temperature(ts), area_id))
-    return rows
+    return [row | {"wind_speed_kmh": i % 23 * 0.7 if i % 9 else None} for i, row in enumerate(rows)]
 
 
 def _damaged_csv(rng: Random, grid: Grid, header_index: int) -> bytes | None:
@@ -295,6 +295,28 @@ def _plant_files(rng: Random) -> list[dict]:
     return [{"file_id": i, "content": text} for i, text in enumerate(contents + contents[-1:])]
 
 
+def _unchecked_demand() -> list[dict]:
+    faults = [{"ts": None}, {"source": None}, {"demand_mw": math.nan}, {"wind_mw": -1.0}, {}]
+    return [reading("2026-04-13", 1.0) | fault for fault in faults]
+
+
+def _unchecked_weather() -> list[dict]:
+    faults = [{"ts": None}, *({"relative_humidity_pct": x} for x in (100.0, 100.5, math.nan))]
+    return [weather_hour("2026-04-13", 1.0) | fault for fault in faults]
+
+
+def _curtailed_new_year() -> list[dict]:
+    """Curtailment that runs from one file into the next, while a battery charges."""
+    files = []
+    for capture_id, start in enumerate(["2025-12-31 22:30", "2026-01-01"], 1000):
+        grid = monthly_grid(half_hours(start, 3))
+        grid[1] += ["風力出力制御量", "蓄電池"]
+        for cells, charging in zip(grid[2:], ["-4", "2.5", ""]):
+            cells += ["7", charging]
+        files.append(capture(capture_id, csv_bytes(grid), series_id=50))
+    return files
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
     rng = Random(seed)
     starts = {1: "2026-04-26", 2: "2026-04-29", 3: None, 4: "2026-05-07", 5: "2026-05-08"}
@@ -307,7 +329,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "area_demand": _demand(rng),
         "weather_hourly": _weather(rng),
         "daily_files": _daily_files(rng),
-        "monthly_files": _monthly_files(rng),
+        "monthly_files": _monthly_files(rng) + _curtailed_new_year(),
         "weather_files": _weather_files(rng),
         "demand_batches": _batches(rng),
         "legacy_demand": _legacy(),
@@ -318,4 +340,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ],
         "power_plants": _plants(rng),
         "plant_files": _plant_files(rng),
+        "daily_polls": [c | {"capture_id": 1000 + c["capture_id"]} for c in _daily_files(rng)],
+        "unchecked_demand": _unchecked_demand(),
+        "unchecked_weather": _unchecked_weather(),
     }

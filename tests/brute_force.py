@@ -16,8 +16,9 @@ from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 
 from loadcurve.plans.defaults import REPORT_DATE
-from loadcurve.schemas import DEMAND_COLUMNS
+from loadcurve.schemas import DEMAND_COLUMNS, DEMAND_MEASURES
 from loadcurve.sources import daily, monthly, weather
+from tests.samples import HALF_HOUR
 from tests.support import grouped
 
 Tables = dict[str, list[dict]]
@@ -155,7 +156,7 @@ def _monthly(capture: dict) -> SimpleNamespace:
         if not named["DATE"]:
             file.dropped += lines[number - 1] != ""
             continue
-        labels = monthly.MEASURE_COLUMNS | monthly.CURTAILMENT_COLUMNS
+        labels = monthly.MEASURE_COLUMNS | monthly.CURTAILMENT_COLUMNS | monthly.SUPPLY_COLUMNS
         row = {name: _number(named.get(label, "")) for name, label in labels.items()}
         parts = [row["solar_mw"], row["wind_mw"]]
         row["wind_solar_mw"] = None if None in parts else sum(parts)
@@ -391,6 +392,44 @@ def curtailment_share(tables: Tables) -> Rows:
         yield result
 
 
+def curtailment_episodes(tables: Tables) -> Rows:
+    periods = [head | row for head, rows in _newest_months(tables) for row in rows]
+    for series_id, rows in grouped(periods, lambda row: row["series_id"]).items():
+        for fuel in ("solar", "wind"):
+            lost, runs = f"{fuel}_curtailed_mw", []
+            for row in sorted((r for r in rows if (r[lost] or 0) > 0), key=lambda r: r["ts"]):
+                if not runs or runs[-1][-1]["ts"] + HALF_HOUR != row["ts"]:
+                    runs.append([])
+                runs[-1].append(row)
+            for run in runs:
+                yield {
+                    "series_id": series_id,
+                    "fuel": fuel,
+                    "start_ts": run[0]["ts"],
+                    "end_ts": run[-1]["ts"] + HALF_HOUR,
+                    "periods": len(run),
+                    "curtailed_mwh": sum(row[lost] for row in run) / 2,
+                    "produced_mwh": sum(row[f"{fuel}_mw"] for row in run) / 2,
+                    "peak_curtailed_mw": max(row[lost] for row in run),
+                    "min_net_demand_mw": min(r["demand_mw"] - r["wind_solar_mw"] for r in run),
+                }
+
+
+def load_supply_mix(tables: Tables) -> Rows:
+    for head, rows in _newest_months(tables):
+        columns = {n: [r[n] for r in rows if r[n] is not None] for n in monthly.SUPPLY_COLUMNS}
+        total = sum(mw for values in columns.values() for mw in values if mw > 0)
+        for name, values in columns.items():
+            supplied = sum(mw for mw in values if mw > 0)
+            yield head | {
+                "component": name.removesuffix("_mw"),
+                "periods": len(values),
+                "supplied_mwh": supplied / 2 if values else None,
+                "absorbed_mwh": sum(-mw for mw in values if mw < 0) / 2 if values else None,
+                "share_pct": 100 * supplied / total if values and total else None,
+            }
+
+
 def _stored_months(tables: Tables) -> dict[tuple, list[dict]]:
     return grouped(tables["area_demand"], lambda r: (r["series_id"], r["source"], _month(r["ts"])))
 
@@ -472,6 +511,54 @@ def current_readings(demand: list[dict]) -> list[dict]:
     return list({(row["series_id"], row["ts"]): row for row in by_rank}.values())
 
 
+def load_named_day(tables: Tables) -> Rows:
+    day = REPORT_DATE - DAY
+    captures = _in_order([c for c in tables["daily_files"] if c["file_date"] == day])
+    chosen = tables | {"daily_files": captures, "monthly_files": [], "weather_files": []}
+    outcomes = [capture | logged for capture, logged in zip(captures, run_load_commands(chosen))]
+    attempts = grouped(outcomes, lambda row: row["series_id"])
+    readings = current_readings([r for r in load_daily_captures(chosen) if r["ts"].date() == day])
+    starts = {row["series_id"]: row["capture_start"] for row in tables["demand_series"]}
+    for series_id in {*attempts, *(key for key, start in starts.items() if start and start <= day)}:
+        tried = [{"verdict": "retry", "exit_code": 75}, *attempts[series_id]]
+        deciding = ([row for row in tried if row["verdict"] == "ok"] or tried)[-1]
+        demands = [row["demand_mw"] for row in readings if row["series_id"] == series_id]
+        yield _pick(deciding, "capture_id verdict exit_code") | {
+            "series_id": series_id,
+            "file_date": day,
+            "attempts": len(tried) - 1,
+            "periods": len(demands),
+            "demand_sum_mw": sum(demands) if demands else None,
+        }
+
+
+def demand_revision_history(tables: Tables) -> Rows:
+    captures = [c | {"source": s} for s in ("daily", "monthly") for c in tables[f"{s}_files"]]
+    for series_id, own in grouped(_in_order(captures), lambda c: c["series_id"]).items():
+        preliminary, months, shown, versions = {}, {}, {}, {}
+        for instant, arrived in grouped(own, lambda c: c["captured_at"]).items():
+            for capture in arrived:
+                file = (_daily if capture["source"] == "daily" else _monthly)(capture)
+                names = " ".join(["source", *DEMAND_MEASURES])
+                rows = {row["ts"]: _pick(capture | row, names) for row in file.rows}
+                if capture["source"] == "daily":
+                    preliminary |= rows
+                elif rows:
+                    months[file.month] = rows
+            before, shown = shown, preliminary | {t: r for m in months.values() for t, r in m.items()}
+            for ts in {*before, *shown}:
+                if before.get(ts) == shown.get(ts):
+                    continue
+                history = versions.setdefault(ts, [])
+                if ts in before:
+                    history[-1]["valid_to"] = instant
+                if ts in shown:
+                    history.append(shown[ts] | {"valid_from": instant, "valid_to": None})
+        for ts, history in versions.items():
+            for number, version in enumerate(history, 1):
+                yield {"series_id": series_id, "ts": ts, "version_no": number} | version
+
+
 def hourly_pairs(demand: list[dict], hours: list[dict]) -> Rows:
     temperatures = {(row["area_id"], row["ts"]): row["temperature_c"] for row in hours}
     by_hour = grouped(
@@ -532,19 +619,23 @@ def reload_from_raw_archive(tables: Tables) -> Rows:
 
 
 def retry_progress(tables: Tables) -> Rows:
-    days = grouped(tables["daily_files"], lambda c: (c["series_id"], c["file_date"]))
-    for attempts in days.values():
+    fetches = _in_order(tables["daily_files"] + tables["daily_polls"])
+    for attempts in grouped(fetches, lambda c: (c["series_id"], c["file_date"])).values():
         files = grouped(map(_daily, attempts), lambda file: file.reason)
         if pending := files["pending"]:
+            sizes = [len(file.measured) for file in pending[-2:]]
+            stamps = {file.stamp for file in pending[-2:]}
             yield _pick(attempts[0], "series_id file_date") | {
                 "attempts": len(attempts),
                 "pending_attempts": len(pending),
-                "periods_published": max(len(file.measured) for file in pending),
+                "periods_published": sizes[-1],
                 "progress": _first(
                     completed=files["ok"],
-                    republishing=len({file.stamp for file in pending}) > 1,
-                    stalled=len(pending) > 1,
-                    seen_once=True,
+                    seen_once=len(pending) == 1,
+                    withdrawn=sizes[-1] < sizes[0],
+                    unclear=sizes[-1] == sizes[0] and stamps & {"?", ""},
+                    stalled=sizes[-1] == sizes[0] and len(stamps) == 1,
+                    republishing=True,
                 ),
             }
 
@@ -589,3 +680,40 @@ def stream_gap_alerts(tables: Tables) -> Rows:
                 continue
             state = _first(recoverable=age == 1, newly_permanent=age == 2, permanent=True)
             yield {"series_id": series_id, "gap_date": day, "run_date": night, "state": state}
+
+
+def wind_power_curve(tables: Tables) -> Rows:
+    def hour_of(row: dict) -> tuple:
+        return row["area_id"], row["ts"].replace(minute=0, second=0, microsecond=0)
+
+    speeds = {(row["area_id"], row["ts"]): row["wind_speed_kmh"] for row in tables["weather_hourly"]}
+    usable = [
+        row
+        for row in tables["area_demand"]
+        if row["source"] == "monthly" and None not in (row["wind_mw"], speeds.get(hour_of(row)))
+    ]
+    for series_id, rows in grouped(usable, lambda row: row["series_id"]).items():
+        outputs, pools = {}, []
+        for hour, readings in grouped(rows, hour_of).items():
+            mean = statistics.fmean(row["wind_mw"] for row in readings)
+            outputs.setdefault(int(speeds[hour] // 1), []).append(mean)
+
+        def level(pool: list[int]) -> float:
+            return statistics.fmean(mw for speed in pool for mw in outputs[speed])
+
+        for speed in sorted(outputs):
+            pools.append([speed])
+            while len(pools) > 1 and level(pools[-2]) > level(pools[-1]):
+                pools[-2:] = [pools[-2] + pools[-1]]
+        fitted, overall = {s: level(pool) for pool in pools for s in pool}, level([*outputs])
+        left = sum((mw - fitted[speed]) ** 2 for speed in outputs for mw in outputs[speed])
+        total = sum((mw - overall) ** 2 for speed in outputs for mw in outputs[speed])
+        for speed in outputs:
+            yield {
+                "series_id": series_id,
+                "speed_kmh": speed,
+                "n": len(outputs[speed]),
+                "avg_wind_mw": level([speed]),
+                "fitted_mw": fitted[speed],
+                "unexplained_pct": 100 * left / total if total > 1e-12 else None,
+            }

@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from loadcurve.schemas import TABLES
+from loadcurve.storage.table import Table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -72,6 +74,15 @@ def values_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in result.select(*columns).collect()), key=_sort_key)
 
 
+@contextmanager
+def rows_written(table: Table) -> Iterator[list[dict]]:
+    """A list that ends up with the rows of the folders that were added to ``table`` meanwhile."""
+    before, rows = set(table.folders()), []
+    yield rows
+    for folder in set(table.folders()) - before:
+        rows += pq.read_table(folder).to_pylist()
+
+
 def grouped(rows: Iterable[dict], key: Callable[[dict], object]) -> dict[object, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

@@ -9,13 +9,17 @@ import pytest
 
 from loadcurve import cli
 from loadcurve.jobs.loads import LOADS
+from loadcurve.jobs.named_day import day_reports
 from loadcurve.jobs.raw_archive import inventory
+from loadcurve.jobs.revisions import demand_history
+from loadcurve.jobs.supply import area_supply
 from tests.samples import (
     csv_bytes,
     daily_grid,
     half_hours,
     json_bytes,
     monthly_grid,
+    reading,
     weather_arrays,
 )
 from tests.support import at, on, values_of, write_tables
@@ -70,7 +74,7 @@ def test_the_worst_new_file_decides_the_exit_code(run, tmp_path):
     assert run("daily", "--only-new") == 0
 
 
-def test_archive_and_backfill(run, store, tmp_path):
+def test_the_archive_and_what_is_built_from_monthly_files(run, store, tmp_path):
     land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
     land(tmp_path, "monthly/3_7_202605_20260602T020000.csv", csv_bytes(monthly_grid(TIMES)))
     land(tmp_path, "monthly/3_7_202606_20260702T020000.csv", b"a new format")
@@ -78,9 +82,70 @@ def test_archive_and_backfill(run, store, tmp_path):
     assert values_of(inventory(store), "period") == [("202605",), ("20260501",), ("202606",)]
     assert store.demand_rows(month=[on("2026-05-01")]).count() == 3
 
+    assert (run("reload"), run("history"), run("supply")) == (65, 0, 65)
+    tables = store.demand, demand_history(store), area_supply(store)
+    assert [written.read().count() for written in tables] == [50, 50, 3]
 
-def test_an_unforeseen_failure_halts(run, store, tmp_path):
-    land(tmp_path, "daily/copy of a file.csv", csv_bytes(daily_grid()))
+
+@pytest.mark.parametrize("flags", [[], ["--only-new"]])
+def test_empty_and_misnamed_files_are_logged_and_stop_no_other(run, store, tmp_path, flags):
+    land(tmp_path, "daily/a b/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
+    land(tmp_path, "daily/a b/3_8_20260501_20260502T010000.csv", b"")
+    land(tmp_path, "daily/copy [1] é.txt", b"kept")
+    land(tmp_path, "monthly/3_7_202613_20260502T010000.csv", b"")
+    land(tmp_path, "daily/.3_9_20260501_20260502T010000.csv", b"still being written")
+
+    assert run("daily", *flags) == 70
+    assert run("daily", *flags) == (0 if flags else 70)
+    outcomes = values_of(store.run_log.read(), "exit_code", "reason")
+    assert outcomes == [(0, "ok"), (65, "header"), (70, "name")]
+    assert store.demand_rows().count() == 47
+
+    assert run("archive") == 70
+    assert values_of(inventory(store).where("byte_count = 0"), "series_id") == [(8,)]
+    assert inventory(store).count() == 2
+    quarantined = values_of(store.quarantine.read(), "command", "content")
+    assert quarantined == [("daily", b""), ("daily", b"kept"), ("monthly", b"")]
+
+
+def test_one_day_or_file_can_be_loaded_with_an_exit_code_of_its_own(run, store, tmp_path):
+    land(tmp_path, "daily/3_7_20260430_20260501T010000.csv", b"a new format")
+    land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
+    land(tmp_path, "monthly/3_7_202604_20260502T020000.csv", b"")
+    land(tmp_path, "monthly/3_7_202605_20260502T020000.csv", csv_bytes(monthly_grid(TIMES)))
+
+    assert run("monthly", "--file", "3_7_202605_20260502T020000.csv") == 0
+    assert run("monthly", "--file", "*.csv") == 70
+    assert run("day", "--as-of", "2026-05-02") == 0
+    assert run("day", "2026-04-30") == 65
+    assert [run("day", "2026-05-02", "--as-of", f"2026-05-0{day}") for day in (3, 4)] == [75, 69]
+    loaded = day_reports(store).read(file_date=[on("2026-05-01")])
+    assert values_of(loaded, "periods", "demand_sum_mw") == [(47, 3 * 3000 + 44 * 2400)]
+    assert run("backfill") == 65
+
+
+def test_queries_take_parameters_and_run_on_a_store(spark, run, store, table, tmp_path):
+    def query(name: str, *settings: str):
+        folder, flags = str(tmp_path / name), (f"--set={setting}" for setting in settings)
+        assert run("query", name, "--on-store", "--save", folder, *flags) == 0
+        return spark.read.parquet(folder)
+
+    rows = [reading("2026-05-04", 5.0, series_id=7), reading("2026-05-05", -1.0, series_id=7)]
+    store.demand.append(table("area_demand", rows))
+    store.weather.append(table("weather_hourly", []))
+
+    assert values_of(query("day_slice", "period=2026-05-04"), "demand_mw") == [(5,)]
+    assert values_of(query("day_audit", "day=2026-05-05"), "series_id", "max_mw") == [(7, -1)]
+    mondays = query("same_weekday_thresholds", "thresholds_mw=4,6")
+    assert values_of(mondays, "periods_over_4", "periods_over_6") == [(1, 0)]
+    audit = query("audit_stored_tables").where("breaches > 0")
+    assert values_of(audit, "rule", "breaches") == [("bad_demand", 1)]
+    assert run("query", "day_slice", "--set", "day=2026-05-04") == 78
+
+
+def test_an_unforeseen_failure_halts(run, store, tmp_path, monkeypatch):
+    land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
+    monkeypatch.setitem(LOADS, "daily", lambda *_: 1 / 0)
     assert run("daily") == 70
     assert store.demand_rows().isEmpty()
     assert store.last_status("daily")["exit_code"] == 70

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 import json
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import keep_first
+from loadcurve.functions.text import to_wall_clock
 from loadcurve.jobs import exports, gap_alerts, raw_archive
 from loadcurve.jobs.backfill import backfill
 from loadcurve.jobs.batches import refused_batches, write_batches
 from loadcurve.jobs.loads import load_daily
 from loadcurve.jobs.migration import held_back_rows, migrate_legacy
-from loadcurve.operators.precedence import current_readings
+from loadcurve.jobs.supply import area_supply, load_supply
 from loadcurve.plans import loads
+from loadcurve.sources import daily
+from loadcurve.sources import monthly as monthly_feed
+from loadcurve.storage.store import Store
 from tests import brute_force
 from tests.samples import capture, csv_bytes, daily_grid, half_hours, monthly_grid, reading
-from tests.support import at, grouped, on, read_tables, rows_of, values_of
+from tests.support import assert_same_rows, at, grouped, on, read_tables, rows_of, values_of
 
 
 def batch(batch_id: int, mode: str, *rows: dict) -> list[dict]:
@@ -91,6 +98,52 @@ def test_the_archive_only_grows_and_can_be_loaded_from(store, table):
     assert load_daily(store, restored).rows_inserted == 47
 
 
+def test_a_second_run_of_the_archive_shuffles_no_stored_body(store, table, monkeypatch):
+    files, monthly = [capture(n, b"made-up body") for n in range(5)], table("monthly_files", [])
+    raw_archive.archive_captures(store, table("daily_files", files[1:]), monthly)
+    shuffled = []
+
+    def spy(bodies, *order):
+        shuffled.extend(values_of(bodies, "capture_id"))
+        return keep_first(bodies, *order)
+
+    monkeypatch.setattr(raw_archive, "keep_first", spy)
+    raw_archive.archive_captures(store, table("daily_files", files), monthly)
+    assert shuffled == [(0,)]
+
+
+def test_a_reload_leaves_nothing_of_what_a_faulty_reader_loaded(spark, store, table, monkeypatch):
+    days = [daily_grid("2026-05-01"), daily_grid("2026-05-01", 9000), daily_grid("2026-05-02", 9000)]
+    days = table("daily_files", [capture(n, csv_bytes(grid)) for n, grid in enumerate(days)])
+    month = csv_bytes(monthly_grid(half_hours("2026-04-01", 2)))
+    fresh = Store(spark, f"{store.root}-fresh")
+    for one in (store, fresh):
+        one.demand.append(table("area_demand", [reading("2026-05-03", 1.0, "daily")]))
+        raw_archive.archive_captures(one, days, table("monthly_files", [capture(7, month)]))
+
+    with monkeypatch.context() as faulty:
+        faulty.setattr(daily, "parse", partial(daily.parse, bounds=daily.Bounds((0, 1e5))))
+        late = F.expr("INTERVAL 40 DAYS")
+        faulty.setattr(monthly_feed, "to_wall_clock", lambda *text: to_wall_clock(*text) + late)
+        raw_archive.reload_archive(store)
+    assert store.demand_rows().where("demand_mw = 9000").count() == 2 * 47
+
+    for one in (store, fresh):
+        raw_archive.reload_archive(one)
+    for name in ("demand", "run_log", "quarantine"):
+        assert_same_rows(*(rows_of(getattr(one, name).read()) for one in (store, fresh)))
+    assert store.demand_rows().count() == 1 + 47 + 2
+
+
+def test_a_corrected_file_replaces_its_month_of_supply_and_an_older_one_does_not(store, table):
+    times = half_hours("2026-04-01", 4)
+    for number in (1, 2, 0):
+        file = capture(number, csv_bytes(monthly_grid(times[number:])))
+        assert load_supply(store, table("monthly_files", [file])) == 0
+    stored = values_of(area_supply(store).read(), "ts", "capture_id", "solar_mw", "coal_mw")
+    assert stored == [(ts, 2, 40, None) for ts in times[2:]]
+
+
 def test_a_gap_alerts_every_night_until_a_person_acknowledges_it(store, table):
     series = table("demand_series", [{"series_id": 1, "capture_start": on("2026-05-01")}])
     rows = [reading(f"2026-05-0{day}", 1.0, "daily") for day in range(2, 6)]
@@ -137,16 +190,18 @@ def test_exported_documents_hold_exactly_the_current_readings(spark, data_dir):
 
 def test_a_document_is_found_by_series_and_day(spark, table, tmp_path):
     rows = [reading("2026-04-09", float(i), series_id=i) for i in (1, 2, 11)]
-    readings, folder = current_readings(table("area_demand", rows)), str(tmp_path / "documents")
-    exports.export_day_documents(readings, folder, shards=2)
+    demand, folder = table("area_demand", rows), str(tmp_path / "documents")
+    exports.export_day_documents(demand, folder, series_per_shard=1)
+    assert len([*tmp_path.glob("documents/month=2026-04-01/day=2026-04-09/shard=*")]) > 1
 
     def find(series_id: int, day: str) -> str | None:
-        return exports.find_day_document(spark, folder, series_id, on(day), shards=2)
+        return exports.find_day_document(spark, folder, series_id, on(day))
 
-    assert json.loads(find(11, "2026-04-09"))["rows"][0]["demand_mw"] == 11
+    for series_id in (1, 2, 11):
+        assert json.loads(find(series_id, "2026-04-09"))["rows"][0]["demand_mw"] == series_id
     assert find(11, "2026-04-10") is find(11, "2026-05-09") is None
     with pytest.raises(AnalysisException, match="already exists"):
-        exports.export_day_documents(readings, folder)
+        exports.export_day_documents(demand, folder)
 
 
 def test_the_plant_export_accounts_for_every_line(spark, table, tmp_path):

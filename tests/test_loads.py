@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadcurve.functions import frames
+from loadcurve.jobs.batches import write_batches
 from loadcurve.jobs.loads import LOADS, load_daily, load_monthly, load_weather
 from loadcurve.operators.precedence import current_readings
 from loadcurve.plans import batches, inputs
@@ -23,7 +24,7 @@ from tests.samples import (
     weather_arrays,
     weather_hour,
 )
-from tests.support import assert_same_rows, read_tables, rows_of, run_sql, values_of
+from tests.support import assert_same_rows, read_tables, rows_of, rows_written, run_sql, values_of
 
 HOURS = half_hours("2026-04-30 21:00", 12)[::2]
 
@@ -53,6 +54,27 @@ def test_a_nightly_load_writes_only_its_own_day(store, table):
     assert values_of(store.demand_rows(), "demand_mw") == [(2001,)] * 47 + [(2003,)] * 47
 
 
+@pytest.mark.parametrize("write", ["monthly", "weather", "merge", "replace_day", "replace_month"])
+def test_a_change_to_one_series_or_area_rewrites_only_its_own_folder(store, table, write):
+    for day in ("2026-04-01", "2026-04-02"):
+        store.demand.append(table("area_demand", [reading(day, 1, series_id=n) for n in range(80)]))
+        store.weather.append(table("weather_hourly", [weather_hour(day, 1, n) for n in range(80)]))
+    changed, times = store.weather if write == "weather" else store.demand, half_hours(day, 1)
+    bucket = changed.scan().where(f"{changed.bucket_of} = 10").first().bucket
+    neighbours = changed.read(bucket=[bucket]).count() // 2 - 1
+
+    with rows_written(changed) as written:
+        if write in LOADS:
+            bodies = csv_bytes(monthly_grid(times)), json_bytes(weather_arrays(times))
+            files = [capture(1, bodies[write == "weather"], series_id=10)]
+            LOADS[write](store, table(f"{write}_files", files))
+        else:
+            row = reading(day, 2, series_id=10, batch_id=1, line_no=1, write_mode=write)
+            write_batches(store, table("demand_batches", [row]))
+    days_rewritten = 2 if "month" in write else 1
+    assert len(written) == 1 + days_rewritten * neighbours < 40
+
+
 def test_a_correction_retracts_periods_and_an_older_file_cannot_undo_it(store, table):
     times = half_hours("2026-05-01", 4)
     files = [capture(i, csv_bytes(monthly_grid(times[: 4 - i], 3000 + i))) for i in range(3)]

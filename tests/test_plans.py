@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from loadcurve.plans.catalog import all_queries
 from loadcurve.schemas import DEMAND_KEY
 from loadcurve.sources import daily, monthly, weather
 from loadcurve.sources.tables import read_table
+from tests.samples import reading
 
 pytestmark = pytest.mark.usefixtures("no_automatic_broadcast")
 
@@ -68,6 +70,22 @@ def test_a_range_of_days_reaches_the_scan(spark, sample_dir, explain, name):
     assert pushed and all(re.search(r"Than(OrEqual)?\(ts,", filters) for filters in pushed)
 
 
+def test_a_range_of_times_passes_through_the_view(spark, sample_dir, explain):
+    QUERIES["current_demand"](spark, sample_dir)
+    one_day = spark.sql("FROM area_demand_current SELECT * WHERE ts::date = '2026-04-20'")
+    [pushed] = re.findall(r"PushedFilters: (.*)", explain(one_day, "formatted"))
+    assert "GreaterThanOrEqual(ts,2026-04-20" in pushed and "LessThan(ts,2026-04-21" in pushed
+
+
+def test_a_day_of_a_store_is_read_from_its_month_alone(spark, store, table, explain):
+    store.demand.append(table("area_demand", [reading(f"2026-0{n}-01", n) for n in (3, 4, 5)]))
+    day = QUERIES["day_slice"](spark, store.root)
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2026-04-01", explain(day, "formatted"))
+    for file in Path(store.root).glob("*/*/*/month=2026-0[35]-01/*/*.parquet"):
+        file.write_bytes(b"deliberately corrupted")
+    assert [row.demand_mw for row in day.collect()] == [4]
+
+
 @pytest.mark.parametrize("name", ["corr_by_hour_hourly_means", "sign_reversal_check"])
 def test_correlations_read_each_table_once_and_only_what_they_need(
     spark, sample_dir, explain, name

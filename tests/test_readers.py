@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import functions as F
 
 from loadcurve.functions.text import split_cells, split_lines, to_number
+from loadcurve.operators.gaps import retry_progress
 from loadcurve.sources import daily, monthly, weather
 from tests.samples import (
     MONTHLY_HEADER,
@@ -191,3 +192,41 @@ def test_weather_defects(table):
     parsed = check_reasons(weather.parse, table, "weather_files", cases)
     assert {(row["first_ts"], row["last_ts"]) for row in parsed[:2]} == {(TIMES[0], TIMES[1])}
     assert {row["missing_keys"] for row in parsed} == {None, "time,snowfall"}
+
+
+def test_a_monthly_file_without_a_second_line_lacks_every_column(table):
+    cases = [("columns", b""), ("columns", b"banner"), ("columns", b"banner\r\n")]
+    parsed = check_reasons(monthly.parse, table, "monthly_files", cases)
+    assert {row["missing_columns"] for row in parsed} == {",".join(monthly.REQUIRED_COLUMNS)}
+
+
+def test_the_single_bytes_that_windows_maps_are_cp932_and_a_lone_lead_byte_is_not(table):
+    file = csv_bytes(monthly_grid(TIMES))
+    cases = [("ok", bytes([byte, 32]) + file) for byte in (0x80, 0xA0, 0xFD, 0xFE, 0xFF)]
+    check_reasons(monthly.parse, table, "monthly_files", [*cases, ("encoding", b"\x81 " + file)])
+
+
+def test_the_last_two_half_published_attempts_say_whether_retrying_helps(table):
+    def attempt(stamp: str | None, periods: int) -> bytes:
+        grid = daily_grid()
+        grid[1][1] = stamp or ""
+        for cells in grid[FIRST + periods :]:
+            cells[DEMAND] = ""
+        return csv_bytes(grid if stamp else grid[HEADER:])
+
+    cases = [
+        ("stalled", [("10:00", 20), ("15:00", 30), ("15:00", 30), ("15:00", 30)]),
+        ("republishing", [(None, 20), (None, 40)]),
+        ("republishing", [("10:00", 20), ("10:00", 20), ("10:30", 20)]),
+        ("unclear", [("10:00", 20), (None, 20)]),
+        ("withdrawn", [("15:00", 30), ("10:00", 20)]),
+        ("seen_once", [("10:00", 20)]),
+        ("completed", [("10:00", 20), ("23:40", 47)]),
+    ]
+    files = [
+        capture(10 * series_id + index, attempt(*seen), series_id=series_id)
+        for series_id, (_, attempts) in enumerate(cases)
+        for index, seen in enumerate(attempts)
+    ]
+    found = retry_progress(daily.parse(table("daily_files", files[::-1])))
+    assert values_of(found, "series_id", "progress") == [*enumerate(name for name, _ in cases)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from random import Random
 
 import pytest
@@ -21,6 +22,7 @@ from tests.support import (
     on,
     read_tables,
     rows_of,
+    rows_written,
     run_sql,
     values_of,
     write_tables,
@@ -106,6 +108,25 @@ def test_a_correction_lowers_the_peak_of_its_day_only(spark, tmp_path):
     assert after(reading("2026-04-01 09:00", 3300.0)) == [(3400, 0), (3700, 1)]
 
 
+def test_a_micro_batch_rewrites_only_what_it_touches(spark, store, tmp_path):
+    def rewritten(query, name: str, **arrivals: list[dict]) -> set[int]:
+        with rows_written(store.table(name, "series_id bigint")) as rows:
+            query(spark, write_tables(tmp_path / name, **arrivals), store.root)
+        return {row["series_id"] for row in rows}
+
+    pairs = partial(rewritten, streams.stream_late_weather_pairs, "weather_pairs")
+    summary = partial(rewritten, streams.stream_current_daily_summary, "daily_summary")
+    first = [reading("2026-04-01", 1.0, "daily", series_id=n, area_id=n) for n in range(80)]
+    correction = [reading("2026-04-01", 2.0, series_id=5, area_id=5)]
+    assert len(pairs(area_demand=first, weather_hourly=[])) == len(summary(area_demand=first)) == 80
+
+    bucket = summary(area_demand=correction)
+    assert 5 in bucket and len(bucket) < 20
+    assert pairs(area_demand=correction) == bucket
+    assert pairs(weather_hourly=[weather_hour("2026-04-01", 3.0, area_id=5)]) == bucket
+    assert pairs(weather_hourly=[weather_hour("2026-04-01", 3.0, area_id=999)]) == set()
+
+
 def test_gap_alerts_are_the_same_over_several_micro_batches(spark, awkward_dir, store, tmp_path):
     tables = read_tables(awkward_dir)
     files = shuffled(tables["daily_files"])

@@ -6,8 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loadcurve.storage.files import Folder
+from loadcurve.storage.publishing import Published, latest, publish
 from loadcurve.storage.scratch import new_folder, staged
 from loadcurve.storage.store import Store
+from loadcurve.storage.table import in_partitions
 from tests.samples import reading
 from tests.support import on, values_of
 
@@ -35,13 +38,14 @@ def test_an_unwritten_table_is_empty(store):
 
 def test_a_rewrite_leaves_other_partitions_and_earlier_readers_alone(demand):
     folders, earlier = set(demand.folders()), demand.read()
-    demand.rewrite(times_ten, source=["monthly"], month=[APRIL])
+    demand.rewrite(times_ten, in_partitions(source=["monthly"], month=[APRIL]))
     assert demands(demand.read()) == [1, 3, 20]
     assert demands(earlier) == [1, 2, 3]
     assert len(folders & set(demand.folders())) == 2
 
 
-def test_files_are_sorted_so_that_scans_can_skip(store, table):
+def test_files_are_sorted_so_that_scans_can_skip(spark, table, tmp_path):
+    store = Store(spark, tmp_path, buckets=1)
     rows = [reading("2026-04-01", 1.0, series_id=series_id) for series_id in (3, 1, 2)]
     store.demand.replace(table("area_demand", rows).coalesce(1))
     [folder] = store.demand.folders()
@@ -49,7 +53,7 @@ def test_files_are_sorted_so_that_scans_can_skip(store, table):
 
 
 def test_a_partition_can_be_emptied(demand):
-    demand.rewrite(lambda rows: rows.where(F.col("demand_mw") < 0), month=[APRIL])
+    demand.rewrite(lambda rows: rows.where(F.col("demand_mw") < 0), in_partitions(month=[APRIL]))
     assert demands(demand.read()) == [1]
 
 
@@ -62,15 +66,30 @@ def test_a_failed_write_changes_nothing(demand):
     assert demands(demand.read()) == [1, 2, 3]
 
 
-def test_rows_outside_the_rewritten_partitions_are_refused(demand):
-    with pytest.raises(ValueError, match="outside"):
-        demand.replace(demand.read(), month=[MARCH])
-    assert demands(demand.read()) == [1, 2, 3]
+def test_rows_that_only_share_a_folder_with_the_selected_ones_are_carried_over(demand, table):
+    demand.replace(table("area_demand", [*ROWS, reading("2026-04-02", 4.0)]))
+    assert demand.rewrite(times_ten, F.col("demand_mw") == 4) == 1
+    assert demands(demand.read()) == [1, 2, 3, 40]
+
+
+def test_a_table_keeps_the_buckets_that_it_was_first_written_with(spark, table, tmp_path):
+    rows = table("area_demand", [reading("2026-04-01", 1.0, series_id=n) for n in range(20)])
+    for buckets in (3, 7):
+        demand = Store(spark, tmp_path, buckets=buckets).demand
+        demand.replace(rows)
+        assert len(demand.folders()) == 3
+
+
+def test_the_latest_publication_is_found_whatever_their_number(spark, tmp_path):
+    folder = Folder(spark, tmp_path)
+    for number in range(1, 20):
+        assert latest(folder).number == number - 1
+        publish(folder, Published(number, [], 1))
 
 
 def test_the_slower_of_two_writers_fails(spark, store, demand):
     def overtaken(rows):
-        Store(spark, store.root).demand.rewrite(times_ten, month=[MARCH])
+        Store(spark, store.root).demand.rewrite(times_ten, in_partitions(month=[MARCH]))
         return rows.limit(0)
 
     with pytest.raises(FileExistsError):
@@ -81,7 +100,8 @@ def test_the_slower_of_two_writers_fails(spark, store, demand):
 def test_the_first_write_takes_over_the_whole_baseline(spark, table, tmp_path):
     baseline = table("area_demand", ROWS)
     for _ in range(2):
-        Store(spark, tmp_path, demand=baseline).demand.rewrite(times_ten, month=[MARCH])
+        demand = Store(spark, tmp_path, demand=baseline).demand
+        demand.rewrite(times_ten, in_partitions(month=[MARCH]))
     assert demands(Store(spark, tmp_path).demand.read()) == [2, 3, 100]
 
 
