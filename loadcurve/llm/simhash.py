@@ -85,31 +85,38 @@ def _linked(buckets: DataFrame, radius: int) -> DataFrame:
     return map_batches(lists.where(F.size("members") > 1).select("members"), compare, LINKS)
 
 
+def _bucketed(members: DataFrame, masks: Column) -> DataFrame:
+    """Each fingerprint once for every one of ``masks``, with its bits under that mask."""
+    rows = members.select("fingerprint", F.explode(masks.cast("array<bigint>")).alias("mask"))
+    return rows.withColumn("masked", F.expr("fingerprint & mask"))
+
+
+def _split(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Bucket the members of crowded buckets again, under masks that extend their own."""
+    finer = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
+    finer = members.sparkSession.createDataFrame(finer)
+    finer = broadcast_if_small(finer, len(masks) * 2 ** (radius + 1))
+    # Different masks can be extended to the same one.
+    return _bucketed(members.join(finer, "mask"), F.col("finer")).distinct()
+
+
 def link_fingerprints(prints: DataFrame, radius: int, bucket_limit: int = 256) -> DataFrame:
     """The `connected_components` of distinct values of ``fingerprint`` within ``radius`` bits."""
     if not 1 <= 2**radius <= bucket_limit:
         raise ValueError("the radius must be at least 0, and at most log2(bucket_limit)")
-    spark = prints.sparkSession
-    members, masks, links = prints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
-    with Workspace(spark, "simhash-buckets") as workspace:
-        while masks:
-            finer = pa.table({"mask": masks, "finer": [covering_masks(radius, m) for m in masks]})
-            finer = broadcast_if_small(spark.createDataFrame(finer), len(masks) << radius + 1)
-            buckets = (
-                members.join(finer, "mask")
-                .select("fingerprint", F.explode("finer").alias("mask"))
-                .withColumn("masked", F.expr("fingerprint & mask"))
-            )
-            # Different masks can be refined to the same one.
-            buckets = buckets.distinct() if links else buckets
+    buckets, links = _bucketed(prints, F.lit(covering_masks(radius))), []
+    with Workspace(prints.sparkSession, "simhash-buckets") as workspace:
+        while True:
             sizes = buckets.groupBy(*_BUCKET).count()
             crowded = settle(sizes.where(F.col("count") > bucket_limit).drop("count"), workspace)
             per_mask = dict(crowded.groupBy("mask").count().collect())
             crowded = broadcast_if_small(crowded, sum(per_mask.values()))
             links.append(_linked(buckets.join(crowded, _BUCKET, "left_anti"), radius))
-            if masks := sorted(per_mask):
-                members = settle(buckets.join(crowded, _BUCKET, "left_semi"), workspace)
-        return connected_components(union_all(links))
+            if not per_mask:
+                # Written first, since a task that is run again may choose other, equal links.
+                return connected_components(settle(union_all(links), workspace))
+            members = settle(buckets.join(crowded, _BUCKET, "left_semi"), workspace)
+            buckets = _split(members, sorted(per_mask), radius)
 
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
