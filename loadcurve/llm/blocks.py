@@ -196,6 +196,8 @@ class Blocks:
 
         texts, cores = id_and_text(docs), docs.sparkSession.sparkContext.defaultParallelism
         buckets = min(MAX_BUCKETS, max(cores, texts.rdd.getNumPartitions()))
+        # In a fixed order, so that a task which is run again cuts the same blocks.
+        texts = texts.sortWithinPartitions("doc_id", "text")
         blocks = texts.mapInArrow(cut, "block bigint, bytes bigint, documents binary")
         blocks = blocks.repartition(buckets, "block")
         table = write_buckets(blocks, workspace.new_path(), "block", buckets)
