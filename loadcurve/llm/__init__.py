@@ -8,6 +8,9 @@ says otherwise:
   corpus gives an empty report;
 - other columns, whatever their names, are ignored by reports and kept unchanged by filters.
 
+Results are lazy, but most operators first run some jobs and write what they find under
+``spark.checkpoint.dir``. Write a result out before the application ends.
+
 Nothing else in the library imports this package.
 """
 

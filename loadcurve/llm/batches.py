@@ -21,10 +21,13 @@ BATCH_BYTES = 2 * 2**20
 Columns = Mapping[str, Any]
 
 
+def text_or_empty() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that operators read, with null texts made empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

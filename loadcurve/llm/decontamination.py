@@ -165,8 +165,8 @@ def _matches(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     shared = F.size(F.filter(F.sequence(F.lit(1), size - F.col("width") + 1), is_shared))
     contained = F.when(long_enough & in_position, shared >= F.col("needed"))
     start = F.col("position") - F.col("offset")
-    span = F.struct(start.alias("start"), (start + size).alias("end"))
-    return probes.join(prefixes, "hash").where(contained).select("row", "item_id", span.alias("span"))
+    span = F.struct(start.alias("start"), (start + size).alias("end")).alias("span")
+    return probes.join(prefixes, "hash").where(contained).select("row", "item_id", span)
 
 
 def _words_covered(spans: Column) -> Column:
@@ -189,7 +189,9 @@ def _report(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
         prefixes = settle(_prefixes(shingles.drop("hashes"), frequencies, rule))
     rows = settle(_probed(docs, _Sieve(prefixes, widths), rule))
 
-    prefixes = broadcast_if_small(prefixes, prefixes.count() * rule.window)
+    # Words may be of any length, so each 64 bytes of one count as a row.
+    size = F.expr("sum(aggregate(words, 0L, (rows, word) -> rows + 1 + length(word) div 64))")
+    prefixes = broadcast_if_small(prefixes, prefixes.agg(size).first()[0] or 0)
     hits = _matches(rows.select("row", F.inline("probes")), prefixes).groupBy("row")
     hits = hits.agg(
         F.sort_array(F.collect_set("span")).alias("spans"),

@@ -15,17 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import keep_last, salted_join
+from loadcurve.llm.batches import text_or_empty
 from loadcurve.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from loadcurve.llm.tables import settle
 from loadcurve.storage.scratch import Workspace
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
 def _digest() -> Column:
-    return F.unhex(F.sha2(_text(), 256)).alias("digest")
+    return F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
 
 
 def _may_repeat(hashes: DataFrame, of_row: Column, filter_bytes: int) -> Column:
@@ -45,7 +42,7 @@ def find_copies(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFr
     ``kept`` says that ``doc_id`` is the group's ``keep_id``, so rows that are equal in both id and
     text get the same answer. At most ``filter_bytes`` are broadcast.
     """
-    rows = settle(docs.select("doc_id", F.xxhash64(_text()).alias("hash"), _digest()))
+    rows = settle(docs.select("doc_id", F.xxhash64(text_or_empty()).alias("hash"), _digest()))
     may_repeat = _may_repeat(rows, F.col("hash"), filter_bytes)
     suspects = rows.where(may_repeat)
     groups = suspects.groupBy("digest").agg(
@@ -64,9 +61,10 @@ def find_copies(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFr
 
 def drop_copies(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """Exactly one row of ``docs`` for each text; of rows that tie in id as well, any one."""
-    text_hash = F.xxhash64(_text())
+    text_hash = F.xxhash64(text_or_empty())
     with Workspace(docs.sparkSession, "text-hashes") as workspace:
         hashes = settle(docs.select(text_hash.alias("hash")), workspace)
         may_repeat = _may_repeat(hashes, text_hash, filter_bytes)
     suspects = docs.where(may_repeat).select(F.struct("*").alias("row"), "doc_id", _digest())
-    return docs.where(~may_repeat).union(keep_last(suspects, ["digest"], ["doc_id"]).select("row.*"))
+    survivors = keep_last(suspects, ["digest"], ["doc_id"]).select("row.*")
+    return docs.where(~may_repeat).union(survivors)

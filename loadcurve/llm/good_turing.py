@@ -56,7 +56,7 @@ class Discounts:
         return counts * UNIT - given_up.take(counts.view(np.int64), mode="clip")
 
     def share(self, counts: np.ndarray) -> np.ndarray:
-        """The probability of items with these counts; "unseen" is one item, and has all the rest."""
+        """The probability of items with these counts; "unseen" is one item, with all the rest."""
         if not self.total:
             return np.ones(len(counts))
         return np.where(counts > 0, self.kept(counts), self.given_up_by_all) / (self.total * UNIT)

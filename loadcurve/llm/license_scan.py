@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small, compute_once
+from loadcurve.llm.batches import text_or_empty
 from loadcurve.llm.license_templates import TEMPLATES, Template
 from loadcurve.llm.tables import document_key
 from loadcurve.llm.words import ALPHANUMERIC
@@ -31,12 +32,8 @@ _FIRST_SYMBOL = 0x4E00
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
-def _text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
-
-
 def _words() -> Column:
-    lowered = F.translate(_text(), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC), 0)
 
 
@@ -173,6 +170,6 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     hits = _rolling_grams(docs, catalogue).join(catalogue.grams, "hash")
     matches = _verified(_merged(_diagonals(hits)), catalogue).groupBy("document")
     matches = matches.agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    n_words = F.regexp_count(_text(), F.lit(_WORD_IN_ANY_CASE)).cast("bigint")
+    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD_IN_ANY_CASE)).cast("bigint")
     rows = docs.select(document_key(), n_words.alias("n_words")).join(matches, "document", "left")
-    return rows.select("document.doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches"))
+    return rows.selectExpr("document.doc_id", "n_words", "coalesce(matches, array()) AS matches")

@@ -140,7 +140,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return keep_first(found, ["doc_id"], ["text"])
 
 
-def _epoch(examples: DataFrame, state: np.ndarray, ftrl: Ftrl, shards: int, seed: int) -> np.ndarray:
+def _epoch(
+    examples: DataFrame, state: np.ndarray, ftrl: Ftrl, shards: int, seed: int
+) -> np.ndarray:
     """The mean state of ``shards`` that each start from ``state`` and see their examples once."""
     start = examples.sparkSession.sparkContext.broadcast(state)
 

@@ -5,11 +5,14 @@ The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``), ``bench
 place of texts, so that runs are cheap to compare. Those that learn hold out a fixed share of the
 documents, and mark them, so that their accuracy can be measured.
 
-Where SQL can state a result, a DuckDB statement stands beside the query as ``<NAME>_SQL``.
+Where SQL can state a result, or some of its columns, a DuckDB statement stands beside the query as
+``<NAME>_SQL``. DuckDB has to be given a function ``crc32`` for them.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+_LOWERED_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -79,6 +84,25 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LICENSE_SCAN_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+),
+places AS (
+    SELECT doc_id, label, unnest(list_filter(
+               range(len(words)), lambda i: words[i + 1 : i + len(name)] = name)) AS place
+    FROM texts, (VALUES ('gpl', ['gnu', 'general', 'public', 'license']), ('cc-by', ['cc', 'by']),
+                        ('apache', ['apache', 'license']), ('mit', ['mit', 'license'])
+                ) AS families (label, name)
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word,
+       max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -107,6 +131,20 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+KATZ_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, held_out,
+           unnest(regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') || ['the end']) AS token
+    FROM (SELECT *, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out FROM documents)
+),
+counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT sum(seen)::BIGINT AS train_tokens, count(*) AS vocabulary FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (train_tokens + vocabulary + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
+"""
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near copies that it belongs to."""
     found = find_near_copies(read_documents(spark, data_dir))

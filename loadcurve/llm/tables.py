@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
+from loadcurve.llm.batches import text_or_empty
 from loadcurve.storage.scratch import Workspace
 
 _REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -106,9 +107,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def document_key() -> Column:
     """Tells documents apart in a join, even if their ids are null or used twice."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash")).alias("document")
+    doc_id, text_hash = F.col("doc_id").cast("bigint"), F.xxhash64(text_or_empty())
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("document")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def _chunks(texts: list[bytes]) -> Words:
-    """Cut before a space or line end after a visible character, and before a stop after a letter."""
+    """Cut between a visible character and a space or line end, and between a letter and a stop."""
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
     # White space beyond ASCII has one of these bytes as its last but one.
     visible = matching_bytes(data, r"[^\x00-\x20]")[1:-1]

@@ -32,13 +32,13 @@ def sample_turns():
 
 def in_order(conv_id):
     rows = [row for row in sample_turns() if row[0] == conv_id]
-    keyed = sorted((turn is None, turn or 0, role or "", text or "") for _, turn, role, text in rows)
-    return [row[2:] for row in keyed]
+    keyed = [(turn is None, turn or 0, role or "", text or "") for _, turn, role, text in rows]
+    return [row[2:] for row in sorted(keyed)]
 
 
 @pytest.fixture(scope="module")
 def windows(spark):
-    turns = spark.createDataFrame(sample_turns(), TURNS).selectExpr("*", "1 AS section", "2 AS part")
+    turns = spark.createDataFrame(sample_turns(), TURNS).selectExpr("*", "1 section", "2 part")
     return format_conversations(turns, tokenizer_file(TOKENIZER), BUDGET)
 
 

@@ -1,38 +1,23 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
 from loadcurve.llm.decontamination import Overlap, drop_contaminated, find_contamination
-from tests.llm.corpus import CLASHING, as_frame, odd_documents, plain_words, prose, tally, windows
+from tests.llm import brute_force
+from tests.llm.corpus import CLASHING, as_frame, odd_documents, plain_words, prose, tally
 
 ITEMS = "item_id bigint, text string"
 COLUMNS = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
 
 
-def brute_force(documents, items):
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := plain_words(text):
-            for window in windows(words, min(13, len(words))):
-                owners[window].add(item_id)
-    for doc_id, text in documents:
-        words, hit, ids = plain_words(text), set(), set()
-        for width in set(map(len, owners)):
-            for at, window in enumerate(windows(words, width)):
-                if window in owners:
-                    hit.update(range(at, at + width))
-                    ids |= owners[window] - {None}
-        contaminated = 0 < len(hit) and 20 * len(hit) >= len(words)
-        yield doc_id, len(words), len(hit), tuple(sorted(map(str, ids))), contaminated
-
-
 def test_hits_are_those_of_a_plain_search(spark):
     rng = random.Random(4)
     long_item, exact_item = prose(rng, 40), prose(rng, 13)
-    texts = [long_item, exact_item, "Quux", "zor ba", "ka lo mi", "a b c d", "q w e r t", "la " * 20]
+    short_items = ["Quux", "zor ba", "ka lo mi", "a b c d", "q w e r t"]
+    texts = [long_item, exact_item, *short_items, "la " * 20]
     items = [*enumerate(texts, 5), (2, long_item), (5, long_item), (3, None), (4, "?!")]
     items += [(None, "no name"), (20, "日本語\u3000の 😀")]
     parts = plain_words(long_item)
@@ -49,7 +34,7 @@ def test_hits_are_those_of_a_plain_search(spark):
     ]
     documents = [*enumerate(planted), *odd_documents()]
     docs, benchmark = as_frame(spark, documents), spark.createDataFrame(items, ITEMS)
-    expected = list(brute_force(documents, items))
+    expected = list(brute_force.contamination(documents, items))
 
     assert tally(find_contamination(docs, benchmark), *COLUMNS) == Counter(expected)
     clean = [(*doc, *CLASHING) for doc, row in zip(documents, expected) if not row[-1]]
@@ -68,4 +53,4 @@ def test_a_lower_containment_finds_a_changed_word_wherever_it_stands(spark):
 @pytest.mark.parametrize(("documents", "items"), [([], [(1, "a")]), ([(1, "a")], [])])
 def test_empty_tables(spark, documents, items):
     found = find_contamination(as_frame(spark, documents), spark.createDataFrame(items, ITEMS))
-    assert tally(found, *COLUMNS) == Counter(brute_force(documents, items))
+    assert tally(found, *COLUMNS) == Counter(brute_force.contamination(documents, items))

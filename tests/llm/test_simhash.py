@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
-import xxhash
 
 from loadcurve.llm.components import LINKS, connected_components
 from loadcurve.llm.simhash import (
@@ -14,38 +13,8 @@ from loadcurve.llm.simhash import (
     find_near_copies,
     link_fingerprints,
 )
-from tests.llm.corpus import (
-    CLASHING,
-    as_frame,
-    lower_ascii,
-    odd_documents,
-    prose,
-    split_at_spaces,
-    tally,
-    windows,
-)
-
-
-def signed(bits):
-    return (bits + 2**63) % 2**64 - 2**63
-
-
-def simhash(text):
-    words = split_at_spaces(lower_ascii(text))
-    shingles = windows(words, min(3, len(words))) if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
-
-
-def smallest_reachable(prints, radius):
-    roots = {}
-    for start in sorted(prints):
-        frontier = [] if start in roots else [roots.setdefault(start, start)]
-        for one in frontier:
-            near = [o for o in prints - roots.keys() if ((one ^ o) % 2**64).bit_count() <= radius]
-            roots |= dict.fromkeys(near, start)
-            frontier += near
-    return roots
+from tests.llm.brute_force import near_copies, signed, smallest_reachable
+from tests.llm.corpus import CLASHING, as_frame, odd_documents, prose, tally
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
@@ -79,13 +48,8 @@ def test_components_are_those_of_all_pairs(spark):
     originals = [prose(rng, 400) for _ in range(10)]
     texts = [text + prose(rng, extra) for text in originals for extra in (0, 0, 1, 2, 4, 8, 60)]
     documents = [*enumerate(texts + [originals[0].upper()] * 40), *odd_documents()]
-    prints = [simhash(text) for _, text in documents]
-    roots, names = smallest_reachable(set(prints), 2), {}
-    for (doc_id, _), value in zip(documents, prints):
-        if doc_id is not None:
-            names[roots[value]] = min(doc_id, names.get(roots[value], doc_id))
-    expected = [(doc[0], value, names.get(roots[value])) for doc, value in zip(documents, prints)]
-    assert len(set(roots.values())) < len(roots)
+    expected = near_copies(documents)
+    assert len({group for *_, group in expected}) < len({bits for _, bits, _ in expected}) - 5
 
     docs = as_frame(spark, documents)
     assert tally(find_near_copies(docs)) == Counter(expected)

@@ -7,17 +7,8 @@ import pytest
 
 from loadcurve.llm.blocks import Sizing
 from loadcurve.llm.substring_dedup import remove_repeats
-from tests.llm.corpus import as_frame, odd_documents, prose, split_at_spaces, tally, windows
-
-
-def brute_force(documents, window):
-    texts = [(doc_id, split_at_spaces(text)) for doc_id, text in documents]
-    times = Counter(run for _, words in texts for run in windows(words, window))
-    for doc_id, words in texts:
-        starts = [at for at, run in enumerate(windows(words, window)) if times[run] > 1]
-        gone = {at + step for at in starts for step in range(window)}
-        kept = tuple(word for at, word in enumerate(words) if at not in gone)
-        yield doc_id, len(words), len(gone), tuple(sorted(gone)), kept
+from tests.llm import brute_force
+from tests.llm.corpus import as_frame, odd_documents, prose, split_at_spaces, tally
 
 
 def planted(window):
@@ -50,7 +41,7 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window, sizing):
         )
         for row in remove_repeats(as_frame(spark, documents), window, sizing).collect()
     )
-    assert found == Counter(brute_force(documents, window))
+    assert found == Counter(brute_force.repeats(documents, window))
 
 
 def test_the_rest_keeps_its_white_space_and_no_window_spans_two_texts(spark):
