@@ -43,7 +43,8 @@ def set_aside_misnamed(store: Store, feed: str, captures: DataFrame) -> tuple[Da
     refused = captures.where(F.col(MISNAMED).isNotNull()).withColumnRenamed(MISNAMED, "detail")
     if count := refused.count():
         outcome = {"verdict": HALT, "reason": "name", "exit_code": EXIT_FAILED, "rows_written": 0}
-        refused = refused.withColumns({k: F.lit(v) for k, v in {"command": feed, **outcome}.items()})
+        outcome["command"] = feed
+        refused = refused.withColumns({name: F.lit(value) for name, value in outcome.items()})
         among = (F.col("command") == feed) & (F.col("reason") == "name")
         for table in (store.quarantine, store.run_log):
             table.append(refused, unless_stored=["capture_id"], among=among)

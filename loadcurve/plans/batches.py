@@ -17,7 +17,7 @@ from loadcurve.sources.tables import read_table
 
 def _nan_as_null_sql(measures: Sequence[str]) -> str:
     # NaN is found by its text: DuckDB may fold a numeric test away, as Parquet statistics omit NaN.
-    return ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in measures)
+    return ", ".join(f"if({x}::VARCHAR LIKE '%nan', NULL, {x}) AS {x}" for x in measures)
 
 
 _BREACHES_SQL = """

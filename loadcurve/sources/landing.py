@@ -44,7 +44,7 @@ def _with_empty_files(scan: DataFrame) -> DataFrame:
     listed = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
     # The listing writes "file:///" where the scan writes "file:/".
     listed = listed.select(F.regexp_replace("value", r"\A(\w+:)///", "$1/").alias("uri"))
-    files = scan.selectExpr("_metadata.file_path AS uri", f"modificationTime {LANDED_AT}", "content")
+    files = scan.selectExpr("_metadata.file_path uri", f"modificationTime {LANDED_AT}", "content")
     empty = listed.join(files.select("uri"), "uri", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty, allowMissingColumns=True)
 

@@ -545,7 +545,8 @@ def demand_revision_history(tables: Tables) -> Rows:
                     preliminary |= rows
                 elif rows:
                     months[file.month] = rows
-            before, shown = shown, preliminary | {t: r for m in months.values() for t, r in m.items()}
+            corrected = {ts: row for month in months.values() for ts, row in month.items()}
+            before, shown = shown, preliminary | corrected
             for ts in {*before, *shown}:
                 if before.get(ts) == shown.get(ts):
                     continue
@@ -686,7 +687,7 @@ def wind_power_curve(tables: Tables) -> Rows:
     def hour_of(row: dict) -> tuple:
         return row["area_id"], row["ts"].replace(minute=0, second=0, microsecond=0)
 
-    speeds = {(row["area_id"], row["ts"]): row["wind_speed_kmh"] for row in tables["weather_hourly"]}
+    speeds = {(r["area_id"], r["ts"]): r["wind_speed_kmh"] for r in tables["weather_hourly"]}
     usable = [
         row
         for row in tables["area_demand"]

@@ -113,7 +113,7 @@ def test_a_second_run_of_the_archive_shuffles_no_stored_body(store, table, monke
 
 
 def test_a_reload_leaves_nothing_of_what_a_faulty_reader_loaded(spark, store, table, monkeypatch):
-    days = [daily_grid("2026-05-01"), daily_grid("2026-05-01", 9000), daily_grid("2026-05-02", 9000)]
+    days = [daily_grid(), daily_grid(demand_mw=9000), daily_grid("2026-05-02", 9000)]
     days = table("daily_files", [capture(n, csv_bytes(grid)) for n, grid in enumerate(days)])
     month = csv_bytes(monthly_grid(half_hours("2026-04-01", 2)))
     fresh = Store(spark, f"{store.root}-fresh")
