@@ -56,7 +56,8 @@ def _load(spark: SparkSession, config: Config, options: argparse.Namespace) -> i
 
 
 def _day(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
-    series, store = _series(spark, config), open_store(spark, config)
+    store, nobody = open_store(spark, config), spark.createDataFrame([], TABLES["demand_series"])
+    series = _series(spark, config) if config.tables else nobody
     day = options.day or options.as_of - dt.timedelta(days=1)
     captures = configured_captures(spark, config, DAILY, Selection(day=day, under=options.under))
     exit_code = load_day(store, captures, series, day, options.as_of)

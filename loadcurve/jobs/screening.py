@@ -31,7 +31,7 @@ def narrowed(store: Store, captures: DataFrame, chosen: DataFrame) -> Iterator[D
     time = LANDED_AT if LANDED_AT in captures.columns else "captured_at"
     with staged(store.spark, chosen.select("capture_id", time), "chosen-captures") as keys:
         count, first = keys.agg(F.count("*"), F.min(time).cast("string")).first()
-        recent = captures.where(F.col(time).isNull() | (F.col(time) >= first))
+        recent = captures.where(F.col(time) >= first)
         ids = broadcast_if_small(keys.select("capture_id"), count)
         yield recent.join(ids, "capture_id", "left_semi")
 
@@ -45,9 +45,10 @@ def set_aside_misnamed(store: Store, feed: str, captures: DataFrame) -> tuple[Da
         outcome = {"verdict": HALT, "reason": "name", "exit_code": EXIT_FAILED, "rows_written": 0}
         outcome["command"] = feed
         refused = refused.withColumns({name: F.lit(value) for name, value in outcome.items()})
-        among = (F.col("command") == feed) & (F.col("reason") == "name")
-        for table in (store.quarantine, store.run_log):
-            table.append(refused, unless_stored=["capture_id"], among=among)
+        unseen = refused.join(store.run_log.read(command=[feed]), "capture_id", "left_anti")
+        with narrowed(store, refused, unseen) as new:
+            store.quarantine.append(new, ["capture_id"], among=F.col("command") == feed)
+            store.run_log.append(new)
     return captures.where(F.col(MISNAMED).isNull()).drop(MISNAMED), count
 
 

@@ -36,7 +36,7 @@ _NAMES = {
 def _with_empty_files(scan: DataFrame) -> DataFrame:
     """The ``uri``, `LANDED_AT` and ``content`` of every file that Spark has listed for a scan.
 
-    The scan itself passes over empty files. They are added by name, without a time.
+    The scan itself passes over empty files. They are added by name, and count as the latest.
     """
     spark = scan.sparkSession
     names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
@@ -45,8 +45,8 @@ def _with_empty_files(scan: DataFrame) -> DataFrame:
     # The listing writes "file:///" where the scan writes "file:/".
     listed = listed.select(F.regexp_replace("value", r"\A(\w+:)///", "$1/").alias("uri"))
     files = scan.selectExpr("_metadata.file_path uri", f"modificationTime {LANDED_AT}", "content")
-    empty = listed.join(files.select("uri"), "uri", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    empty = listed.join(files.select("uri"), "uri", "left_anti")
+    return files.union(empty.selectExpr("uri", "TIMESTAMP '9999-01-01'", "X''"))
 
 
 def _described_by_name(feed: str) -> dict[str, Column]:

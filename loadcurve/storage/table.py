@@ -11,6 +11,7 @@ import datetime as dt
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ class Table:
 
     def scan(self) -> DataFrame:
         """The rows as of now, with ``month`` and ``bucket``. Later writes do not affect them."""
-        return self._contents(self._latest()).drop("write")
+        return self._contents(self._latest()).drop("folder")
 
     def read(self, **partitions: Collection[object]) -> DataFrame:
         """The columns of ``schema``, from the partitions named as for `in_partitions`."""
@@ -142,7 +143,7 @@ class Table:
                 kept = self._write(self.conform(self.baseline))
             written = self._write(rows)
             self._publish(before, kept + written)
-        return self._read_folders(written).drop("write")
+        return self._read_folders(written).drop("folder")
 
     def _columns(self) -> dict[str, str]:
         return dict(column.split(maxsplit=1) for column in self.schema.split(","))
@@ -157,23 +158,25 @@ class Table:
         return self._read_folders(published.folders)
 
     def _unwritten(self, rows: DataFrame) -> DataFrame:
-        return self.with_partitions(self.conform(rows)).withColumn("write", F.lit(""))
+        return self.with_partitions(self.conform(rows)).withColumn("folder", F.lit(""))
 
     def _read_folders(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return self._unwritten(self.spark.range(0)).where(F.lit(False))
         schema = self.schema + (", month date" if self.month_of else "")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        depth = 1 + len(self._levels())
+        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        return rows.withColumn("folder", F.substring_index(file, "/", depth)).drop("write")
 
     def _count_per_folder(self, rows: DataFrame, holding: Sequence[DataFrame]) -> dict[str, int]:
-        levels = ["write", *self._levels()]
-        counts = rows.groupBy(*levels).count()
+        counts = rows.groupBy("folder").count()
         if holding:
             matches = (rows.join(keys, keys.columns, "left_semi") for keys in holding)
-            held = union_all(some.select(*levels) for some in matches).distinct()
-            counts = counts.join(held, levels, "left_semi")
-        return {"/".join(f"{x}={row[x]}" for x in levels): row["count"] for row in counts.collect()}
+            held = union_all(some.select("folder") for some in matches).distinct()
+            counts = counts.join(held, "folder", "left_semi")
+        return {unquote(folder): count for folder, count in counts.collect()}
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the partition folders in it."""

@@ -10,9 +10,11 @@ import pytest
 from loadcurve import cli
 from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.named_day import day_reports
-from loadcurve.jobs.raw_archive import inventory
+from loadcurve.jobs.raw_archive import archive_captures, inventory
 from loadcurve.jobs.revisions import demand_history
 from loadcurve.jobs.supply import area_supply
+from loadcurve.sources.landing import read_landing
+from loadcurve.storage.store import Store
 from tests.samples import (
     csv_bytes,
     daily_grid,
@@ -108,6 +110,20 @@ def test_empty_and_misnamed_files_are_logged_and_stop_no_other(run, store, tmp_p
     assert quarantined == [("daily", b""), ("daily", b"kept"), ("monthly", b"")]
 
 
+def test_files_that_were_taken_before_are_not_read_again(spark, run, tmp_path, request):
+    land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
+    land(tmp_path, "monthly/misnamed.csv", bytes(200))
+    assert (run("daily", "--only-new"), run("archive")) == (0, 70)
+
+    land(tmp_path, "daily/3_7_20260502_20260503T010000_404.csv", b"not found")
+    # From here on, reading one of the earlier files would fail.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 100)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.binaryFile.maxLength"))
+    assert run("daily", "--only-new") == 75
+    files = (read_landing(spark, f"{tmp_path}/landing", feed) for feed in ("daily", "monthly"))
+    assert archive_captures(Store(spark, tmp_path / "store"), *files) == 1
+
+
 def test_one_day_or_file_can_be_loaded_with_an_exit_code_of_its_own(run, store, tmp_path):
     land(tmp_path, "daily/3_7_20260430_20260501T010000.csv", b"a new format")
     land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))

@@ -72,6 +72,13 @@ def test_rows_that_only_share_a_folder_with_the_selected_ones_are_carried_over(d
     assert demands(demand.read()) == [1, 2, 3, 40]
 
 
+def test_folders_with_null_or_escaped_names_can_be_rewritten(demand, table):
+    odd = [reading("2026-04-01", 4.0, source) for source in (None, "a b/c%20=é")]
+    demand.append(table("area_demand", [*odd, ROWS[0] | {"ts": None}]))
+    demand.rewrite(times_ten)
+    assert demands(demand.read()) == [10, 10, 20, 30, 40, 40]
+
+
 def test_a_table_keeps_the_buckets_that_it_was_first_written_with(spark, table, tmp_path):
     rows = table("area_demand", [reading("2026-04-01", 1.0, series_id=n) for n in range(20)])
     for buckets in (3, 7):
