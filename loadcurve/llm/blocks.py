@@ -183,6 +183,9 @@ class Blocks:
 
     table: DataFrame
     shards: Shards
+    # These are the blocks whose id leaves the remainder `part` when divided by `parts`.
+    part: int = 0
+    parts: int = 1
 
     @classmethod
     def write(cls, docs: DataFrame, workspace: Workspace, sizing: Sizing) -> Blocks:
@@ -204,6 +207,10 @@ class Blocks:
         shards = (table.agg(F.sum("bytes")).first()[0] or 0) // sizing.block_bytes
         return cls(table, Shards.at_least(max(shards, min(cores, sizing.max_fan)), sizing.max_fan))
 
+    def split(self, parts: int) -> list[Blocks]:
+        """Shares of the blocks. Visited one after the other, they need less shuffle space."""
+        return [Blocks(self.table, self.shards, part, parts) for part in range(parts)]
+
     def map(
         self, function: Callable[[Block], pa.Table], schema: str, replies: Sequence[DataFrame] = ()
     ) -> DataFrame:
@@ -220,8 +227,13 @@ class Blocks:
             answers = [_in_sender_order(parcels.filter(asked == index)) for index in questions]
             return function(Block.read(stored.to_pylist()[0], answers))
 
+        blocks = self._own(self.table, "block")
         if not replies:
-            return self.table.mapInArrow(apply, schema)
+            return blocks.mapInArrow(apply, schema)
         parcels = union_all(replies[i].withColumn("question", F.lit(i)) for i in questions)
-        blocks = self.table.toDF(*self.table.columns).groupBy("block")
-        return blocks.cogroup(parcels.groupBy("receiver")).applyInArrow(apply_with_replies, schema)
+        parcels = self._own(parcels, "receiver").groupBy("receiver")
+        return blocks.groupBy("block").cogroup(parcels).applyInArrow(apply_with_replies, schema)
+
+    def _own(self, rows: DataFrame, block: str) -> DataFrame:
+        # With new column identities, since the replies derive from the blocks themselves.
+        return rows.where(F.pmod(block, F.lit(self.parts)) == self.part).toDF(*rows.columns)

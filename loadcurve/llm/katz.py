@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import union_all
 from loadcurve.llm.arrays import Groups, find, hash_pairs
 from loadcurve.llm.blocks import PARCELS, Block, Blocks, Inbox, Shards, Sizing
 from loadcurve.llm.good_turing import UNIT, Discounts
@@ -273,9 +274,9 @@ class _Training:
             delivery.send_back(replies.selectExpr("receiver", "shard AS sender", "parcel")),
         )
 
-    def account(self, counted: Sequence[_Counted]) -> DataFrame:
+    def account(self, blocks: Blocks, counted: Sequence[_Counted]) -> DataFrame:
         """In one pass, each block's part of the backoff sums and the scores of its documents."""
-        shards, discounts = self.blocks.shards, [level.discounts for level in counted]
+        shards, discounts = blocks.shards, [level.discounts for level in counted]
 
         def visit(block: Block) -> pa.Table:
             tokens, known, slots, parts = _Tokens(block), [], [], []
@@ -298,7 +299,7 @@ class _Training:
             return pa.concat_tables(parts, promote_options="default")
 
         replies = [level.replies for level in counted]
-        return self.blocks.map(visit, f"{PARCELS}, length bigint, {_SCORES}", replies)
+        return blocks.map(visit, f"{PARCELS}, length bigint, {_SCORES}", replies)
 
     def backoff_sums(self, parts: DataFrame) -> DataFrame:
         def add_up(parcels: pa.Table) -> pa.Table:
@@ -335,7 +336,8 @@ def fit_katz(
             training = _Training(blocks, order, max_discounted, workspace, buckets)
             # The largest shuffle goes first, while the least is on disk.
             counted = [training.count(length) for length in range(order, 0, -1)][::-1]
-            accounts = settle(training.account(counted), for_sums)
+            halves = (training.account(half, counted) for half in blocks.split(2))
+            accounts = union_all(settle(half, for_sums) for half in halves)
 
         tables = [level.table for level in counted]
         for length in range(1, order):
