@@ -17,11 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.llm.batches import Columns, map_batches, map_texts
-from loadcurve.llm.tables import settle
 from loadcurve.llm.words import utf8
-from loadcurve.storage.scratch import Workspace
 
 UNDETERMINED = "und"
 
@@ -118,35 +115,39 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     }
 
 
+def _sample(docs: DataFrame, size: int) -> DataFrame:
+    """Of each language, at most ``size`` distinct texts: those with the smallest hashes."""
+    text = F.col("text").cast("string")
+    lot = F.shiftrightunsigned(F.xxhash64(text), 11) / 2**53
+    labelled = docs.select(F.col("lang").cast("string"), text, lot.alias("lot"))
+    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"column lang has more than {MAX_LANGUAGES} values")
+
+    # Only about twice the sample is shuffled, however common a language is.
+    cutoffs = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, 2 * size / count)))
+    drawn = labelled.where(F.col("lot") < cutoffs.cast("map<string, double>")[F.col("lang")])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    return drawn.distinct().withColumn("place", place).where(F.col("place") <= size)
+
+
 def fit_languages(
     docs: DataFrame, sample_texts: int = 500, dictionary_bytes: int = 64 * 2**10
 ) -> LanguageModel:
     """Learn the languages in column ``lang``, each from at most ``sample_texts`` distinct texts.
 
-    The sample is the texts with the smallest hashes, so repeated rows and the order of rows change
-    nothing. Rows with a null ``lang`` or without a letter teach nothing.
+    The sample is drawn by hash, so repeated rows and the order of rows change nothing. Rows with a
+    null ``lang`` or without a letter teach nothing.
     """
-    text = F.col("text").cast("string")
-    labelled = docs.select(F.col("lang").cast("string"), text, F.xxhash64(text).alias("hash"))
-    labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    per_language = Window.partitionBy("lang")
-
-    with Workspace(docs.sparkSession, "language-sample") as workspace:
-        place = F.row_number().over(per_language.orderBy("hash"))
-        chosen = labelled.select("lang", "hash").distinct().withColumn("place", place)
-        chosen = settle(chosen.where(F.col("place") <= sample_texts), workspace)
-        languages = chosen.where("place = 1").count()
-        if languages > MAX_LANGUAGES:
-            raise ValueError(f"column lang has {languages} values; the limit is {MAX_LANGUAGES}")
-        chosen = broadcast_if_small(chosen, languages * sample_texts)
-        sample = labelled.join(chosen, ["lang", "hash"], "left_semi").drop("hash").distinct()
-
-        words = map_batches(sample, _count_words, "lang string, word binary, texts bigint")
-        words = words.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
-        filled = F.sum(F.length("word") + 1).over(per_language.orderBy(F.desc("texts"), "word"))
-        words = words.withColumn("filled", filled).where(F.col("filled") < dictionary_bytes)
-        # The commonest words go last, where a reference to them is shortest.
-        words = words.toArrow().sort_by([("filled", "descending")])
+    sample = _sample(docs, sample_texts)
+    words = map_batches(sample, _count_words, "lang string, word binary, texts bigint")
+    words = words.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("texts"), "word")
+    words = words.withColumn("filled", F.sum(F.length("word") + 1).over(commonest_first))
+    # The commonest words go last, where a reference to them is shortest.
+    words = words.where(F.col("filled") < dictionary_bytes).toArrow()
+    words = words.sort_by([("filled", "descending")])
 
     lists = words.group_by("lang", use_threads=False).aggregate([("word", "list")]).to_pylist()
     contents = {row["lang"]: b" ".join([b"", *row["word_list"], b""]) for row in lists}
