@@ -29,6 +29,8 @@ from loadcurve.storage.scratch import Workspace
 _FEATURE_BITS = 18
 _BIAS = 2**_FEATURE_BITS
 _EXAMPLES_PER_SHARD = 2500
+# The shards' states are averaged in this many pieces, and only the mean is collected.
+_STATE_SLICES = 16
 
 
 def _byte_kind(byte: int) -> int:
@@ -149,14 +151,21 @@ def _epoch(
     def train(shard: pa.Table) -> pa.Table:
         own = start.value.copy()
         ftrl.learn(own, shard.sort_by("turn").to_batches())
-        return pa.table({"shard": shard["shard"][:1], "state": [own.tobytes()]})
+        slices = [part.tobytes() for part in np.array_split(own.ravel(), _STATE_SLICES)]
+        origin = [shard["shard"][0]] * _STATE_SLICES
+        return pa.table({"slice": range(_STATE_SLICES), "shard": origin, "state": slices})
+
+    def average(trained: pa.Table) -> pa.Table:
+        states = [np.frombuffer(one) for one in trained.sort_by("shard")["state"].to_pylist()]
+        return pa.table({"slice": trained["slice"][:1], "state": [np.mean(states, 0).tobytes()]})
 
     dealt = examples.withColumn("turn", F.xxhash64("doc_id", F.lit(seed)))
     dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards)))
     trained = dealt.repartition(4 * shards, "shard").groupBy("shard")
-    states = sorted(trained.applyInArrow(train, "shard bigint, state binary").collect())
+    trained = trained.applyInArrow(train, "slice bigint, shard bigint, state binary")
+    means = trained.groupBy("slice").applyInArrow(average, "slice bigint, state binary").collect()
     start.destroy()
-    return np.mean([np.frombuffer(row.state).reshape(state.shape) for row in states], axis=0)
+    return np.frombuffer(b"".join(row.state for row in sorted(means))).reshape(state.shape)
 
 
 def fit_quality(
