@@ -6,6 +6,7 @@ the retained bytes are the only thing left to parse again.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,9 +44,12 @@ def _archive_feed(store: Store, archive: Table, source: str, captures: DataFrame
     captures, misnamed = set_aside_misnamed(store, source, captures)
     labels = {"source": F.lit(source), "period": F.date_format(*_PERIODS[source])}
     captures = captures.withColumns(labels)
-    months = captures.select(month_start("captured_at")).distinct().collect()
-    stored = archive.read(source=[source], month=[month for (month,) in months])
-    with narrowed(store, captures, captures.join(stored, _KEY, "left_anti")) as new:
+    unseen = nullcontext(captures)
+    if archive.exists():
+        months = captures.select(month_start("captured_at")).distinct().collect()
+        stored = archive.read(source=[source], month=[month for (month,) in months])
+        unseen = narrowed(store, captures, captures.join(stored, _KEY, "left_anti"))
+    with unseen as new:
         archive.append(keep_first(new.where(F.col("content").isNotNull()), _KEY, ["capture_id"]))
     return misnamed
 

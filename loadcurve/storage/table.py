@@ -112,10 +112,12 @@ class Table:
         selected = F.lit(True) if where is None else where
         with self._writing:
             before = self._latest()
-            rows = self._contents(before)
-            found = self._count_per_folder(rows.where(selected), holding if before.number else ())
+            rows, found = self._contents(before), {}
             if before.number:
+                found = self._count_per_folder(rows.where(selected), holding)
                 rows = self._read_folders(found)
+            elif self.baseline is not None:
+                found = self._count_per_folder(rows.where(selected), ())
             changed = self.conform(change(self.conform(rows.where(selected))))
             written = self._write(changed.union(self.conform(rows.where(~is_true(selected)))))
             self._publish(before, [*set(before.folders).difference(found), *written])
