@@ -15,7 +15,7 @@ from loadcurve.storage.scratch import Workspace
 # A link leads from the larger node to the smaller.
 LINKS = "node bigint, parent bigint"
 
-_LINK_BATCH_BYTES = 16 * 2**20
+_LINK_BYTES = 16
 
 
 class Forest:
@@ -63,16 +63,19 @@ def _shortened(links: DataFrame) -> DataFrame:
     return raised.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 2**20) -> DataFrame:
     """For each node of `LINKS` but the smallest of its component, that smallest as ``parent``.
 
     The links never grow in number, and the passes grow with the logarithm of the longest path.
-    Each pass is written out, so a lost executor costs at most one.
+    Each pass is written out, so a lost executor costs at most one. ``links`` are read twice.
     """
+    # The more links a task sees together, the fewer passes it takes.
+    tasks = 1 + links.count() // links_per_task
     with Workspace(links.sparkSession, "components") as workspace:
         while True:
-            together = links.hint("rebalance", "parent")
-            links = settle(map_batches(together, _contract, LINKS, _LINK_BATCH_BYTES), workspace)
+            together = links.hint("rebalance", "parent").coalesce(tasks)
+            links = map_batches(together, _contract, LINKS, links_per_task * _LINK_BYTES)
+            links = settle(links, workspace)
             if _are_stars(links):
                 return settle(links)
             links = _shortened(links)

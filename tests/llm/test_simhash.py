@@ -40,7 +40,8 @@ def test_long_chains_and_large_stars_are_connected(spark, many_partitions):
     links = [*pairwise(chain), *pairwise(range(100)), *((9000, n) for n in range(5000, 5300))]
     rows = spark.createDataFrame([(max(link), min(link)) for link in links], LINKS)
     groups = [range(100), range(1000, 1200), [*range(5000, 5300), 9000]]
-    assert tally(connected_components(rows)) == {(n, g[0]): 1 for g in groups for n in g[1:]}
+    found = connected_components(rows, links_per_task=80)
+    assert tally(found) == {(node, group[0]): 1 for group in groups for node in group[1:]}
 
 
 def test_components_are_those_of_all_pairs(spark):
