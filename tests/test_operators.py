@@ -9,7 +9,7 @@ from loadcurve.operators import alignment, constraints, correlation, gaps, peaks
 from loadcurve.operators.precedence import current_readings, day_slice, publish_current_view
 from loadcurve.operators.registry import plants_by_prefix, plants_over_capacity
 from loadcurve.operators.writes import replace_days, replace_months
-from loadcurve.schemas import DEMAND_KEY
+from loadcurve.schemas import DEMAND_KEY, DEMAND_MEASURES
 from loadcurve.sources import daily
 from tests.samples import capture, csv_bytes, daily_grid, half_hours, reading, weather_hour
 from tests.support import at, on, values_of
@@ -109,7 +109,8 @@ def test_a_reload_removes_only_its_own_source_and_period(table, replace, left):
 
 def test_an_audit_counts_broken_and_repeated_rows(table):
     rows = [reading("2026-04-01", mw) for mw in (1.0, 2.0, -3.0)]
-    audit = constraints.audit_table(table("area_demand", rows), DEMAND_KEY, constraints.breaches())
+    stored = table("area_demand", rows)
+    audit = constraints.audit_table(stored, DEMAND_KEY, DEMAND_MEASURES, constraints.breaches())
     found = values_of(audit.where("breaches > 0"), "rule", "breaches")
     assert found == [("bad_demand", 1), ("repeated_key", 2)]
 
