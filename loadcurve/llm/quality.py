@@ -163,9 +163,11 @@ def _epoch(
     dealt = dealt.withColumn("shard", F.pmod("turn", F.lit(shards)))
     trained = dealt.repartition(4 * shards, "shard").groupBy("shard")
     trained = trained.applyInArrow(train, "slice bigint, shard bigint, state binary")
-    means = trained.groupBy("slice").applyInArrow(average, "slice bigint, state binary").collect()
+    means = trained.groupBy("slice").applyInArrow(average, "slice bigint, state binary")
+    with Workspace(examples.sparkSession, "quality-state") as workspace:
+        pieces = sorted(settle(means, workspace).collect())
     start.destroy()
-    return np.frombuffer(b"".join(row.state for row in sorted(means))).reshape(state.shape)
+    return np.frombuffer(b"".join(row.state for row in pieces)).reshape(state.shape)
 
 
 def fit_quality(
