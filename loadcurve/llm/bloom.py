@@ -42,66 +42,9 @@ def _index_bits(entries: int, max_bytes: int) -> int:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    words: Broadcast
+    """A finished filter, to be probed in tasks."""
 
-    @classmethod
-    def of(cls, hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
-        """A filter of all values in column ``hash``."""
-        bits = _index_bits(hashes.count(), max_bytes)
-        ones = (F.expr(f"shiftleft(1L, int(hash >> {4 * q} & 15) + {16 * q})") for q in _QUARTERS)
-        index = F.shiftrightunsigned("hash", 64 - bits)
-        return cls._gather(hashes, index, reduce(lambda a, b: a.bitwiseOR(b), ones), bits)
-
-    @classmethod
-    def of_repeated(cls, hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
-        """A filter of the values that occur more than once in column ``hash``.
-
-        Each batch fills two filters, of the bits set once and of those set again, and ships only
-        their words that are in use. These filters have room for all rows, and exist only as
-        segments on the executors. The second is nearly empty, and is folded to its final size.
-        """
-        wide = max(1, hashes.count().bit_length() - 1)
-        # Even a small filter is merged in 16 segments.
-        segment_bits = min(_SEGMENT_BITS, max(0, wide - 4))
-
-        def fill(batch: pa.RecordBatch) -> Columns:
-            values = batch["hash"].to_numpy().view(np.uint64)
-            bits = [values >> (64 - wide) << 6 | number for number in _bit_numbers(values)]
-            bits, times = np.unique(np.concatenate(bits), return_counts=True)
-            starts, ones = np.flatnonzero(changes(bits >> 6)), np.uint64(1) << (bits & 63)
-            once, again = (np.bitwise_or.reduceat(x, starts) for x in (ones, ones * (times > 1)))
-            index = bits[starts] >> 6
-            cuts = np.flatnonzero(changes(index >> segment_bits))
-            parcels = pack([index % 2**segment_bits, once, again], cuts)
-            return {"segment": index[cuts] >> segment_bits, "parcel": parcels}
-
-        def merge(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            seen, repeated = np.zeros((2, 2**segment_bits), np.uint64)
-            for batch in batches:
-                for parcel in batch["parcel"]:
-                    (index, once, again), _ = unpack([parcel.as_py()])
-                    repeated[index] |= again | seen[index] & once
-                    seen[index] |= once
-            # A word with an empty quarter holds chance collisions only.
-            index = np.flatnonzero(repeated.view(np.uint16).reshape(-1, 4).all(axis=1))
-            first = key[0].as_py() << segment_bits
-            yield pa.record_batch({"index": first + index, "word": repeated[index].view(np.int64)})
-
-        segments = map_batches(hashes.select("hash"), fill, "segment bigint, parcel binary")
-        with Workspace(hashes.sparkSession, "bloom") as workspace:
-            words = segments.groupBy("segment").applyInArrow(merge, "index bigint, word bigint")
-            words = settle(words, workspace)
-            narrow = min(wide, _index_bits(words.count(), max_bytes))
-            return cls._gather(words, F.shiftright("index", wide - narrow), F.col("word"), narrow)
-
-    @classmethod
-    def _gather(cls, rows: DataFrame, index: Column, word: Column, bits: int) -> BloomFilter:
-        used = rows.groupBy(index.alias("index")).agg(F.bit_or(word).alias("word")).toArrow()
-        words = np.zeros(2**bits, np.int64)
-        words[used["index"].to_numpy()] = used["word"].to_numpy()
-        return cls(rows.sparkSession.sparkContext.broadcast(words.view(np.uint64)))
+    words: Broadcast
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         hashes, words = hashes.view(np.uint64), self.words.value
@@ -110,3 +53,62 @@ class BloomFilter:
         ones = [np.uint64(1) << number for number in _bit_numbers(hashes[held])]
         held[held] = reduce(np.bitwise_or, ones) & ~words[held] == 0
         return held
+
+
+def _gather(rows: DataFrame, index: Column, word: Column, bits: int) -> BloomFilter:
+    used = rows.groupBy(index.alias("index")).agg(F.bit_or(word).alias("word")).toArrow()
+    words = np.zeros(2**bits, np.int64)
+    words[used["index"].to_numpy()] = used["word"].to_numpy()
+    return BloomFilter(rows.sparkSession.sparkContext.broadcast(words.view(np.uint64)))
+
+
+def filter_of(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+    """A filter of all values in column ``hash``."""
+    bits = _index_bits(hashes.count(), max_bytes)
+    ones = (F.expr(f"shiftleft(1L, int(hash >> {4 * q} & 15) + {16 * q})") for q in _QUARTERS)
+    index = F.shiftrightunsigned("hash", 64 - bits)
+    return _gather(hashes, index, reduce(lambda a, b: a.bitwiseOR(b), ones), bits)
+
+
+def filter_of_repeated(hashes: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+    """A filter of the values that occur more than once in column ``hash``.
+
+    Each batch fills two filters, of the bits set once and of those set again, and ships only
+    their words that are in use. These filters have room for all rows, and exist only as
+    segments on the executors. The second is nearly empty, and is folded to its final size.
+    """
+    wide = max(1, hashes.count().bit_length() - 1)
+    # Even a small filter is merged in 16 segments.
+    segment_bits = min(_SEGMENT_BITS, max(0, wide - 4))
+
+    def fill(batch: pa.RecordBatch) -> Columns:
+        values = batch["hash"].to_numpy().view(np.uint64)
+        bits = [values >> (64 - wide) << 6 | number for number in _bit_numbers(values)]
+        bits, times = np.unique(np.concatenate(bits), return_counts=True)
+        starts, ones = np.flatnonzero(changes(bits >> 6)), np.uint64(1) << (bits & 63)
+        once, again = (np.bitwise_or.reduceat(x, starts) for x in (ones, ones * (times > 1)))
+        index = bits[starts] >> 6
+        cuts = np.flatnonzero(changes(index >> segment_bits))
+        parcels = pack([index % 2**segment_bits, once, again], cuts)
+        return {"segment": index[cuts] >> segment_bits, "parcel": parcels}
+
+    def merge(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        seen, repeated = np.zeros((2, 2**segment_bits), np.uint64)
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                (index, once, again), _ = unpack([parcel.as_py()])
+                repeated[index] |= again | seen[index] & once
+                seen[index] |= once
+        # A word with an empty quarter holds chance collisions only.
+        index = np.flatnonzero(repeated.view(np.uint16).reshape(-1, 4).all(axis=1))
+        first = key[0].as_py() << segment_bits
+        yield pa.record_batch({"index": first + index, "word": repeated[index].view(np.int64)})
+
+    segments = map_batches(hashes.select("hash"), fill, "segment bigint, parcel binary")
+    with Workspace(hashes.sparkSession, "bloom") as workspace:
+        words = segments.groupBy("segment").applyInArrow(merge, "index bigint, word bigint")
+        words = settle(words, workspace)
+        narrow = min(wide, _index_bits(words.count(), max_bytes))
+        return _gather(words, F.shiftright("index", wide - narrow), F.col("word"), narrow)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.llm.arrays import hash_windows, ranges
 from loadcurve.llm.batches import Columns, as_lists, id_and_text, map_batches
-from loadcurve.llm.bloom import BloomFilter
+from loadcurve.llm.bloom import filter_of
 from loadcurve.llm.tables import document_key, settle, without
 from loadcurve.llm.words import ALPHANUMERIC, Words
 from loadcurve.storage.scratch import Workspace
@@ -95,7 +95,7 @@ class _Sieve:
     """Finds the shingles of documents that may be among ``hashes``."""
 
     def __init__(self, hashes: DataFrame, widths: list[int]) -> None:
-        self._filter = BloomFilter.of(hashes)
+        self._filter = filter_of(hashes)
         self._widths = widths
 
     def shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import keep_last, salted_join
 from loadcurve.llm.batches import text_or_empty
-from loadcurve.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from loadcurve.llm.bloom import MAX_FILTER_BYTES, filter_of_repeated
 from loadcurve.llm.tables import settle
 from loadcurve.storage.scratch import Workspace
 
@@ -27,7 +27,7 @@ def _digest() -> Column:
 
 def _may_repeat(hashes: DataFrame, of_row: Column, filter_bytes: int) -> Column:
     """Whether the hash ``of_row`` may occur more than once in ``hashes``."""
-    repeated = BloomFilter.of_repeated(hashes, filter_bytes)
+    repeated = filter_of_repeated(hashes, filter_bytes)
 
     @F.arrow_udf("boolean")
     def probe(values: pa.Array) -> pa.Array:

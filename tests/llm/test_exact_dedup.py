@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from loadcurve.llm.bloom import MAX_FILTER_BYTES, BloomFilter
+from loadcurve.llm.bloom import MAX_FILTER_BYTES, filter_of_repeated
 from loadcurve.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.corpus import CLASHING, as_frame, odd_documents, tally
 
@@ -43,7 +43,7 @@ def test_one_whole_row_of_each_text_stays(spark):
 
 def test_the_filter_holds_every_repeat_and_lets_nearly_all_other_rows_pass(spark):
     hashes = spark.range(110_000, numPartitions=4).selectExpr("xxhash64(id % 100000) AS hash")
-    held = BloomFilter.of_repeated(hashes).may_hold(np.array(hashes.toArrow()["hash"]))
+    held = filter_of_repeated(hashes).may_hold(np.array(hashes.toArrow()["hash"]))
     assert held[:10_000].all()
     assert held[10_000:100_000].mean() < 0.01
 
