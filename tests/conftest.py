@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # As on a cluster, workers cannot import the library from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # A zone with daylight saving, so that any reliance on the session's zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
         }
