@@ -27,13 +27,15 @@ from loadcurve.llm.tokens import Encoder
 SYSTEM, ASSISTANT = "system", "assistant"
 
 _WINDOWS = (
-    "conv_id bigint, first_turn bigint, context_turns int, n_tokens bigint, over_budget boolean, "
-    "text string, loss_spans array<struct<start: bigint, end: bigint>>"
+    "conv_id bigint, conv_turns bigint, first_turn bigint, context_turns int, n_tokens bigint, "
+    "over_budget boolean, text string, loss_spans array<struct<start: bigint, end: bigint>>"
 )
 _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint"
 )
+# A row is either a window that has yet to be read back, or a whole conversation's digest.
+_PARTLY_READ = f"{_WINDOWS}, digest struct<{_DIGESTS}>"
 _DIGESTS_AT_ONCE = 4096
 
 # What a turn is to the section that it is sent to, in the order in which they stand there.
@@ -73,15 +75,18 @@ class Budget:
 
 def _sent_to(turns: DataFrame, section: Column, part: int, turn: str = "turn") -> DataFrame:
     member = F.struct(F.lit(part).alias("part"), F.col(turn).alias("turn")).alias("member")
-    return turns.select("conversation", section.cast("bigint").alias("section"), member)
+    section = section.cast("bigint").alias("section")
+    return turns.select("conversation", "conv_turns", section, member)
 
 
 def _split_up(turns: DataFrame, budget: Budget) -> list[DataFrame]:
     """Deal long conversations into sections, and give each section the context that it needs."""
     ordered = numbered(turns, ["conversation", "turn"], "position")
-    starts = ordered.groupBy("conversation").agg(F.min("position").alias("start"))
+    starts = ordered.groupBy("conversation").agg(
+        F.min("position").alias("start"), F.count("*").alias("conv_turns")
+    )
     rows = salted_join(ordered, starts, ["conversation"], salt_by="position")
-    rows = settle(rows.selectExpr("conversation", "turn", "position - start AS index"))
+    rows = settle(rows.selectExpr("conversation", "conv_turns", "turn", "position - start AS index"))
     size = budget.section_turns
     section, place = F.expr(f"index div {size}"), F.col("index") % size
 
@@ -108,13 +113,19 @@ def _sections(conversations: DataFrame, budget: Budget) -> DataFrame:
     long_count = long_ones.count()
     long_ones = broadcast_if_small(long_ones, long_count)
 
-    sent = [_sent_to(turns.join(long_ones, "conversation", "left_anti"), F.lit(0), _OWN)]
+    short = turns.join(long_ones, "conversation", "left_anti")
+    sent = [_sent_to(short.withColumn("conv_turns", F.lit(None).cast("bigint")), F.lit(0), _OWN)]
     if long_count:
         sent += _split_up(turns.join(long_ones, "conversation", "left_semi"), budget)
     members = F.sort_array(F.collect_list("member")).alias("members")
-    sections = union_all(sent).groupBy("conversation.conv_id", "section").agg(members)
+    sections = union_all(sent).groupBy("conversation.conv_id", "conv_turns", "section").agg(members)
     return sections.selectExpr(
-        "conv_id", "section", "members.part", "members.turn.role", "members.turn.text"
+        "conv_id",
+        "coalesce(conv_turns, size(members)) AS conv_turns",
+        "section",
+        "members.part",
+        "members.turn.role",
+        "members.turn.text",
     )
 
 
@@ -137,6 +148,7 @@ def _windows(section: dict, turns: list[str], sizes: list[int], budget: Budget)
         n_tokens = sum(sizes[index] for index in shown)
         yield (
             section["conv_id"],
+            section["conv_turns"],
             section["section"] * budget.section_turns + new.start - first_own,
             len(shown) - len(new),
             n_tokens,
@@ -156,9 +168,10 @@ def format_conversations(
     is cut or dropped: one that does not fit beside the system turn gets a window to itself, which
     is marked ``over_budget``.
 
-    Returns per window ``conv_id``, ``first_turn`` (its first new turn, from 0), ``context_turns``
-    (the repeated turns before that), ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans``
-    (ranges of code points in ``text``, without their end).
+    Returns per window ``conv_id``, ``conv_turns`` (the turns of the whole conversation),
+    ``first_turn`` (its first new turn, from 0), ``context_turns`` (the repeated turns before that),
+    ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans`` (ranges of code points in ``text``,
+    without their end). Other columns are ignored, and no turns give no windows.
     """
     if not 0 <= budget.history_turns < budget.section_turns:
         raise ValueError("the history must be shorter than a section")
@@ -197,21 +210,51 @@ def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
     return {"conv_id": conv_id, **counts, **hashes}
 
 
+def _read_whole_ones(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The digests of the conversations that are all in ``batch``, and the windows of the others."""
+    rows = batch.sort_by([("conv_id", "ascending"), ("first_turn", "ascending")]).to_pylist()
+    for conv_id, group in groupby(rows, itemgetter("conv_id")):
+        windows = list(group)
+        digest = _digest(conv_id, windows)
+        distinct = len({window["first_turn"] for window in windows}) == len(windows)
+        if distinct and digest["n_turns"] == windows[0]["conv_turns"]:
+            yield {"conv_id": conv_id, "digest": digest}
+        else:
+            yield from windows
+
+
+def _read_the_rest(rows: Iterable[dict]) -> Iterator[dict]:
+    """The digests of sorted `_PARTLY_READ` rows."""
+    for (conv_id, digest), group in groupby(rows, itemgetter("conv_id", "digest")):
+        if digest is None:
+            yield _digest(conv_id, group)
+        else:
+            yield from (row["digest"] for row in group)
+
+
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, to prove that nothing was lost or doubled.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line end, text and line end per
     turn), ``loss_chars`` and ``loss_sha256`` (of all text under the loss mask, unescaped),
-    ``formatted_chars`` and ``n_windows``. SHA-256 cannot be computed in parts, so a conversation's
-    windows stream through one task, which holds only a batch of them at a time.
+    ``formatted_chars`` and ``n_windows``. A lost window changes the digests; a doubled one does
+    too, or gives its conversation a second row.
+
+    Windows may come in any order. A conversation whose windows lie together, as nearly all do after
+    formatting, is read where it is, and only its digest is shuffled. SHA-256 cannot be computed in
+    parts, so the windows of any other stream through one task, a batch at a time.
     """
-    schema = arrow_schema(_DIGESTS)
+    partial, final = arrow_schema(_PARTLY_READ), arrow_schema(_DIGESTS)
+
+    def before_shuffle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in resized(batches):
+            yield pa.RecordBatch.from_pylist(list(_read_whole_ones(batch)), partial)
 
-    def read_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in resized(batches) for row in batch.to_pylist())
-        digests = (_digest(*group) for group in groupby(rows, itemgetter("conv_id")))
+    def after_shuffle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests = _read_the_rest(row for batch in resized(batches) for row in batch.to_pylist())
         while some := list(islice(digests, _DIGESTS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, schema)
+            yield pa.RecordBatch.from_pylist(some, final)
 
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(read_back, _DIGESTS)
+    rows = windows.select(arrow_schema(_WINDOWS).names).mapInArrow(before_shuffle, _PARTLY_READ)
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return ordered.mapInArrow(after_shuffle, _DIGESTS)

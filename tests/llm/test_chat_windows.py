@@ -71,7 +71,7 @@ def test_windows_keep_the_budget_and_repeat_context_outside_the_loss(windows):
             context, new = shown[: row["context_turns"]], shown[row["context_turns"] :]
             system = turns[:1] if seen and turns[0][0] == "system" else []
             history = len(context) - len(system)
-            assert row["first_turn"] == seen
+            assert (row["first_turn"], row["conv_turns"]) == (seen, len(turns))
             assert context == system + turns[seen - history : seen]
             assert new == turns[seen : seen + len(new)]
             targets = [unescape(row["text"][s["start"] : s["end"]]) for s in row["loss_spans"]]
@@ -98,6 +98,20 @@ def test_the_audit_reads_back_every_turn_and_each_target_once(windows):
         assert audit.loss_sha256 == hashlib.sha256(targets.encode()).hexdigest()
 
 
+def test_the_audit_is_the_same_for_scattered_windows(windows):
+    scattered = windows.repartition(7).selectExpr("1 AS digest", "*")
+    assert set(audit_windows(scattered).collect()) == set(audit_windows(windows).collect())
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_the_audit_shows_lost_and_doubled_windows(windows, partitions):
+    one = windows.where("conv_id = 2")
+    sound = audit_windows(one).collect()
+    for faulty in (one.where("first_turn > 0"), one.union(one.where("first_turn = 0"))):
+        assert audit_windows(faulty.repartition(partitions)).collect() != sound
+    assert audit_windows(one.union(one)).collect() != sound
+
+
 def test_no_conversations(spark):
     windows = format_conversations(spark.createDataFrame([], TURNS), tokenizer_file(TOKENIZER))
     assert audit_windows(windows).collect() == []
