@@ -80,7 +80,8 @@ def _as_documents(lines: DataFrame) -> DataFrame:
 
 def read_day_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Everything that `export_day_documents` wrote."""
-    return _as_documents(spark.read.text(folder))
+    # A line has its own day, so the folders' names need not be parsed into columns.
+    return _as_documents(spark.read.text(folder, recursiveFileLookup=True))
 
 
 def find_day_document(spark: SparkSession, folder: str, series_id: int, day: dt.date) -> str | None:

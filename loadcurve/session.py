@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2000 partitions Spark averages the sizes of shuffle blocks, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A small write can touch hundreds of folders, which one task would create one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # A row of a capture table is a whole file, so the default 4096 could fill a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The reports share their first stages; the default cache is too small to keep them compiled.
@@ -23,8 +25,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width are left to the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("loadcurve").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("loadcurve").config(map=settings).getOrCreate()
+    # Spark lists a table with a task for each folder. One machine gains nothing beyond its cores.
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

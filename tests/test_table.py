@@ -44,6 +44,21 @@ def test_a_rewrite_leaves_other_partitions_and_earlier_readers_alone(demand):
     assert len(folders & set(demand.folders())) == 2
 
 
+def test_one_machine_lists_many_folders_with_a_task_for_each_core(spark, table, store):
+    days = [f"{year}-{month:02d}-01" for year in (2023, 2024, 2025) for month in range(1, 13)]
+    store.demand.replace(table("area_demand", [reading(day, 1.0) for day in days]))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    rows = store.demand.read()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert rows.count() == len(days)
+
+    tracker = context.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
+
+
 def test_files_are_sorted_so_that_scans_can_skip(spark, table, tmp_path):
     store = Store(spark, tmp_path, buckets=1)
     rows = [reading("2026-04-01", 1.0, series_id=series_id) for series_id in (3, 1, 2)]
