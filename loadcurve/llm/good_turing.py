@@ -50,6 +50,11 @@ class Discounts:
         by_all = sum(grams * units for grams, units in zip(histogram, given_up))
         return cls(total, sum(histogram), given_up, by_all)
 
+    @property
+    def unseen_kinds(self) -> float:
+        """How many unseen items there must be for none to be likelier than one seen once."""
+        return max(1.0, self.given_up_by_all / (UNIT - self.given_up[1]))
+
     def kept(self, counts: np.ndarray) -> np.ndarray:
         """The discounted counts, in units."""
         given_up = np.array(self.given_up, np.uint64)

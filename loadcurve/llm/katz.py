@@ -19,13 +19,14 @@ n-gram of the training texts, and is never collected, broadcast or shuffled.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import union_all
@@ -155,7 +156,7 @@ class KatzModel:
 
         Tokens are the words between ASCII white space, with A-Z lower-cased, and then an end
         token, which is all that a null or empty text has. Unknown words are one token to the
-        model, so read a score together with ``n_known``.
+        model, and often a likely one, so rank texts by `perplexity` and not by their score.
 
         Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``unigram_score``
         (log10 probability under add-one unigrams, as a yardstick) and ``score`` (log10
@@ -174,6 +175,16 @@ class KatzModel:
 
         return blocks.map(evaluate, _SCORES, [self._look_up(blocks, order) for order in orders])
 
+    def perplexity(self) -> Column:
+        """For the rows that `score` gives, the perplexity per token: the lower, the more fluent.
+
+        The probability of the unknown token is divided among so many words that none is likelier
+        than a word seen once. Under a model of no text, every perplexity is 1.
+        """
+        unknown = F.col("n_tokens") - F.col("n_known")
+        surprise = unknown * math.log10(self.discounts[0].unseen_kinds) - F.col("score")
+        return F.pow(10.0, surprise / F.col("n_tokens")).alias("perplexity")
+
     def _look_up(self, blocks: Blocks, order: int) -> DataFrame:
         """Tell each block the count and the backoff sums of its n-grams; 0 for unseen ones."""
         shards = self.shards

@@ -128,6 +128,7 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.training_tokens).cast("bigint").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
         "score",
+        model.perplexity(),
     )
 
 

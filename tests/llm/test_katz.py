@@ -102,6 +102,17 @@ def test_a_saved_model_gives_all_possible_texts_a_total_probability_of_one(spark
     assert plan.count("Exchange") == 4
 
 
+def test_perplexity_ranks_gibberish_below_prose_although_its_score_is_higher(spark):
+    rng = random.Random(3)
+    model, _ = fit_katz(as_frame(spark, enumerate(prose(rng, 80) for _ in range(200))), order=2)
+    texts = [prose(rng, 200), " ".join(f"xq{number}" for number in range(200)), "ka lo mi"]
+    scores = model.score(as_frame(spark, enumerate(texts))).select("*", model.perplexity())
+    fluent, gibberish, all_known = sorted(scores.collect())
+    assert gibberish.score > fluent.score
+    assert gibberish.perplexity > 10 * fluent.perplexity
+    assert all_known.perplexity == pytest.approx(10 ** (-all_known.score / 4))
+
+
 def test_discounts_follow_the_good_turing_estimate():
     discounts = Discounts.estimate(total=10_000, histogram=[0, 1000, 300, 100, 50])
     large = 3 * 100 / 1000
@@ -113,5 +124,6 @@ def test_discounts_follow_the_good_turing_estimate():
 def test_a_model_of_no_text_scores_everything_zero(spark):
     model, scores = fit_katz(as_frame(spark, []), order=2)
     assert scores.collect() == []
-    assert model.score(as_frame(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]
+    scores = model.score(as_frame(spark, [(1, "a b")]))
+    assert scores.select("*", model.perplexity()).collect() == [(1, 3, 0, 0.0, 0.0, 1.0)]
     assert model.score(as_frame(spark, [])).collect() == []
