@@ -45,6 +45,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
 
 
+def _spread_natively(docs: DataFrame) -> DataFrame:
+    """As `spread`, but in DataFrame operations alone, at the cost of a scan of no columns."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    in_use = docs.select(F.spark_partition_id()).distinct().count()
+    return docs.repartition(cores, "doc_id") if in_use < cores else docs
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's id leaves remainder ``fold``; never for a null id."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % folds
@@ -70,9 +77,10 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
 
+    docs = _spread_natively(read_corpus_table(spark, data_dir, "documents"))
     families = [TEMPLATES.index(template) for template in FAMILY_NAMES]
     base = F.filter("matches", lambda match: match["template"].isin(families))
-    return scan_licenses(read_documents(spark, data_dir)).select(
+    return scan_licenses(docs).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),

@@ -42,6 +42,11 @@ def test_query_equals_its_sql(spark, sample_dir, name):
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+def test_the_license_report_makes_no_rdd(spark, sample_dir, column, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("made an RDD")))
+    assert queries.license_scan(spark, sample_dir).count() == len(column("documents", "text"))
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, column):
     rows, lang = queries.language_id(spark, sample_dir).collect(), column("documents", "lang")
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
