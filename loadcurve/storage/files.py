@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path)
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,9 +32,13 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob such as ``month=*/part-*``."""
-        depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._child(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        if not (found := self._fs.globStatus(self._child(pattern))):
+            return []
+        # Fetched as one text, since a write can make tens of thousands of folders.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        paths = self._java_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        lines, depth = paths.mkString("\n").split("\n"), pattern.count("/") + 1
+        return sorted("/".join(line.split("/")[-depth:]) for line in lines)
 
     def last(self, pattern: str) -> str | None:
         """The last name in sort order that matches a glob, without fetching the others."""
