@@ -27,6 +27,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def full_path(self) -> str:
+        """The path with its file system and from its root, as every machine understands it."""
+        return self._fs.makeQualified(self._root).toString()
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
