@@ -1,9 +1,10 @@
 """Ready-made reports on the corpus in a data folder, each ``(spark, data_dir) -> DataFrame``.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``), ``benchmark.parquet``
-(``item_id``, ``text``) and ``labels.parquet`` (``doc_id``, ``quality``). Reports give digests in
-place of texts, so that runs are cheap to compare. Those that learn hold out a fixed share of the
-documents, and mark them, so that their accuracy can be measured.
+(``item_id``, ``text``), ``labels.parquet`` (``doc_id``, ``quality``) and ``pages.parquet``
+(``page_id``, ``url``, ``html``). Reports give digests in place of texts, so that runs are cheap to
+compare. Those that learn hold out a fixed share of the documents, and mark them, so that their
+accuracy can be measured.
 
 Where SQL can state a result, or some of its columns, a DuckDB statement stands beside the query as
 ``<NAME>_SQL``. DuckDB has to be given a function ``crc32`` for them.
@@ -24,10 +25,13 @@ from loadcurve.llm.language_id import LanguageModel, fit_languages
 from loadcurve.llm.license_scan import scan_licenses
 from loadcurve.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from loadcurve.llm.packing import cut_documents, place_pieces
+from loadcurve.llm.periodic_runs import collapse_runs
 from loadcurve.llm.quality import fit_quality
 from loadcurve.llm.simhash import find_near_copies
 from loadcurve.llm.substring_dedup import remove_repeats
 from loadcurve.llm.tokens import tokenizer_file
+from loadcurve.llm.warc import read_pages, write_pages
+from loadcurve.storage.scratch import Workspace
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -176,14 +180,46 @@ def packed_pieces(
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def _kept_words_digest() -> Column:
+    """The SHA-256 of the words in ``kept_text``, joined by single spaces."""
+    single_spaced = F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return F.sha2(F.trim(single_spaced), 256)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses with its repeated passages, and a digest of the rest."""
-    single_spaced = F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     return remove_repeats(read_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _kept_words_digest().alias("kept_sha256")
+    )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the longest, and digests of all and of the rest.
+
+    Of equally long runs the first is given, and then that with the shortest period.
+    """
+    longest = F.expr("array_min(transform(runs, run -> struct(-run.length, run))).run")
+    lines = F.expr(r"transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))")
+    return collapse_runs(docs).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        *(longest[name].alias(name) for name in ("start", "length", "period")),
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        _kept_words_digest().alias("collapsed_sha256"),
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, and list their records as read back.
+
+    Without ``out_dir`` the archives last as long as the application.
+    """
+    folder = out_dir or Workspace(spark, "warc").new_path()
+    write_pages(spread(read_corpus_table(spark, data_dir, "pages"), "page_id"), folder)
+    return read_pages(spark, folder).drop("url", "html")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and which of them stays."""
     return find_copies(read_corpus_table(spark, data_dir, "documents"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter, defaultdict
 
 import xxhash
@@ -69,3 +70,54 @@ def near_copies(documents):
         if doc_id is not None:
             names[roots[bits]] = min(doc_id, names.get(roots[bits], doc_id))
     return [(doc[0], bits, names.get(roots[bits])) for doc, bits in zip(documents, prints)]
+
+
+def periodic_runs(words, min_words=6, min_repeats=4):
+    """The runs as (start, length, period), and the words that stay."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for at in range(len(words) - period + 1):
+            if at + period == len(words) or words[at] != words[at + period]:
+                if at + period - start >= max(min_words, min_repeats * period):
+                    periods.setdefault((start, at + period - start), period)
+                start = at + 1
+    runs = tuple(sorted((*span, q) for span, q in periods.items()))
+    gone = {at for start, length, q in runs for at in range(start + q, start + length)}
+    kept = [word for at, word in enumerate(words) if at not in gone]
+    return tuple(sorted(runs, key=lambda run: run[::2])), kept
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(fields):
+    return sha256(*("-" if x is None else f"{len(str(x).encode())}:{x}" for x in fields))
+
+
+def merkle_tree(leaves, fan_out):
+    """The root, and each leaf's (left, right) siblings level by level."""
+    levels = [leaves]
+    while len(nodes := levels[-1]) > 1:
+        levels.append([sha256(*nodes[at : at + fan_out]) for at in range(0, len(nodes), fan_out)])
+
+    def siblings(at):
+        for nodes in levels[:-1]:
+            first = at - at % fan_out
+            yield tuple(nodes[first:at]), tuple(nodes[at + 1 : first + fan_out])
+            at //= fan_out
+
+    return levels[-1][0], [tuple(siblings(at)) for at in range(len(leaves))]
+
+
+def manifest(rows, fan_out=3):
+    """Per row of (doc_id, source, ...): its id, source, leaf, subroot, root and proof."""
+    trees = {}
+    for source in sorted({row[1] for row in rows}, key=lambda s: (s is not None, s)):
+        own = sorted((r[0] is not None, r[0], merkle_leaf(r)) for r in rows if r[1] == source)
+        trees[source] = own, *merkle_tree([leaf for *_, leaf in own], fan_out)
+    root, upper = merkle_tree([subroot for _, subroot, _ in trees.values()], fan_out)
+    for (source, (own, subroot, proofs)), above in zip(trees.items(), upper):
+        for (_, doc_id, leaf), proof in zip(own, proofs):
+            yield doc_id, source, leaf, subroot, root, proof + above
