@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,8 +18,6 @@ from loadcurve.llm.arrays import offsets_of
 # The arrays that describe a batch's words take some 30 times the bytes of its text.
 BATCH_BYTES = 2 * 2**20
 
-_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 Columns = Mapping[str, Any]
 
 
@@ -68,15 +66,6 @@ def resized(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Itera
         yield pa.concat_batches(held)
 
 
-def _limit_transfers(spark: SparkSession) -> None:
-    """Have Spark hand over small batches too, unless the session has chosen their size.
-
-    At the default of 64 MB, buffers on both sides take hundreds of megabytes outside the heap.
-    """
-    if spark.conf.get(_TRANSFER_BYTES, None) is None:
-        spark.conf.set(_TRANSFER_BYTES, 2 * BATCH_BYTES)
-
-
 def map_batches(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -84,7 +73,6 @@ def map_batches(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to every batch of ``rows``; it returns the columns of ``schema``."""
-    _limit_transfers(rows.sparkSession)
     result = arrow_schema(schema)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,9 +82,8 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], Any], kind: str) -> Column:
-    """A column of type ``kind`` for ``docs``; ``function`` gives a value per text of a batch."""
-    _limit_transfers(docs.sparkSession)
+def map_texts(function: Callable[[pa.Array], Any], kind: str) -> Column:
+    """A column of type ``kind``; ``function`` gives a value for each ``text`` of a batch."""
     result = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)

@@ -100,7 +100,7 @@ class LanguageModel:
             return [verdict(_words(data)) for data in utf8(texts)]
 
         kind = "struct<language: string, margin: double, rejected: boolean>"
-        return map_texts(docs, classify, kind)
+        return map_texts(classify, kind)
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:

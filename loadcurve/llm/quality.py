@@ -131,7 +131,7 @@ class QualityModel:
             weights, (row, feature, value) = shared.value, _Features.of(texts)
             return _sigmoid(weights[_BIAS] + np.bincount(row, weights[feature] * value, len(texts)))
 
-        return docs.select("doc_id", map_texts(docs, probability, "double").alias("score"))
+        return docs.select("doc_id", map_texts(probability, "double").alias("score"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -27,6 +27,7 @@ from loadcurve.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from loadcurve.llm.packing import cut_documents, place_pieces
 from loadcurve.llm.periodic_runs import collapse_runs
 from loadcurve.llm.quality import fit_quality
+from loadcurve.llm.settings import corpus_job
 from loadcurve.llm.simhash import find_near_copies
 from loadcurve.llm.substring_dedup import remove_repeats
 from loadcurve.llm.tokens import tokenizer_file
@@ -67,6 +68,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     return fit_languages(docs.where(~_held_out(3, 1)))
 
 
+@corpus_job
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language; ``score`` is its margin over the runner-up."""
     docs = read_documents(spark, data_dir)
@@ -75,6 +77,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", _held_out(3, 1), *renamed, "rejected")
 
 
+@corpus_job
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names. The ``base`` columns count `FAMILY_NAMES` alone."""
 
@@ -115,6 +118,7 @@ FROM texts LEFT JOIN places USING (doc_id) GROUP BY ALL
 """
 
 
+@corpus_job
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words are benchmark text, and from which items."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -128,6 +132,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus_job
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     docs, held_out = read_documents(spark, data_dir), _held_out(7, 2)
@@ -158,6 +163,7 @@ FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 """
 
 
+@corpus_job
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the group of near copies that it belongs to."""
     found = find_near_copies(read_documents(spark, data_dir))
@@ -173,6 +179,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return place_pieces(pieces, SEQUENCE_TOKENS)
 
 
+@corpus_job
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -186,6 +193,7 @@ def _kept_words_digest() -> Column:
     return F.sha2(F.trim(single_spaced), 256)
 
 
+@corpus_job
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses with its repeated passages, and a digest of the rest."""
     return remove_repeats(read_documents(spark, data_dir)).select(
@@ -210,6 +218,7 @@ def summarise_runs(docs: DataFrame) -> DataFrame:
     )
 
 
+@corpus_job
 def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and list their records as read back.
 
@@ -220,6 +229,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return read_pages(spark, folder).drop("url", "html")
 
 
+@corpus_job
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, and which of them stays."""
     return find_copies(read_corpus_table(spark, data_dir, "documents"))
@@ -233,6 +243,7 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 
+@corpus_job
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, learned from two thirds of the labels."""
     docs, held_out = read_documents(spark, data_dir), _held_out(3, 1)

@@ -40,14 +40,14 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > voters).view(np.int64).item()
 
 
-def fingerprint(docs: DataFrame, shingle_words: int = 3) -> Column:
+def fingerprint(shingle_words: int = 3) -> Column:
     """The 64 bits that are set in over half the XXH64 hashes of each text's shingles.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle
     is one; a null text or one without words has fingerprint 0.
     """
     return map_texts(
-        docs, lambda texts: [_fingerprint(data, shingle_words) for data in utf8(texts)], "bigint"
+        lambda texts: [_fingerprint(data, shingle_words) for data in utf8(texts)], "bigint"
     )
 
 
@@ -120,7 +120,7 @@ def link_fingerprints(prints: DataFrame, radius: int, bucket_limit: int = 256) -
 
 
 def _components(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    fingerprints = fingerprint(docs, shingle_words).alias("fingerprint")
+    fingerprints = fingerprint(shingle_words).alias("fingerprint")
     rows = settle(docs.select(document_key(), fingerprints))
     with Workspace(docs.sparkSession, "fingerprints") as workspace:
         prints = rows.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id"))

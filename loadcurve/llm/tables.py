@@ -14,8 +14,6 @@ from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.llm.batches import text_or_empty
 from loadcurve.storage.scratch import Workspace
 
-_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 # Spark refuses more buckets than this by default.
 MAX_BUCKETS = 100_000
 
@@ -31,24 +29,12 @@ _LARGE_ROW_OPTIONS = {
 _ROW_BITS = 33
 
 
-@contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Free each query's shuffle files as it ends, not at the next garbage collection."""
-    before = spark.conf.get(_REMOVE_SHUFFLE_FILES)
-    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
-
-
 def settle(rows: DataFrame, workspace: Workspace | None = None) -> DataFrame:
-    """Cut the lineage of ``rows`` by writing them to shared storage, and free their shuffles.
+    """Cut the lineage of ``rows`` by writing them to shared storage.
 
     The copy lasts as long as ``workspace`` or, without one, as long as the application.
     """
-    with _shuffles_removed(rows.sparkSession):
-        return (workspace or Workspace(rows.sparkSession, "corpus")).store(rows)
+    return (workspace or Workspace(rows.sparkSession, "corpus")).store(rows)
 
 
 @contextmanager
@@ -64,7 +50,7 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 def write_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Write large rows bucketed by ``key``. Grouping or joining the result by it moves none."""
     spark = rows.sparkSession
-    with _passing_table(spark) as name, _shuffles_removed(spark):
+    with _passing_table(spark) as name:
         writer = rows.write.bucketBy(buckets, key).options(path=path, **_LARGE_ROW_OPTIONS)
         writer.saveAsTable(name, "parquet")
         return spark.table(name)
