@@ -13,11 +13,13 @@ from loadcurve.functions.frames import spread
 from loadcurve.llm.decontamination import drop_contaminated
 from loadcurve.llm.exact_dedup import drop_copies
 from loadcurve.llm.queries import learn_languages, packing_layout, read_corpus_table
+from loadcurve.llm.settings import corpus_job
 from loadcurve.llm.simhash import drop_near_copies
 from loadcurve.llm.tables import settle
 from loadcurve.storage.scratch import Workspace
 
 
+@corpus_job
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages.
 
@@ -27,21 +29,25 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return learn_languages(docs).drop_rejected(spread(docs, "doc_id"))
 
 
+@corpus_job
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, null being empty: one with the largest id."""
     return drop_copies(docs)
 
 
+@corpus_job
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words are one group."""
     return drop_near_copies(docs)
 
 
+@corpus_job
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rows of whose words a twentieth or more is benchmark text. Empty texts stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@corpus_job
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences. A null or empty text is its end token alone."""
     return packing_layout(spread(docs, "doc_id"))
@@ -56,6 +62,7 @@ STAGES = [
 ]
 
 
+@corpus_job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply `STAGES` to the documents, each to the written and reread result of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
