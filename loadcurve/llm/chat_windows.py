@@ -3,6 +3,9 @@
 Prefix sums of the turns' tokens give the longest run of whole turns that fits. Every later window
 repeats the opening system turn and a little history as context. Only an assistant turn's first
 appearance is under the loss mask, so each is learned exactly once.
+
+A conversation of up to a few hundred turns is formatted in one piece. Of a longer one only the
+turns' sizes meet, to choose the same windows, and its turns are then grouped by window.
 """
 
 from __future__ import annotations
@@ -11,14 +14,14 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.frames import broadcast_if_small, salted_join, union_all
+from loadcurve.functions.frames import broadcast_if_small, salted_join
 from loadcurve.llm import chat_template
 from loadcurve.llm.batches import Columns, arrow_schema, map_batches, resized
 from loadcurve.llm.tables import numbered, settle
@@ -36,9 +39,11 @@ _DIGESTS = (
 )
 # A row is either a window that has yet to be read back, or a whole conversation's digest.
 _PARTLY_READ = f"{_WINDOWS}, digest struct<{_DIGESTS}>"
-_DIGESTS_AT_ONCE = 4096
+_SPANS = "conv_id bigint, pinned boolean, history bigint, section bigint, end bigint"
+_ROWS_AT_ONCE = 4096
 
-# What a turn is to the section that it is sent to, in the order in which they stand there.
+# A section is a group of turns that is formatted together, and is named after its first new turn.
+# What a turn is to the section that it is sent to, in the order in which they stand there:
 _OPENING, _HISTORY, _OWN = range(3)
 
 
@@ -49,13 +54,10 @@ class Budget:
     Attributes:
         tokens: Its most tokens, counted turn by turn with the template's marks.
         history_turns: The most turns that it repeats besides the system turn.
-        section_turns: A window also ends after each this many turns of a conversation. That lets
-            the sections of a very long one be formatted apart.
     """
 
     tokens: int = 2048
     history_turns: int = 2
-    section_turns: int = 256
 
     def spans(self, sizes: Sequence[int], pinned: int, start: int) -> Iterator[tuple[range, range]]:
         """The history and the new turns of each window over the turns from ``start`` on.
@@ -72,36 +74,84 @@ class Budget:
             yield range(first, start), range(start, end)
             start = end
 
+    def streamed_spans(self, chunks: Iterable[list[int]], pinned: int) -> Iterator[tuple]:
+        """As `spans`, for sizes that come in chunks: where history and new turns start, and end."""
+        sizes, start, forgotten = [], 0, 0
+        for chunk in chain(chunks, [[]]):
+            sizes += chunk
+            for history, new in self.spans(sizes, pinned, start):
+                # The last window waits for the next chunk, into which it may reach.
+                if new.stop < len(sizes) or not chunk:
+                    yield forgotten + history.start, forgotten + new.start, forgotten + new.stop
+                    start = new.stop
+            needless = max(0, start - self.history_turns - pinned)
+            del sizes[pinned : pinned + needless]
+            start, forgotten = start - needless, forgotten + needless
+
+
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
-def _sent_to(turns: DataFrame, section: Column, part: int, turn: str = "turn") -> DataFrame:
-    member = F.struct(F.lit(part).alias("part"), F.col(turn).alias("turn")).alias("member")
-    section = section.cast("bigint").alias("section")
-    return turns.select("conversation", "conv_turns", section, member)
 
+def _choose_spans(turns: DataFrame, encoder: Encoder, budget: Budget) -> DataFrame:
+    """The `_SPANS` of conversations whose turns have an ``index``.
+
+    Each window depends on the one before. So a conversation's sizes, four bytes a turn, stream
+    through one task, which holds only a chunk of them at a time.
+    """
+    schema = arrow_schema(_SPANS)
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        rendered = map(chat_template.render, batch["role"].to_pylist(), batch["text"].to_pylist())
+        _, sizes = encoder.encode(pa.array(rendered, pa.large_string()))
+        return dict(zip(batch.column_names, batch.columns), size=sizes)
+
+    def choose(chunks: Iterable[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(chunks, itemgetter("conv_id")):
+            first = next(own)
+            sizes = (chunk["sizes"] for chunk in chain([first], own))
+            for span in budget.streamed_spans(sizes, int(first["pinned"])):
+                yield dict(zip(schema.names, (conv_id, first["pinned"], *span)))
+
+    def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (chunk for batch in resized(batches) for chunk in batch.to_pylist())
+        return _in_batches(choose(chunks), schema)
+
+    is_pinned = f"index = 0 AND turn.role = '{SYSTEM}' AS pinned"
+    turns = turns.selectExpr("conversation.conv_id", "index", is_pinned, "turn.role", "turn.text")
+    sizes = map_batches(turns, measure, "conv_id bigint, index bigint, pinned boolean, size int")
+    chunks = sizes.groupBy("conv_id", F.expr(f"index div {_ROWS_AT_ONCE}").alias("chunk")).agg(
+        F.bool_or("pinned").alias("pinned"),
+        F.sort_array(F.collect_list(F.struct("index", "size")))["size"].alias("sizes"),
+    )
+    ordered = chunks.repartition("conv_id").sortWithinPartitions("conv_id", "chunk")
+    return ordered.mapInArrow(stream, _SPANS)
 
-def _split_up(turns: DataFrame, budget: Budget) -> list[DataFrame]:
-    """Deal long conversations into sections, and give each section the context that it needs."""
+
+def _split_up(turns: DataFrame, encoder: Encoder, budget: Budget) -> DataFrame:
+    """Send each turn of long conversations to every window that shows it, a section each."""
     ordered = numbered(turns, ["conversation", "turn"], "position")
     starts = ordered.groupBy("conversation").agg(
         F.min("position").alias("start"), F.count("*").alias("conv_turns")
     )
     rows = salted_join(ordered, starts, ["conversation"], salt_by="position")
     rows = settle(rows.selectExpr("conversation", "conv_turns", "turn", "position - start AS index"))
-    size = budget.section_turns
-    section, place = F.expr(f"index div {size}"), F.col("index") % size
 
-    openings = rows.where((F.col("index") == 0) & (F.col("turn.role") == SYSTEM))
-    openings = openings.select("conversation", F.col("turn").alias("opening"))
-    later_sections = rows.where((place == 0) & (section > 0)).drop("turn")
-    return [
-        _sent_to(later_sections.join(openings, "conversation"), section, _OPENING, "opening"),
-        _sent_to(rows.where(place >= size - budget.history_turns), section + 1, _HISTORY),
-        _sent_to(rows, section, _OWN),
-    ]
+    shown = "if(pinned AND section > 0, array(0L), array()) || sequence(history, end - 1)"
+    wanted = _choose_spans(rows, encoder, budget).selectExpr(
+        "struct(conv_id) AS conversation", "history", "section", f"explode({shown}) AS index"
+    )
+    part = f"if(index < history, {_OPENING}, if(index < section, {_HISTORY}, {_OWN})) AS part"
+    return wanted.join(rows, ["conversation", "index"]).selectExpr(
+        "conversation", "turn", "conv_turns", "section", part
+    )
 
 
-def _sections(conversations: DataFrame, budget: Budget) -> DataFrame:
-    """A row for each section of a conversation, with its ``members`` in order."""
+def _sections(
+    conversations: DataFrame, encoder: Encoder, budget: Budget, section_turns: int
+) -> DataFrame:
+    """A row for each section of a conversation, with its turns in order."""
     role, text = (F.coalesce(F.col(n).cast("string"), F.lit("")).alias(n) for n in ("role", "text"))
     turns = conversations.select(
         # Unlike a null, a struct that holds one equals itself in joins.
@@ -109,16 +159,17 @@ def _sections(conversations: DataFrame, budget: Budget) -> DataFrame:
         F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, text).alias("turn"),
     )
     sizes = turns.groupBy("conversation").count()
-    long_ones = settle(sizes.where(F.col("count") > budget.section_turns).drop("count"))
+    long_ones = settle(sizes.where(F.col("count") > section_turns).drop("count"))
     long_count = long_ones.count()
     long_ones = broadcast_if_small(long_ones, long_count)
 
     short = turns.join(long_ones, "conversation", "left_anti")
-    sent = [_sent_to(short.withColumn("conv_turns", F.lit(None).cast("bigint")), F.lit(0), _OWN)]
+    sent = short.selectExpr("*", "bigint(NULL) AS conv_turns", "0L AS section", f"{_OWN} AS part")
     if long_count:
-        sent += _split_up(turns.join(long_ones, "conversation", "left_semi"), budget)
-    members = F.sort_array(F.collect_list("member")).alias("members")
-    sections = union_all(sent).groupBy("conversation.conv_id", "conv_turns", "section").agg(members)
+        long = turns.join(long_ones, "conversation", "left_semi")
+        sent = sent.unionByName(_split_up(long, encoder, budget))
+    members = F.sort_array(F.collect_list(F.struct("part", "turn"))).alias("members")
+    sections = sent.groupBy("conversation.conv_id", "conv_turns", "section").agg(members)
     return sections.selectExpr(
         "conv_id",
         "coalesce(conv_turns, size(members)) AS conv_turns",
@@ -149,7 +200,7 @@ def _windows(section: dict, turns: list[str], sizes: list[int], budget: Budget)
         yield (
             section["conv_id"],
             section["conv_turns"],
-            section["section"] * budget.section_turns + new.start - first_own,
+            section["section"] + new.start - first_own,
             len(shown) - len(new),
             n_tokens,
             n_tokens > budget.tokens,
@@ -159,7 +210,10 @@ def _windows(section: dict, turns: list[str], sizes: list[int], budget: Budget)
 
 
 def format_conversations(
-    conversations: DataFrame, tokenizer_path: str, budget: Budget = Budget()
+    conversations: DataFrame,
+    tokenizer_path: str,
+    budget: Budget = Budget(),
+    section_turns: int = 256,
 ) -> DataFrame:
     """Format the turns (``conv_id``, ``turn``, ``role``, ``text``) of conversations as windows.
 
@@ -172,9 +226,9 @@ def format_conversations(
     ``first_turn`` (its first new turn, from 0), ``context_turns`` (the repeated turns before that),
     ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans`` (ranges of code points in ``text``,
     without their end). Other columns are ignored, and no turns give no windows.
+
+    Conversations of over ``section_turns`` turns are never held in one piece; that changes no result.
     """
-    if not 0 <= budget.history_turns < budget.section_turns:
-        raise ValueError("the history must be shorter than a section")
     encoder = Encoder(conversations.sparkSession, tokenizer_path)
     names = arrow_schema(_WINDOWS).names
 
@@ -190,7 +244,8 @@ def format_conversations(
         ]
         return {name: [window[i] for window in windows] for i, name in enumerate(names)}
 
-    return map_batches(_sections(conversations, budget), format_batch, _WINDOWS)
+    sections = _sections(conversations, encoder, budget, section_turns)
+    return map_batches(sections, format_batch, _WINDOWS)
 
 
 def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
@@ -251,9 +306,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(_read_whole_ones(batch)), partial)
 
     def after_shuffle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = _read_the_rest(row for batch in resized(batches) for row in batch.to_pylist())
-        while some := list(islice(digests, _DIGESTS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, final)
+        rows = (row for batch in resized(batches) for row in batch.to_pylist())
+        return _in_batches(_read_the_rest(rows), final)
 
     rows = windows.select(arrow_schema(_WINDOWS).names).mapInArrow(before_shuffle, _PARTLY_READ)
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")

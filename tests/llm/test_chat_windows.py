@@ -11,12 +11,12 @@ from tokenizers import Tokenizer
 from loadcurve.llm.chat_template import CLOSE, OPEN, read_turns, render, unescape
 from loadcurve.llm.chat_windows import Budget, audit_windows, format_conversations
 from loadcurve.llm.tokens import tokenizer_file
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, tally
 from tests.support import grouped, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TOKENIZER = "byte_bpe_50k.json"
-BUDGET = Budget(tokens=120, history_turns=2, section_turns=16)
+BUDGET = Budget(tokens=120, history_turns=2)
 
 
 def sample_turns():
@@ -39,7 +39,7 @@ def in_order(conv_id):
 @pytest.fixture(scope="module")
 def windows(spark):
     turns = spark.createDataFrame(sample_turns(), TURNS).selectExpr("*", "1 section", "2 part")
-    return format_conversations(turns, tokenizer_file(TOKENIZER), BUDGET)
+    return format_conversations(turns, tokenizer_file(TOKENIZER), BUDGET, section_turns=16)
 
 
 def test_no_content_can_open_or_close_a_turn():
@@ -79,13 +79,37 @@ def test_windows_keep_the_budget_and_repeat_context_outside_the_loss(windows):
             assert row["n_tokens"] == len(tokenizer.encode(row["text"]).ids)
             assert row["over_budget"] == (row["n_tokens"] > BUDGET.tokens)
             assert not row["over_budget"] or (len(new), history) == (1, 0)
-            repeated.add((seen % BUDGET.section_turns == 0, history))
+            repeated.add((len(turns) > 16, history))
             seen += len(new)
         assert seen == len(turns)
     assert max(history for _, history in repeated) == BUDGET.history_turns
     assert (True, BUDGET.history_turns) in repeated
 
 
+@pytest.mark.parametrize("history_turns", [0, 2, 9])
+def test_spans_are_the_same_however_the_sizes_are_chunked(history_turns):
+    rng, budget = random.Random(history_turns), Budget(30, history_turns)
+    for _ in range(300):
+        sizes = rng.choices([1, 2, 5, 12, 40], k=rng.randint(1, 60))
+        pinned, step = rng.randrange(2), rng.randint(1, 20)
+        chunks = (sizes[at : at + step] for at in range(0, len(sizes), step))
+        whole = [(old.start, new.start, new.stop) for old, new in budget.spans(sizes, pinned, 0)]
+        assert list(budget.streamed_spans(chunks, pinned)) == whole
+
+
+def test_long_conversations_get_the_windows_of_a_single_pass(spark):
+    turns = spark.range(100_257).selectExpr(
+        "id div 100000 AS conv_id",
+        "id AS turn",
+        "if(id = 0, 'system', if(id % 2 = 1, 'user', 'assistant')) AS role",
+        "if(id < 100000, repeat('so ', int(id % 23)), '') AS text",
+    )
+    path, budget = tokenizer_file(TOKENIZER), Budget(tokens=4096)
+    split, whole = (tally(format_conversations(turns, path, budget, n)) for n in (256, 10**6))
+    assert split == whole
+    assert [row[:3] for row in split if row[0] == 1] == [(1, 257, 0)]
+
+
 def test_the_audit_reads_back_every_turn_and_each_target_once(windows):
     audits = {row.conv_id: row for row in audit_windows(windows).collect()}
     assert audits.keys() == {1, 2, 3, 4, 5, None}
