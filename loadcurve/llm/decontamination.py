@@ -7,7 +7,8 @@ containment, the one rarest shingle. Common phrases therefore never become join
 
 A candidate must have room for the window on both sides of the shared shingle, and is then compared
 word by word. Bloom filters keep the shingles that cannot match out of both shuffles, so the corpus
-is scanned twice but never moved, and the benchmark may be of any size.
+is scanned twice but never moved, and the benchmark may be of any size. A window is searched for once
+however many items have it, and the items are looked up only when a document's matches are merged.
 """
 
 from __future__ import annotations
@@ -16,22 +17,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
-from loadcurve.llm.arrays import hash_windows, ranges
+from loadcurve.llm.arrays import changes, hash_windows, ranges
 from loadcurve.llm.batches import Columns, as_lists, id_and_text, map_batches
 from loadcurve.llm.bloom import filter_of
 from loadcurve.llm.tables import document_key, settle, without
 from loadcurve.llm.words import ALPHANUMERIC, Words
-from loadcurve.storage.scratch import Workspace
 
-# A probe is a shingle at word `position`, with the words around it, `lead` of them before it.
+# A document has one row with its `n_words`, and one for each passage of `words` from word `base` on
+# that holds probes. A probe is a shingle at word `place` of its passage.
 _PROBED = (
-    "document struct<doc_id: bigint, text_hash: bigint>, n_words bigint, "
-    "probes array<struct<hash: bigint, position: bigint, lead: bigint, around: array<binary>>>"
+    "document struct<doc_id: bigint, text_hash: bigint>, n_words bigint, base bigint, "
+    "words array<binary>, probes array<struct<hash: bigint, place: int>>"
 )
+# The probes of a passage lie within this many words, so that no row grows with its text.
+_PASSAGE_WORDS = 128
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,10 @@ def _word_lists(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
 
 
 def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    """Every window: ``item_id``, ``words``, its shingles' ``width``, and their ``hashes``."""
+    """Every distinct window: its ``words``, and its shingles' ``width`` and ``hashes``.
+
+    ``item_ids`` are the items that have it, and ``item_set`` is a short name for that list.
+    """
 
     def cut(batch: pa.RecordBatch) -> Columns:
         words = _words(batch)
@@ -88,7 +94,9 @@ def _windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
     schema = "item_id string, words array<binary>, width int, hashes array<bigint>"
     # Each word is copied into every window that has it, hence the small batches.
-    return map_batches(items, cut, schema, batch_bytes=2**18).distinct()
+    windows = map_batches(items, cut, schema, batch_bytes=2**18).groupBy("words", "width", "hashes")
+    windows = windows.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return windows.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
 
 
 class _Sieve:
@@ -123,7 +131,7 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, rule: Overlap) -> Dat
     """For each window, the shingles (``hash``, ``offset``) of which any match must have one."""
     rated = shingles.join(frequencies, "hash", "left").fillna({"frequency": 0})
     by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "hash", "offset")))
-    windows = rated.groupBy("item_id", "words", "width").agg(by_rarity.alias("shingles"))
+    windows = rated.groupBy("item_set", "words", "width").agg(by_rarity.alias("shingles"))
     share = F.lit(rule.min_containment).cast("decimal(7, 6)")
     windows = windows.withColumn("needed", F.ceil(F.size("shingles") * share).cast("int"))
     prefix = F.slice("shingles", 1, F.size("shingles") - F.col("needed") + 1)
@@ -133,82 +141,86 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, rule: Overlap) -> Dat
 def _probed(docs: DataFrame, sieve: _Sieve, rule: Overlap) -> DataFrame:
     def probe(batch: pa.RecordBatch) -> Columns:
         words = _words(batch)
-        at, widths, hashes = sieve.shingles(words)
+        at, _, hashes = sieve.shingles(words)
         owner = np.searchsorted(words.bounds, at, "right") - 1
-        # A narrow shingle is a whole window, and needs no words around it.
-        reach = np.where(widths == rule.shingle, rule.window - widths, 0)
-        first = np.maximum(at - reach, words.bounds[owner])
-        last = np.minimum(at + widths + reach, words.bounds[owner + 1])
-        probes = pa.StructArray.from_arrays(
-            [hashes, at - words.bounds[owner], at - first, _word_lists(words, first, last - first)],
-            ["hash", "position", "lead", "around"],
-        )
-        return {
-            "document": batch["document"],
-            "n_words": words.counts(),
-            "probes": as_lists(probes, np.bincount(owner, minlength=batch.num_rows)),
+        apart = np.diff(at, prepend=0) > 2 * rule.window
+        opens = np.flatnonzero(changes(owner) | changes(at // _PASSAGE_WORDS) | apart)
+        owner, sizes = owner[opens], np.diff(opens, append=len(at))
+        first = np.maximum(at[opens] - rule.window, words.bounds[owner])
+        last = np.minimum(at[opens + sizes - 1] + rule.window, words.bounds[owner + 1])
+        places = (at - np.repeat(first, sizes)).astype(np.int32)
+        passages = {
+            "document": batch["document"].take(owner),
+            "base": first - words.bounds[owner],
+            "words": _word_lists(words, first, last - first),
+            "probes": as_lists(pa.StructArray.from_arrays([hashes, places], ["hash", "place"]), sizes),
         }
+        counts = {"document": batch["document"], "n_words": words.counts()}
+        rows = pa.concat_tables(map(pa.table, (counts, passages)), promote_options="default")
+        return dict(zip(rows.column_names, rows.columns))
 
-    rows = map_batches(id_and_text(docs).select(document_key(), "text"), probe, _PROBED)
-    return rows.withColumn("row", F.monotonically_increasing_id())
+    return map_batches(id_and_text(docs).select(document_key(), "text"), probe, _PROBED)
 
 
-def _matches(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The stretches ``start`` to ``end`` of each ``row`` that hold a window of ``item_id``."""
-    size, skipped = F.size("words"), (F.col("lead") - F.col("offset")).cast("int")
+def _matches(passages: DataFrame, prefixes: DataFrame, rule: Overlap) -> DataFrame:
+    """The stretches ``start`` to ``end`` of each ``document`` that hold a window of ``item_set``."""
+    lead = F.least("place", F.lit(max(0, rule.window - rule.shingle)))
+    probes = passages.select("*", F.inline("probes")).select(
+        "document",
+        "hash",
+        (F.col("base") + F.col("place")).alias("position"),
+        lead.alias("lead"),
+        F.slice("words", F.col("place") - lead + 1, lead + rule.window).alias("around"),
+    )
+    size, skipped = F.size("words"), F.col("lead") - F.col("offset")
     long_enough = size <= F.size("around")
     in_position = (skipped >= 0) & (skipped + size <= F.size("around"))
 
     def is_shared(index: Column) -> Column:
         return F.slice("around", skipped + index, "width") == F.slice("words", index, "width")
 
+    is_same = F.slice("around", skipped + 1, size) == F.col("words")
     shared = F.size(F.filter(F.sequence(F.lit(1), size - F.col("width") + 1), is_shared))
-    contained = F.when(long_enough & in_position, shared >= F.col("needed"))
+    contained = F.when(long_enough & in_position, is_same | (shared >= F.col("needed")))
     start = F.col("position") - F.col("offset")
-    span = F.struct(start.alias("start"), (start + size).alias("end")).alias("span")
-    return probes.join(prefixes, "hash").where(contained).select("row", "item_id", span)
-
-
-def _words_covered(spans: Column) -> Column:
-    """The size of the union of sorted ``spans``."""
-
-    def extend(done: Column, span: Column) -> Column:
-        end = F.greatest(done["end"], span["end"])
-        words = done["words"] + end - F.greatest(done["end"], span["start"])
-        return F.struct(words.alias("words"), end.alias("end"))
-
-    return F.aggregate(spans, F.expr("named_struct('words', 0L, 'end', 0L)"), extend)["words"]
+    matches = probes.join(prefixes, "hash").where(contained)
+    return matches.select("document", "item_set", start.alias("start"), (start + size).alias("end"))
+
+
+def _merged(matches: DataFrame) -> DataFrame:
+    """Per ``document``: the ``spans`` that its matches cover, their ``n_hit`` and ``item_sets``."""
+    in_order = Window.partitionBy("document").orderBy("start")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
+    rows = matches.withColumn("opening", opening)
+    rows = rows.withColumn("start", F.max("opening").over(in_order))
+    spans = rows.groupBy("document", "start").agg(
+        F.max("end").alias("end"), F.collect_set("item_set").alias("item_sets")
+    )
+    return spans.groupBy("document").agg(
+        F.sum(F.col("end") - F.col("start")).alias("n_hit"),
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_set("item_sets"))).alias("item_sets"),
+    )
 
 
-def _report(docs: DataFrame, benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    with Workspace(docs.sparkSession, "benchmark-windows") as workspace:
-        windows = settle(_windows(benchmark, rule), workspace)
-        widths = [row.width for row in windows.select("width").distinct().collect()]
-        shingles = windows.select("*", F.posexplode("hashes").alias("offset", "hash"))
-        frequencies = _frequencies(docs, _Sieve(shingles, widths))
-        prefixes = settle(_prefixes(shingles.drop("hashes"), frequencies, rule))
+def _search(docs: DataFrame, windows: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame]:
+    """The ``document`` and ``n_words`` of every row, and the `_merged` matches."""
+    widths = [row.width for row in windows.select("width").distinct().collect()]
+    shingles = windows.select("item_set", "words", "width", F.posexplode("hashes").alias("offset", "hash"))
+    frequencies = _frequencies(docs, _Sieve(shingles, widths))
+    prefixes = settle(_prefixes(shingles, frequencies, rule))
     rows = settle(_probed(docs, _Sieve(prefixes, widths), rule))
 
     # Words may be of any length, so each 64 bytes of one count as a row.
     size = F.expr("sum(aggregate(words, 0L, (rows, word) -> rows + 1 + length(word) div 64))")
     prefixes = broadcast_if_small(prefixes, prefixes.agg(size).first()[0] or 0)
-    hits = _matches(rows.select("row", F.inline("probes")), prefixes).groupBy("row")
-    hits = hits.agg(
-        F.sort_array(F.collect_set("span")).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    lists = {name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")}
-    report = rows.drop("probes").join(hits, "row", "left").withColumns(lists)
-    n_hit = F.col("n_hit")
-    contaminated = (n_hit > 0) & (100 * n_hit >= rule.min_percent * F.col("n_words"))
-    return report.select(
-        "document",
-        "document.doc_id",
-        "n_words",
-        _words_covered(F.col("spans")).alias("n_hit"),
-        "spans",
-        "item_ids",
-    ).withColumn("contaminated", contaminated)
+    counts = rows.where(F.isnotnull("n_words")).select("document", "n_words")
+    return counts, _merged(_matches(rows, prefixes, rule))
+
+
+def _is_contaminated(rule: Overlap) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rule.min_percent * F.col("n_words"))
 
 
 def find_contamination(
@@ -216,15 +228,28 @@ def find_contamination(
 ) -> DataFrame:
     """Search every row of ``docs`` for the items (``item_id``, ``text``) of ``benchmark``.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words in any match), ``spans`` (the matches, as
-    ranges of words from 0), ``item_ids`` (distinct sorted strings) and ``contaminated``. Null
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words in any match), ``spans`` (the unbroken ranges
+    of these words, from 0), ``item_ids`` (distinct sorted strings) and ``contaminated``. Null
     texts have no words, and match nothing. An item with a null id is searched for but not listed.
     """
-    return _report(docs, benchmark, rule).drop("document")
+    windows = settle(_windows(benchmark, rule))
+    counts, hits = _search(docs, windows, rule)
+    hits = settle(hits)
+    members = windows.dropDuplicates(["item_set"]).select("item_set", F.explode("item_ids").alias("id"))
+    items = hits.select("document", F.explode("item_sets").alias("item_set")).join(members, "item_set")
+    items = items.groupBy("document").agg(F.sort_array(F.collect_set("id")).alias("item_ids"))
+    report = counts.join(settle(hits.join(items, "document", "left")), "document", "left").select(
+        "document.doc_id",
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")),
+    )
+    return report.withColumn("contaminated", _is_contaminated(rule))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()
 ) -> DataFrame:
     """The rows of ``docs`` that `find_contamination` does not call contaminated."""
-    return without(docs, _report(docs, benchmark, rule).where("contaminated"))
+    counts, hits = _search(docs, settle(_windows(benchmark, rule)), rule)
+    return without(docs, hits.join(counts.distinct(), "document").where(_is_contaminated(rule)))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from loadcurve.llm import decontamination
 from loadcurve.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, as_frame, odd_documents, plain_words, prose, tally
@@ -50,6 +51,29 @@ def test_a_lower_containment_finds_a_changed_word_wherever_it_stands(spark):
     assert sorted(tally(found, "doc_id", "n_hit")) == [*((n, 10) for n in range(10)), (10, 0)]
 
 
+def test_five_megabytes_that_match_at_every_word(spark):
+    docs = as_frame(spark, [(1, "0 " * 2_500_000 + "x " + "0 " * 13)])
+    found = find_contamination(docs, spark.createDataFrame([(7, "0 " * 20)], ITEMS))
+    spans = ((0, 2_500_000), (2_500_001, 2_500_014))
+    assert tally(found) == {(1, 2_500_014, 2_500_013, spans, ("7",), True): 1}
+
+
+def test_a_window_that_many_items_share_is_verified_once(spark, monkeypatch):
+    preamble, verified = " ".join(f"w{number}" for number in range(40)), []
+    items = [(n, f"{preamble} question{n}") for n in range(300)]
+    documents = [(n, f"page{n} {preamble}") for n in range(300)]
+    merged = decontamination._merged
+
+    def spy(matches):
+        verified.append(matches.count())
+        return merged(matches)
+
+    monkeypatch.setattr(decontamination, "_merged", spy)
+    found = find_contamination(as_frame(spark, documents), spark.createDataFrame(items, ITEMS))
+    assert tally(found, *COLUMNS) == Counter(brute_force.contamination(documents, items))
+    assert verified == [300 * 28]
+
+
 @pytest.mark.parametrize(("documents", "items"), [([], [(1, "a")]), ([(1, "a")], [])])
 def test_empty_tables(spark, documents, items):
     found = find_contamination(as_frame(spark, documents), spark.createDataFrame(items, ITEMS))
