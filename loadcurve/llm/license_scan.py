@@ -3,8 +3,8 @@
 Every rolling word k-gram of a text is joined, by hash, to the positions that it has in the
 templates. A hit votes for the *diagonal* "position in the text minus position in the template",
 which is where the template would start. An added or dropped word moves later votes to a
-neighbouring diagonal, so neighbours are merged. A span with enough votes is then verified by its
-word edit distance to the template.
+neighbouring diagonal, so neighbours are merged into a band. In a band with enough votes, every span
+that could be a match is verified by its word edit distance to the template, and the closest wins.
 """
 
 from __future__ import annotations
@@ -103,26 +103,26 @@ def _diagonals(hits: DataFrame) -> DataFrame:
         start.alias("start"), F.slice("nearby", start - F.col("base") + 1, length).alias("words")
     )
     return hits.groupBy("document", "template", "max_edits", diagonal.alias("diagonal")).agg(
-        F.collect_set("place").alias("places"), F.first(excerpt).alias("excerpt")
+        F.sort_array(F.collect_set("place")).alias("places"), F.first(excerpt).alias("excerpt")
     )
 
 
 def _merged(diagonals: DataFrame) -> DataFrame:
-    """Give each diagonal the votes of the neighbours that a match could drift to."""
+    """Give each diagonal its ``band`` of neighbours that a match could drift to, and its votes."""
     line = Window.partitionBy("document", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(line)
     rows = diagonals.withColumn("apart", (gap > F.col("max_edits")).cast("int"))
     rows = rows.withColumn("band", F.coalesce(F.sum("apart").over(line), F.lit(0)))
-    strength = F.struct(F.size("places"), -F.col("diagonal"))
-    return rows.groupBy("document", "template", "band").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("votes"),
-        F.max_by("excerpt", strength).alias("excerpt"),
-        F.collect_list("diagonal").alias("diagonals"),
-    )
+    places = F.collect_set("places").over(Window.partitionBy("document", "template", "band"))
+    return rows.withColumn("votes", F.size(F.array_distinct(F.flatten(places)))).drop("max_edits")
+
 
+def _verified(diagonals: DataFrame, catalogue: _Catalogue) -> DataFrame:
+    """The closest span of each band.
 
-def _verified(bands: DataFrame, catalogue: _Catalogue) -> DataFrame:
-    """The closest span of each band that starts on one of its diagonals and ends on one."""
+    A match that votes for a diagonal starts and ends no further from it than it has edits. The
+    span that lies straight on the diagonal bounds the edits of any that is as close.
+    """
 
     def spelled(words: str) -> Column:
         def symbol(word: Column) -> Column:
@@ -131,7 +131,7 @@ def _verified(bands: DataFrame, catalogue: _Catalogue) -> DataFrame:
 
         return F.array_join(F.transform(words, symbol), "")
 
-    origin, size = F.col("excerpt.start"), F.col("size")
+    origin, size, diagonal = F.col("excerpt.start"), F.col("size"), F.col("diagonal")
 
     def span(from_diagonal: Column, to_diagonal: Column) -> Column:
         start = F.greatest(from_diagonal, origin)
@@ -139,15 +139,13 @@ def _verified(bands: DataFrame, catalogue: _Catalogue) -> DataFrame:
         edits = F.levenshtein(F.substring("found", start - origin + 1, end - start), "wanted")
         return F.struct(edits.alias("edits"), start.alias("start"), end.alias("end"))
 
-    rows = bands.join(catalogue.table, "template").where(F.col("votes") >= F.col("min_votes"))
-    rows = compute_once(
-        rows,
-        found=spelled("excerpt.words"),
-        wanted=spelled("wording"),
-        near=F.filter("diagonals", lambda one: F.abs(one - origin) <= 2 * F.col("max_edits")),
-    )
+    rows = diagonals.join(catalogue.table, "template").where(F.col("votes") >= F.col("min_votes"))
+    rows = compute_once(rows, found=spelled("excerpt.words"), wanted=spelled("wording"))
+    slack = F.least(span(diagonal, diagonal)["edits"], "max_edits")
+    rows = compute_once(rows, near=F.sequence(diagonal - slack, diagonal + slack))
     spans = F.transform("near", lambda one: F.transform("near", lambda other: span(one, other)))
-    rows = compute_once(rows, best=F.array_min(F.flatten(spans)))
+    bands = rows.groupBy("document", "template", "band", "label", "size", "max_edits")
+    bands = bands.agg(F.min(F.array_min(F.flatten(spans))).alias("best"))
     match = F.struct(
         F.col("best.start").cast("bigint").alias("start"),
         F.col("best.end").cast("bigint").alias("end"),
@@ -155,7 +153,7 @@ def _verified(bands: DataFrame, catalogue: _Catalogue) -> DataFrame:
         "label",
         (1 - F.col("best.edits") / size).alias("similarity"),
     )
-    return rows.where("best.edits <= max_edits").select("document", match.alias("match"))
+    return bands.where("best.edits <= max_edits").select("document", match.alias("match"))
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:

@@ -32,9 +32,44 @@ OTHER_NAMES = (
     Template("cc-by-nc", "CC BY-NC"),
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-sa", "CC BY-SA"),
+    Template("cc0", "CC0 1.0"),
+    Template("cc0", "CC0 License"),
+    Template("cc0", "under CC0"),
+    Template("cc0", "Creative Commons CC0"),
+    Template("cc0", "Creative Commons Zero"),
+    Template("bsd", "BSD License"),
+    Template("bsd", "BSD 2-Clause"),
+    Template("bsd", "BSD 3-Clause"),
     Template("all-rights-reserved", "All rights reserved"),
 )
 
+# The spelled-out Creative Commons restrictions, which a bare "cc-by" would hide.
+RESTRICTIONS = (
+    Template("cc-by-nc", "Attribution-NonCommercial"),
+    Template("cc-by-nc", "Attribution Non-Commercial"),
+    Template("cc-by-nd", "Attribution-NoDerivatives"),
+    Template("cc-by-nd", "Attribution-NoDerivs"),
+    Template("cc-by-nd", "Attribution No Derivatives"),
+    Template("cc-by-nd", "Attribution No Derivative Works"),
+    Template("cc-by-sa", "Attribution-ShareAlike"),
+    Template("cc-by-sa", "Attribution Share Alike"),
+    Template("cc-by-nc-nd", "CC BY-NC-ND"),
+    Template("cc-by-nc-nd", "NonCommercial-NoDerivatives"),
+    Template("cc-by-nc-nd", "NonCommercial-NoDerivs"),
+    Template("cc-by-nc-nd", "Non-Commercial No Derivatives"),
+    Template("cc-by-nc-nd", "Noncommercial No Derivative Works"),
+    Template("cc-by-nc-sa", "CC BY-NC-SA"),
+    Template("cc-by-nc-sa", "NonCommercial-ShareAlike"),
+    Template("cc-by-nc-sa", "Non-Commercial Share Alike"),
+    Template("cc-by-nc-sa", "Noncommercial Share Alike"),
+)
+
+# How SPDX identifiers start. Each gives its own name as the label.
+SPDX_TAGS = tuple(
+    Template(family.lower(), f"SPDX-License-Identifier: {family}")
+    for family in "AGPL Apache BSD CC0 EPL GFDL GPL ISC LGPL MIT MPL Unlicense".split()
+)
+
 # The opening sentences of standard licence notices, which are often reworded a little.
 NOTICES = (
     Template(
@@ -50,7 +85,7 @@ NOTICES = (
         0.75,
     ),
     Template(
-        "gnu",
+        "gpl",
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation",
         0.75,
@@ -77,4 +112,4 @@ NOTICES = (
     ),
 )
 
-TEMPLATES = FAMILY_NAMES + OTHER_NAMES + NOTICES
+TEMPLATES = FAMILY_NAMES + OTHER_NAMES + RESTRICTIONS + SPDX_TAGS + NOTICES

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -63,6 +64,50 @@ def test_a_notice_survives_a_few_edits_but_not_many(spark):
     }
 
 
+def closest_span(words, wording):
+    """The edits, start and end of the earliest, shortest span that is closest to ``wording``."""
+    row = [(0, end) for end in range(len(words) + 1)]
+    for done, wanted in enumerate(wording, 1):
+        above, row = row, [(done, 0)]
+        for at, word in enumerate(words):
+            steps = (above[at], word != wanted), (above[at + 1], 1), (row[at], 1)
+            row.append(min((edits + cost, start) for (edits, start), cost in steps))
+    return min((*best, end) for end, best in enumerate(row))
+
+
+def test_reworded_notices_are_those_of_a_plain_edit_distance_search(spark):
+    rng, documents, expected = random.Random(30), [], {}
+    for doc_id in range(1000):
+        wording = plain_words(NOTICES[doc_id % len(NOTICES)].text)
+        # A deliberately corrupted copy: each edit adds, drops or changes a word.
+        words, others = list(wording), [*wording, "other", "words"] + ["x"] * 20
+        for _ in range(rng.randint(0, len(wording) // 4 + 2)):
+            at, (dropped, added) = rng.randrange(len(words)), rng.choice([(0, 1), (1, 0), (1, 1)])
+            words[at : at + dropped] = rng.choices(others, k=added)
+        before, after = (rng.choices(others, k=rng.randrange(12)) for _ in range(2))
+        edits, *span = closest_span(before + words + after, wording)
+        documents.append((doc_id, " ".join(before + words + after)))
+        expected[doc_id] = [(*span, 1 - edits / len(wording))] * (4 * edits <= len(wording))
+    found = {
+        doc_id: [(m.start, m.end, m.similarity) for m in matches if m.template == doc_id % 6]
+        for doc_id, _, matches in scan_licenses(as_frame(spark, documents), NOTICES).collect()
+    }
+    assert found == expected
+
+
+def test_restrictions_and_tags_get_labels_of_their_own(spark):
+    cases = {
+        "Creative Commons Attribution-NonCommercial-NoDerivatives": "cc-by cc-by-nc cc-by-nc-nd",
+        "Attribution-ShareAlike 4.0": "cc-by-sa",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "BSD 3-Clause License": "bsd",
+        "CC0 1.0 Universal": "cc0",
+        NOTICES[2].text: "gpl",
+    }
+    rows = sorted(scan_licenses(as_frame(spark, enumerate(cases))).collect())
+    assert [" ".join(sorted({m.label for m in row.matches})) for row in rows] == [*cases.values()]
+
+
 def test_a_template_that_could_match_without_a_vote_is_refused(spark):
     with pytest.raises(ValueError, match="whole gram"):
         scan_licenses(as_frame(spark, []), [Template("vague", "a b c d", 0.5)])
