@@ -22,18 +22,13 @@ from loadcurve.llm.words import utf8
 
 UNDETERMINED = "und"
 
-# The model is broadcast, and holds a dictionary for each.
-MAX_LANGUAGES = 500
-
 _LEVEL = 5
 # In a longer piece, the text's own past would do the dictionary's work and hide the differences.
 _PIECE_BYTES = 4096
 # Without something to gain, Zstandard stores a short text as it is, whatever the dictionary.
 _PADDING = bytes(64)
-# Scripts without spaces make words of whole sentences, which are cut to this length.
+# Scripts without spaces make words of whole sentences, which are learned in parts of this length.
 _WORD_BYTES = 32
-# Dictionaries are cut to the size of the smallest so that none wins by size, but not below this.
-_LEAST_DICTIONARY_BYTES = 16 * 2**10
 
 _LETTER = regex.compile(r"\p{L}")
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -103,11 +98,15 @@ class LanguageModel:
         return map_texts(classify, kind)
 
 
+def _parts(word: bytes) -> list[bytes]:
+    return [word[start : start + _WORD_BYTES] for start in range(0, len(word), _WORD_BYTES)]
+
+
 def _count_words(batch: pa.RecordBatch) -> Columns:
     """In how many texts of each language each word occurs."""
     counts = Counter()
     for language, data in zip(batch["lang"].to_pylist(), utf8(batch["text"])):
-        counts.update({(language, word[:_WORD_BYTES]) for word in set(_words(data))})
+        counts.update({(language, part) for word in set(_words(data)) for part in _parts(word)})
     return {
         "lang": [language for language, _ in counts],
         "word": [word for _, word in counts],
@@ -115,15 +114,15 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _sample(docs: DataFrame, size: int) -> DataFrame:
+def _sample(docs: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Of each language, at most ``size`` distinct texts: those with the smallest hashes."""
     text = F.col("text").cast("string")
     lot = F.shiftrightunsigned(F.xxhash64(text), 11) / 2**53
     labelled = docs.select(F.col("lang").cast("string"), text, lot.alias("lot"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"column lang has more than {MAX_LANGUAGES} values")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
+    if len(counts) > max_languages:
+        raise ValueError(f"column lang has more values than max_languages, which is {max_languages}")
 
     # Only about twice the sample is shuffled, however common a language is.
     cutoffs = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, 2 * size / count)))
@@ -133,23 +132,29 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
 
 
 def fit_languages(
-    docs: DataFrame, sample_texts: int = 500, dictionary_bytes: int = 64 * 2**10
+    docs: DataFrame,
+    sample_texts: int = 500,
+    dictionary_bytes: int = 64 * 2**10,
+    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn the languages in column ``lang``, each from at most ``sample_texts`` distinct texts.
 
-    The sample is drawn by hash, so repeated rows and the order of rows change nothing. Rows with a
-    null ``lang`` or without a letter teach nothing.
+    The sample is drawn by hash, so repeated rows and the order of rows change nothing, and its
+    texts are read whole. Rows with a null ``lang`` or without a letter teach nothing. A language's
+    dictionary depends on its own texts alone.
+
+    The model is broadcast, and ``max_languages`` times ``dictionary_bytes`` bounds its size. More
+    languages raise `ValueError`; allow them here, with smaller dictionaries if need be.
     """
-    sample = _sample(docs, sample_texts)
+    sample = _sample(docs, sample_texts, max_languages)
     words = map_batches(sample, _count_words, "lang string, word binary, texts bigint")
     words = words.groupBy("lang", "word").agg(F.sum("texts").alias("texts"))
-    commonest_first = Window.partitionBy("lang").orderBy(F.desc("texts"), "word")
+    # Ties go by hash, or a dictionary would only have the rare words from the alphabet's start.
+    commonest_first = Window.partitionBy("lang").orderBy(F.desc("texts"), F.hash("word"), "word")
     words = words.withColumn("filled", F.sum(F.length("word") + 1).over(commonest_first))
     # The commonest words go last, where a reference to them is shortest.
     words = words.where(F.col("filled") < dictionary_bytes).toArrow()
     words = words.sort_by([("filled", "descending")])
 
     lists = words.group_by("lang", use_threads=False).aggregate([("word", "list")]).to_pylist()
-    contents = {row["lang"]: b" ".join([b"", *row["word_list"], b""]) for row in lists}
-    size = max(_LEAST_DICTIONARY_BYTES, min(map(len, contents.values()), default=0))
-    return LanguageModel({language: content[-size:] for language, content in contents.items()})
+    return LanguageModel({row["lang"]: b" ".join([b"", *row["word_list"], b""]) for row in lists})

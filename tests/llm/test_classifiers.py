@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+import zstandard
 
+from loadcurve.llm.arrays import hash_pairs, mix
 from loadcurve.llm.language_id import LanguageModel, fit_languages
 from loadcurve.llm.quality import Ftrl, fit_quality
+from loadcurve.llm.words import NON_SPACE, Words
 from tests.llm.corpus import CLASHING, as_frame, odd_documents, prose, tally
 
 LANGUAGES = {
@@ -70,6 +76,98 @@ def test_ties_and_models_of_one_or_no_language(spark, languages):
     assert languages.identify(as_frame(spark, [])).collect() == []
 
 
+def test_verdicts_are_those_of_plain_compression(spark):
+    rng, names = random.Random(15), [*LANGUAGES] * 8
+    training, texts = ([speak(rng, name, rng.randint(3, 80)) for name in names] for _ in range(2))
+    model, compressors = fit_languages(as_frame(spark, enumerate(training), lang=names)), {}
+    for name, content in model.dictionaries.items():
+        own = (text.encode() for text, language in zip(training, names) if language == name)
+        in_texts = Counter(word for text in own for word in set(text.split()))
+        assert [in_texts[word] for word in content.split()] == sorted(in_texts.values())
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            5, source_size=4096, dict_size=len(content), min_match=4
+        )
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        compressors[name] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+    for doc_id, *verdict in model.identify(as_frame(spark, enumerate(texts))).collect():
+        data = f" {texts[doc_id]} ".encode() + bytes(64)
+        best, second, _ = sorted((len(c.compress(data)), name) for name, c in compressors.items())
+        assert verdict == [best[1], 1 - best[0] / second[0], best[0] > 0.99 * second[0]]
+
+
+def test_languages_without_spaces_are_learned_from_whole_texts(spark):
+    rng, signs = random.Random(16), [chr(0x4E00 + number) for number in range(200)]
+    phrases = {name: ["".join(rng.choices(signs, k=3)) for _ in range(300)] for name in "ab"}
+    training, texts = (["".join(rng.choices(phrases[x], k=n)) for x in "ab"] for n in (1000, 40))
+    model = fit_languages(as_frame(spark, enumerate(training), lang=[*"ab"]))
+    assert all(len(content) > 9000 for content in model.dictionaries.values())
+    found = model.identify(as_frame(spark, enumerate(texts)))
+    assert sorted(tally(found, "doc_id", "language", "rejected")) == [(0, "a", 0), (1, "b", 0)]
+
+
+def test_a_stray_label_and_repeated_rows_change_no_other_dictionary(spark):
+    rng = random.Random(17)
+    documents = [*enumerate(prose(rng, 3000) for _ in range(5))]
+    alone = fit_languages(as_frame(spark, documents, lang=["ka"] * 5)).dictionaries["ka"]
+    docs = as_frame(spark, [*documents, *[documents[0]] * 9, (9, "stray")], lang=["ka"] * 14 + ["?"])
+    assert len(alone) > 2**14
+    assert fit_languages(docs).dictionaries == {"ka": alone, "?": b" stray "}
+    with pytest.raises(ValueError, match="max_languages"):
+        fit_languages(docs, max_languages=1)
+
+
+def plain_features(text):
+    """The hashed words, shapes and pairs of either, and the bias; only the hashing is borrowed."""
+
+    def shape(word, is_repeat):
+        kinds = re.sub(rb"[a-z\x80-\xff]", b"a", word[:1] + word[:2][-1:] + word[-1:])
+        kinds = re.sub(rb"[0-9]", b"0", re.sub(rb"[A-Z]", b"A", kinds))
+        return int.from_bytes([is_repeat, *kinds, min((len(word) - 1) // 4, 5)])
+
+    words = text.encode().split()
+    shapes = [shape(word, word == before) for before, word in zip([None, *words], words)]
+    streams = Words.of(pa.array([text]), NON_SPACE).hashes(), mix(np.array(shapes, np.uint64))
+    grams = [gram for one in streams for gram in (*one, *hash_pairs(one[:-1], one[1:]))]
+    counts = Counter(int(gram) >> 46 for gram in grams)
+    return {"bias": 1.0, **{key: math.sqrt(n / len(grams)) for key, n in counts.items()}}
+
+
+def test_quality_scores_are_those_of_plain_ftrl(spark):
+    rng, ftrl = random.Random(18), Ftrl()
+    texts = [prose(rng, n % 25) + "BUY 4 4 now! " * (n % 3) for n in range(60)]
+    labels = {n: float(n % 3 == 0) for n in range(40)} | {7: 0.5}
+    adjusted, squares = defaultdict(float), defaultdict(float)
+
+    def weight(key):
+        shrunk = math.copysign(max(abs(adjusted[key]) - ftrl.l1, 0), -adjusted[key])
+        return shrunk / ((ftrl.beta + math.sqrt(squares[key])) / ftrl.alpha + ftrl.l2)
+
+    def predict(features):
+        return 1 / (1 + math.exp(-sum(weight(key) * value for key, value in features.items())))
+
+    def turn(doc_id, epoch):
+        seed = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), 42)
+        return xxhash.xxh64_intdigest(epoch.to_bytes(4, "little"), seed) ^ 2**63
+
+    for *_, doc_id in sorted((epoch, turn(n, epoch), n) for epoch in range(2) for n in labels):
+        features = plain_features(texts[doc_id])
+        error = predict(features) - labels[doc_id]
+        for key, value in features.items():
+            grown = squares[key] + (error * value) ** 2
+            pull = (math.sqrt(grown) - math.sqrt(squares[key])) / ftrl.alpha
+            adjusted[key] += error * value - pull * weight(key)
+            squares[key] = grown
+
+    # Id 7 is labelled both ways, and id 8 has a second text, which sorts last.
+    marks = [*((n, int(label)) for n, label in labels.items()), (7, 1)]
+    docs = as_frame(spark, [*enumerate(texts), (8, "😀 never learned")])
+    model = fit_quality(docs, spark.createDataFrame(marks, LABELS), epochs=2)
+    scores = [row.score for row in sorted(model.score(as_frame(spark, enumerate(texts))).collect())]
+    assert scores == pytest.approx([predict(plain_features(text)) for text in texts])
+
+
 def test_one_update_follows_the_regularised_leader():
     ftrl, state = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=0.2), np.zeros((2, 2**18 + 1))
     ftrl.learn(state, [pa.record_batch({"text": ["", ""], "label": [1.0, 0.0]})])
