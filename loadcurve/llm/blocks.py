@@ -76,6 +76,8 @@ class Inbox:
 
         ``to_one`` is a last column, which is 0 for all but one of the blocks that sent the key.
         """
+        if any(len(values) != len(self.totals[0]) for values in to_all):
+            raise ValueError("answers are matched by position, so each key needs exactly one")
         single = np.zeros(len(self._groups.of_row), np.uint64)
         single[self._groups.first_row] = to_one
         records = [*(values[self._groups.of_row] for values in to_all), single]
@@ -84,10 +86,15 @@ class Inbox:
 
 @dataclass(frozen=True)
 class Shards:
-    """``fan ** hops`` equal ranges of the 64-bit keys, reached in ``hops`` shuffles."""
+    """``fan ** hops`` equal ranges of the 64-bit keys, reached in ``hops`` shuffles.
+
+    Shards that only answer from what they have stored can exist in several ``copies``, each with a
+    share of the senders. Copy ``c`` of shard or relay ``r`` has the number ``c * count + r``.
+    """
 
     fan: int
     hops: int
+    copies: int = 1
 
     @classmethod
     def at_least(cls, count: int, max_fan: int) -> Shards:
@@ -109,7 +116,8 @@ class Shards:
         key_range = (records[0] // np.uint64(self.width * relays_per_range)).view(np.int64)
         starts = np.flatnonzero(changes(key_range))
         receivers = key_range[starts] * relays_per_range + sender % relays_per_range
-        return _as_parcels(sender, receivers, pack(records, starts))
+        copy = sender // self.count % self.copies
+        return _as_parcels(sender, copy * self.count + receivers, pack(records, starts))
 
     def deliver(self, parcels: DataFrame, key_columns: int = 1) -> Delivery:
         """Take the parcels of blocks through the relays, if there are any, to the shards."""

@@ -13,7 +13,8 @@ count of the same tokens after ``h'``. Both are summed and stored as integers, s
 every distribution sum to 1 however the work was divided.
 
 The model is one table per order, bucketed by ranges of the n-grams' 64-bit hashes. It holds every
-n-gram of the training texts, and is never collected, broadcast or shuffled.
+n-gram of the training texts, and is never collected or broadcast. It is shuffled only to score a
+larger corpus than it was fitted to, for which each shard is copied so that no group grows.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -187,7 +188,11 @@ class KatzModel:
 
     def _look_up(self, blocks: Blocks, order: int) -> DataFrame:
         """Tell each block the count and the backoff sums of its n-grams; 0 for unseen ones."""
-        shards = self.shards
+        copies = math.ceil(blocks.shards.count / self.shards.count)
+        shards, table = replace(self.shards, copies=copies), self.tables[order - 1]
+        if copies > 1:
+            numbers = F.sequence("shard", F.lit(copies * shards.count - 1), F.lit(shards.count))
+            table = table.withColumn("shard", F.explode(numbers))
 
         def ask(block: Block) -> pa.Table:
             return shards.address(block.id, [_Tokens(block).grams(order)[0]])
@@ -201,13 +206,12 @@ class KatzModel:
             # The last column stays 0, and answers for the n-grams that are not found.
             values = np.zeros((3, len(hashes) + 1), np.uint64)
             values[0, :-1] = counts
-            values[1:, slots - _first_slot(shards, inbox.receiver)] = sums
+            values[1:, slots - _first_slot(shards, inbox.receiver % shards.count)] = sums
             return inbox.reply(values[:, find(hashes, inbox.totals[0])])
 
         delivery = shards.deliver(blocks.map(ask, PARCELS))
-        table = self.tables[order - 1].groupBy("shard")
-        replies = table.cogroup(delivery.arrived.groupBy("receiver")).applyInArrow(answer, PARCELS)
-        return delivery.send_back(replies)
+        asked = table.groupBy("shard").cogroup(delivery.arrived.groupBy("receiver"))
+        return delivery.send_back(asked.applyInArrow(answer, PARCELS))
 
     def save(self, path: str) -> None:
         """Keep the model in a new folder. Without this it lasts as long as the application."""

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from loadcurve.llm.blocks import Sizing
+from loadcurve.llm.blocks import Shards, Sizing
 from loadcurve.llm.good_turing import LEAST_DISCOUNT, UNIT, Discounts
 from loadcurve.llm.katz import KatzModel, fit_katz
 from tests.llm.corpus import as_frame, lower_ascii, odd_documents, prose, split_at_spaces, windows
@@ -86,6 +86,25 @@ def test_scores_are_those_of_the_textbook_recursion(spark, order, sizing):
     assert_same_rows(rows_of(scores), [textbook.row(*doc) for doc in others], 1e-6)
 
 
+@pytest.mark.parametrize("max_fan", [512, 2], ids=["direct", "through relays"])
+def test_no_group_grows_when_a_small_model_scores_more_text(spark, monkeypatch, max_fan):
+    rng, sizing, largest = random.Random(5), Sizing(block_bytes=2000, max_fan=max_fan), []
+    texts = [prose(rng, 80) for _ in range(600)]
+    model, _ = fit_katz(as_frame(spark, enumerate(texts[:20])), order=2, sizing=sizing)
+    deliver = Shards.deliver
+
+    def spy(shards, parcels):
+        largest.append(max(row["count"] for row in parcels.groupBy("receiver").count().collect()))
+        return deliver(shards, parcels)
+
+    monkeypatch.setattr(Shards, "deliver", spy)
+    model.score(as_frame(spark, enumerate(texts[:60])), sizing)
+    scores = model.score(as_frame(spark, enumerate(texts)), sizing)
+    assert largest[-1] < 3 * largest[0]
+    textbook = TextbookKatz(texts[:20], 2)
+    assert_same_rows(rows_of(scores), [textbook.row(*doc) for doc in enumerate(texts)], 1e-6)
+
+
 def test_a_saved_model_gives_all_possible_texts_a_total_probability_of_one(spark, tmp_path):
     training = [(0, ""), (1, "a"), (2, "a b"), (3, "b"), (4, "a b"), (5, "b a")] + [(6, "")] * 400
     fit_katz(as_frame(spark, training))[0].save(str(tmp_path / "model"))
