@@ -60,11 +60,15 @@ def find_copies(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFr
 
 
 def drop_copies(docs: DataFrame, filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
-    """Exactly one row of ``docs`` for each text; of rows that tie in id as well, any one."""
+    """Exactly one row of ``docs`` for each text.
+
+    Of rows that tie in id as well, that stays whose other columns, written as JSON, sort last.
+    """
     text_hash = F.xxhash64(text_or_empty())
     with Workspace(docs.sparkSession, "text-hashes") as workspace:
         hashes = settle(docs.select(text_hash.alias("hash")), workspace)
         may_repeat = _may_repeat(hashes, text_hash, filter_bytes)
     suspects = docs.where(may_repeat).select(F.struct("*").alias("row"), "doc_id", _digest())
-    survivors = keep_last(suspects, ["digest"], ["doc_id"]).select("row.*")
+    suspects = suspects.withColumn("others", F.to_json(F.col("row").dropFields("text")))
+    survivors = keep_last(suspects, ["digest"], ["doc_id", "others"]).select("row.*")
     return docs.where(~may_repeat).union(survivors)

@@ -51,3 +51,14 @@ def test_the_filter_holds_every_repeat_and_lets_nearly_all_other_rows_pass(spark
 def test_an_empty_corpus(spark):
     assert find_copies(as_frame(spark, [])).collect() == []
     assert drop_copies(as_frame(spark, [])).collect() == []
+
+
+def test_rows_that_tie_in_id_and_text_are_told_apart_by_their_other_columns(spark):
+    for sources in ("abc", "cab"):
+        docs = as_frame(spark, [(1, "same")] * 3, source=[*sources])
+        assert tally(drop_copies(docs), "source") == {("c",): 1}
+
+
+def test_the_sessions_settings_stay_as_they_are(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "set", lambda *setting: pytest.fail(f"set {setting}"))
+    assert drop_copies(as_frame(spark, [(1, "a"), (2, "a")])).count() == 1
