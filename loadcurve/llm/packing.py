@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
 from loadcurve.llm.arrays import offsets_of, ranges
-from loadcurve.llm.batches import Columns, id_and_text, map_batches
+from loadcurve.llm.batches import Columns, as_lists, id_and_text, map_batches
 from loadcurve.llm.tables import numbered, settle, spare_name
-from loadcurve.llm.tokens import Encoder
+from loadcurve.llm.tokens import Encoder, largest_id
 from loadcurve.storage.scratch import Workspace
 
-# Ids are kept as bytes: little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
+# Ids are kept as bytes: little-endian unsigned 32-bit integers or, if they allow, 16-bit ones.
+ID_TYPE, SHORT_ID_TYPE = np.dtype("<u4"), np.dtype("<u2")
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_SEQUENCES = (
+    "sequence_id bigint, n_tokens bigint, doc_ids array<bigint>, starts array<bigint>, "
+    "offsets array<bigint>, input_ids array<int>"
+)
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
     """Encode each row's text, add ``end_id``, and cut the ids after every ``capacity``.
 
     Returns per piece ``doc_id``, ``start`` (its document's ids before it), ``length``,
@@ -42,7 +48,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: i
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, sizes = encoder.encode(batch["text"])
-        ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype(ID_TYPE), sizes + 1
+        ids, sizes = np.insert(ids, np.cumsum(sizes), end_id).astype(id_type), sizes + 1
         pieces = -(-sizes // capacity)
         owner = np.repeat(np.arange(batch.num_rows), pieces)
         start = capacity * ranges(np.zeros_like(pieces), pieces)
@@ -149,17 +155,47 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     return ranked.join(runs, F.expr(belongs)).withColumns(place).drop(rank, run)
 
 
-def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """Join placed pieces into ``sequence_id``, ``n_tokens``, ``offsets`` and ``ids``.
+def assemble_sequences(
+    placed: DataFrame, capacity: int, pad_id: int = 0, id_type: np.dtype = ID_TYPE
+) -> DataFrame:
+    """Join placed pieces into ``sequence_id``, ``n_tokens``, three lists of them, and ``ids``.
 
-    ``offsets`` are where the pieces start, for masking attention between them. ``ids`` are padded
-    to ``capacity`` unless their number is a power of two, which can be batched as it is.
+    The lists have each piece's document (``doc_ids``), its place there (``starts``) and its place
+    here (``offsets``), by which attention between pieces can be masked. ``ids`` are padded to
+    ``capacity`` unless their number is a power of two, which can be batched as it is.
     """
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "ids")))
+    # A sequence's pieces lie far apart, so aggregating before the shuffle would only copy them.
+    grouped = placed.repartition("sequence_id").groupBy("sequence_id")
+    grouped = grouped.agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda left, right: F.concat(left, right))
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
-    pad = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    padded = F.call_function("rpad", ids, (size * ID_TYPE.itemsize).cast("int"), pad)
-    offsets = F.col("pieces.offset").alias("offsets")
-    return grouped.select("sequence_id", "n_tokens", offsets, padded.alias("ids"))
+    pad = F.lit(np.array(pad_id, id_type).tobytes())
+    padded = F.call_function("rpad", ids, (size * id_type.itemsize).cast("int"), pad)
+    lists = (F.col("pieces")[name].alias(f"{name}s") for name in ("doc_id", "start", "offset"))
+    return grouped.select("sequence_id", "n_tokens", *lists, padded.alias("ids"))
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int, pad_id: int = 0
+) -> DataFrame:
+    """Cut, place and assemble: the sequences to train on, their ids as the list ``input_ids``.
+
+    Every row is packed whole, a repeated one again, and a null or empty text as ``end_id`` alone.
+    Texts are encoded once, and only the pieces' lengths take part in the planning.
+    """
+    is_short = max(largest_id(tokenizer_path), end_id, pad_id) <= np.iinfo(SHORT_ID_TYPE).max
+    id_type = SHORT_ID_TYPE if is_short else ID_TYPE
+    pieces = cut_documents(docs, tokenizer_path, capacity, end_id, id_type)
+    pieces = settle(pieces.withColumn("piece", F.monotonically_increasing_id()))
+    layout = place_pieces(pieces.drop("ids"), capacity).select("piece", "sequence_id", "offset")
+    placed = pieces.join(broadcast_if_small(layout, pieces.count()), "piece")
+
+    def as_integers(batch: pa.RecordBatch) -> Columns:
+        ids = batch["ids"].to_pylist()
+        sizes = [len(one) // id_type.itemsize for one in ids]
+        input_ids = as_lists(np.frombuffer(b"".join(ids), id_type).astype(np.int32), sizes)
+        return dict(zip(batch.column_names, batch.columns), input_ids=input_ids)
+
+    sequences = assemble_sequences(placed, capacity, pad_id, id_type)
+    return map_batches(sequences, as_integers, _SEQUENCES)

@@ -24,7 +24,7 @@ from loadcurve.llm.katz import fit_katz
 from loadcurve.llm.language_id import LanguageModel, fit_languages
 from loadcurve.llm.license_scan import scan_licenses
 from loadcurve.llm.license_templates import FAMILY_NAMES, TEMPLATES
-from loadcurve.llm.packing import cut_documents, place_pieces
+from loadcurve.llm.packing import cut_documents, pack_documents, place_pieces
 from loadcurve.llm.periodic_runs import collapse_runs
 from loadcurve.llm.quality import fit_quality
 from loadcurve.llm.settings import corpus_job
@@ -170,21 +170,22 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded sequences of token ids that hold ``docs``; see `pack_documents`."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return place_pieces(pieces, SEQUENCE_TOKENS)
+    return pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 @corpus_job
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """The `packing_layout` of all documents."""
-    return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
+    """Where each piece of a document lies in the `training_sequences`, with its ids' checksum."""
+    docs, tokenizer = read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = cut_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    )
+    return place_pieces(pieces, SEQUENCE_TOKENS)
 
 
 def _kept_words_digest() -> Column:

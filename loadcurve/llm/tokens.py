@@ -6,6 +6,7 @@ anyway, and each worker process remembers the ids of a bounded number of the res
 
 from __future__ import annotations
 
+import json
 import os
 from itertools import chain
 
@@ -21,8 +22,17 @@ from loadcurve.llm.words import Words, matching_bytes, utf8
 _MEMORY_BYTES = 96 * 2**20
 _CHUNKS_AT_ONCE = 4096
 
-# Has every kind of cut, to try whether a tokenizer cuts there too.
-_TRIAL_TEXT = "It's one, Two.  Déjà vu;\n3 été!? 4.5 a.b,c:d  e \n\n f <|endoftext|> g. "
+# Normalisers that never look across a cut of `_chunks`, and pre-tokenizers that cut there too.
+_LOCAL_NORMALISERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,6 +40,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def largest_id(path: str) -> int:
+    return max(Tokenizer.from_file(path).get_vocab().values())
+
+
 def _chunks(texts: list[bytes]) -> Words:
     """Cut between a visible character and a space or line end, and between a letter and a stop."""
     data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
@@ -58,12 +72,22 @@ def _tokenize(tokenizer: Tokenizer, texts: list[bytes]) -> tuple[np.ndarray, np.
 
 
 def _cuts_alike(tokenizer: Tokenizer) -> bool:
-    """Whether encoding `_chunks` one by one gives the ids of the whole text."""
-    trial = [_TRIAL_TEXT.encode()]
-    whole, _ = _tokenize(tokenizer, trial)
-    in_chunks, _ = _tokenize(tokenizer, _chunks(trial).spelled(slice(None)))
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    return np.array_equal(whole, in_chunks) and len(_chunks(added)) == len(added)
+    """Whether its declared steps prove that `_chunks` give the ids of the whole text."""
+    declared = json.loads(tokenizer.to_str())
+
+    def steps(name: str, members: str) -> list[dict]:
+        return declared[name].get(members, [declared[name]]) if declared[name] else []
+
+    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [{}]
+    added, contextual = declared["added_tokens"], ("lstrip", "rstrip", "single_word", "normalized")
+    return (
+        all(step in _LOCAL_NORMALISERS for step in steps("normalizer", "normalizers"))
+        and any(known.items() <= splitter.items() for known in _WORD_SPLITTERS)
+        and all(step["type"] == "ByteLevel" for step in later)
+        and not declared["model"].get("dropout")
+        and not any(token[option] for token in added for option in contextual)
+        and all(set(token["content"]).isdisjoint(" \n.,;:!?") for token in added)
+    )
 
 
 class _Memory:
@@ -87,7 +111,8 @@ class _Memory:
 class Encoder:
     """Encodes as the tokenizer in a local file does without special tokens, limit or padding.
 
-    It is made where the job is planned, and used in tasks.
+    It is made where the job is planned, and used in tasks. A tokenizer of a kind that is not known
+    to cut between words is given whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

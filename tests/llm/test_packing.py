@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, normalizers
 
 from loadcurve.llm.packing import (
     ID_TYPE,
@@ -49,6 +49,14 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
     assert Encoder(spark, path).encode(pa.array(["one two"]))[0].tolist() == [1]
 
 
+def test_a_tokenizer_whose_normaliser_spans_words_gets_whole_texts(spark, tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), f"{tmp_path}/t.json"
+    tokenizer.normalizer = normalizers.Replace("kilo watt", "kW")
+    tokenizer.save(path)
+    ids, _ = Encoder(spark, path).encode(pa.array(["a kilo watt"]))
+    assert ids.tolist() == tokenizer.encode("a kW").ids
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_plan_is_as_tight_as_placing_pieces_one_by_one(seed):
     rng = random.Random(seed)

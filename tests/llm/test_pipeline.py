@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from loadcurve.llm.tables import settle
+from loadcurve.llm.tokens import tokenizer_file
 from tests.llm.corpus import as_frame, odd_documents, prose, tally
 
 
 def write_folder(spark, folder, documents, items):
-    langs = [None if doc_id == 2 else "ka" for doc_id, _ in documents]
+    # The gibberish has no label, or it would be learned as part of the language.
+    langs = [None if doc_id in (2, 10) else "ka" for doc_id, _ in documents]
     as_frame(spark, documents, lang=langs).write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
@@ -52,9 +56,21 @@ def test_each_stage_drops_its_own_cases_and_no_others(spark, folder):
     }
 
 
-def test_what_the_filters_keep_is_packed(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).where("start = 0")
-    assert tally(pieces, "doc_id") == {(-6,): 2, **{(n,): 1 for n in (1, 2, 21, 30, -4, -5, None)}}
+def test_what_the_filters_keep_reads_back_from_padded_sequences(spark, folder):
+    tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), Counter()
+    for doc_id, text in tally(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"):
+        if text and doc_id in (1, 2, 21, 30, -4, -5, -6, None):
+            ids = (*tokenizer.encode(text, add_special_tokens=False).ids, 1)
+            expected.update((doc_id, at, ids[at : at + 2048]) for at in range(0, len(ids), 2048))
+
+    found = Counter()
+    for row in corpus_pipeline.run(spark, folder).collect():
+        edges = [*row.offsets, row.n_tokens]
+        pieces = (tuple(row.input_ids[start:end]) for start, end in zip(edges, edges[1:]))
+        found.update(zip(row.doc_ids, row.starts, pieces))
+        padding = 0 if row.n_tokens.bit_count() == 1 else 2048 - row.n_tokens
+        assert row.input_ids[row.n_tokens :] == [0] * padding
+    assert found == expected
 
 
 def test_an_empty_corpus(spark, tmp_path):

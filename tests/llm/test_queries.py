@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections import Counter
@@ -11,12 +12,14 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loadcurve.llm import queries
 from loadcurve.llm.tokens import tokenizer_file
 from tests.llm import brute_force
 from tests.llm.corpus import tally
+from tests.llm.test_katz import TextbookKatz
 from tests.support import assert_same_rows, rows_of
 
 
@@ -61,6 +64,34 @@ def test_held_out_documents_get_their_quality(spark, sample_dir, column):
         assert fmean(row.predicted == label for row in tested) > 0.9
 
 
+@pytest.mark.parametrize("query", [queries.language_id, queries.quality_scores])
+def test_held_out_labels_change_no_prediction(spark, sample_dir, tmp_path, query):
+    for table, name, wrong in (("documents", "lang", "'xx'"), ("labels", "quality", "1 - quality")):
+        changed = F.expr(f"if(crc32(string(doc_id)) % 3 = 1, {wrong}, {name})")
+        rows = queries.read_corpus_table(spark, sample_dir, table).withColumn(name, changed)
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    assert tally(query(spark, str(tmp_path))) == tally(query(spark, sample_dir))
+
+
+def test_katz_scores_are_those_of_the_textbook(spark, sample_dir, column):
+    texts = column("documents", "text")
+    textbook = TextbookKatz([texts[n] for n in texts if zlib.crc32(b"%d" % n) % 7 != 2], order=3)
+    expected = {doc_id: textbook.row(doc_id, text)["score"] for doc_id, text in texts.items()}
+    scores = queries.katz_scores(spark, sample_dir).select("doc_id", "score")
+    assert dict(scores.collect()) == pytest.approx(expected)
+
+
+def test_archived_pages(spark, sample_dir):
+    pages, first, expected = pq.read_table(f"{sample_dir}/pages.parquet"), {}, Counter()
+    for page in pages.sort_by("page_id").to_pylist():
+        page_id, payload = page["page_id"], (page["html"] or "").encode()
+        original = first.setdefault(payload, page_id)
+        record = ("response", None) if original == page_id else ("revisit", original)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected[page_id, len(payload), digest, *record] += 1
+    assert tally(queries.archived_pages(spark, sample_dir)) == expected
+
+
 def test_benchmark_overlap(spark, sample_dir, column):
     items = zip(*pq.read_table(f"{sample_dir}/benchmark.parquet").to_pydict().values())
     expected = Counter(
