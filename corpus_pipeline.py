@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. The first four only drop rows, and keep every column as it is; the
-last returns the place of each piece of a document in the sequences. An empty table stays empty.
+last returns the sequences. Every stage reads texts of any length whole, ignores columns that it does
+not name, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcurve.functions.frames import spread
 from loadcurve.llm.decontamination import drop_contaminated
 from loadcurve.llm.exact_dedup import drop_copies
-from loadcurve.llm.queries import learn_languages, packing_layout, read_corpus_table
+from loadcurve.llm.queries import learn_languages, read_corpus_table, training_sequences
 from loadcurve.llm.settings import corpus_job
 from loadcurve.llm.simhash import drop_near_copies
 from loadcurve.llm.tables import settle
@@ -24,33 +25,46 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not clearly in one of the languages.
 
     The languages are learned from ``lang``. Rows where it is null are judged like any other, and
-    if no language can be learned, every row is rejected.
+    if no language can be learned, every row is rejected. A tie between two languages is a
+    rejection, and repeated rows all get the same verdict.
     """
     return learn_languages(docs).drop_rejected(spread(docs, "doc_id"))
 
 
 @corpus_job
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each text, null being empty: one with the largest id."""
+    """Keep one row of each text, null being empty: that with the largest id.
+
+    Of rows that tie in id too, the last by their other columns stays.
+    """
     return drop_copies(docs)
 
 
 @corpus_job
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Texts without words are one group."""
+    """Keep the smallest id of each group of near copies. Texts without words are one group.
+
+    Rows that share that id all stay.
+    """
     return drop_near_copies(docs)
 
 
 @corpus_job
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rows of whose words a twentieth or more is benchmark text. Empty texts stay."""
+    """Drop rows of whose words a twentieth or more is benchmark text. Null and empty texts stay.
+
+    Each row is judged by its own text, also where it is repeated or its id is null or shared.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 @corpus_job
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences. A null or empty text is its end token alone."""
-    return packing_layout(spread(docs, "doc_id"))
+    """Pack every row's tokens, a repeated row's again. A null or empty text is its end token alone.
+
+    A long text is cut into full sequences and a rest. Pieces of equal length are placed by id.
+    """
+    return training_sequences(spread(docs, "doc_id"))
 
 
 STAGES = [
@@ -64,10 +78,16 @@ STAGES = [
 
 @corpus_job
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply `STAGES` to the documents, each to the written and reread result of the one before."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *filters, last = (stage for _, stage in STAGES)
-    with Workspace(spark, "corpus-stages") as workspace:
-        for stage in filters:
-            docs = settle(stage(spark, docs, sf_dir), workspace)
-        return settle(last(spark, docs, sf_dir))
+    """Apply `STAGES` to the documents, each to the written and reread result of the one before.
+
+    A stage's result is removed as soon as the next one's is written.
+    """
+
+    def after(stages: int, workspace: Workspace | None) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        with Workspace(spark, f"before-{name}") as earlier:
+            return settle(stage(spark, after(stages - 1, earlier), sf_dir), workspace)
+
+    return after(len(STAGES), None)
