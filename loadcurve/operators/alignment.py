@@ -38,12 +38,12 @@ def unmatched_periods(readings: DataFrame, weather: DataFrame) -> DataFrame:
     return unmatched.select("series_id", "ts", "area_id")
 
 
-def with_temperature(rows: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add ``hour_of_day``, and the ``temperature_c`` at ``hour_ts`` or null, for aggregating.
+def with_weather(rows: DataFrame, weather: DataFrame, measure: str = "temperature_c") -> DataFrame:
+    """Add ``hour_of_day``, and the weather's ``measure`` at ``hour_ts`` or null, for aggregating.
 
     A join on the exact hour would scatter a series over all partitions, and leave partial
     aggregates nothing to combine. This one keeps together what a series has at one hour of day in
-    one ``month``, and looks each hour up among that month's 31 or fewer temperatures at that hour.
+    one ``month``, and looks each hour up among that month's 31 or fewer values at that hour.
     """
     key = ["area_id", "month", "hour_of_day"]
     months = (
@@ -51,11 +51,11 @@ def with_temperature(rows: DataFrame, weather: DataFrame) -> DataFrame:
         .where(F.col("ts") == F.col("hour_ts"))
         .withColumns({"month": month_start("ts"), "hour_of_day": F.hour("ts")})
         .groupBy(*key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("ts", "temperature_c"))).alias("by_time"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("ts", measure))).alias("by_time"))
     )
     keyed = rows.withColumn("hour_of_day", F.hour("hour_ts"))
     return salted_join(keyed, months, key, "series_id", "left", salts=2).select(
-        *keyed.columns, F.try_element_at("by_time", "hour_ts").alias("temperature_c")
+        *keyed.columns, F.try_element_at("by_time", "hour_ts").alias(measure)
     )
 
 
@@ -89,7 +89,7 @@ def resample_hourly(readings: DataFrame, *by: str) -> DataFrame:
 
 
 def _pairs(rows: DataFrame, weather: DataFrame) -> DataFrame:
-    return with_temperature(rows, weather).where(F.col("temperature_c").isNotNull())
+    return with_weather(rows, weather).where(F.col("temperature_c").isNotNull())
 
 
 def hourly_pairs(readings: DataFrame, weather: DataFrame) -> DataFrame:

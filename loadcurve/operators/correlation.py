@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import is_true
 from loadcurve.functions.stats import fair_coin_tail, round_half_away
-from loadcurve.operators.alignment import resample_hourly, with_hour, with_temperature
+from loadcurve.operators.alignment import resample_hourly, with_hour, with_weather
 from loadcurve.operators.precedence import SERIES_DAY
 
 HALF_HOURLY = "half_hourly"
@@ -67,7 +67,7 @@ def _moments(readings: DataFrame, weather: DataFrame, grains: Sequence[str], *by
         )
 
     return (
-        with_temperature(_demand_by_grain(readings, grains), weather)
+        with_weather(_demand_by_grain(readings, grains), weather)
         .groupBy("series_id", *by)
         .agg(F.array(*map(of_grain, grains)).alias("moments"))
         .select("series_id", *by, F.inline("moments"))

@@ -8,7 +8,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.models import forecast, heating_cooling, robust_slope, shape_clusters, wind_curve
+from loadcurve.models.weather_drivers import driver_effects
 from loadcurve.plans import defaults, inputs
+from loadcurve.plans.inputs import PAIRS_SQL
 
 
 def robust_temperature_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +24,37 @@ def wind_power_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind_curve.wind_power_curve(demand, weather)
 
 
+def weather_driver_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How humidity, wind, precipitation and snow move demand at a fixed hour and temperature."""
+    return driver_effects(inputs.readings(spark, data_dir), inputs.weather(spark, data_dir))
+
+
+WEATHER_DRIVER_EFFECTS_SQL = f"""WITH {PAIRS_SQL},
+drivers AS (
+    SELECT area_id, driver, value,
+           if(driver IN ('precipitation_mm', 'snowfall_cm'), ts - INTERVAL 1 HOUR, ts) AS hour_ts
+    FROM (UNPIVOT weather_hourly ON COLUMNS(* EXCLUDE (area_id, ts, temperature_c))
+          INTO NAME driver VALUE value)
+),
+centred AS (
+    SELECT series_id, driver, round(temperature_c - avg(temperature_c) OVER one_hour, 12) AS t,
+           value - avg(value) OVER one_hour AS x, demand_mw - avg(demand_mw) OVER one_hour AS y
+    FROM pairs JOIN drivers USING (area_id, hour_ts)
+    WINDOW one_hour AS (PARTITION BY series_id, driver, hour_of_day)
+),
+residuals AS (
+    SELECT series_id, driver,
+           x - t * coalesce(sum(t * x) OVER fit / nullif(sum(t * t) OVER fit, 0), 0) AS dx,
+           y - t * coalesce(sum(t * y) OVER fit / nullif(sum(t * t) OVER fit, 0), 0) AS dy
+    FROM centred WINDOW fit AS (PARTITION BY series_id, driver)
+)
+SELECT series_id, driver, count(*) AS n,
+       if(least(avg(dx * dx), avg(dy * dy)) >= 1e-6, corr(dx, dy), NULL) AS partial_r,
+       if(partial_r IS NOT NULL, sum(dx * dy) / sum(dx * dx), NULL) AS mw_per_unit
+FROM residuals GROUP BY series_id, driver
+"""
+
+
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All complete days grouped by curve shape, beside the group that the calendar gives them."""
     return shape_clusters.daily_shape_clusters(inputs.readings(spark, data_dir))
