@@ -45,27 +45,27 @@ def day_documents(readings: DataFrame) -> DataFrame:
     return days.select("series_id", "day", "row_count", F.to_json(document).alias("document"))
 
 
-def export_day_documents(demand: DataFrame, folder: str, series_per_shard: int = 4000) -> None:
+def export_day_documents(demand: DataFrame, folder: str, rows_per_shard: int = 100_000) -> None:
     """Write the `day_documents` of a demand table as UTF-8 lines, their columns tab-separated.
 
-    A document lies under ``month=<first day>/day=<day>/shard=<CRC-32 of series_id mod shards>``.
-    There are enough shards for about ``series_per_shard`` documents in each, so a look-up reads
-    some 10 MB however large the export is. ``_layout.json`` has their number.
+    A document lies under ``month=<first day>/shard=<CRC-32 of series_id mod shards>``. Each month
+    has enough shards for about ``rows_per_shard`` readings in one. So a look-up reads some 6 MB,
+    and the number of folders follows the export's size. ``_layout.json`` has the months' shards.
     """
-    series = demand.agg(F.approx_count_distinct("series_id")).first()[0]
-    shards = max(1, math.ceil(series / series_per_shard))
-    documents = day_documents(current_readings(demand))
-    shard = F.crc32(F.col("series_id").cast("string")) % shards
-    place = {"month": month_start("day"), "day": F.col("day"), "shard": shard}
+    sizes = demand.groupBy(month_start("ts").cast("string")).count().collect()
+    shards = json.dumps({month: math.ceil(rows / rows_per_shard) for month, rows in sizes})
+    documents, month = day_documents(current_readings(demand)), month_start("day")
+    shards_of_month = F.from_json(F.lit(shards), "map<string, int>")[month.cast("string")]
+    place = {"month": month, "shard": F.crc32(F.col("series_id").cast("string")) % shards_of_month}
     (
         documents.withColumns(place)
         .repartition(*place)
-        .sortWithinPartitions(*place, "series_id")
+        .sortWithinPartitions(*place, "series_id", "day")
         .select(*place, F.concat_ws("\t", *documents.columns))
         .write.partitionBy(*place)
         .text(folder)
     )
-    Folder(demand.sparkSession, folder).publish_text(_LAYOUT, json.dumps({"shards": shards}))
+    Folder(demand.sparkSession, folder).publish_text(_LAYOUT, shards)
 
 
 def _as_documents(lines: DataFrame) -> DataFrame:
@@ -86,13 +86,13 @@ def read_day_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_day_document(spark: SparkSession, folder: str, series_id: int, day: dt.date) -> str | None:
     """The exported document of one series and day, reading only the folder that can hold it."""
-    export = Folder(spark, folder)
-    shard = zlib.crc32(str(series_id).encode()) % json.loads(export.read_text(_LAYOUT))["shards"]
-    place = f"month={day.replace(day=1)}/day={day}/shard={shard}"
+    export, month = Folder(spark, folder), str(day.replace(day=1))
+    shards = json.loads(export.read_text(_LAYOUT)).get(month, 1)
+    place = f"month={month}/shard={zlib.crc32(str(series_id).encode()) % shards}"
     if not export.contains(place):
         return None
     lines = spark.read.text(f"{folder}/{place}")
-    found = _as_documents(lines.where(F.col("value").startswith(f"{series_id}\t"))).first()
+    found = _as_documents(lines.where(F.col("value").startswith(f"{series_id}\t{day}\t"))).first()
     return found.document if found else None
 
 
