@@ -16,17 +16,30 @@ from pyspark.sql import functions as F
 from loadcurve.config import Config, ConfigError, read_config
 from loadcurve.jobs import gap_alerts
 from loadcurve.jobs.backfill import backfill
+from loadcurve.jobs.captured_days import captured_days, register_days
 from loadcurve.jobs.commands import COMMANDS, Selection, configured_captures, open_store, run_loads
+from loadcurve.jobs.month_end import close_months
 from loadcurve.jobs.named_day import day_reports, load_day
-from loadcurve.jobs.raw_archive import archive_captures, reload_archive, restore_captures
+from loadcurve.jobs.raw_archive import (
+    archive_captures,
+    archive_landing,
+    reload_archive,
+    restore_captures,
+)
+from loadcurve.jobs.requests import REQUESTS, load_requests
 from loadcurve.jobs.revisions import rebuild_history
 from loadcurve.jobs.screening import set_aside_misnamed
-from loadcurve.jobs.supply import load_supply
+from loadcurve.jobs.supply import area_supply, load_supply
 from loadcurve.operators.archive import HALTED
+from loadcurve.operators.captures import rows_kept
+from loadcurve.operators.month_status import BACKLOG, PARTIAL
 from loadcurve.plans.catalog import all_queries, parse_parameters
-from loadcurve.schemas import DAILY, MONTHLY, SOURCES, TABLES
+from loadcurve.schemas import DAILY, MONTHLY, SOURCES, TABLES, WEATHER
 from loadcurve.session import build_session
 from loadcurve.sources.tables import read_table
+from loadcurve.storage.files import Folder
+from loadcurve.streaming.landing import follow_landing
+from loadcurve.streaming.readings import pairing_tables, summary_tables
 from loadcurve.verdicts import (
     EXIT_BAD_CONFIG,
     EXIT_FAILED,
@@ -50,6 +63,50 @@ def _series(spark: SparkSession, config: Config) -> DataFrame:
     return read_table(spark, _tables(config), "demand_series")
 
 
+def _present(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        result.write.parquet(options.save)
+    else:
+        result.show(truncate=False)
+
+
+def _follow(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    if not config.landing:
+        raise ConfigError("this command needs the setting 'landing'")
+    return follow_landing(open_store(spark, config), config.landing, options.feed, options.every)
+
+
+def _requested(config: Config, requests: DataFrame, options: argparse.Namespace) -> int:
+    outcomes = load_requests(open_store(requests.sparkSession, config), requests)
+    _present(outcomes, options)
+    return worst_exit_code(code for (code,) in outcomes.select("exit_code").distinct().collect())
+
+
+def _load_path(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    path = Folder(spark, options.path).full_path()
+    request = (options.feed, path, options.area, options.series, options.captured_at, None)
+    return _requested(config, spark.createDataFrame([request], REQUESTS), options)
+
+
+def _load_list(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    strictly = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return _requested(config, spark.read.csv(options.requests, REQUESTS, **strictly), options)
+
+
+def _files(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    store = open_store(spark, config)
+    _present(rows_kept(store.run_log.read(), store.demand.read(), store.weather.read()), options)
+    return EXIT_OK
+
+
+def _close(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
+    store = open_store(spark, config)
+    others = [area_supply(store), *summary_tables(store), *pairing_tables(store)]
+    months = close_months(store, options.as_of, others)
+    _present(months if options.save else months.where(months.status.isin(BACKLOG, PARTIAL)), options)
+    return EXIT_OK
+
+
 def _load(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     selection = Selection(options.only_new, options.file, under=options.under)
     return run_loads(spark, config, [options.command], selection).exit_code
@@ -71,7 +128,10 @@ def _demand_files(spark: SparkSession, config: Config, under: str = "") -> list[
 
 def _archive(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     store = open_store(spark, config)
-    misnamed = archive_captures(store, *_demand_files(spark, config, options.under))
+    if config.landing and not options.under:
+        misnamed = archive_landing(store, config.landing)
+    else:
+        misnamed = archive_captures(store, *_demand_files(spark, config, options.under))
     return EXIT_FAILED if misnamed else EXIT_OK
 
 
@@ -100,9 +160,9 @@ def _backfill(spark: SparkSession, config: Config, _: argparse.Namespace) -> int
 
 def _gaps(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     series, store = _series(spark, config), open_store(spark, config)
-    return gap_alerts.report_gaps(
-        store, series, store.demand_rows(), store.acks.read(), options.as_of
-    )
+    register_days(store)
+    captured, acks = captured_days(store), store.acks.read()
+    return gap_alerts.report_gaps(store, series, captured, acks, options.as_of)
 
 
 def _ack(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
@@ -110,7 +170,7 @@ def _ack(spark: SparkSession, config: Config, options: argparse.Namespace) -> in
     request_id = uuid.uuid4().int % 2**63
     row = (request_id, options.series_id, options.day, DAILY, dt.datetime.now(), options.note)
     request = spark.createDataFrame([row], TABLES["ack_requests"])
-    outcome = gap_alerts.acknowledge(store, request, series, store.demand_rows()).first().outcome
+    outcome = gap_alerts.acknowledge(store, request, series, captured_days(store)).first().outcome
     print(outcome)
     return EXIT_OK if outcome in ("accepted", "repeat") else EXIT_REFUSED
 
@@ -122,11 +182,7 @@ def _query(spark: SparkSession, config: Config, options: argparse.Namespace) ->
     except ValueError as error:
         raise ConfigError(str(error)) from error
     data_dir = open_store(spark, config).root if options.on_store else _tables(config)
-    result = query(spark, data_dir, **parameters)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(truncate=False)
+    _present(query(spark, data_dir, **parameters), options)
     return EXIT_OK
 
 
@@ -137,6 +193,27 @@ def _parser() -> argparse.ArgumentParser:
 
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--under", default="", help="look only in this subfolder of a feed")
+    saved = argparse.ArgumentParser(add_help=False)
+    saved.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
+
+    follow = commands.add_parser("follow", help="load what has landed since the last time")
+    follow.add_argument("--feed", choices=COMMANDS, help="follow only this feed's folder")
+    follow.add_argument("--every", metavar="INTERVAL", help="keep looking, as in '5 minutes'")
+    follow.set_defaults(run=_follow)
+
+    path = commands.add_parser("load", parents=[saved], help="load one download from any path")
+    path.add_argument("feed", choices=(MONTHLY, WEATHER))
+    path.add_argument("path")
+    path.add_argument("--area", type=int, required=True)
+    path.add_argument("--series", type=int, help="needed for a monthly file")
+    path.add_argument("--captured-at", type=dt.datetime.fromisoformat, default=dt.datetime.now())
+    path.set_defaults(run=_load_path)
+
+    paths = commands.add_parser("load-list", parents=[saved], help="load a list of downloads")
+    paths.add_argument("requests", help=f"a CSV file with a header and the columns {REQUESTS}")
+    paths.set_defaults(run=_load_list)
 
     for feed in COMMANDS:
         load = commands.add_parser(feed, parents=[landed], help=f"load the {feed} files")
@@ -145,9 +222,8 @@ def _parser() -> argparse.ArgumentParser:
         choice.add_argument("--file", help="load only the file with this name or capture id")
         load.set_defaults(run=_load)
 
-    day = commands.add_parser("day", parents=[landed], help="load one day's daily files")
+    day = commands.add_parser("day", parents=[landed, dated], help="load one day's daily files")
     day.add_argument("day", nargs="?", type=dt.date.fromisoformat, help="by default yesterday")
-    day.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
     day.set_defaults(run=_day)
 
     for name, run, parents, purpose in (
@@ -156,24 +232,22 @@ def _parser() -> argparse.ArgumentParser:
         ("reload", _reload, [], "load the retained files afresh"),
         ("history", _history, [], "rebuild every reading's versions from the retained files"),
         ("backfill", _backfill, [], "load months in order"),
+        ("gaps", _gaps, [dated], "report the days missing from the daily feed"),
+        ("files", _files, [saved], "list every file's outcome, and what the tables keep of it"),
+        ("close", _close, [dated, saved], "merge past months, and list those not yet corrected"),
     ):
         commands.add_parser(name, parents=parents, help=purpose).set_defaults(run=run)
 
-    gaps = commands.add_parser("gaps", help="report the days missing from the daily feed")
-    gaps.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today())
-    gaps.set_defaults(run=_gaps)
-
     ack = commands.add_parser("ack", help="acknowledge that a series' day is lost for good")
     ack.add_argument("series_id", type=int)
     ack.add_argument("day", type=dt.date.fromisoformat)
     ack.add_argument("--note")
     ack.set_defaults(run=_ack)
 
-    query = commands.add_parser("query", help="run a ready-made query on the data folder")
+    query = commands.add_parser("query", parents=[saved], help="run a ready-made query")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     query.add_argument("--on-store", action="store_true", help="report on what has been loaded")
-    query.add_argument("--save", metavar="FOLDER", help="write the result here, as Parquet")
     query.set_defaults(run=_query)
     return parser
 

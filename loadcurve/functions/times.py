@@ -36,6 +36,12 @@ def months_spanned(first: Column | str, last: Column | str) -> Column:
     return F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH"))
 
 
+def months_between(days: Collection[dt.date]) -> list[dt.date]:
+    """As `months_spanned`, from the earliest to the latest of ``days``."""
+    first, last = (12 * day.year + day.month - 1 for day in (min(days), max(days)))
+    return [dt.date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
+
+
 def within_days(ts: Column | str, days: Collection[dt.date]) -> Column:
     """Whether ``ts`` falls between the earliest and the latest of ``days``, both included."""
     return F.to_date(ts).between(str(min(days)), str(max(days))) if days else F.lit(False)

@@ -15,7 +15,6 @@ from loadcurve.schemas import CAPTURE_ORDER, MONTHLY
 from loadcurve.sources import monthly
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
-from loadcurve.storage.table import in_partitions
 
 _PROGRESS = (
     "series_id bigint, file_month date, capture_id bigint, status string, rows_loaded bigint, "
@@ -56,8 +55,9 @@ def backfill(store: Store, captures: DataFrame) -> DataFrame:
         accepted = files.join(chosen, "capture_id", "left_semi")
         store.demand.rewrite(
             lambda stored: apply_monthly(stored, accepted, file_count),
-            in_partitions(source=[MONTHLY], month=per_month),
             holding=[chosen.selectExpr("series_id", "data_month AS month")],
+            source=[MONTHLY],
+            month=per_month,
         )
         progress = store.table("backfill_progress", _PROGRESS, sort_by=["series_id", "file_month"])
         totals = {

@@ -39,14 +39,20 @@ def _tally(verdicts: DataFrame, bucket: Column) -> list[Row]:
     return groups.collect()
 
 
+def _partitions(groups: list[Row]) -> dict[str, set]:
+    """The partitions of the demand table that the accepted ones of these batches lie in."""
+    accepted = [row for row in groups if row.target]
+    return {
+        "source": {row.target.source for row in accepted},
+        "month": {month for row in accepted for month in row.target.months},
+        "bucket": {bucket for row in accepted for bucket in row.buckets},
+    }
+
+
 def _reach(groups: list[Row], mode: str, source: str) -> Column:
     """The stored rows that the accepted batches of one mode and source can change."""
     groups = [row for row in groups if row.target and row.target[:2] == (mode, source)]
-    folders = in_partitions(
-        source=[source],
-        month={month for row in groups for month in row.target.months},
-        bucket={bucket for row in groups for bucket in row.buckets},
-    )
+    folders = in_partitions(**_partitions(groups))
     if mode == REPLACE_MONTH:
         return folders
     return folders & within_days("ts", [d for row in groups for d in (row.first_day, row.last_day)])
@@ -87,7 +93,7 @@ def write_batches(store: Store, batches: DataFrame, mode: str | None = None) ->
 
         together(
             store.spark,
-            lambda: store.demand.rewrite(change, reach, [targets]),
+            lambda: store.demand.rewrite(change, reach, [targets], **_partitions(groups)),
             lambda: refused_batches(store).append(
                 batches.join(refused, "batch_id"), unless_stored=["batch_id", "line_no"]
             ),

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.config import Config, ConfigError
+from loadcurve.jobs.bookmarks import recent_captures
 from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.parallel import together
 from loadcurve.jobs.screening import narrowed
@@ -69,7 +71,8 @@ class Selection:
     """Which of a feed's files a command takes; by default all.
 
     Attributes:
-        only_new: Pass over the files that the run log already has.
+        only_new: Pass over the files that the run log already has. Unless ``under`` is given,
+            day folders that are done with are not even listed; see `loadcurve.jobs.bookmarks`.
         file: Take just this one: a landed file's name or, without a landing folder, a capture id.
         day: Take just the daily files of this date.
         under: Look only in this subfolder of the feed's landing folder. It may be a glob.
@@ -96,16 +99,24 @@ def configured_captures(
     return captures.where(F.col("file_date") == day) if day else captures
 
 
+def _listed(
+    store: Store, config: Config, feed: str, selection: Selection
+) -> AbstractContextManager[DataFrame]:
+    if config.landing and selection == Selection(only_new=True):
+        return recent_captures(store, config.landing, feed, job="load")
+    return nullcontext(configured_captures(store.spark, config, feed, selection))
+
+
 def _load(store: Store, config: Config, command: str, selection: Selection) -> int:
     try:
-        captures = configured_captures(store.spark, config, command, selection)
-        if selection.file and captures.isEmpty():
-            raise FileNotFoundError(f"there is no {command} file {selection.file}")
-        if not selection.only_new:
-            return LOADS[command](store, captures).exit_code
-        unseen = captures.join(store.run_log.read(command=[command]), "capture_id", "left_anti")
-        with narrowed(store, captures, unseen) as new:
-            return LOADS[command](store, new).exit_code
+        with _listed(store, config, command, selection) as captures:
+            if selection.file and captures.isEmpty():
+                raise FileNotFoundError(f"there is no {command} file {selection.file}")
+            if not selection.only_new:
+                return LOADS[command](store, captures).exit_code
+            unseen = captures.join(store.run_log.read(command=[command]), "capture_id", "left_anti")
+            with narrowed(store, captures, unseen) as new:
+                return LOADS[command](store, new).exit_code
     except Exception as error:
         store.record_status(command, {"verdict": HALT, "exit_code": EXIT_FAILED, "error": error})
         raise

@@ -41,10 +41,13 @@ def _message() -> Column:
 
 
 def report_gaps(
-    store: Store, series: DataFrame, demand: DataFrame, acks: DataFrame, as_of: dt.date
+    store: Store, series: DataFrame, captured: DataFrame, acks: DataFrame, as_of: dt.date
 ) -> int:
-    """Write the night's gap report, and return a failing exit code while any gap alerts."""
-    found = gaps.capture_gaps(series, demand, acks, as_of).withColumns(
+    """Write the night's gap report, and return a failing exit code while any gap alerts.
+
+    ``captured`` has the days with daily rows; see `loadcurve.jobs.captured_days`.
+    """
+    found = gaps.capture_gaps(series, captured, acks, as_of).withColumns(
         {"message": F.when(F.col("alert"), _message()), "run_date": F.lit(as_of)}
     )
     reports = gap_reports(store)
@@ -57,14 +60,14 @@ def report_gaps(
 
 
 def acknowledge(
-    store: Store, requests: DataFrame, series: DataFrame, demand: DataFrame
+    store: Store, requests: DataFrame, series: DataFrame, captured: DataFrame
 ) -> DataFrame:
     """Record the first valid request for each lost day, and return every request's ``outcome``.
 
     The table is the only record that a loss happened, so it is only ever appended to. A day that
     an earlier run recorded keeps that entry, and other requests for it are repeats.
     """
-    screened = materialize(gaps.screen_ack_requests(requests, series, demand), "ack-requests")
+    screened = materialize(gaps.screen_ack_requests(requests, series, captured), "ack-requests")
     store.acks.append(gaps.first_requests(screened), unless_stored=[*gaps.GAP_KEY, "source"])
     entry = ["request_id", *gaps.GAP_KEY, "acked_at"]
     recorded = store.acks.read().select(*entry, F.lit("accepted").alias("recorded"))

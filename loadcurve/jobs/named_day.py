@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.times import on_days
+from loadcurve.functions.times import months_between, on_days
 from loadcurve.jobs.loads import load_daily
 from loadcurve.operators.precedence import publish_current_view
 from loadcurve.schemas import CAPTURE_ORDER, DAILY, RETENTION_DAYS
@@ -22,6 +22,9 @@ from loadcurve.verdicts import (
     worst_exit_code,
 )
 
+# The current readings of the month in which the day lies that was loaded last.
+NAMED_DAY_VIEW = "named_month_current"
+
 
 def day_reports(store: Store) -> Table:
     """For each day that `load_day` was asked for, every series' outcome and what is stored."""
@@ -58,7 +61,8 @@ def load_day(
 
     withdrawn = (as_of - day).days >= RETENTION_DAYS
     verdict, exit_code = (SKIP, EXIT_UNAVAILABLE) if withdrawn else (RETRY, EXIT_RETRY)
-    readings = on_days(publish_current_view(store.demand_by_month()), [day])
+    month = store.demand_by_month(month=months_between([day]))
+    readings = on_days(publish_current_view(month, NAMED_DAY_VIEW), [day])
     totals = readings.groupBy("series_id").agg(
         F.count("*").alias("periods"), F.sum("demand_mw").alias("demand_sum_mw")
     )

@@ -11,6 +11,6 @@ from pyspark.sql import SparkSession
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once and return their results. All end before any error is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import keep_first, spread
 from loadcurve.functions.times import month_start
+from loadcurve.jobs.bookmarks import recent_captures
 from loadcurve.jobs.loads import LOADS, LoadReport
 from loadcurve.jobs.parallel import together
 from loadcurve.jobs.screening import narrowed, set_aside_misnamed
@@ -65,6 +66,13 @@ def archive_captures(store: Store, daily: DataFrame, monthly: DataFrame) -> int:
     return sum(together(store.spark, *feeds))
 
 
+def archive_landing(store: Store, landing: str) -> int:
+    """`archive_captures` for a landing folder, without listing the day folders archived before."""
+    recent = partial(recent_captures, store, landing, job="archive")
+    with recent(DAILY) as daily, recent(MONTHLY) as monthly:
+        return archive_captures(store, daily, monthly)
+
+
 def restore_captures(store: Store, source: str) -> DataFrame:
     """One feed's archived files as captures, ready to be loaded again."""
     column, pattern = _PERIODS[source]

@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small
@@ -16,6 +16,7 @@ from loadcurve.functions.times import month_start, months_spanned
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
 from loadcurve.sources import daily, monthly, weather
 from loadcurve.sources.landing import LANDED_AT, MISNAMED
+from loadcurve.sources.paths import UNREADABLE
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
 from loadcurve.storage.table import Table
@@ -36,18 +37,39 @@ def narrowed(store: Store, captures: DataFrame, chosen: DataFrame) -> Iterator[D
         yield recent.join(ids, "capture_id", "left_semi")
 
 
+def _halt(reason: str) -> dict[str, Column]:
+    """The outcome of a file that is refused whatever it contains."""
+    outcome = {"verdict": HALT, "reason": reason, "exit_code": EXIT_FAILED, "rows_written": 0}
+    return {name: F.lit(value) for name, value in outcome.items()}
+
+
+def _overruled(files: DataFrame, which: Column, reason: str, **more: Column) -> DataFrame:
+    """Parsed ``files``, some of them halted after all."""
+    outcome = _halt(reason) | {"first_ts": F.lit(None), "last_ts": F.lit(None)} | more
+    return files.withColumns(
+        {name: F.when(which, value).otherwise(F.col(name)) for name, value in outcome.items()}
+    )
+
+
+def _with_distinct_ids(files: DataFrame) -> DataFrame:
+    """Where paths share a capture id, halt all but the first, each under an id made from its path."""
+    if "path" not in files.columns or files.groupBy("capture_id").count().where("count > 1").isEmpty():
+        return files
+    turn = F.row_number().over(Window.partitionBy("capture_id").orderBy("captured_at", "path"))
+    own = {"capture_id": F.xxhash64("path", "turn"), "detail": F.col("capture_id").cast("string")}
+    return _overruled(files.withColumn("turn", turn), F.col("turn") > 1, "repeated_id", **own)
+
+
 def set_aside_misnamed(store: Store, feed: str, captures: DataFrame) -> tuple[DataFrame, int]:
     """Quarantine and log the landed files that have no sound name. Give the rest, and how many."""
     if MISNAMED not in captures.columns:
         return captures, 0
     refused = captures.where(F.col(MISNAMED).isNotNull()).withColumnRenamed(MISNAMED, "detail")
     if count := refused.count():
-        outcome = {"verdict": HALT, "reason": "name", "exit_code": EXIT_FAILED, "rows_written": 0}
-        outcome["command"] = feed
-        refused = refused.withColumns({name: F.lit(value) for name, value in outcome.items()})
+        refused = refused.withColumns(_halt("name") | {"command": F.lit(feed)})
         unseen = refused.join(store.run_log.read(command=[feed]), "capture_id", "left_anti")
         with narrowed(store, refused, unseen) as new:
-            store.quarantine.append(new, ["capture_id"], among=F.col("command") == feed)
+            store.quarantine.append(new, ["capture_id"], command=[feed])
             store.run_log.append(new)
     return captures.where(F.col(MISNAMED).isNull()).drop(MISNAMED), count
 
@@ -63,7 +85,7 @@ def _parse(feed: str, captures: DataFrame, optional: Mapping[str, str] | None) -
     else:
         parsed, detail = weather.parse(captures), "missing_keys"
         months = months_spanned("first_ts", "last_ts")
-    return parsed.withColumns(
+    files = parsed.withColumns(
         {
             "command": F.lit(feed),
             "detail": F.col(detail),
@@ -76,6 +98,9 @@ def _parse(feed: str, captures: DataFrame, optional: Mapping[str, str] | None) -
             "content": F.when(~is_accepted(), F.col("content")),
         }
     )
+    if UNREADABLE not in captures.columns:
+        return files
+    return _overruled(files, F.isnotnull(UNREADABLE), UNREADABLE, detail=F.col(UNREADABLE))
 
 
 @dataclass
@@ -107,7 +132,7 @@ class Screened:
         return broadcast_if_small(keys, self.verdicts[OK] * months_each)
 
     def not_captured_earlier(self) -> Column:
-        return F.to_date("captured_at") >= str(self.first_captured)
+        return (F.to_date("captured_at") >= str(self.first_captured)) | F.isnull("captured_at")
 
     def quarantine(self, store: Store) -> None:
         """Set the refused files aside, and release those that were refused only before."""
@@ -140,7 +165,7 @@ def _tally(feed: str, files: DataFrame, bucket: Column) -> Screened:
     for group in groups.collect():
         tally.verdicts[group.verdict] += group.files
         tally.exit_codes.add(group.exit_code)
-        tally.first_captured = min(tally.first_captured, group.first_captured)
+        tally.first_captured = min(tally.first_captured, group.first_captured or dt.date.max)
         if group.verdict == OK:
             tally.months.update(group.months)
             tally.buckets.update(group.buckets)
@@ -160,7 +185,7 @@ def screened(
     """Parse captures for the table ``target``; ``optional`` names further monthly columns."""
     captures, misnamed = set_aside_misnamed(store, feed, captures)
     with staged(store.spark, _parse(feed, captures, optional), f"{feed}-captures") as files:
-        batch = _tally(feed, files, target.bucket())
+        batch = _tally(feed, _with_distinct_ids(files), target.bucket())
         if misnamed:
             batch.verdicts[HALT] += misnamed
             batch.exit_codes.add(EXIT_FAILED)

@@ -10,7 +10,7 @@ from loadcurve.operators.captures import apply_monthly
 from loadcurve.schemas import MONTHLY
 from loadcurve.sources.monthly import SUPPLY_COLUMNS
 from loadcurve.storage.store import PROVENANCE, Store
-from loadcurve.storage.table import Table, in_partitions
+from loadcurve.storage.table import Table
 from loadcurve.verdicts import OK, worst_exit_code
 
 
@@ -34,10 +34,10 @@ def load_supply(store: Store, captures: DataFrame) -> int:
         def change(stored: DataFrame) -> DataFrame:
             return apply_monthly(stored, batch.accepted, batch.verdicts[OK])
 
-        reach = in_partitions(month=batch.months, bucket=batch.buckets)
+        reach = {"month": batch.months, "bucket": batch.buckets}
         together(
             store.spark,
-            lambda: table.rewrite(change, reach, [batch.months_per_key()]),
+            lambda: table.rewrite(change, holding=[batch.months_per_key()], **reach),
             lambda: batch.quarantine(store),
         )
     exit_code = worst_exit_code(batch.exit_codes)

@@ -103,13 +103,13 @@ def _acknowledged(acks: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def capture_gaps(
-    series: DataFrame, demand: DataFrame, acks: DataFrame, as_of: dt.date
+    series: DataFrame, captured: DataFrame, acks: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """One row per expected day without daily rows; it alerts unless it is acknowledged."""
+    """One row per expected day not among the `captured_days`; it alerts unless it is acknowledged."""
     age_days = F.datediff(F.lit(as_of), "gap_date")
     return (
         expected_days(series, as_of)
-        .join(captured_days(demand), GAP_KEY, "left_anti")
+        .join(captured, GAP_KEY, "left_anti")
         .join(_acknowledged(acks, as_of), GAP_KEY, "left")
         .select(
             *GAP_KEY,
@@ -145,7 +145,7 @@ def alert_history(
     )
 
 
-def screen_ack_requests(requests: DataFrame, series: DataFrame, demand: DataFrame) -> DataFrame:
+def screen_ack_requests(requests: DataFrame, series: DataFrame, captured: DataFrame) -> DataFrame:
     """Add ``refusal``: why a request may not acknowledge its day, or null if it may.
 
     A day that can still be fetched is refused, since acknowledging it would make the loss real.
@@ -156,7 +156,7 @@ def screen_ack_requests(requests: DataFrame, series: DataFrame, demand: DataFram
         (~_entered_after_loss(), RECOVERABLE),
     )
     registered = requests.join(series.select("series_id", "capture_start"), "series_id", "left")
-    captured = captured_days(demand).withColumn("captured", F.lit(True))
+    captured = captured.withColumn("captured", F.lit(True))
     known = salted_join(registered, captured, GAP_KEY, "request_id", "left", salts=2)
     return known.select(*requests.columns, refusal.alias("refusal"))
 

@@ -7,6 +7,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcurve.functions.times import period_bounds
 from loadcurve.operators import alignment, energy, peaks, precedence, profiles, quantiles
 from loadcurve.plans import defaults, inputs
 from loadcurve.plans.inputs import READINGS_SQL, rounded_sql
@@ -26,7 +27,7 @@ CURRENT_DEMAND_SQL = f"WITH {READINGS_SQL} SELECT * EXCLUDE (day, hour_ts) FROM
 
 def day_slice(spark: SparkSession, data_dir: str, period: str = defaults.SLICE_PERIOD) -> DataFrame:
     """The half-hourly demand of all series in one day, month or year."""
-    return precedence.day_slice(inputs.demand(spark, data_dir), period)
+    return precedence.day_slice(inputs.demand(spark, data_dir, period_bounds(period)), period)
 
 
 DAY_SLICE_SQL = f"""WITH {READINGS_SQL}
@@ -143,7 +144,8 @@ FROM readings GROUP BY ALL
 
 def day_audit(spark: SparkSession, data_dir: str, day: dt.date = defaults.AUDIT_DAY) -> DataFrame:
     """One day of every registered series, to tell a data gap from a quiet day."""
-    return profiles.day_audit(inputs.demand(spark, data_dir), inputs.series(spark, data_dir), day)
+    demand, series = inputs.demand(spark, data_dir, [day]), inputs.series(spark, data_dir)
+    return profiles.day_audit(demand, series, day)
 
 
 DAY_AUDIT_SQL = f"""WITH {READINGS_SQL}

@@ -1,4 +1,4 @@
-"""Queries on what is missing: half-hours, daily files, and the acknowledgement of lost days."""
+"""Queries on suspect readings, on missing half-hours and daily files, and on lost days."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from loadcurve.functions.frames import spread
 from loadcurve.jobs import gap_alerts
 from loadcurve.operators import gaps
+from loadcurve.operators.suspects import Suspicion, suspect_runs
 from loadcurve.plans import defaults, inputs
 from loadcurve.plans.inputs import READINGS_SQL
 from loadcurve.schemas import DAILY
 from loadcurve.sources import daily
-from loadcurve.sources.tables import read_captures, read_table
+from loadcurve.sources.tables import read_captures
 from loadcurve.storage.scratch import materialize
 
 _CAPTURED_SQL = """
@@ -40,6 +41,48 @@ WHERE gap_end > gap_start
 """
 
 
+def suspect_reading_runs(
+    spark: SparkSession,
+    data_dir: str,
+    stuck_readings: int = Suspicion.stuck_readings,
+    spike_mw: float = Suspicion.spike_mw,
+) -> DataFrame:
+    """Stuck meters and thermometers, lone spikes and runs of implausible demand."""
+    demand, weather = inputs.demand(spark, data_dir), inputs.weather(spark, data_dir)
+    return suspect_runs(demand, weather, Suspicion(stuck_readings, spike_mw))
+
+
+SUSPECT_READING_RUNS_SQL = f"""WITH {READINGS_SQL},
+signals (signal, owner_id, ts, value, step) AS (
+    SELECT 'demand', series_id, ts, demand_mw, INTERVAL 30 MINUTE FROM readings
+    UNION ALL
+    SELECT 'temperature', area_id, ts, temperature_c, INTERVAL 1 HOUR FROM weather_hourly
+    WHERE temperature_c IS NOT NULL
+),
+linked AS (
+    SELECT *, if(lag(ts) OVER one + step = ts, lag(value) OVER one, NULL) AS earlier,
+           if(lead(ts) OVER one - step = ts, lead(value) OVER one, NULL) AS later
+    FROM signals WINDOW one AS (PARTITION BY signal, owner_id ORDER BY ts)
+),
+members AS (
+    SELECT *, 'stuck' AS kind, earlier = value AS continues FROM linked
+    UNION ALL
+    SELECT *, 'out_of_range', earlier NOT BETWEEN 1500 AND 6000 FROM linked
+    WHERE signal = 'demand' AND value NOT BETWEEN 1500 AND 6000
+    UNION ALL
+    SELECT *, 'spike', false FROM linked
+    WHERE signal = 'demand' AND (value - earlier > 200 AND value - later > 200
+                                 OR earlier - value > 200 AND later - value > 200)
+)
+SELECT signal, owner_id, kind, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings,
+       min(value) AS min_value, max(value) AS max_value
+FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE)
+                    OVER (PARTITION BY signal, owner_id, kind ORDER BY ts) AS run
+      FROM members)
+GROUP BY signal, owner_id, kind, run HAVING kind <> 'stuck' OR count(*) >= 12
+"""
+
+
 def triage_expected_days(
     spark: SparkSession, data_dir: str, as_of: dt.date = defaults.REPORT_DATE
 ) -> DataFrame:
@@ -50,7 +93,7 @@ def triage_expected_days(
 
 def retry_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each half-published daily file, whether the publisher is still adding to it."""
-    fetches = read_table(spark, data_dir, "daily_files")
+    fetches = inputs.table(spark, data_dir, "daily_files")
     fetches = spread(inputs.supplemented(spark, data_dir, fetches, "daily_polls"), "capture_id")
     verdicts = daily.parse(fetches).drop("content", "rows", "pending_periods")
     return gaps.retry_progress(materialize(verdicts, "daily-verdicts"))
@@ -64,9 +107,8 @@ def nightly_gap_report(
 ) -> DataFrame:
     """The days missing from the daily feed on the night ``as_of``, and which of them alert."""
     store = inputs.empty_store(spark, out_dir)
-    series, demand = inputs.series(spark, data_dir), inputs.demand(spark, data_dir)
-    acks = read_table(spark, data_dir, "ack_requests")
-    gap_alerts.report_gaps(store, series, demand, acks, as_of)
+    series, captured = inputs.series(spark, data_dir), inputs.captured(spark, data_dir)
+    gap_alerts.report_gaps(store, series, captured, inputs.acks(spark, data_dir), as_of)
     return gap_alerts.gap_reports(store).read(run_date=[as_of]).drop("message", "run_date")
 
 
@@ -95,9 +137,9 @@ def acknowledge_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Record the operators' acknowledgements of lost days, and return each request's outcome."""
     return gap_alerts.acknowledge(
         inputs.empty_store(spark, out_dir),
-        read_table(spark, data_dir, "ack_requests"),
+        inputs.table(spark, data_dir, "ack_requests"),
         inputs.series(spark, data_dir),
-        inputs.demand(spark, data_dir),
+        inputs.captured(spark, data_dir),
     )
 
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loadcurve.functions.times import months_between
+from loadcurve.jobs.captured_days import captured_days
+from loadcurve.operators import gaps
 from loadcurve.operators.alignment import hourly_pairs
 from loadcurve.operators.precedence import current_readings
 from loadcurve.sources.tables import read_table
@@ -12,28 +18,51 @@ from loadcurve.storage.scratch import new_folder
 from loadcurve.storage.store import Store
 
 
+def _folder_with(spark: SparkSession, data_dir: str, name: str) -> str:
+    """``data_dir`` or, for a store without that table, the data folder it was last opened with."""
+    if Folder(spark, data_dir).contains(f"{name}.parquet"):
+        return data_dir
+    return (Store(spark, data_dir).last_status("opened") or {}).get("tables") or data_dir
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder or, for a store, of the data folder that it was last opened with."""
-    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
-        data_dir = (Store(spark, data_dir).last_status("opened") or {}).get("tables") or data_dir
-    return read_table(spark, data_dir, name)
+    """A table of a data folder, or of the data folder that belongs to a store."""
+    return read_table(spark, _folder_with(spark, data_dir, name), name)
 
 
 def supplemented(spark: SparkSession, data_dir: str, rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` with those of the optional table ``name``, if the folder has it."""
-    if not Folder(spark, data_dir).contains(f"{name}.parquet"):
+    """``rows`` with those of the optional `table` ``name``, if there is one."""
+    folder = _folder_with(spark, data_dir, name)
+    if not Folder(spark, folder).contains(f"{name}.parquet"):
         return rows
-    return rows.unionByName(read_table(spark, data_dir, name))
+    return rows.drop("month").unionByName(read_table(spark, folder, name))
 
 
-def demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand table of a data folder, or that of a store, with its ``month``."""
+def demand(spark: SparkSession, data_dir: str, days: Collection[dt.date] = ()) -> DataFrame:
+    """The demand table of a data folder, or that of a store, with its ``month``.
+
+    If only the span of some ``days`` is needed, a store's other months are left out unlisted.
+    """
     store = Store(spark, data_dir)
     if store.demand.exists():
-        return store.demand_by_month()
+        return store.demand_by_month(**{"month": months_between(days)} if days else {})
     return table(spark, data_dir, "area_demand")
 
 
+def captured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' days with daily rows. A store knows them without reading its older readings."""
+    store = Store(spark, data_dir)
+    if store.demand.exists():
+        return captured_days(store)
+    return gaps.captured_days(table(spark, data_dir, "area_demand"))
+
+
+def acks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to acknowledge lost days in a data folder, or those that a store has accepted."""
+    store = Store(spark, data_dir)
+    return store.acks.read() if store.demand.exists() else table(spark, data_dir, "ack_requests")
+
+
 def weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather table of a data folder, or that of a store."""
     store = Store(spark, data_dir)

@@ -1,6 +1,7 @@
 """Queries that follow the tables as streams, and return the result once all rows are taken in.
 
-Run again with the same ``out_dir``, each goes on with the files that have been added since.
+Run again with the same ``out_dir``, each goes on with the files that have been added since. The
+three loads follow the raw files of a ``landing`` folder if given one, and else their capture table.
 """
 
 from __future__ import annotations
@@ -17,34 +18,40 @@ from loadcurve.sources.tables import read_table, stream_table
 from loadcurve.storage.store import Store
 from loadcurve.streaming.captures import follow_captures
 from loadcurve.streaming.gap_alerts import follow_gap_alerts
+from loadcurve.streaming.landing import follow_landing
 from loadcurve.streaming.readings import follow_daily_summary, follow_weather_pairs
 
 
-def _follow(spark: SparkSession, data_dir: str, out_dir: str | None, feed: str) -> Store:
+def _follow(
+    spark: SparkSession, data_dir: str, out_dir: str | None, landing: str | None, feed: str
+) -> Store:
     store = inputs.seeded_store(spark, data_dir, out_dir)
-    follow_captures(store, feed, stream_table(spark, data_dir, f"{feed}_files"))
+    if landing:
+        follow_landing(store, landing, feed)
+    else:
+        follow_captures(store, feed, stream_table(spark, data_dir, f"{feed}_files"))
     return store
 
 
 def stream_daily_capture(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """The demand table, kept up to date as daily files land."""
-    return _follow(spark, data_dir, out_dir, DAILY).demand_rows()
+    return _follow(spark, data_dir, out_dir, landing, DAILY).demand_rows()
 
 
 def stream_monthly_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """The demand table, corrected by monthly files however late they land."""
-    return _follow(spark, data_dir, out_dir, MONTHLY).demand_rows()
+    return _follow(spark, data_dir, out_dir, landing, MONTHLY).demand_rows()
 
 
 def stream_weather_loads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing: str | None = None
 ) -> DataFrame:
     """The weather table, kept up to date as delayed and overlapping downloads land."""
-    return _follow(spark, data_dir, out_dir, WEATHER).weather_rows()
+    return _follow(spark, data_dir, out_dir, landing, WEATHER).weather_rows()
 
 
 def stream_current_daily_summary(

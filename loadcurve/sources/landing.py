@@ -2,62 +2,87 @@
 
 The name says what a file is, and every attempt has a name of its own::
 
-    daily/<area_id>_<series_id>_<yyyyMMdd>_<captured>[_<http_status>].csv
-    monthly/<area_id>_<series_id>_<yyyyMM>_<captured>.csv
-    weather/<area_id>_<captured>.json
-
-``<captured>`` is ``yyyyMMddTHHmmss``, and the status defaults to 200. The feed's folder must exist,
-and files may lie in subfolders of it. Every file counts, also an empty or a misnamed one, unless
-its name starts with ``.`` or ``_``; name a file so until it is complete.
+    daily/<area_id>_<series_id>_<yyyyMMdd>_<captured>[_<http_status>][_id<capture_id>].csv
+    monthly/<area_id>_<series_id>_<yyyyMM>_<captured>[_id<capture_id>].csv
+    weather/<area_id>_<captured>[_id<capture_id>].json
+
+``<captured>`` is ``yyyyMMddTHHmmss``, with up to six decimals, and the status defaults to 200. The
+capture id decides between files of equal time; it is unique within a feed, and by default a hash of
+the path. Files may lie in subfolders of their feed. Every file counts, also an empty or a misnamed
+one, unless its name starts with ``.`` or ``_``; name a file so until it is complete.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcurve.functions.logic import any_of
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
+from loadcurve.sources.tables import ANY_FILE_AGE
+from loadcurve.storage.files import Folder
 
-# Columns that captures from a landing folder have beyond those of the feed's capture table.
+# Columns that landed captures have beside their ``path`` and those of the feed's capture table.
 LANDED_AT = "landed_at"
 MISNAMED = "misnamed"
 
+# Stands for the feed of a file that lies in no feed's folder.
+STRAY = "stray"
+
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_CAPTURED = r"\d{8}T\d{6}(?:\.\d{1,6})?"
 _NAMES = {
-    DAILY: r"(\d+_\d+_\d{8}_\d{8}T\d{6}(_\d{3})?)\.csv",
-    MONTHLY: r"(\d+_\d+_\d{6}_\d{8}T\d{6})\.csv",
-    WEATHER: r"(\d+_\d{8}T\d{6})\.json",
+    DAILY: rf"(-?\d+_-?\d+_\d{{8}}_{_CAPTURED}(?:_\d{{3}})?)(?:_id(-?\d+))?\.csv",
+    MONTHLY: rf"(-?\d+_-?\d+_\d{{6}}_{_CAPTURED})(?:_id(-?\d+))?\.csv",
+    WEATHER: rf"(-?\d+_{_CAPTURED})(?:_id(-?\d+))?\.json",
 }
 
 
-def _with_empty_files(scan: DataFrame) -> DataFrame:
-    """The ``uri``, `LANDED_AT` and ``content`` of every file that Spark has listed for a scan.
+def _uri(column: str) -> Column:
+    """One spelling of a file's address: listings write "file:///" where scans write "file:/"."""
+    return F.regexp_replace(column, r"\A(\w+:)///", "$1/").alias("uri")
+
+
+def _as_files(scan: DataFrame) -> DataFrame:
+    landed_at = F.col("modificationTime").alias(LANDED_AT)
+    return scan.select(_uri("_metadata.file_path"), landed_at, "content")
+
+
+def with_empty_files(
+    files: DataFrame, listed: DataFrame, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add to scanned ``files`` those in column ``path`` of ``listed`` that the scan passed over.
 
-    The scan itself passes over empty files. They are added by name, and count as the latest.
+    These are the empty ones, and count as the latest. ``keep`` may store them for repeated use.
     """
+    empty = keep(listed.select(_uri("path")).join(files.select("uri"), "uri", "left_anti"))
+    return files.union(empty.selectExpr("uri", "TIMESTAMP '9999-01-01'", "X''"))
+
+
+def _listed_for(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, without leaving the JVM."""
     spark = scan.sparkSession
     names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
-    # The listing writes "file:///" where the scan writes "file:/".
-    listed = listed.select(F.regexp_replace("value", r"\A(\w+:)///", "$1/").alias("uri"))
-    files = scan.selectExpr("_metadata.file_path uri", f"modificationTime {LANDED_AT}", "content")
-    empty = listed.join(files.select("uri"), "uri", "left_anti")
-    return files.union(empty.selectExpr("uri", "TIMESTAMP '9999-01-01'", "X''"))
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("path")
 
 
-def _described_by_name(feed: str) -> dict[str, Column]:
+def _described_by_name(feed: str, default_id: Column) -> dict[str, Column]:
     """What a file's name says; some value is null unless the name is sound."""
-    parts = F.split(F.regexp_extract("uri", rf"/{_NAMES[feed]}\z", 1), "_")
+    stem, stated_id = (F.regexp_extract("uri", rf"/{_NAMES[feed]}\z", group) for group in (1, 2))
+    parts = F.split(stem, "_")
 
     def dated(digits: Column, kind: str) -> Column:
         as_iso = F.regexp_replace(digits, r"\A(?!0000)(....)(..)", "$1-$2-")
         return F.regexp_replace(as_iso, "T(..)(..)", " $1:$2:").try_cast(kind)
 
-    columns = {"area_id": F.get(parts, 0).try_cast("bigint")}
+    columns = {
+        "capture_id": F.when(stated_id == "", default_id).otherwise(stated_id.try_cast("bigint")),
+        "area_id": F.get(parts, 0).try_cast("bigint"),
+    }
     if feed != WEATHER:
         columns["series_id"] = F.get(parts, 1).try_cast("bigint")
     if feed == DAILY:
@@ -74,21 +99,53 @@ def exactly(name: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
 
 
-def read_landing(
-    spark: SparkSession, landing: str, feed: str, names: str = "*", under: str = ""
-) -> DataFrame:
-    """The files of one feed that match the glob ``names``; with ``under``, only that subfolder's.
+def as_captures(files: DataFrame, feed: str) -> DataFrame:
+    """The captures that files (``uri``, `LANDED_AT`, ``content``) of one feed, or `STRAY` ones, are.
 
     A file whose name cannot be read has its path in column `MISNAMED`, and the jobs set it aside.
     """
-    options = {"pathGlobFilter": names, "recursiveFileLookup": "true"}
-    scan = spark.read.load(f"{landing}/{feed}/{under}", "binaryFile", _FILES, **options)
-    path, columns = F.substring_index("uri", f"/{feed}/", -1), _described_by_name(feed)
+    path_hash = F.xxhash64(F.substring_index("uri", f"/{feed}/", -1))
+    columns = {"capture_id": F.lit(None)} if feed == STRAY else _described_by_name(feed, path_hash)
     unreadable = any_of(column.isNull() for column in columns.values())
-    return _with_empty_files(scan).select(
-        F.xxhash64(path).alias("capture_id"),
+    columns["capture_id"] = F.when(unreadable, path_hash).otherwise(columns["capture_id"])
+    return files.select(
         *(column.alias(name) for name, column in columns.items()),
         "content",
         LANDED_AT,
+        F.col("uri").alias("path"),
         F.when(unreadable, F.col("uri")).alias(MISNAMED),
     )
+
+
+def read_landing(
+    spark: SparkSession, landing: str, feed: str, names: str = "*", under: str | Sequence[str] = ""
+) -> DataFrame:
+    """The captures of one feed whose names match the glob ``names``; none if it has no folder yet.
+
+    ``under`` is one glob or several for the parts of the feed's folder to look in.
+    """
+    parts = [under] if isinstance(under, str) else under
+    paths = [f"{exactly(landing)}/{feed}/{part}" for part in parts]
+    if Folder(spark, landing).contains(".") and not Folder(spark, landing).contains(feed):
+        paths = []
+    options = {"pathGlobFilter": names, "recursiveFileLookup": "true"}
+    scan = spark.read.load(paths, "binaryFile", _FILES, **options)
+    return as_captures(with_empty_files(_as_files(scan), _listed_for(scan)), feed)
+
+
+def stream_files(spark: SparkSession, landing: str, feed: str | None, at_once: int) -> DataFrame:
+    """Follow the files of one feed, or all, as ``uri``, `LANDED_AT` and ``content``.
+
+    A file that is removed between listing and reading is passed over like an empty one.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_FILES)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=at_once)
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    # Named as a glob, the feed's folder need not exist yet.
+    return _as_files(reader.load(exactly(landing) + (f"/{{{feed}}}" if feed else "")))
+
+
+def feed_of_file(landing: str) -> Column:
+    """The feed in whose folder a ``uri`` lies, or `STRAY`, given the landing folder's full path."""
+    folder = F.split("uri", "/")[landing.rstrip("/").count("/") + 1]
+    return F.when(folder.isin(*_NAMES), folder).otherwise(STRAY)

@@ -10,6 +10,8 @@ from loadcurve.schemas import TABLES
 
 # A backlog is worked off in steps of about this size, so that a stop does not lose all progress.
 MICRO_BATCH_BYTES = 2**40
+# By default, a stream drops the files that are dated a week before the rest.
+ANY_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,8 +25,8 @@ def read_captures(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, batch_bytes: int = MICRO_BATCH_BYTES) -> DataStreamReader:
-    """A reader that takes every file. By default Spark drops those dated a week before the rest."""
-    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    """A reader that takes every file, however old."""
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
 
 
 def stream_table(

@@ -44,6 +44,11 @@ class Folder:
         lines, depth = paths.mkString("\n").split("\n"), pattern.count("/") + 1
         return sorted("/".join(line.split("/")[-depth:]) for line in lines)
 
+    def modified(self, pattern: str) -> dict[str, int]:
+        """When each of the few entries that match a glob last changed, in epoch milliseconds."""
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return {entry.getPath().getName(): entry.getModificationTime() for entry in found}
+
     def last(self, pattern: str) -> str | None:
         """The last name in sort order that matches a glob, without fetching the others."""
         found = self._fs.globStatus(self._child(pattern))

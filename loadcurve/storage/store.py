@@ -16,7 +16,7 @@ PROVENANCE = "captured_at timestamp_ntz, capture_id bigint"
 
 _OUTCOME = (
     f"command string, {PROVENANCE}, series_id bigint, area_id bigint, verdict string, "
-    "reason string"
+    "reason string, path string"
 )
 
 
@@ -85,9 +85,9 @@ class Store:
         """The demand table without provenance; ``month=[...]`` reads only those folders."""
         return self.demand.read(**partitions).drop(*CAPTURE_ORDER)
 
-    def demand_by_month(self) -> DataFrame:
+    def demand_by_month(self, **partitions: Collection[object]) -> DataFrame:
         """`demand_rows` with the partition column ``month``, by which filters can skip folders."""
-        return self.demand.scan().select(*DEMAND_COLUMNS, "month")
+        return self.demand.scan(**partitions).select(*DEMAND_COLUMNS, "month")
 
     def weather_rows(self, **partitions: Collection[object]) -> DataFrame:
         """As `demand_rows`, for the weather table."""

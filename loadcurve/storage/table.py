@@ -2,13 +2,14 @@
 
     <table>/write=<id>/source=daily/month=2026-04-01/bucket=5/part-*.parquet
 
-Spark finds and prunes the partitions; `loadcurve.storage.publishing` makes a write take effect.
+Spark is given only the folders of the partitions that are asked for, so it never lists the others.
+`loadcurve.storage.publishing` makes a write take effect.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from threading import Lock
 from urllib.parse import unquote
@@ -33,6 +34,19 @@ def in_partitions(**wanted: Collection[object]) -> Column:
     return all_of(map(among, wanted))
 
 
+def partition_of(folder: str) -> dict[str, str]:
+    """The value of each partition column in a table's folder, as text."""
+    levels = (level.partition("=") for level in folder.rpartition("write=")[2].split("/")[1:])
+    return {name: unquote(value) for name, _, value in levels}
+
+
+def _among(folders: Collection[str], partitions: Mapping[str, Collection[object]]) -> list[str]:
+    for name, values in partitions.items():
+        texts = set(map(str, values))
+        folders = [folder for folder in folders if partition_of(folder)[name] in texts]
+    return list(folders)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. Threads that share it take turns to write.
@@ -66,17 +80,36 @@ class Table:
         """Whether the table has been written."""
         return self._latest().number > 0
 
-    def folders(self) -> list[str]:
-        """The folders in use, for other Parquet readers. Any other data folder may be expired."""
-        return [f"{self.path}/{name}" for name in self._latest().folders]
+    def levels(self) -> list[str]:
+        """The partition columns, in the order of their folders."""
+        derived = {"month": self.month_of, "bucket": self.bucket_of}
+        return [*self.partition_by, *filter(derived.get, derived)]
+
+    def folders(self, **partitions: Collection[object]) -> list[str]:
+        """The folders in use, for other Parquet readers. Any other data folder may be expired.
 
-    def scan(self) -> DataFrame:
+        Here and below, ``partitions`` are named as for `in_partitions`, and by default are all.
+        """
+        return [f"{self.path}/{name}" for name in _among(self._latest().folders, partitions)]
+
+    def scan(self, **partitions: Collection[object]) -> DataFrame:
         """The rows as of now, with ``month`` and ``bucket``. Later writes do not affect them."""
-        return self._contents(self._latest()).drop("folder")
+        return self._contents(self._latest(), partitions).drop("folder")
 
     def read(self, **partitions: Collection[object]) -> DataFrame:
-        """The columns of ``schema``, from the partitions named as for `in_partitions`."""
-        return self.scan().where(in_partitions(**partitions)).selectExpr(*self._columns())
+        """As `scan`, with just the columns of ``schema``."""
+        return self.scan(**partitions).selectExpr(*self._columns())
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """As `scan`, for folders named from ``path`` on. Each row has its ``folder``."""
+        if not folders:
+            return self._unwritten(self.spark.range(0)).where(F.lit(False))
+        schema = self.schema + (", month date" if self.month_of else "")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        depth = 1 + len(self.levels())
+        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        return rows.withColumn("folder", F.substring_index(file, "/", depth)).drop("write")
 
     def bucket(self) -> Column:
         """The bucket of a row, of this or any other table, by its column ``bucket_of``."""
@@ -103,75 +136,65 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         where: Column | None = None,
         holding: Sequence[DataFrame] = (),
+        check: Callable[[DataFrame, DataFrame], None] | None = None,
+        **partitions: Collection[object],
     ) -> int:
-        """Replace the rows that meet ``where``, or all, by ``change`` of them; say how many.
+        """Replace the rows of ``partitions`` that meet ``where`` by ``change`` of them; count them.
 
         Only folders with such rows are written anew. ``holding`` narrows that to the folders in
-        which one of them matches a row of any of these tables of keys.
+        which one of them matches a row of any of these tables of keys. ``check`` is shown the old
+        and the new folders' rows, and can raise to keep the write from taking effect.
         """
-        selected = F.lit(True) if where is None else where
+        selected = in_partitions(**partitions) & (True if where is None else where)
         with self._writing:
-            before = self._latest()
-            rows, found = self._contents(before), {}
+            before, found = self._latest(), {}
+            rows = self._contents(before, partitions if before.number else {})
             if before.number:
                 found = self._count_per_folder(rows.where(selected), holding)
-                rows = self._read_folders(found)
+                rows = self.read_folders(found)
             elif self.baseline is not None:
                 found = self._count_per_folder(rows.where(selected), ())
             changed = self.conform(change(self.conform(rows.where(selected))))
             written = self._write(changed.union(self.conform(rows.where(~is_true(selected)))))
+            if check:
+                check(self.conform(rows), self.conform(self.read_folders(written)))
             self._publish(before, [*set(before.folders).difference(found), *written])
         return sum(found.values())
 
     def replace(self, rows: DataFrame, **partitions: Collection[object]) -> None:
         """Put ``rows`` in the place of the named partitions, or of the whole table."""
-        self.rewrite(lambda _: rows, in_partitions(**partitions))
+        self.rewrite(lambda _: rows, **partitions)
 
     def append(
-        self, rows: DataFrame, unless_stored: Sequence[str] = (), among: Column | None = None
+        self, rows: DataFrame, unless_stored: Sequence[str] = (), **partitions: Collection[object]
     ) -> DataFrame:
         """Add rows, and return them as written, with ``month`` and ``bucket``.
 
-        Rows whose ``unless_stored`` key the table already has are left out. ``among`` narrows the
-        stored rows that have to be looked at for that.
+        Rows whose ``unless_stored`` key the table already has in ``partitions`` are left out.
         """
         with self._writing:
             before, rows = self._latest(), self.conform(rows)
             if unless_stored:
-                stored = self._contents(before).where(F.lit(True) if among is None else among)
+                stored = self._contents(before, partitions)
                 rows = rows.join(stored, list(unless_stored), "left_anti")
             kept = before.folders
             if not before.number and self.baseline is not None:
                 kept = self._write(self.conform(self.baseline))
             written = self._write(rows)
             self._publish(before, kept + written)
-        return self._read_folders(written).drop("folder")
+        return self.read_folders(written).drop("folder")
 
     def _columns(self) -> dict[str, str]:
         return dict(column.split(maxsplit=1) for column in self.schema.split(","))
 
-    def _levels(self) -> list[str]:
-        derived = {"month": self.month_of, "bucket": self.bucket_of}
-        return [*self.partition_by, *filter(derived.get, derived)]
-
-    def _contents(self, published: Published) -> DataFrame:
+    def _contents(self, published: Published, partitions: Mapping[str, Collection]) -> DataFrame:
         if not published.number and self.baseline is not None:
-            return self._unwritten(self.baseline)
-        return self._read_folders(published.folders)
+            return self._unwritten(self.baseline).where(in_partitions(**partitions))
+        return self.read_folders(_among(published.folders, partitions))
 
     def _unwritten(self, rows: DataFrame) -> DataFrame:
         return self.with_partitions(self.conform(rows)).withColumn("folder", F.lit(""))
 
-    def _read_folders(self, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return self._unwritten(self.spark.range(0)).where(F.lit(False))
-        schema = self.schema + (", month date" if self.month_of else "")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
-        depth = 1 + len(self._levels())
-        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
-        return rows.withColumn("folder", F.substring_index(file, "/", depth)).drop("write")
-
     def _count_per_folder(self, rows: DataFrame, holding: Sequence[DataFrame]) -> dict[str, int]:
         counts = rows.groupBy("folder").count()
         if holding:
@@ -182,7 +205,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write to a new folder, and return the partition folders in it."""
-        name, levels = f"write={unique_name()}", self._levels()
+        name, levels = f"write={unique_name()}", self.levels()
         rows = self.with_partitions(rows)
         if self.rebalance or self.bucket_of:
             rows = rows.hint("rebalance", *levels)

@@ -19,4 +19,5 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def locate(path: str) -> tuple[FileSystem, str]:
     """The file system of a full path as Hadoop writes it, and the path within that system."""
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@"))
+    uri = f"file://{path}" if path.startswith("/") else re.sub(r"\As3[an]:", "s3:", path)
+    return FileSystem.from_uri(quote(uri, safe="/:@"))

@@ -1,4 +1,4 @@
-"""Load files as they land."""
+"""Load the rows of a capture table as they come. `loadcurve.streaming.landing` follows raw files."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def follow_captures(store: Store, feed: str, captures: DataFrame, every: str | N
     """
     exit_codes: set[int] = set()
 
-    def load(batch: DataFrame) -> None:
+    def load(batch: DataFrame, _: int) -> None:
         exit_codes.add(LOADS[feed](store, spread(batch, "capture_id")).exit_code)
 
     run_stream(store, feed, captures, load, every)

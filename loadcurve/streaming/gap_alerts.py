@@ -50,7 +50,7 @@ def follow_gap_alerts(
         history = alert_history(series, arrivals.read(month=months), acks, as_of)
         alerts.replace(history.where(month_start("gap_date").isin(months)), month=months)
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         arrived = arrivals.append(daily.parse(spread(batch, "capture_id")).where(is_accepted()))
         if renewed:
             renew([row[0] for row in arrived.select(month_start("file_date")).distinct().collect()])

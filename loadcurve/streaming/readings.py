@@ -17,7 +17,7 @@ from loadcurve.operators.peaks import daily_summary
 from loadcurve.operators.precedence import current_readings
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
-from loadcurve.storage.table import Table, in_partitions
+from loadcurve.storage.table import Table
 from loadcurve.streaming.runner import run_stream
 
 _READING_COLUMNS = ["series_id", "ts", "area_id", "source", "demand_mw"]
@@ -29,14 +29,8 @@ def _months(dates: Iterable[dt.date]) -> set[dt.date]:
     return {date.replace(day=1) for date in dates}
 
 
-def follow_daily_summary(
-    store: Store, demand: DataFrame, threshold_mw: float, every: str | None = None
-) -> Table:
-    """Keep `daily_summary` current for a stream of demand rows.
-
-    A correction can lower a peak, which no running total could undo. So readings are appended to
-    a log, and each day that a micro-batch touches is summarised again from there.
-    """
+def summary_tables(store: Store) -> tuple[Table, Table]:
+    """The readings that `follow_daily_summary` has seen, and their summary."""
     by_series = {"bucket_of": "series_id", "month_of": "ts", "sort_by": ["ts"]}
     seen = store.table("summarised_readings", _READING, **by_series)
     summary = store.table(
@@ -47,6 +41,37 @@ def follow_daily_summary(
         bucket_of="series_id",
         sort_by=_SERIES_DAY,
     )
+    return seen, summary
+
+
+def pairing_tables(store: Store) -> tuple[Table, Table]:
+    """The weather that `follow_weather_pairs` has seen, and the pairs."""
+    hours = store.table(
+        "paired_hours",
+        "area_id bigint, ts timestamp_ntz, temperature_c double",
+        month_of="ts",
+        bucket_of="area_id",
+        sort_by=["ts"],
+    )
+    pairs = store.table(
+        "weather_pairs",
+        f"{_READING}, has_weather boolean, temperature_c double, hour_ts timestamp_ntz",
+        month_of="ts",
+        bucket_of="series_id",
+        sort_by=["area_id", "ts"],
+    )
+    return hours, pairs
+
+
+def follow_daily_summary(
+    store: Store, demand: DataFrame, threshold_mw: float, every: str | None = None
+) -> Table:
+    """Keep `daily_summary` current for a stream of demand rows.
+
+    A correction can lower a peak, which no running total could undo. So readings are appended to
+    a log, and each day that a micro-batch touches is summarised again from there.
+    """
+    seen, summary = summary_tables(store)
 
     def summarise(days: DataFrame) -> None:
         count, dates, log_buckets, buckets = days.agg(
@@ -59,11 +84,12 @@ def follow_daily_summary(
         fresh = daily_summary(current_readings(logged), threshold_mw)
         summary.rewrite(
             lambda stored: stored.join(days, _SERIES_DAY, "left_anti").unionByName(fresh),
-            in_partitions(month=months, bucket=buckets),
             holding=[days],
+            month=months,
+            bucket=buckets,
         )
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         touched = seen.append(batch).select("series_id", F.to_date("ts").alias("day")).distinct()
         with staged(store.spark, touched, "touched-days") as days:
             summarise(days)
@@ -92,20 +118,7 @@ def follow_weather_pairs(
     the folders that hold a reading which it corrects, or whose ``hour_ts`` it has weather for.
     Both streams run as one query, so that the table has a single writer.
     """
-    hours = store.table(
-        "paired_hours",
-        "area_id bigint, ts timestamp_ntz, temperature_c double",
-        month_of="ts",
-        bucket_of="area_id",
-        sort_by=["ts"],
-    )
-    pairs = store.table(
-        "weather_pairs",
-        f"{_READING}, has_weather boolean, temperature_c double, hour_ts timestamp_ntz",
-        month_of="ts",
-        bucket_of="series_id",
-        sort_by=["area_id", "ts"],
-    )
+    hours, pairs = pairing_tables(store)
     is_weather = F.col("series_id").isNull()
 
     def apply(batch: DataFrame) -> None:
@@ -128,10 +141,10 @@ def follow_weather_pairs(
             rows = _completed(stored, new_hours).unionByName(_completed(arrived, known_hours))
             return current_readings(rows)
 
-        reach = in_partitions(month=_months(dates)) & within_days("ts", dates)
-        pairs.rewrite(pair, reach, holding=[corrected, new_hours.select(*AREA_HOUR)])
+        holding = [corrected, new_hours.select(*AREA_HOUR)]
+        pairs.rewrite(pair, within_days("ts", dates), holding, month=_months(dates))
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         with staged(store.spark, batch, "arrivals") as arrivals:
             apply(arrivals)
 

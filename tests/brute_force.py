@@ -1,6 +1,6 @@
 """The file queries done the slow, obvious way: in plain Python, one file after the other.
 
-Each public function is named after a query, takes all tables as lists of dicts, and yields rows.
+A function that is named after a query takes all tables as lists of dicts, and yields its rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import hashlib
 import json
 import re
 import statistics
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 
@@ -718,3 +718,61 @@ def wind_power_curve(tables: Tables) -> Rows:
                 "fitted_mw": fitted[speed],
                 "unexplained_pct": 100 * left / total if total > 1e-12 else None,
             }
+
+
+def landed_file_outcomes(tables: Tables) -> Rows:
+    """Each capture's verdict, and what remains of it once all are loaded into empty tables."""
+    for feed, read in (("daily", _daily), ("monthly", _monthly), ("weather", _weather)):
+        files = [(capture, read(capture)) for capture in _in_order(tables[f"{feed}_files"])]
+        stored = {}
+        for capture, file in ((capture, file) for capture, file in files if file.rows):
+            own = stored.setdefault(capture["area_id" if feed == "weather" else "series_id"], {})
+            for ts in _in_scope(feed, file.rows, own):
+                del own[ts]
+            own |= {row["ts"]: row | {"capture_id": capture["capture_id"]} for row in file.rows}
+        rows = (row for own in stored.values() for row in own.values())
+        kept = grouped(rows, lambda row: row["capture_id"])
+        for capture, file in files:
+            own = kept[capture["capture_id"]]
+            demands, temperatures = (
+                [row[name] for row in own if row.get(name) is not None]
+                for name in ("demand_mw", "temperature_c")
+            )
+            yield _outcome(file.reason) | {
+                "command": feed,
+                "capture_id": capture["capture_id"],
+                "rows_kept": len(own),
+                "demand_sum_mw": sum(demands) if demands else None,
+                "max_temp_c": max(temperatures, default=None),
+            }
+
+
+def _in_scope(feed: str, rows: list[dict], times: Iterable[dt.datetime]) -> list[dt.datetime]:
+    """Those of ``times`` that a file with these rows deletes."""
+    first, last = min(row["ts"] for row in rows), max(row["ts"] for row in rows)
+    if feed == "monthly":
+        return [ts for ts in times if _month(ts) == _month(first)]
+    return [ts for ts in times if feed == "weather" and first <= ts <= last]
+
+
+def request_outcomes(tables: Tables) -> Rows:
+    """What loading the monthly and weather captures one by one deletes and inserts."""
+    codes = {(r["command"], r["capture_id"]): r["exit_code"] for r in run_load_commands(tables)}
+    corrected = [row for row in tables["area_demand"] if row["source"] == "monthly"]
+    for feed, read, key, rows in (
+        ("monthly", _monthly, "series_id", corrected),
+        ("weather", _weather, "area_id", tables["weather_hourly"]),
+    ):
+        stored = {}
+        for row in rows:
+            stored.setdefault(row[key], set()).add(row["ts"])
+        for capture in _in_order(tables[f"{feed}_files"]):
+            code = 70 if capture["content"] is None else codes[feed, capture["capture_id"]]
+            figures = [None] * 4
+            if new := read(capture).rows:
+                own, times = stored.get(capture[key], set()), {row["ts"] for row in new}
+                deleted = _in_scope(feed, new, own)
+                stored[capture[key]] = own.difference(deleted) | times
+                figures = min(times), max(times), len(deleted), len(times)
+            head = {"feed": feed, "capture_id": capture["capture_id"], "exit_code": code}
+            yield head | dict(zip(("first_ts", "last_ts", "rows_deleted", "rows_inserted"), figures))

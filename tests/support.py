@@ -51,6 +51,14 @@ def write_tables(data_dir: Path, **tables: list[dict]) -> str:
     return str(data_dir)
 
 
+def land(folder: Path, name: str, content: bytes) -> Path:
+    """Write a file under ``<folder>/landing``."""
+    file = folder / "landing" / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    return file
+
+
 @cache
 def read_tables(data_dir: str) -> dict[str, list[dict]]:
     return {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in TABLES}

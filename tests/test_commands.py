@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 
 import pytest
 
@@ -16,6 +15,7 @@ from loadcurve.jobs.supply import area_supply
 from loadcurve.sources.landing import read_landing
 from loadcurve.storage.store import Store
 from tests.samples import (
+    capture,
     csv_bytes,
     daily_grid,
     half_hours,
@@ -24,7 +24,7 @@ from tests.samples import (
     reading,
     weather_arrays,
 )
-from tests.support import at, on, values_of, write_tables
+from tests.support import at, land, on, values_of, write_tables
 
 TIMES = half_hours("2026-05-01", 3)
 
@@ -41,12 +41,6 @@ def run(spark, tmp_path, monkeypatch):
     return lambda *arguments: cli.main(["--config", str(settings), *arguments])
 
 
-def land(folder: Path, name: str, content: bytes) -> None:
-    file = folder / "landing" / name
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content)
-
-
 def test_a_night_of_loads_and_checks(run, store, tmp_path, capsys):
     land(tmp_path, "daily/2026/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
     land(tmp_path, "monthly/3_7_202605_20260502T020000.csv", csv_bytes(monthly_grid(TIMES)))
@@ -159,6 +153,46 @@ def test_queries_take_parameters_and_run_on_a_store(spark, run, store, table, tm
     assert run("query", "day_slice", "--set", "day=2026-05-04") == 78
 
 
+def test_optional_tables_count_on_a_store(spark, run, store, table, tmp_path):
+    half_published = daily_grid()
+    half_published[-2][4] = ""
+    polls = [capture(1, csv_bytes(half_published))]
+    write_tables(tmp_path / "data", daily_files=[], daily_polls=polls, weather_hourly=[])
+    write_tables(tmp_path / "store", unchecked_demand=[reading("2026-05-04", 6.0)])
+    store.demand.append(table("area_demand", [reading("2026-05-04", 5.0)]))
+
+    for name in ("audit_stored_tables", "retry_progress"):
+        assert run("query", name, "--on-store", "--save", f"{tmp_path}/{name}") == 0
+    audit = spark.read.parquet(f"{tmp_path}/audit_stored_tables").where("breaches > 0")
+    assert values_of(audit, "rule") == [("repeated_key",)]
+    assert spark.read.parquet(f"{tmp_path}/retry_progress").first().progress == "seen_once"
+
+
+def test_a_month_from_landed_files_over_a_download_to_its_close(spark, run, store, tmp_path):
+    def saved(*arguments: str):
+        assert run(*arguments, "--save", f"{tmp_path}/{arguments[0]}") == 0
+        return spark.read.parquet(f"{tmp_path}/{arguments[0]}")
+
+    land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
+    assert run("follow") == 0
+
+    download = tmp_path / "需給 202605 (1).csv"
+    download.write_bytes(csv_bytes(monthly_grid(TIMES)))
+    series = "--area=3", "--series=7", "--captured-at=2026-06-01"
+    loaded = saved("load", "monthly", str(download), *series)
+    assert values_of(loaded, "rows_deleted", "rows_inserted") == [(0, 3)]
+
+    download.write_bytes(csv_bytes(monthly_grid(TIMES[:2])))
+    header = "feed,path,area_id,series_id,captured_at,capture_id"
+    (tmp_path / "list.csv").write_text(f"{header}\nmonthly,{download},3,7,2026-06-02T09:00:00,\n")
+    corrected = saved("load-list", f"{tmp_path}/list.csv")
+    assert values_of(corrected, "rows_deleted", "rows_inserted") == [(3, 2)]
+
+    assert values_of(saved("close", "--as-of=2026-06-03"), "stored_rows", "status") == [(49, "partial")]
+    assert values_of(saved("files"), "rows_written", "rows_kept") == [(2, 2), (3, 0), (47, 47)]
+    assert len(store.run_log.folders()) == 2
+
+
 def test_an_unforeseen_failure_halts(run, store, tmp_path, monkeypatch):
     land(tmp_path, "daily/3_7_20260501_20260502T010000.csv", csv_bytes(daily_grid()))
     monkeypatch.setitem(LOADS, "daily", lambda *_: 1 / 0)

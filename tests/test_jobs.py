@@ -17,6 +17,7 @@ from loadcurve.jobs.batches import refused_batches, write_batches
 from loadcurve.jobs.loads import load_daily
 from loadcurve.jobs.migration import held_back_rows, migrate_legacy
 from loadcurve.jobs.supply import area_supply, load_supply
+from loadcurve.operators.gaps import captured_days
 from loadcurve.plans import loads
 from loadcurve.sources import daily
 from loadcurve.sources import monthly as monthly_feed
@@ -147,11 +148,11 @@ def test_a_corrected_file_replaces_its_month_of_supply_and_an_older_one_does_not
 def test_a_gap_alerts_every_night_until_a_person_acknowledges_it(store, table):
     series = table("demand_series", [{"series_id": 1, "capture_start": on("2026-05-01")}])
     rows = [reading(f"2026-05-0{day}", 1.0, "daily") for day in range(2, 6)]
-    demand = table("area_demand", [*rows, reading("2026-05-01", 1.0)])
+    captured = captured_days(table("area_demand", [*rows, reading("2026-05-01", 1.0)]))
 
     def night(day: int) -> tuple:
         as_of = on(f"2026-05-0{day}")
-        exit_code = gap_alerts.report_gaps(store, series, demand, store.acks.read(), as_of)
+        exit_code = gap_alerts.report_gaps(store, series, captured, store.acks.read(), as_of)
         assert store.last_status("gaps")["failed"] == (exit_code != 0)
         [gap] = gap_alerts.gap_reports(store).read(run_date=[as_of]).collect()
         return exit_code, gap.state, gap.message
@@ -159,7 +160,7 @@ def test_a_gap_alerts_every_night_until_a_person_acknowledges_it(store, table):
     def request(request_id: int, entered: str) -> str:
         row = {"request_id": request_id, "series_id": 1, "gap_date": on("2026-05-01")}
         requests = table("ack_requests", [row | {"source": "daily", "acked_at": at(entered)}])
-        return gap_alerts.acknowledge(store, requests, series, demand).first().outcome
+        return gap_alerts.acknowledge(store, requests, series, captured).first().outcome
 
     assert request(1, "2026-05-02 23:59") == "recoverable"
     codes, states, messages = zip(*map(night, (2, 3, 4)))
@@ -190,9 +191,12 @@ def test_exported_documents_hold_exactly_the_current_readings(spark, data_dir):
 
 def test_a_document_is_found_by_series_and_day(spark, table, tmp_path):
     rows = [reading("2026-04-09", float(i), series_id=i) for i in (1, 2, 11)]
+    rows += [reading("2026-04-08", 0.0), reading("2026-03-31", 0.0)]
     demand, folder = table("area_demand", rows), str(tmp_path / "documents")
-    exports.export_day_documents(demand, folder, series_per_shard=1)
-    assert len([*tmp_path.glob("documents/month=2026-04-01/day=2026-04-09/shard=*")]) > 1
+    exports.export_day_documents(demand, folder, rows_per_shard=1)
+    assert len([*tmp_path.glob("documents/month=2026-04-01/shard=*")]) > 1
+    exports.export_day_documents(demand, f"{folder}-small")
+    assert len([*tmp_path.glob("documents-small/**/*.txt")]) == 2
 
     def find(series_id: int, day: str) -> str | None:
         return exports.find_day_document(spark, folder, series_id, on(day))
