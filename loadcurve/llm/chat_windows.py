@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import broadcast_if_small, salted_join
@@ -37,8 +38,11 @@ _DIGESTS = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint"
 )
-# A row is either a window that has yet to be read back, or a whole conversation's digest.
-_PARTLY_READ = f"{_WINDOWS}, digest struct<{_DIGESTS}>"
+# A row is either what one window adds to its conversation, or a whole conversation's digest.
+_PARTLY_READ = (
+    "conv_id bigint, first_turn bigint, n_turns bigint, formatted_chars bigint, turns string, "
+    f"targets string, digest struct<{_DIGESTS}>"
+)
 _SPANS = "conv_id bigint, pinned boolean, history bigint, section bigint, end bigint"
 _ROWS_AT_ONCE = 4096
 
@@ -136,7 +140,7 @@ def _split_up(turns: DataFrame, encoder: Encoder, budget: Budget) -> DataFrame:
         F.min("position").alias("start"), F.count("*").alias("conv_turns")
     )
     rows = salted_join(ordered, starts, ["conversation"], salt_by="position")
-    rows = settle(rows.selectExpr("conversation", "conv_turns", "turn", "position - start AS index"))
+    rows = settle(rows.selectExpr("conversation", "conv_turns", "turn", "position - start index"))
 
     shown = "if(pinned AND section > 0, array(0L), array()) || sequence(history, end - 1)"
     wanted = _choose_spans(rows, encoder, budget).selectExpr(
@@ -227,7 +231,7 @@ def format_conversations(
     ``n_tokens``, ``over_budget``, ``text`` and ``loss_spans`` (ranges of code points in ``text``,
     without their end). Other columns are ignored, and no turns give no windows.
 
-    Conversations of over ``section_turns`` turns are never held in one piece; that changes no result.
+    A conversation of over ``section_turns`` turns is never held whole; that changes no result.
     """
     encoder = Encoder(conversations.sparkSession, tokenizer_path)
     names = arrow_schema(_WINDOWS).names
@@ -248,19 +252,25 @@ def format_conversations(
     return map_batches(sections, format_batch, _WINDOWS)
 
 
+def _read_back(window: dict) -> dict:
+    """A window's new ``turns`` and the ``targets`` under its loss mask, as they are hashed."""
+    turns = chat_template.read_turns(window["text"])[window["context_turns"] :]
+    targets = (window["text"][span["start"] : span["end"]] for span in window["loss_spans"])
+    return window | {
+        "n_turns": len(turns),
+        "formatted_chars": len(window["text"]),
+        "turns": "".join(f"{role}\n{text}\n" for role, text in turns),
+        "targets": "".join(map(chat_template.unescape, targets)),
+    }
+
+
 def _digest(conv_id: int | None, windows: Iterable[dict]) -> dict:
-    all_turns, targets = hashlib.sha256(), hashlib.sha256()
-    counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+    all_turns, targets, counts = hashlib.sha256(), hashlib.sha256(), Counter()
     for window in windows:
-        for role, text in chat_template.read_turns(window["text"])[window["context_turns"] :]:
-            all_turns.update(f"{role}\n{text}\n".encode())
-            counts["n_turns"] += 1
-        for span in window["loss_spans"]:
-            target = chat_template.unescape(window["text"][span["start"] : span["end"]])
-            targets.update(target.encode())
-            counts["loss_chars"] += len(target)
-        counts["formatted_chars"] += len(window["text"])
-        counts["n_windows"] += 1
+        all_turns.update(window["turns"].encode())
+        targets.update(window["targets"].encode())
+        counts.update(n_turns=window["n_turns"], formatted_chars=window["formatted_chars"])
+        counts.update(loss_chars=len(window["targets"]), n_windows=1)
     hashes = {"turns_sha256": all_turns.hexdigest(), "loss_sha256": targets.hexdigest()}
     return {"conv_id": conv_id, **counts, **hashes}
 
@@ -269,7 +279,7 @@ def _read_whole_ones(batch: pa.RecordBatch) -> Iterator[dict]:
     """The digests of the conversations that are all in ``batch``, and the windows of the others."""
     rows = batch.sort_by([("conv_id", "ascending"), ("first_turn", "ascending")]).to_pylist()
     for conv_id, group in groupby(rows, itemgetter("conv_id")):
-        windows = list(group)
+        windows = list(map(_read_back, group))
         digest = _digest(conv_id, windows)
         distinct = len({window["first_turn"] for window in windows}) == len(windows)
         if distinct and digest["n_turns"] == windows[0]["conv_turns"]:
@@ -297,7 +307,7 @@ def audit_windows(windows: DataFrame) -> DataFrame:
 
     Windows may come in any order. A conversation whose windows lie together, as nearly all do after
     formatting, is read where it is, and only its digest is shuffled. SHA-256 cannot be computed in
-    parts, so the windows of any other stream through one task, a batch at a time.
+    parts, so the turns of any other, already parsed, stream through one task, a batch at a time.
     """
     partial, final = arrow_schema(_PARTLY_READ), arrow_schema(_DIGESTS)
 

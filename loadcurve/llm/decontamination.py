@@ -7,7 +7,7 @@ containment, the one rarest shingle. Common phrases therefore never become join
 
 A candidate must have room for the window on both sides of the shared shingle, and is then compared
 word by word. Bloom filters keep the shingles that cannot match out of both shuffles, so the corpus
-is scanned twice but never moved, and the benchmark may be of any size. A window is searched for once
+is scanned twice but never moved, and the benchmark may be of any size. A window is sought once
 however many items have it, and the items are looked up only when a document's matches are merged.
 """
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.frames import broadcast_if_small
+from loadcurve.functions.frames import BROADCAST_ROW_LIMIT, salted_join
 from loadcurve.llm.arrays import changes, hash_windows, ranges
 from loadcurve.llm.batches import Columns, as_lists, id_and_text, map_batches
 from loadcurve.llm.bloom import filter_of
@@ -149,11 +149,12 @@ def _probed(docs: DataFrame, sieve: _Sieve, rule: Overlap) -> DataFrame:
         first = np.maximum(at[opens] - rule.window, words.bounds[owner])
         last = np.minimum(at[opens + sizes - 1] + rule.window, words.bounds[owner + 1])
         places = (at - np.repeat(first, sizes)).astype(np.int32)
+        probes = pa.StructArray.from_arrays([hashes, places], ["hash", "place"])
         passages = {
             "document": batch["document"].take(owner),
             "base": first - words.bounds[owner],
             "words": _word_lists(words, first, last - first),
-            "probes": as_lists(pa.StructArray.from_arrays([hashes, places], ["hash", "place"]), sizes),
+            "probes": as_lists(probes, sizes),
         }
         counts = {"document": batch["document"], "n_words": words.counts()}
         rows = pa.concat_tables(map(pa.table, (counts, passages)), promote_options="default")
@@ -162,8 +163,17 @@ def _probed(docs: DataFrame, sieve: _Sieve, rule: Overlap) -> DataFrame:
     return map_batches(id_and_text(docs).select(document_key(), "text"), probe, _PROBED)
 
 
+def _candidates(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Join by ``hash``. Prefixes that are too many to broadcast meet the probes under a salt."""
+    # Words may be of any length, so each 64 bytes of one count as a row.
+    size = F.expr("sum(aggregate(words, 0L, (rows, word) -> rows + 1 + length(word) div 64))")
+    if (prefixes.agg(size).first()[0] or 0) <= BROADCAST_ROW_LIMIT:
+        return probes.join(F.broadcast(prefixes), "hash")
+    return salted_join(probes, prefixes, ["hash"], salt_by="document")
+
+
 def _matches(passages: DataFrame, prefixes: DataFrame, rule: Overlap) -> DataFrame:
-    """The stretches ``start`` to ``end`` of each ``document`` that hold a window of ``item_set``."""
+    """The stretches ``start`` to ``end`` of a ``document`` that hold a window of ``item_set``."""
     lead = F.least("place", F.lit(max(0, rule.window - rule.shingle)))
     probes = passages.select("*", F.inline("probes")).select(
         "document",
@@ -183,7 +193,7 @@ def _matches(passages: DataFrame, prefixes: DataFrame, rule: Overlap) -> DataFra
     shared = F.size(F.filter(F.sequence(F.lit(1), size - F.col("width") + 1), is_shared))
     contained = F.when(long_enough & in_position, is_same | (shared >= F.col("needed")))
     start = F.col("position") - F.col("offset")
-    matches = probes.join(prefixes, "hash").where(contained)
+    matches = _candidates(probes, prefixes).where(contained)
     return matches.select("document", "item_set", start.alias("start"), (start + size).alias("end"))
 
 
@@ -207,14 +217,11 @@ def _merged(matches: DataFrame) -> DataFrame:
 def _search(docs: DataFrame, windows: DataFrame, rule: Overlap) -> tuple[DataFrame, DataFrame]:
     """The ``document`` and ``n_words`` of every row, and the `_merged` matches."""
     widths = [row.width for row in windows.select("width").distinct().collect()]
-    shingles = windows.select("item_set", "words", "width", F.posexplode("hashes").alias("offset", "hash"))
+    each_shingle = F.posexplode("hashes").alias("offset", "hash")
+    shingles = windows.select("item_set", "words", "width", each_shingle)
     frequencies = _frequencies(docs, _Sieve(shingles, widths))
     prefixes = settle(_prefixes(shingles, frequencies, rule))
     rows = settle(_probed(docs, _Sieve(prefixes, widths), rule))
-
-    # Words may be of any length, so each 64 bytes of one count as a row.
-    size = F.expr("sum(aggregate(words, 0L, (rows, word) -> rows + 1 + length(word) div 64))")
-    prefixes = broadcast_if_small(prefixes, prefixes.agg(size).first()[0] or 0)
     counts = rows.where(F.isnotnull("n_words")).select("document", "n_words")
     return counts, _merged(_matches(rows, prefixes, rule))
 
@@ -235,8 +242,9 @@ def find_contamination(
     windows = settle(_windows(benchmark, rule))
     counts, hits = _search(docs, windows, rule)
     hits = settle(hits)
-    members = windows.dropDuplicates(["item_set"]).select("item_set", F.explode("item_ids").alias("id"))
-    items = hits.select("document", F.explode("item_sets").alias("item_set")).join(members, "item_set")
+    members = windows.dropDuplicates(["item_set"]).selectExpr("item_set", "explode(item_ids) AS id")
+    items = hits.selectExpr("document", "explode(item_sets) AS item_set")
+    items = salted_join(items, members, ["item_set"], salt_by="document")
     items = items.groupBy("document").agg(F.sort_array(F.collect_set("id")).alias("item_ids"))
     report = counts.join(settle(hits.join(items, "document", "left")), "document", "left").select(
         "document.doc_id",

@@ -122,7 +122,7 @@ def _sample(docs: DataFrame, size: int, max_languages: int) -> DataFrame:
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = labelled.groupBy("lang").agg(F.approx_count_distinct("lot")).take(max_languages + 1)
     if len(counts) > max_languages:
-        raise ValueError(f"column lang has more values than max_languages, which is {max_languages}")
+        raise ValueError(f"column lang has more than {max_languages=} values")
 
     # Only about twice the sample is shuffled, however common a language is.
     cutoffs = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, 2 * size / count)))

@@ -68,7 +68,7 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
 
 
 def _roll_up(rows: DataFrame, digits: int, fan_out: int) -> DataFrame:
-    """Nest the nodes of each ``tree`` and ``block`` in one ``node``, and keep the block's ``top``."""
+    """Nest the nodes of each ``tree`` and ``block`` in one ``node``, and keep its ``top``."""
     names = [f"digit_{level}" for level in range(digits)]
     rows = rows.selectExpr(
         "tree",
@@ -96,7 +96,8 @@ def _unfold(blocks: DataFrame, digits: int) -> DataFrame:
     """The leaves of rolled-up blocks, each with its siblings put before the proof of its top."""
     left, right = "slice(hashes, 1, place)", "slice(hashes, place + 2, size(hashes))"
     proof = f"if(node.above_root, proof, array(struct({left} AS left, {right} AS right)) || proof)"
-    children = f"transform(node.children, (child, place) -> struct(child AS node, {proof} AS proof))"
+    proved_child = f"struct(child AS node, {proof} AS proof)"
+    children = f"transform(node.children, (child, place) -> {proved_child})"
     rows = blocks.select("tree", "top.*", "node")
     for _ in range(digits):
         rows = rows.withColumn("hashes", F.col("node.children.hash"))
@@ -169,7 +170,8 @@ def build_manifest(
     sources = settle(sources)
     count, largest = sources.agg(F.count("*"), F.max("n")).first()
     leaves = salted_join(rows, sources, ["tree"], salt_by="position", salts=32)
-    leaves = settle(leaves.selectExpr("tree", "struct(hash, position - first AS rank, row) AS node"))
+    leaves = leaves.withColumn("rank", F.col("position") - F.col("first"))
+    leaves = settle(leaves.selectExpr("tree", "struct(hash, rank, row) AS node"))
 
     proved = _prove(
         leaves, shape.digits(largest or 0), shape, lambda tops: _prove_sources(tops, count, shape)

@@ -9,22 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadcurve.llm.batches import BATCH_BYTES
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 CORPUS_SETTINGS = {
     # At the default of 64 MB, Arrow's buffers take hundreds of megabytes outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
     # Frees each step's shuffle files as it ends, not at the next garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    _FREE_SHUFFLES: "true",
 }
 
 
 def corpus_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark an entry point, which gives a session those `CORPUS_SETTINGS` that it was built without."""
+    """Mark an entry point, which supplies the `CORPUS_SETTINGS` that its session was built without.
+
+    Shuffle files are then freed only during the call. The batch size stays, for the lazy result.
+    """
 
     @wraps(job)
     def configured(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
-        for name, value in CORPUS_SETTINGS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-        return job(spark, *arguments, **options)
+        lacking = [name for name in CORPUS_SETTINGS if spark.conf.get(name, None) is None]
+        for name in lacking:
+            spark.conf.set(name, CORPUS_SETTINGS[name])
+        try:
+            return job(spark, *arguments, **options)
+        finally:
+            if _FREE_SHUFFLES in lacking:
+                spark.conf.unset(_FREE_SHUFFLES)
 
     return configured

@@ -89,7 +89,9 @@ def test_verdicts_are_those_of_plain_compression(spark):
         )
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
-        compressors[name] = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        compressors[name] = zstandard.ZstdCompressor(
+            dict_data=dictionary, compression_params=settings
+        )
 
     for doc_id, *verdict in model.identify(as_frame(spark, enumerate(texts))).collect():
         data = f" {texts[doc_id]} ".encode() + bytes(64)
@@ -111,7 +113,8 @@ def test_a_stray_label_and_repeated_rows_change_no_other_dictionary(spark):
     rng = random.Random(17)
     documents = [*enumerate(prose(rng, 3000) for _ in range(5))]
     alone = fit_languages(as_frame(spark, documents, lang=["ka"] * 5)).dictionaries["ka"]
-    docs = as_frame(spark, [*documents, *[documents[0]] * 9, (9, "stray")], lang=["ka"] * 14 + ["?"])
+    documents += [documents[0]] * 9 + [(9, "stray")]
+    docs = as_frame(spark, documents, lang=["ka"] * 14 + ["?"])
     assert len(alone) > 2**14
     assert fit_languages(docs).dictionaries == {"ka": alone, "?": b" stray "}
     with pytest.raises(ValueError, match="max_languages"):

@@ -69,6 +69,7 @@ def test_a_window_that_many_items_share_is_verified_once(spark, monkeypatch):
         return merged(matches)
 
     monkeypatch.setattr(decontamination, "_merged", spy)
+    monkeypatch.setattr(decontamination, "BROADCAST_ROW_LIMIT", 0)
     found = find_contamination(as_frame(spark, documents), spark.createDataFrame(items, ITEMS))
     assert tally(found, *COLUMNS) == Counter(brute_force.contamination(documents, items))
     assert verified == [300 * 28]

@@ -23,7 +23,7 @@ def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("long")
     texts = [prose(random.Random(40), VARIED_WORDS - 2) + "MIT License", "ka " * SAME_WORDS]
     as_frame(spark, enumerate(texts), lang=["ka"] * 2).write.parquet(f"{path}/documents.parquet")
-    spark.sql("SELECT 1 AS item_id, 'mit license' AS text").write.parquet(f"{path}/benchmark.parquet")
+    spark.sql("SELECT 1 item_id, 'mit license' text").write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 

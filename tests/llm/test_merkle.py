@@ -56,7 +56,7 @@ def test_only_unchanged_rows_are_verified_even_with_a_forged_manifest(spark):
     docs = as_documents(spark, [*changed, rows[3], rows[4], rows[4]])
     forged = build_manifest(docs).withColumn("root", F.lit(root))
     found = verify_documents(docs, build_manifest(as_documents(spark, rows)).union(forged), root)
-    assert tally(found) == {(0, False): 1, (1, False): 1, (None, False): 1, (3, True): 1, (4, True): 2}
+    assert tally(found) == Counter(zip([0, 1, None, 3, 4, 4], [False] * 3 + [True] * 3))
 
 
 def test_proofs_take_no_join_and_one_shuffle_for_each_tier_of_blocks(spark):

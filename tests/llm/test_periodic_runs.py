@@ -80,7 +80,8 @@ def test_each_nonterminal_replaces_a_most_frequent_pair_until_none_repeats():
         while True:
             pairs, edges = {}, [*symbols, len(ids)]
             for start, middle, end in zip(edges, edges[1:], edges[2:]):
-                seen = pairs.setdefault((symbols[start], symbols[middle]), [middle - start, end - start])
+                pair = symbols[start], symbols[middle]
+                seen = pairs.setdefault(pair, [middle - start, end - start])
                 seen += [start] if len(seen) == 2 or seen[-1] + end - start <= start else []
             if (most := max(map(len, pairs.values()))) < 4:
                 break

@@ -58,9 +58,10 @@ def test_the_archives_are_plain_gzipped_warc_whatever_the_urls(spark, tmp_path):
     assert response.endswith(b"Content-Length: 3\r\n\r\n<p>\r\n\r\n")
     assert revisit.endswith(b"Content-Length: 3\r\n\r\n\r\n\r\n")
 
-    first, second = (row.headers for row in read_records(spark, f"{tmp_path}/a").sort("path").collect())
+    first, second = (row.headers for row in sorted(read_records(spark, f"{tmp_path}/a").collect()))
     assert first["warc-target-uri"] == "http://example.com/%C3%A9%20a%0D%0AWARC-Type:%20x"
-    assert (second["warc-target-uri"], second["warc-date"]) == ("about:blank", "2026-05-08T00:00:00Z")
+    assert second["warc-target-uri"] == "about:blank"
+    assert second["warc-date"] == "2026-05-08T00:00:00Z"
     assert second["warc-refers-to"] == first["warc-record-id"] != second["warc-record-id"]
     with pytest.raises(FileExistsError):
         write_pages(as_pages(spark, rows), f"{tmp_path}/a")
