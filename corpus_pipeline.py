@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. The first four only drop rows, and keep every column as it is; the
-last returns the sequences. Every stage reads texts of any length whole, ignores columns that it does
-not name, and leaves an empty table empty.
+last returns the sequences. Every stage reads texts of any length whole, ignores columns that it
+does not name, and leaves an empty table empty.
 """
 
 from __future__ import annotations

@@ -38,6 +38,7 @@ from loadcurve.schemas import DAILY, MONTHLY, SOURCES, TABLES, WEATHER
 from loadcurve.session import build_session
 from loadcurve.sources.tables import read_table
 from loadcurve.storage.files import Folder
+from loadcurve.streaming.gap_alerts import alert_tables
 from loadcurve.streaming.landing import follow_landing
 from loadcurve.streaming.readings import pairing_tables, summary_tables
 from loadcurve.verdicts import (
@@ -101,9 +102,10 @@ def _files(spark: SparkSession, config: Config, options: argparse.Namespace) ->
 
 def _close(spark: SparkSession, config: Config, options: argparse.Namespace) -> int:
     store = open_store(spark, config)
-    others = [area_supply(store), *summary_tables(store), *pairing_tables(store)]
-    months = close_months(store, options.as_of, others)
-    _present(months if options.save else months.where(months.status.isin(BACKLOG, PARTIAL)), options)
+    of_streams = *summary_tables(store), *pairing_tables(store), *alert_tables(store)
+    months = close_months(store, options.as_of, [area_supply(store), *of_streams])
+    waiting = months.where(F.col("status").isin(BACKLOG, PARTIAL))
+    _present(months if options.save else waiting, options)
     return EXIT_OK
 
 

@@ -1,6 +1,6 @@
 """Month-end upkeep, after which a store's folders grow with its months and not with its nights.
 
-A nightly load adds a small folder to each bucket, and leaves the earlier ones alone. Once a month is
+A nightly load adds a small folder to each bucket, and leaves earlier ones alone. Once a month is
 over, each of its partitions is written again in one piece. No row changes, and daily rows stay
 beside the monthly rows that supersede them. A late file scatters a closed month again, and the next
 run merges only the partitions concerned.

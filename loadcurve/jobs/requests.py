@@ -36,12 +36,13 @@ def deletions(store: Store) -> Table:
 
 
 def _count_deletions(store: Store, counts: Table, batch: Screened) -> None:
-    """Record what the files are about to delete. A rerun, which finds it gone, keeps that record."""
+    """Record what the files are about to delete. A rerun finds it gone, and keeps that record."""
     reach = {"month": batch.months, "bucket": batch.buckets}
     if batch.feed == MONTHLY:
         deleted = deleted_by_months(store.demand.read(source=[MONTHLY], **reach), batch.accepted)
     else:
-        hours = store.weather.scan(**reach).join(batch.months_per_key(), ["area_id", "month"], "semi")
+        hours = store.weather.scan(**reach)
+        hours = hours.join(batch.months_per_key(), ["area_id", "month"], "left_semi")
         deleted = deleted_by_spans(hours, batch.accepted)
     counts.append(deleted.withColumn("feed", F.lit(batch.feed)), ["capture_id"], feed=[batch.feed])
 

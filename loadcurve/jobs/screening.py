@@ -52,8 +52,9 @@ def _overruled(files: DataFrame, which: Column, reason: str, **more: Column) ->
 
 
 def _with_distinct_ids(files: DataFrame) -> DataFrame:
-    """Where paths share a capture id, halt all but the first, each under an id made from its path."""
-    if "path" not in files.columns or files.groupBy("capture_id").count().where("count > 1").isEmpty():
+    """Where paths share a capture id, halt all but the first, each under an id of its own."""
+    shared = files.groupBy("capture_id").count().where("count > 1")
+    if "path" not in files.columns or shared.isEmpty():
         return files
     turn = F.row_number().over(Window.partitionBy("capture_id").orderBy("captured_at", "path"))
     own = {"capture_id": F.xxhash64("path", "turn"), "detail": F.col("capture_id").cast("string")}

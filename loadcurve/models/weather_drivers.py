@@ -36,7 +36,7 @@ def _valid_in_each_hour(weather: DataFrame) -> DataFrame:
 
 
 def _centred_sums(readings: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per series and driver, ``n`` and each two variables' summed product about the hours' means."""
+    """Per series and driver, ``n`` and the variables' summed products about each hour's means."""
     hourly = resample_hourly(readings, "area_id")
     drivers = (
         F.struct(F.lit(name).alias("driver"), F.col("conditions")[name].alias("value"))

@@ -21,13 +21,14 @@ def _rows_deleted(
 ) -> DataFrame:
     steps = clearings.select(*place, *CAPTURE_ORDER, F.lit(0).alias("left"))
     steps = steps.union(fillings.select(*place, *CAPTURE_ORDER, rows))
-    found = F.lag("left", default=0).over(Window.partitionBy(*place).orderBy(*CAPTURE_ORDER, "left"))
+    in_order = Window.partitionBy(*place).orderBy(*CAPTURE_ORDER, "left")
+    found = F.lag("left", default=0).over(in_order)
     cleared = steps.withColumn("found", found).where(F.col("left") == 0)
     return cleared.groupBy("capture_id").agg(F.sum("found").alias("rows_deleted"))
 
 
 def deleted_by_months(stored: DataFrame, accepted: DataFrame) -> DataFrame:
-    """``rows_deleted`` per ``capture_id`` of parsed monthly files, given the stored monthly rows."""
+    """``rows_deleted`` per ``capture_id`` of parsed monthly files, given that feed's rows."""
     place = ["series_id", "data_month"]
     held = stored.withColumn("data_month", month_start("ts")).groupBy(*place, *CAPTURE_ORDER)
     fillings = accepted.select(*place, *CAPTURE_ORDER, "row_count").union(held.count())
@@ -40,7 +41,8 @@ def deleted_by_spans(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     A span clears every time within it that has a row at any point, stored or downloaded.
     """
     columns = ["area_id", "ts", *CAPTURE_ORDER]
-    rows = stored.select(columns).union(accepted.withColumn("ts", F.explode("rows.ts")).select(columns))
+    downloaded = accepted.withColumn("ts", F.explode("rows.ts"))
+    rows = stored.select(columns).union(downloaded.select(columns))
     times = rows.select("area_id", "ts", F.to_date("ts").alias("day")).distinct()
     day = F.explode(F.sequence(F.to_date("first_ts"), F.to_date("last_ts"))).alias("day")
     spans = accepted.select("area_id", "first_ts", "last_ts", *CAPTURE_ORDER, day)

@@ -105,7 +105,7 @@ def _acknowledged(acks: DataFrame, as_of: dt.date) -> DataFrame:
 def capture_gaps(
     series: DataFrame, captured: DataFrame, acks: DataFrame, as_of: dt.date
 ) -> DataFrame:
-    """One row per expected day not among the `captured_days`; it alerts unless it is acknowledged."""
+    """A row per expected day not among the `captured_days`; it alerts unless acknowledged."""
     age_days = F.datediff(F.lit(as_of), "gap_date")
     return (
         expected_days(series, as_of)

@@ -40,7 +40,9 @@ class Suspicion:
 
 def _signals(demand: DataFrame, weather: DataFrame) -> DataFrame:
     is_correction = F.col("source") == MONTHLY
-    meters = demand.select(F.lit(DEMAND), "series_id", "ts", "demand_mw", one_period(), is_correction)
+    meters = demand.select(
+        F.lit(DEMAND), "series_id", "ts", "demand_mw", one_period(), is_correction
+    )
     thermometers = weather.where(F.isnotnull("temperature_c")).select(
         F.lit(TEMPERATURE), "area_id", "ts", "temperature_c", 2 * one_period(), F.lit(False)
     )
@@ -54,7 +56,7 @@ def _with_neighbours(signals: DataFrame) -> DataFrame:
     """
     ts, step = F.col("ts"), F.col("step")
     months = F.array_distinct(F.array(*map(month_start, (ts - step, ts, ts + step))))
-    rows = signals.select("*", F.explode(months).alias("month"), (F.size(months) > 1).alias("at_end"))
+    rows = signals.withColumn("at_end", F.size(months) > 1).withColumn("month", F.explode(months))
     in_order = Window.partitionBy(*_OWNER, "month").orderBy("ts", "is_correction")
     rows = rows.withColumn("next_ts", F.lead("ts").over(in_order)).where("NOT next_ts <=> ts")
 
@@ -88,7 +90,8 @@ def _pieces(readings: DataFrame, rule: Suspicion) -> DataFrame:
         F.when(member, F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("start")))
         for kind, member in is_member.items()
     )
-    members = readings.withColumns({**starts, SPIKE: F.col("ts")}).select("*", F.inline(F.array(*runs)))
+    members = readings.withColumns({**starts, SPIKE: F.col("ts")})
+    members = members.select("*", F.inline(F.array(*runs)))
     return (
         members.where(F.isnotnull("kind"))
         .groupBy(*_OWNER, "month", "kind", "start")

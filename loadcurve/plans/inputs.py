@@ -58,7 +58,7 @@ def captured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests to acknowledge lost days in a data folder, or those that a store has accepted."""
+    """A data folder's requests to acknowledge lost days, or those that a store has accepted."""
     store = Store(spark, data_dir)
     return store.acks.read() if store.demand.exists() else table(spark, data_dir, "ack_requests")
 

@@ -100,7 +100,7 @@ def exactly(name: str) -> str:
 
 
 def as_captures(files: DataFrame, feed: str) -> DataFrame:
-    """The captures that files (``uri``, `LANDED_AT`, ``content``) of one feed, or `STRAY` ones, are.
+    """Files (``uri``, `LANDED_AT`, ``content``) of one feed, or `STRAY` ones, as captures.
 
     A file whose name cannot be read has its path in column `MISNAMED`, and the jobs set it aside.
     """

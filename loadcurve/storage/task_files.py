@@ -1,4 +1,4 @@
-"""Files opened inside tasks, for what Spark's readers cannot do: byte ranges, and paths in a column.
+"""Files opened inside tasks, for what Spark's readers cannot do: byte ranges and paths in a column.
 
 Tasks reach them through PyArrow, which knows mounted folders, HDFS, S3, GCS and Azure, and finds
 credentials as their own client libraries do.

@@ -1,4 +1,4 @@
-"""Load the rows of a capture table as they come. `loadcurve.streaming.landing` follows raw files."""
+"""Load the rows of a capture table as they come. For raw files, see `landing`."""
 
 from __future__ import annotations
 

@@ -17,15 +17,8 @@ from loadcurve.streaming.runner import run_stream
 from loadcurve.verdicts import is_accepted
 
 
-def follow_gap_alerts(
-    store: Store, captures: DataFrame, series: DataFrame, acks: DataFrame, as_of: dt.date
-) -> Table:
-    """Take in the daily captures that have landed, and bring the alerts up to the night ``as_of``.
-
-    Alerts come from what is expected, so a series that sends nothing alerts too. Each run renews
-    the whole history once, for the new night and new acknowledgements, even if no file has landed.
-    Further micro-batches renew only the months of their files.
-    """
+def alert_tables(store: Store) -> tuple[Table, Table]:
+    """The accepted files that `follow_gap_alerts` has seen, and the alerts."""
     arrivals = store.table(
         "daily_arrivals",
         "series_id bigint, file_date date, captured_at timestamp_ntz",
@@ -39,6 +32,19 @@ def follow_gap_alerts(
         sort_by=["series_id", "gap_date", "run_date"],
         rebalance=True,
     )
+    return arrivals, alerts
+
+
+def follow_gap_alerts(
+    store: Store, captures: DataFrame, series: DataFrame, acks: DataFrame, as_of: dt.date
+) -> Table:
+    """Take in the daily captures that have landed, and bring the alerts up to the night ``as_of``.
+
+    Alerts come from what is expected, so a series that sends nothing alerts too. Each run renews
+    the whole history once, for the new night and new acknowledgements, even if no file has landed.
+    Further micro-batches renew only the months of their files.
+    """
+    arrivals, alerts = alert_tables(store)
     renewed = False
 
     def renew_all() -> None:

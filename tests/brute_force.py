@@ -775,4 +775,5 @@ def request_outcomes(tables: Tables) -> Rows:
                 stored[capture[key]] = own.difference(deleted) | times
                 figures = min(times), max(times), len(deleted), len(times)
             head = {"feed": feed, "capture_id": capture["capture_id"], "exit_code": code}
-            yield head | dict(zip(("first_ts", "last_ts", "rows_deleted", "rows_inserted"), figures))
+            names = "first_ts", "last_ts", "rows_deleted", "rows_inserted"
+            yield head | dict(zip(names, figures))

@@ -188,7 +188,8 @@ def test_a_month_from_landed_files_over_a_download_to_its_close(spark, run, stor
     corrected = saved("load-list", f"{tmp_path}/list.csv")
     assert values_of(corrected, "rows_deleted", "rows_inserted") == [(3, 2)]
 
-    assert values_of(saved("close", "--as-of=2026-06-03"), "stored_rows", "status") == [(49, "partial")]
+    months = saved("close", "--as-of=2026-06-03")
+    assert values_of(months, "stored_rows", "status") == [(49, "partial")]
     assert values_of(saved("files"), "rows_written", "rows_kept") == [(2, 2), (3, 0), (47, 47)]
     assert len(store.run_log.folders()) == 2
 

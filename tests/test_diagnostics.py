@@ -42,11 +42,13 @@ def test_findings_around_the_ends_of_months_are_those_of_a_plain_walk(table, rul
                 value = rng.choice([0.0, 1500.0, 3000.0, 3200.0, 6000.0, 6001.0])
             ts += shift + dt.timedelta(minutes=5 * (rng.random() < 0.02))
             sources = rng.choices([[], ["daily"], ["monthly"], ["monthly", "daily"]], [1, 9, 9, 9])
-            rows += (reading(ts, mw, x, series_id=series_id) for x, mw in zip(*sources, [value, 7.0]))
+            for source, demand_mw in zip(*sources, [value, 7.0]):
+                rows.append(reading(ts, demand_mw, source, series_id=series_id))
     rows += [reading(ts, 0.0, series_id=-1) for ts in half_hours("2026-01-31 23:30", 60 * 48)]
 
     expected = []
-    for series_id, own in grouped(brute_force.current_readings(rows), lambda r: r["series_id"]).items():
+    by_series = grouped(brute_force.current_readings(rows), lambda row: row["series_id"])
+    for series_id, own in by_series.items():
         for kind, run in plain_findings([(row["ts"], row["demand_mw"]) for row in own], rule):
             times, values = zip(*run)
             figures = times[0], times[-1], len(run), min(values), max(values)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -156,8 +157,10 @@ def test_the_archive_lists_no_more_files_as_the_history_grows(store, tmp_path, m
 
 
 def test_a_bookmark_hides_no_late_or_loose_file_and_waits_for_a_failed_job(store, tmp_path):
+    recent = partial(recent_captures, store, str(tmp_path / "landing"), "daily")
+
     def seen(job: str = "probe") -> list[int]:
-        with recent_captures(store, str(tmp_path / "landing"), "daily", job) as captures:
+        with recent(job) as captures:
             return [series_id for (series_id,) in values_of(captures, "series_id")]
 
     first, *_ = (land_on(tmp_path, f"2025-04-0{day}", day) for day in range(1, 6))
@@ -165,7 +168,7 @@ def test_a_bookmark_hides_no_late_or_loose_file_and_waits_for_a_failed_job(store
     assert (seen(), seen()) == ([1, 2, 3, 4, 5, 8], [4, 5, 8])
 
     first.with_name("3_9_20250401_20250402T010000.csv").write_bytes(b"late")
-    with pytest.raises(ZeroDivisionError), recent_captures(store, f"{tmp_path}/landing", "daily", "probe"):
+    with pytest.raises(ZeroDivisionError), recent("probe"):
         raise ZeroDivisionError
     assert seen() == [1, 4, 5, 8, 9]
     assert seen("another job") == [1, 2, 3, 4, 5, 8, 9]
