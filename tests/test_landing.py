@@ -171,4 +171,8 @@ def test_a_bookmark_hides_no_late_or_loose_file_and_waits_for_a_failed_job(store
     with pytest.raises(ZeroDivisionError), recent("probe"):
         raise ZeroDivisionError
     assert seen() == [1, 4, 5, 8, 9]
-    assert seen("another job") == [1, 2, 3, 4, 5, 8, 9]
+
+    # A folder that is restored from a backup keeps its old time.
+    land_on(tmp_path, "2025-03-01", 6)
+    assert (seen(), seen()) == ([4, 5, 6, 8], [4, 5, 8])
+    assert seen("another job") == [1, 2, 3, 4, 5, 6, 8, 9]
