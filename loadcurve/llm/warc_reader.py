@@ -67,19 +67,23 @@ def _split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
 
 def _member_at(file: BinaryIO, start: int) -> _Member:
     file.seek(start)
-    inflater, parts = zlib.decompressobj(16 + zlib.MAX_WBITS), []
+    inflater, record = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
     try:
-        while not inflater.eof and (chunk := file.read(_CHUNK_BYTES)):
-            parts.append(inflater.decompress(chunk))
+        # Any other gzip member is given up after its first chunk, however large it would become.
+        while not inflater.eof and b"WARC/".startswith(record[:5]):
+            if not (chunk := file.read(_CHUNK_BYTES)):
+                break
+            record += inflater.decompress(chunk)
     except zlib.error as error:
         raise DamagedArchive(f"no gzip member at byte {start}: {error}") from error
-    version, headers, rest = _split_head(b"".join(parts))
-    block = rest.removesuffix(BLANK_LINE)
+    version, headers, rest = _split_head(bytes(record))
     if not inflater.eof or not re.fullmatch(r"WARC/\d+\.\d+", version):
         raise DamagedArchive(f"the member at byte {start} is cut off, or is no WARC record")
-    if not re.fullmatch(f"0*{len(block)}", headers.get("content-length", "")):
+    length = headers.get("content-length", "")
+    # Writers differ in the number of line ends that they put after a block.
+    if not length.isdecimal() or len(rest) < int(length) or rest[int(length) :].strip(b"\r\n"):
         raise DamagedArchive(f"the member at byte {start} is not one record of its stated length")
-    return _Member(start, file.tell() - len(inflater.unused_data), headers, block)
+    return _Member(start, file.tell() - len(inflater.unused_data), headers, rest[: int(length)])
 
 
 def _chain(file: BinaryIO, start: int, stop: int) -> Iterator[_Member]:

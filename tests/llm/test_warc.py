@@ -86,7 +86,13 @@ def test_a_large_archive_inside_a_record_is_only_that_records_payload(spark, tmp
     assert tally(read_records(spark, str(tmp_path), 20_000), "payload") == Counter(zip(blocks))
 
 
-@pytest.mark.parametrize("damage", ["cut off", "changed", "no archive"])
+def test_a_record_may_lack_its_closing_line_ends(spark, tmp_path):
+    record = gzip.decompress(member(b"a\r\n"))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record[:-2]) + gzip.compress(record[:-4]))
+    assert tally(read_records(spark, str(tmp_path)), "payload") == {(b"a\r\n",): 2}
+
+
+@pytest.mark.parametrize("damage", ["cut off", "changed", "no archive", "one member"])
 def test_damage_fails_the_job_instead_of_losing_records(spark, tmp_path, damage):
     rng = random.Random(24)
     sound = b"".join(member(prose(rng, 300).encode()) for _ in range(400))
@@ -94,6 +100,7 @@ def test_damage_fails_the_job_instead_of_losing_records(spark, tmp_path, damage)
         "cut off": sound[:-5],
         "changed": sound[:150_000] + bytes(9) + sound[150_009:],
         "no archive": gzip.compress(b"plain text"),
+        "one member": gzip.compress(gzip.decompress(sound)),
     }
     (tmp_path / "a.warc.gz").write_bytes(variants[damage])
     with pytest.raises(PythonException, match=r"a\.warc\.gz: .* at byte \d+"):
