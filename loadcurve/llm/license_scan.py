@@ -20,21 +20,23 @@ from pyspark.sql import functions as F
 from loadcurve.functions.frames import broadcast_if_small, compute_once
 from loadcurve.llm.batches import text_or_empty
 from loadcurve.llm.license_templates import TEMPLATES, Template
-from loadcurve.llm.tables import document_key
-from loadcurve.llm.words import ALPHANUMERIC
+from loadcurve.llm.tables import document_key, settle
 
 _GRAM_WORDS = 3
 # A row holds the grams of this many words, so that its size does not grow with the text.
 _STRETCH_WORDS = 2048
 # For the edit distance, a template's words are written as characters from this code point on.
 _FIRST_SYMBOL = 0x4E00
-# What `ALPHANUMERIC` matches, before lower-casing.
+# Letters, digits and everything beyond ASCII.
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words() -> Column:
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC), 0)
+    """Lower-cases and splits without a regular expression, which would take most of the time."""
+    separators = re.sub(_WORD_IN_ANY_CASE, "", "".join(map(chr, range(128))))
+    changed = string.ascii_uppercase + separators
+    spaced = F.translate(text_or_empty(), changed, string.ascii_lowercase.ljust(len(changed)))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _gram_hash(words: str, at: Column, width: int) -> Column:
@@ -75,36 +77,49 @@ class _Catalogue:
 
 
 def _rolling_grams(docs: DataFrame, catalogue: _Catalogue) -> DataFrame:
-    """The ``hash`` of every gram, its ``position``, and the words ``nearby`` from ``base`` on."""
+    """The ``hash`` of every gram, its ``position``, and the words ``nearby`` from ``base`` on.
+
+    Each text also has one row without a hash, at position -1, which stands for the text itself.
+    """
 
     def stretch(first: Column) -> Column:
         base = F.greatest(first - catalogue.reach, F.lit(0))
         last = F.least(first + _STRETCH_WORDS, F.size("words")) - 1
         nearby = F.slice("words", base + 1, _STRETCH_WORDS + 2 * catalogue.reach)
-        fields = {"first": first, "last": last, "base": base, "nearby": nearby}
+        from_place = F.when(first == 0, -1).otherwise(first)
+        fields = {"first": from_place, "last": last, "base": base, "nearby": nearby}
         return F.struct(*(column.alias(name) for name, column in fields.items()))
 
     texts = compute_once(docs.select(document_key(), "text"), words=_words())
-    firsts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(_STRETCH_WORDS))
-    stretches = F.when(F.size("words") > 0, F.transform(firsts, stretch))
-    rows = texts.select("document", F.inline(stretches))
+    n_words = F.size("words")
+    firsts = F.sequence(F.lit(0), F.greatest(n_words - 1, F.lit(0)), F.lit(_STRETCH_WORDS))
+    stretches = F.inline(F.transform(firsts, stretch))
+    rows = texts.select("document", n_words.cast("bigint").alias("n_words"), stretches)
     rows = rows.withColumn("position", F.explode(F.sequence("first", "last")))
     at = F.col("position") - F.col("base")
     hashes = F.array(*(_gram_hash("nearby", at, width) for width in catalogue.widths))
-    return rows.withColumn("hash", F.explode(hashes))
+    return rows.withColumn("hash", F.explode_outer(F.when(at >= 0, hashes)))
 
 
-def _diagonals(hits: DataFrame) -> DataFrame:
-    """The votes on each diagonal, with the words that a match on it could span."""
+def _hits(docs: DataFrame, catalogue: _Catalogue) -> DataFrame:
+    """Each vote, with the words that a match could span; and each text, with a null template."""
     diagonal = F.col("position") - F.col("place")
     start = F.greatest(diagonal - F.col("max_edits"), F.lit(0))
     length = diagonal + F.col("size") + F.col("max_edits") - start
     excerpt = F.struct(
         start.alias("start"), F.slice("nearby", start - F.col("base") + 1, length).alias("words")
     )
-    return hits.groupBy("document", "template", "max_edits", diagonal.alias("diagonal")).agg(
-        F.sort_array(F.collect_set("place")).alias("places"), F.first(excerpt).alias("excerpt")
-    )
+    grams = _rolling_grams(docs, catalogue).join(catalogue.grams, "hash", "left")
+    hits = grams.where("template IS NOT NULL OR position < 0")
+    columns = "document", "n_words", "template", "max_edits", "place"
+    return hits.select(*columns, diagonal.alias("diagonal"), excerpt.alias("excerpt"))
+
+
+def _diagonals(hits: DataFrame) -> DataFrame:
+    """The ``places`` of the template that vote for each diagonal."""
+    places = F.sort_array(F.collect_set("place")).alias("places")
+    diagonals = hits.groupBy("document", "template", "max_edits", "diagonal")
+    return diagonals.agg(places, F.first("excerpt").alias("excerpt"))
 
 
 def _merged(diagonals: DataFrame) -> DataFrame:
@@ -165,9 +180,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     given. A null or empty text has no words and no matches.
     """
     catalogue = _Catalogue(docs.sparkSession, templates)
-    hits = _rolling_grams(docs, catalogue).join(catalogue.grams, "hash")
-    matches = _verified(_merged(_diagonals(hits)), catalogue).groupBy("document")
+    hits, is_vote = settle(_hits(docs, catalogue)), F.isnotnull("template")
+    matches = _verified(_merged(_diagonals(hits.where(is_vote))), catalogue).groupBy("document")
     matches = matches.agg(F.sort_array(F.collect_list("match")).alias("matches"))
-    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD_IN_ANY_CASE)).cast("bigint")
-    rows = docs.select(document_key(), n_words.alias("n_words")).join(matches, "document", "left")
+    rows = hits.where(~is_vote).select("document", "n_words").join(matches, "document", "left")
     return rows.selectExpr("document.doc_id", "n_words", "coalesce(matches, array()) AS matches")

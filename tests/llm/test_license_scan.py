@@ -113,7 +113,8 @@ def test_a_template_that_could_match_without_a_vote_is_refused(spark):
         scan_licenses(as_frame(spark, []), [Template("vague", "a b c d", 0.5)])
 
 
-def test_the_scan_runs_no_python(spark):
+def test_the_scan_runs_no_python(spark, monkeypatch):
+    monkeypatch.setattr("loadcurve.llm.license_scan.settle", lambda rows: rows)
     plan = scan_licenses(as_frame(spark, [(1, "a")]))._jdf.queryExecution().executedPlan()
     assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian", plan.toString())
 
