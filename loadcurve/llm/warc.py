@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.frames import salted_join
 from loadcurve.llm.batches import resized, text_or_empty
 from loadcurve.llm.tables import document_key, settle, without
-from loadcurve.llm.warc_reader import BLANK_LINE, base32_sha1, read_records
+from loadcurve.llm.warc_reader import BLANK_LINE, RANGE_BYTES, base32_sha1, read_records
 from loadcurve.storage.files import Folder
 from loadcurve.storage.scratch import Workspace
 from loadcurve.storage.task_files import locate
@@ -153,14 +153,14 @@ def write_pages(
     return count
 
 
-def read_pages(spark: SparkSession, folder: str, **options: int) -> DataFrame:
-    """The records that `write_pages` wrote; ``options`` are those of `read_records`.
+def read_pages(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records that `write_pages` wrote, by `read_records`. Any damage fails the job.
 
     Returns ``page_id``, ``url``, ``payload_bytes`` and ``payload_digest`` (base32 SHA-1),
     ``record_type``, ``refers_to`` (a page id) and ``html``. The size and digest of a response are
     measured on the bytes read. A revisit states those of its original, and has no ``html``.
     """
-    records = read_records(spark, folder, **options)
+    records = read_records(spark, folder, range_bytes)
     header, is_response = F.col("headers"), F.col("record_type") == RESPONSE
     stated_size = F.col("http_headers")["content-length"].try_cast("bigint")
     stated_digest = F.substring_index(header["warc-payload-digest"], ":", -1)

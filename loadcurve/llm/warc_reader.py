@@ -7,6 +7,9 @@ inside the range, however far they reach beyond it.
 An archived download may itself be an archive, whose members then stand verbatim inside the outer
 one. But deflate interrupts verbatim bytes at least every 65,535, so a candidate is believed only
 if members follow each other from it for longer than that, or up to the very end of the file.
+
+The records just before a damaged one cannot be confirmed in that way. So a task reads on past its
+range, and past any damage, until it reaches a member that a later task will believe.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from loadcurve.llm.batches import BATCH_BYTES, arrow_schema
 from loadcurve.storage.task_files import locate
 
 BLANK_LINE = b"\r\n\r\n"
+RANGE_BYTES = 16 * 2**20
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _LONGEST_STORED_BLOCK = 65_535
@@ -35,7 +39,8 @@ _BUFFER_BYTES = 2**20
 
 _RECORDS = (
     "path string, offset bigint, length bigint, record_type string, headers map<string, string>, "
-    "http_status string, http_headers map<string, string>, payload binary, payload_sha1 string"
+    "http_status string, http_headers map<string, string>, payload binary, payload_sha1 string, "
+    "damage string"
 )
 
 
@@ -44,10 +49,13 @@ class DamagedArchive(ValueError):
 
 
 class _Member(NamedTuple):
+    """A record or, if it has a ``damage``, the unreadable bytes between two."""
+
     start: int
     end: int
-    headers: dict[str, str]
-    block: bytes
+    headers: dict[str, str] | None = None
+    block: bytes = b""
+    damage: str | None = None
 
 
 def base32_sha1(data: bytes) -> str:
@@ -65,12 +73,21 @@ def _split_head(message: bytes) -> tuple[str, dict[str, str], bytes]:
     return first, fields, body
 
 
+def _may_be_one_record(begun: bytearray) -> bool:
+    """Whether inflating should go on. A member that is anything else could fill the memory."""
+    if not b"WARC/".startswith(begun[:5]):
+        return False
+    if (head := begun.find(BLANK_LINE)) < 0:
+        return True
+    length = _split_head(bytes(begun[:head]))[1].get("content-length", "")
+    return length.isdecimal() and not begun[head + len(BLANK_LINE) + int(length) :].strip(b"\r\n")
+
+
 def _member_at(file: BinaryIO, start: int) -> _Member:
     file.seek(start)
     inflater, record = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
     try:
-        # Any other gzip member is given up after its first chunk, however large it would become.
-        while not inflater.eof and b"WARC/".startswith(record[:5]):
+        while not inflater.eof and _may_be_one_record(record):
             if not (chunk := file.read(_CHUNK_BYTES)):
                 break
             record += inflater.decompress(chunk)
@@ -86,50 +103,51 @@ def _member_at(file: BinaryIO, start: int) -> _Member:
     return _Member(start, file.tell() - len(inflater.unused_data), headers, rest[: int(length)])
 
 
-def _chain(file: BinaryIO, start: int, stop: int) -> Iterator[_Member]:
-    """The members that follow each other from ``start``, as long as they start before ``stop``."""
-    while start < stop:
-        yield (member := _member_at(file, start))
-        start = member.end
-
-
-def _confirm(file: BinaryIO, start: int, size: int) -> None:
-    """Raise `DamagedArchive` unless a member of the file itself starts here, or the file ends."""
-    for _ in _chain(file, start, min(size, start + _LONGEST_STORED_BLOCK + 1)):
-        pass
+def _is_confirmed(file: BinaryIO, start: int, size: int) -> bool:
+    """Whether a member of the file itself provably starts here, or the file ends."""
+    reach = min(size, start + _LONGEST_STORED_BLOCK + 1)
+    try:
+        while start < reach:
+            start = _member_at(file, start).end
+    except DamagedArchive:
+        return False
+    return True
 
 
-def _first_member(file: BinaryIO, start: int, stop: int, size: int) -> int | None:
+def _first_member(file: BinaryIO, start: int, stop: int, size: int) -> int:
+    """Where the first confirmed member from ``start`` on begins; ``stop`` if none does before."""
     for base in range(start, stop, _CHUNK_BYTES):
         file.seek(base)
         chunk = file.read(min(_CHUNK_BYTES, stop - base) + len(_GZIP_MAGIC) - 1)
         for candidate in re.finditer(_GZIP_MAGIC, chunk):
-            try:
-                _confirm(file, base + candidate.start(), size)
-            except DamagedArchive:
-                continue
-            return base + candidate.start()
-    return None
+            if _is_confirmed(file, base + candidate.start(), size):
+                return base + candidate.start()
+    return stop
 
 
-def _owned(file: BinaryIO, start: int, stop: int, size: int) -> Iterator[_Member]:
-    """The members that start from byte ``start`` up to ``stop``."""
-    first = _first_member(file, start, stop, size) if start else 0
-    if first is not None:
-        for member in _chain(file, first, stop):
-            yield member
-        # The next task would take a record just before a damaged one for a false candidate.
-        _confirm(file, member.end, size)
+def _owned(file: BinaryIO, start: int, stop: int, size: int, salvage: bool) -> Iterator[_Member]:
+    """The members from the first confirmed one of a range up to the first one beyond it."""
+    if (at := _first_member(file, start, stop, size) if start else 0) == stop:
+        return
+    while at < stop or not _is_confirmed(file, at, size):
+        try:
+            member = _member_at(file, at)
+        except DamagedArchive as error:
+            if not salvage:
+                raise
+            member = _Member(at, _first_member(file, at + 1, size, size), damage=str(error))
+        yield member
+        at = member.end
 
 
 def _as_row(path: str, member: _Member) -> dict:
+    place = {"path": path, "offset": member.start, "length": member.end - member.start}
+    if member.damage:
+        return place | {"damage": member.damage}
     status, http_headers, payload = None, None, member.block
     if member.headers.get("content-type", "").startswith("application/http"):
         status, http_headers, payload = _split_head(payload)
-    return {
-        "path": path,
-        "offset": member.start,
-        "length": member.end - member.start,
+    return place | {
         "record_type": member.headers.get("warc-type"),
         "headers": member.headers,
         "http_status": status,
@@ -139,13 +157,13 @@ def _as_row(path: str, member: _Member) -> dict:
     }
 
 
-def _read_range(path: str, start: int, stop: int, size: int) -> Iterator[list[dict]]:
+def _read_range(path: str, start: int, stop: int, size: int, salvage: bool) -> Iterator[list[dict]]:
     """The rows of one range, in lists of a bounded number of bytes."""
     system, name = locate(path)
     rows, held = [], 0
     with io.BufferedReader(system.open_input_file(name), _BUFFER_BYTES) as file:
         try:
-            for member in _owned(file, start, stop, size):
+            for member in _owned(file, start, stop, size, salvage):
                 rows.append(_as_row(path, member))
                 held += len(member.block) + member.end - member.start
                 if held >= BATCH_BYTES:
@@ -156,7 +174,9 @@ def _read_range(path: str, start: int, stop: int, size: int) -> Iterator[list[di
     yield rows
 
 
-def read_records(spark: SparkSession, path: str, range_bytes: int = 16 * 2**20) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, salvage: bool = False
+) -> DataFrame:
     """Every record of the ``*.warc.gz`` files at or under ``path``, exactly once.
 
     Returns ``path``, ``offset`` and ``length`` (of the gzip member), ``record_type``, ``headers``,
@@ -167,6 +187,11 @@ def read_records(spark: SparkSession, path: str, range_bytes: int = 16 * 2**20)
 
     ``range_bytes`` changes no result. Empty files have no records. A file that is cut off or
     damaged fails the job with its path and the offset, so no record is ever lost in silence.
+
+    With ``salvage``, reading resumes at the next confirmed member instead. The bytes in between
+    become a row with only ``path``, ``offset``, ``length`` and the reason in ``damage``, which is
+    null in every other row. A file's rows then still cover each of its bytes once. Sound records
+    between two faults that are less than 64 KB apart count as part of the damage.
     """
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": "true"}
     files = spark.read.load(path, "binaryFile", **options).selectExpr("path", "length AS size")
@@ -179,7 +204,7 @@ def read_records(spark: SparkSession, path: str, range_bytes: int = 16 * 2**20)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one in (one for batch in batches for one in batch.to_pylist()):
-            for rows in _read_range(**one):
+            for rows in _read_range(**one, salvage=salvage):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(read, _RECORDS)

@@ -6,6 +6,7 @@ import base64
 import datetime as dt
 import gzip
 import hashlib
+import io
 import random
 from collections import Counter
 from itertools import accumulate
@@ -14,7 +15,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from loadcurve.llm.warc import read_pages, write_pages
-from loadcurve.llm.warc_reader import read_records
+from loadcurve.llm.warc_reader import DamagedArchive, _member_at, read_records
 from tests.llm.corpus import odd_documents, prose, tally
 
 PAGES = "page_id bigint, url string, html string"
@@ -107,6 +108,32 @@ def test_damage_fails_the_job_instead_of_losing_records(spark, tmp_path, damage)
         read_records(spark, str(tmp_path), 20_000).collect()
 
 
+@pytest.mark.parametrize("range_bytes", [7001, 100_000, 10**7])
+def test_salvage_keeps_the_sound_records_and_accounts_for_every_byte(spark, tmp_path, range_bytes):
+    rng = random.Random(25)
+    blocks = [rng.randbytes(3000) for _ in range(200)]
+    blocks[100] = b"".join(member(rng.randbytes(3000)) for _ in range(40))
+    members = [member(block, level=0) for block in blocks]
+    faults = {0: b"junk", 50: members[50][:999], 100: members[100][1:], 199: members[199][:-5]}
+    members = [faults.get(index, one) for index, one in enumerate(members)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+
+    sizes = [len(one) for one in members]
+    kept = [None if index in faults else block for index, block in enumerate(blocks)]
+    expected = zip(accumulate(sizes, initial=0), sizes, kept, [block is None for block in kept])
+    records = read_records(spark, str(tmp_path), range_bytes, salvage=True)
+    found = records.selectExpr("offset", "length", "payload", "damage IS NOT NULL AS damaged")
+    assert tally(found) == Counter(expected)
+
+
+def test_an_archive_that_is_gzipped_as_a_whole_is_refused_before_it_is_inflated():
+    record = gzip.decompress(member(random.Random(26).randbytes(50_000)))
+    file = io.BytesIO(gzip.compress(record * 100))
+    with pytest.raises(DamagedArchive):
+        _member_at(file, 0)
+    assert file.tell() < 2 * len(record)
+
+
 def test_no_pages(spark, tmp_path):
     assert write_pages(as_pages(spark, []), f"{tmp_path}/a") == 0
     assert read_pages(spark, f"{tmp_path}/a").collect() == []
