@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import salted_join
+from loadcurve.functions.logic import first_case
 from loadcurve.llm.tables import numbered, settle
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -194,3 +195,24 @@ def verify_documents(
     rows = docs.select("doc_id", leaf_hash(fields).alias("leaf"))
     rows = salted_join(rows, sound, ["leaf"], salt_by="doc_id", how="left", salts=1)
     return rows.select("doc_id", F.isnotnull("verified").alias("verified"))
+
+
+def changed_documents(
+    docs: DataFrame, manifest: DataFrame, fields: Sequence[Column | str] = FIELDS
+) -> DataFrame:
+    """How ``docs`` differ from the corpus of a trusted ``manifest``; no rows if they do not.
+
+    A proof shows that a row belongs to the corpus, but not that one is missing or doubled. This
+    gives each ``doc_id`` concerned, with ``rows_added``, ``rows_removed`` and the ``change``:
+    ``added``, ``removed`` or, if both, ``altered``. Repeated rows are counted, null ids count as
+    one id, and other columns than ``fields`` are ignored. Only counts of hashes are shuffled.
+    """
+    now = docs.select("doc_id", leaf_hash(fields).alias("leaf"), F.lit(1).alias("surplus"))
+    leaves = now.union(manifest.select("doc_id", "leaf", F.lit(-1))).groupBy("doc_id", "leaf")
+    differing = leaves.agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")
+    changes = differing.groupBy("doc_id").agg(
+        F.expr("sum(greatest(surplus, 0)) AS rows_added"),
+        F.expr("sum(greatest(-surplus, 0)) AS rows_removed"),
+    )
+    cases = (F.col("rows_removed") == 0, "added"), (F.col("rows_added") == 0, "removed")
+    return changes.withColumn("change", first_case(*cases, otherwise="altered"))

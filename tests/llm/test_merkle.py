@@ -9,7 +9,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from loadcurve.llm.merkle import Shape, build_manifest, fold_proof, verify_documents
+from loadcurve.llm.merkle import (
+    Shape,
+    build_manifest,
+    changed_documents,
+    fold_proof,
+    verify_documents,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import odd_documents, tally
 
@@ -59,6 +65,23 @@ def test_only_unchanged_rows_are_verified_even_with_a_forged_manifest(spark):
     assert tally(found) == Counter(zip([0, 1, None, 3, 4, 4], [False] * 3 + [True] * 3))
 
 
+def test_lost_doubled_and_altered_rows_are_told_apart(spark):
+    rows = [(n, "a", "en", 3, "one") for n in (None, 0, 1, 2, 3, 4, 4)] + [(5, *[None] * 4)]
+    leaves = [(row[0], brute_force.merkle_leaf(row)) for row in rows]
+    manifest = spark.createDataFrame(leaves, "doc_id bigint, leaf string")
+    copy = [(n, "a", "en", 3, "one") for n in (0, 2, 2, 3, 4, 9)] + [(5, None, None, None, "")]
+    assert set(tally(changed_documents(as_documents(spark, copy), manifest))) == {
+        (None, 0, 1, "removed"),
+        (1, 0, 1, "removed"),
+        (2, 1, 0, "added"),
+        (4, 0, 1, "removed"),
+        (5, 1, 1, "altered"),
+        (9, 1, 0, "added"),
+    }
+    assert changed_documents(as_documents(spark, rows), manifest).isEmpty()
+    assert changed_documents(as_documents(spark, []), manifest.limit(0)).isEmpty()
+
+
 def test_proofs_take_no_join_and_one_shuffle_for_each_tier_of_blocks(spark):
     manifest = build_manifest(as_documents(spark, sources_of_many_sizes()))
     plan = manifest._jdf.queryExecution().executedPlan().toString()
