@@ -26,10 +26,10 @@ from loadcurve.config import Config, ConfigError
 from loadcurve.jobs.bookmarks import recent_captures
 from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.parallel import together
-from loadcurve.jobs.screening import narrowed
-from loadcurve.sources.landing import exactly, read_landing
+from loadcurve.jobs.screening import unlogged
+from loadcurve.sources.landing import read_landing
 from loadcurve.sources.tables import read_captures, read_table
-from loadcurve.storage.files import Folder
+from loadcurve.storage.files import Folder, exactly
 from loadcurve.storage.store import Store
 from loadcurve.verdicts import EXIT_BAD_CONFIG, EXIT_FAILED, HALT, worst_exit_code
 
@@ -114,8 +114,7 @@ def _load(store: Store, config: Config, command: str, selection: Selection) -> i
                 raise FileNotFoundError(f"there is no {command} file {selection.file}")
             if not selection.only_new:
                 return LOADS[command](store, captures).exit_code
-            unseen = captures.join(store.run_log.read(command=[command]), "capture_id", "left_anti")
-            with narrowed(store, captures, unseen) as new:
+            with unlogged(store, command, captures) as new:
                 return LOADS[command](store, new).exit_code
     except Exception as error:
         store.record_status(command, {"verdict": HALT, "exit_code": EXIT_FAILED, "error": error})

@@ -50,7 +50,7 @@ def merge_folders(table: Table, **partitions: Collection[object]) -> None:
     The new files are read back and compared with the old ones before they take their place.
     """
     times = Counter(tuple(partition_of(folder).values()) for folder in table.folders(**partitions))
-    scattered = ["/".join(values) for values, folders in times.items() if folders > 1]
+    scattered = [values for values, folders in times.items() if folders > 1]
 
     def compare(old: DataFrame, new: DataFrame) -> None:
         before, after = together(table.spark, partial(_checksum, old), partial(_checksum, new))
@@ -58,8 +58,10 @@ def merge_folders(table: Table, **partitions: Collection[object]) -> None:
             raise MergeMismatch(f"{table.path}: rows and checksum {[*before]} became {[*after]}")
 
     if scattered:
-        where = F.concat_ws("/", *table.levels()).isin(scattered)
-        table.rewrite(lambda rows: rows, where, check=compare, **partitions)
+        names = ["/".join(filter(None, values)) for values in scattered]
+        where = F.concat_ws("/", *table.levels()).isin(names)
+        listed = dict(zip(table.levels(), map(set, zip(*scattered))))
+        table.rewrite(lambda rows: rows, where, check=compare, **listed)
 
 
 def _count_files(table: Table, months: Collection[dt.date]) -> dict[dt.date, int]:
@@ -72,7 +74,7 @@ def _close_table(table: Table, as_of: dt.date, recorded: Collection[tuple]) -> l
     name, current = table.path.rpartition("/")[2], str(as_of.replace(day=1))
     times = Counter(tuple(partition_of(folder).items()) for folder in table.folders())
     months = ((dict(partition)["month"], folders) for partition, folders in times.items())
-    closed = [(dt.date.fromisoformat(month), n) for month, n in months if month < current]
+    closed = [(dt.date.fromisoformat(month), n) for month, n in months if month and month < current]
     due = {month for month, folders in closed if folders > 1 or (name, month) not in recorded}
     if not due:
         return []
@@ -87,8 +89,9 @@ def close_months(store: Store, as_of: dt.date, also: Sequence[Table] = ()) -> Da
     """Merge the months before that of ``as_of``, and return the demand table's `month_status`.
 
     This covers demand, weather and the tables by month in ``also``. The files of open months are
-    not touched. Whenever a month is closed, the logs are merged too. A month that still waits for
-    its corrected file is only reported: that file comes weeks late, and can be fetched at any time.
+    not touched. Whenever a month is closed, the scattered parts of the logs are merged too. A month
+    that still waits for its corrected file is only reported: that file comes weeks late, and can be
+    fetched at any time.
     """
     closings = month_closings(store)
     recorded = set(map(tuple, closings.read().select("table_name", "data_month").collect()))

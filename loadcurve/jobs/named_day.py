@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadcurve.functions.times import months_between, on_days
 from loadcurve.jobs.loads import load_daily
+from loadcurve.jobs.screening import capture_months
 from loadcurve.operators.precedence import publish_current_view
 from loadcurve.schemas import CAPTURE_ORDER, DAILY, RETENTION_DAYS
 from loadcurve.storage.store import Store
@@ -39,8 +40,8 @@ def day_reports(store: Store) -> Table:
 
 def _outcomes(store: Store, captures: DataFrame) -> DataFrame:
     """Per series, its ``attempts`` and the ``deciding`` one: the last good one, else the last."""
-    ids = captures.select("capture_id")
-    logged = store.run_log.read(command=[DAILY]).join(ids, "capture_id", "left_semi")
+    logged = store.run_log.read(command=[DAILY], month=capture_months(captures))
+    logged = logged.join(captures.select("capture_id"), "capture_id", "left_semi")
     rank = F.struct(is_accepted(), *CAPTURE_ORDER)
     return logged.groupBy("series_id").agg(
         F.count("*").alias("attempts"),

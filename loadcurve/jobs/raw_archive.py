@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadcurve.functions.frames import keep_first, spread
-from loadcurve.functions.times import month_start
 from loadcurve.jobs.bookmarks import recent_captures
 from loadcurve.jobs.loads import LOADS, LoadReport
 from loadcurve.jobs.parallel import together
-from loadcurve.jobs.screening import narrowed, set_aside_misnamed
+from loadcurve.jobs.screening import capture_months, narrowed, set_aside_misnamed
 from loadcurve.schemas import DAILY, MONTHLY
 from loadcurve.sources.daily import with_header
 from loadcurve.storage.store import Store
@@ -47,8 +46,7 @@ def _archive_feed(store: Store, archive: Table, source: str, captures: DataFrame
     captures = captures.withColumns(labels)
     unseen = nullcontext(captures)
     if archive.exists():
-        months = captures.select(month_start("captured_at")).distinct().collect()
-        stored = archive.read(source=[source], month=[month for (month,) in months])
+        stored = archive.read(source=[source], month=capture_months(captures))
         unseen = narrowed(store, captures, captures.join(stored, _KEY, "left_anti"))
     with unseen as new:
         archive.append(keep_first(new.where(F.col("content").isNotNull()), _KEY, ["capture_id"]))

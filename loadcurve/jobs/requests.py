@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.frames import spread
 from loadcurve.jobs.loads import LOADS
 from loadcurve.jobs.parallel import together
-from loadcurve.jobs.screening import Screened
+from loadcurve.jobs.screening import Screened, capture_months
 from loadcurve.operators.deletions import deleted_by_months, deleted_by_spans
 from loadcurve.schemas import MONTHLY, WEATHER
 from loadcurve.sources.paths import UNREADABLE, read_paths
@@ -78,7 +78,8 @@ def load_requests(store: Store, requests: DataFrame) -> DataFrame:
     feeds = [feed for (feed,) in asked.collect()]
     together(store.spark, *(partial(load, feed) for feed in feeds))
 
-    logged = store.run_log.read(command=feeds).withColumnRenamed("command", "feed")
+    logged = store.run_log.read(command=feeds, month=capture_months(requests))
+    logged = logged.withColumnRenamed("command", "feed")
     outcomes = logged.join(counts.read(feed=feeds), ["feed", "capture_id"], "left").select(
         F.struct("feed", "capture_id", "path", "captured_at").alias("request"),
         "exit_code",

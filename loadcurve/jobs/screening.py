@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -19,7 +19,7 @@ from loadcurve.sources.landing import LANDED_AT, MISNAMED
 from loadcurve.sources.paths import UNREADABLE
 from loadcurve.storage.scratch import staged
 from loadcurve.storage.store import Store
-from loadcurve.storage.table import Table
+from loadcurve.storage.table import Table, partition_of
 from loadcurve.verdicts import EXIT_FAILED, HALT, OK, exit_code_for, is_accepted
 
 
@@ -37,6 +37,21 @@ def narrowed(store: Store, captures: DataFrame, chosen: DataFrame) -> Iterator[D
         yield recent.join(ids, "capture_id", "left_semi")
 
 
+def capture_months(captures: DataFrame) -> list[dt.date | None]:
+    """The months in which ``captures`` were made, and null for those that do not say."""
+    return [month for (month,) in captures.select(month_start("captured_at")).distinct().collect()]
+
+
+@contextmanager
+def unlogged(
+    store: Store, feed: str, captures: DataFrame, key: str = "capture_id"
+) -> Iterator[DataFrame]:
+    """The ``captures`` whose ``key`` the run log lacks. Only their months of the log are read."""
+    logged = store.run_log.read(command=[feed], month=capture_months(captures))
+    with narrowed(store, captures, captures.join(logged, key, "left_anti")) as new:
+        yield new
+
+
 def _halt(reason: str) -> dict[str, Column]:
     """The outcome of a file that is refused whatever it contains."""
     outcome = {"verdict": HALT, "reason": reason, "exit_code": EXIT_FAILED, "rows_written": 0}
@@ -68,8 +83,7 @@ def set_aside_misnamed(store: Store, feed: str, captures: DataFrame) -> tuple[Da
     refused = captures.where(F.col(MISNAMED).isNotNull()).withColumnRenamed(MISNAMED, "detail")
     if count := refused.count():
         refused = refused.withColumns(_halt("name") | {"command": F.lit(feed)})
-        unseen = refused.join(store.run_log.read(command=[feed]), "capture_id", "left_anti")
-        with narrowed(store, refused, unseen) as new:
+        with unlogged(store, feed, refused) as new:
             store.quarantine.append(new, ["capture_id"], command=[feed])
             store.run_log.append(new)
     return captures.where(F.col(MISNAMED).isNull()).drop(MISNAMED), count
@@ -135,6 +149,13 @@ class Screened:
     def not_captured_earlier(self) -> Column:
         return (F.to_date("captured_at") >= str(self.first_captured)) | F.isnull("captured_at")
 
+    def recent_partitions(self, log: Table) -> dict[str, Collection]:
+        """Where the run log or the quarantine has the feed's files `not_captured_earlier`."""
+        names = {partition_of(folder)["month"] for folder in log.folders(command=[self.feed])}
+        months = map(dt.date.fromisoformat, names - {None})
+        recent = [month for month in months if month >= self.first_captured.replace(day=1)]
+        return {"command": [self.feed], "month": [*recent, None]}
+
     def quarantine(self, store: Store) -> None:
         """Set the refused files aside, and release those that were refused only before."""
         self._record(store.quarantine, self.files.where(~is_accepted()))
@@ -148,8 +169,8 @@ class Screened:
             others = earlier.join(self.ids(), "capture_id", "left_anti")
             return others.unionByName(table.conform(outcomes))
 
-        where = (F.col("command") == self.feed) & self.not_captured_earlier()
-        table.rewrite(renewed, where, holding=[self.ids()])
+        partitions = self.recent_partitions(table)
+        table.rewrite(renewed, self.not_captured_earlier(), holding=[self.ids()], **partitions)
 
 
 def _tally(feed: str, files: DataFrame, bucket: Column) -> Screened:

@@ -15,7 +15,8 @@ one, unless its name starts with ``.`` or ``_``; name a file so until it is comp
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from loadcurve.functions.logic import any_of
 from loadcurve.schemas import DAILY, MONTHLY, WEATHER
 from loadcurve.sources.tables import ANY_FILE_AGE
-from loadcurve.storage.files import Folder
+from loadcurve.storage.files import Folder, exactly
 
 # Columns that landed captures have beside their ``path`` and those of the feed's capture table.
 LANDED_AT = "landed_at"
@@ -94,9 +95,20 @@ def _described_by_name(feed: str, default_id: Column) -> dict[str, Column]:
     return columns
 
 
-def exactly(name: str) -> str:
-    """The glob that matches only this file name."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
+def all_but(names: Collection[str], never_first: str = "._") -> str:
+    """The glob that matches every visible name but these, which are plain words or dates.
+
+    A glob can negate only single characters. So another name is one that starts differently, or
+    starts alike and has another rest.
+    """
+    rests = defaultdict(list)
+    for name in sorted(filter(None, names)):
+        rests[name[0]].append(name[1:])
+    taken = "".join(rests) + never_first
+    options = [f"[!{taken}]*" if taken else "?*"]
+    options += [first + all_but(rest, never_first="") for first, rest in rests.items()]
+    options += [first for first, rest in rests.items() if "" not in rest]
+    return f"{{{','.join(options)}}}"
 
 
 def as_captures(files: DataFrame, feed: str) -> DataFrame:
@@ -105,7 +117,8 @@ def as_captures(files: DataFrame, feed: str) -> DataFrame:
     A file whose name cannot be read has its path in column `MISNAMED`, and the jobs set it aside.
     """
     path_hash = F.xxhash64(F.substring_index("uri", f"/{feed}/", -1))
-    columns = {"capture_id": F.lit(None)} if feed == STRAY else _described_by_name(feed, path_hash)
+    unknown = {"capture_id": F.lit(None), "captured_at": F.lit(None).cast("timestamp_ntz")}
+    columns = unknown if feed == STRAY else _described_by_name(feed, path_hash)
     unreadable = any_of(column.isNull() for column in columns.values())
     columns["capture_id"] = F.when(unreadable, path_hash).otherwise(columns["capture_id"])
     return files.select(
@@ -133,16 +146,27 @@ def read_landing(
     return as_captures(with_empty_files(_as_files(scan), _listed_for(scan)), feed)
 
 
-def stream_files(spark: SparkSession, landing: str, feed: str | None, at_once: int) -> DataFrame:
+def stream_files(
+    spark: SparkSession,
+    landing: str,
+    feed: str | None,
+    at_once: int,
+    done: Mapping[str, Collection[str]] | None = None,
+) -> DataFrame:
     """Follow the files of one feed, or all, as ``uri``, `LANDED_AT` and ``content``.
 
-    A file that is removed between listing and reading is passed over like an empty one.
+    ``done`` has, for any of the followed feeds, the subfolders that are not to be listed. A file
+    that is removed between listing and reading is passed over like an empty one.
     """
+    parts = [feed] if feed else []
+    if done:
+        parts = [f"{name}/{all_but(folders)}" for name, folders in done.items()]
+        parts += [] if feed else [all_but(done)]
     reader = spark.readStream.format("binaryFile").schema(_FILES)
     reader = reader.options(maxFileAge=ANY_FILE_AGE, maxFilesPerTrigger=at_once)
     reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
     # Named as a glob, the feed's folder need not exist yet.
-    return _as_files(reader.load(exactly(landing) + (f"/{{{feed}}}" if feed else "")))
+    return _as_files(reader.load(exactly(landing) + (f"/{{{','.join(parts)}}}" if parts else "")))
 
 
 def feed_of_file(landing: str) -> Column:

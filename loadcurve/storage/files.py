@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from functools import partial
 
@@ -14,6 +15,11 @@ def unique_name() -> str:
     return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
 
 
+def exactly(name: str) -> str:
+    """The glob that matches only this name or path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", name)
+
+
 class Folder:
     """A folder on the cluster's file system; it need not exist yet."""
 
@@ -27,6 +33,9 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def _glob(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(exactly(self.path), pattern))
+
     def full_path(self) -> str:
         """The path with its file system and from its root, as every machine understands it."""
         return self._fs.makeQualified(self._root).toString()
@@ -36,7 +45,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a glob such as ``month=*/part-*``."""
-        if not (found := self._fs.globStatus(self._child(pattern))):
+        if not (found := self._glob(pattern)):
             return []
         # Fetched as one text, since a write can make tens of thousands of folders.
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
@@ -46,12 +55,12 @@ class Folder:
 
     def modified(self, pattern: str) -> dict[str, int]:
         """When each of the few entries that match a glob last changed, in epoch milliseconds."""
-        found = self._fs.globStatus(self._child(pattern)) or ()
+        found = self._glob(pattern) or ()
         return {entry.getPath().getName(): entry.getModificationTime() for entry in found}
 
     def last(self, pattern: str) -> str | None:
         """The last name in sort order that matches a glob, without fetching the others."""
-        found = self._fs.globStatus(self._child(pattern))
+        found = self._glob(pattern)
         return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:

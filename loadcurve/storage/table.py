@@ -20,29 +20,34 @@ from pyspark.sql import functions as F
 from loadcurve.functions.frames import union_all
 from loadcurve.functions.logic import all_of, is_true
 from loadcurve.functions.times import month_start
-from loadcurve.storage.files import Folder, unique_name
+from loadcurve.storage.files import Folder, exactly, unique_name
 from loadcurve.storage.publishing import Published, latest, publish
 
+# What Spark writes in a folder's name for a partition value of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def in_partitions(**wanted: Collection[object]) -> Column:
     """A condition on partition columns, such as ``source=["daily"], month=[...], bucket=[3]``."""
 
     def among(name: str) -> Column:
-        values = [f"DATE '{x}'" if isinstance(x, dt.date) else repr(x) for x in wanted[name]]
-        return F.expr(f"{name} IN ({', '.join(values)})" if values else "false")
+        known = [value for value in wanted[name] if value is not None]
+        values = [f"DATE '{x}'" if isinstance(x, dt.date) else repr(x) for x in known]
+        listed = F.expr(f"{name} IN ({', '.join(values)})" if values else "false")
+        return listed | F.isnull(name) if None in wanted[name] else listed
 
     return all_of(map(among, wanted))
 
 
-def partition_of(folder: str) -> dict[str, str]:
-    """The value of each partition column in a table's folder, as text."""
+def partition_of(folder: str) -> dict[str, str | None]:
+    """The value of each partition column in a table's folder, as text or null."""
     levels = (level.partition("=") for level in folder.rpartition("write=")[2].split("/")[1:])
-    return {name: unquote(value) for name, _, value in levels}
+    return {name: None if value == _NULL_PARTITION else unquote(value) for name, _, value in levels}
 
 
 def _among(folders: Collection[str], partitions: Mapping[str, Collection[object]]) -> list[str]:
     for name, values in partitions.items():
-        texts = set(map(str, values))
+        texts = {None if value is None else str(value) for value in values}
         folders = [folder for folder in folders if partition_of(folder)[name] in texts]
     return list(folders)
 
@@ -106,7 +111,7 @@ class Table:
             return self._unwritten(self.spark.range(0)).where(F.lit(False))
         schema = self.schema + (", month date" if self.month_of else "")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        rows = reader.parquet(*(f"{exactly(self.path)}/{name}" for name in folders))
         depth = 1 + len(self.levels())
         file = F.substring_index("_metadata.file_path", "/", -depth - 1)
         return rows.withColumn("folder", F.substring_index(file, "/", depth)).drop("write")

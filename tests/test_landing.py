@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -15,7 +17,8 @@ from loadcurve.jobs.bookmarks import recent_captures
 from loadcurve.jobs.screening import Screened
 from loadcurve.operators.captures import rows_kept
 from loadcurve.plans import streams
-from loadcurve.sources.landing import stream_files
+from loadcurve.sources.landing import all_but, stream_files
+from loadcurve.storage.files import Folder
 from loadcurve.streaming.landing import follow_landing
 from loadcurve.streaming.runner import files_of_batch, run_stream
 from tests import brute_force
@@ -176,3 +179,55 @@ def test_a_bookmark_hides_no_late_or_loose_file_and_waits_for_a_failed_job(store
     land_on(tmp_path, "2025-03-01", 6)
     assert (seen(), seen()) == ([4, 5, 6, 8], [4, 5, 8])
     assert seen("another job") == [1, 2, 3, 4, 5, 6, 8, 9]
+
+
+def test_a_glob_can_leave_out_exactly_some_names(spark, tmp_path):
+    left_out = ["2025-04-01", "2025-04-02", "2025-04-10", "2026-01-31", "daily"]
+    others = ["2", "2025-04", "2025-04-01 copy", "2025-04-03", "2025_04", "dai", "daily2", "é{,}"]
+    for name in [*left_out, *others, "_draft", ".hidden"]:
+        (tmp_path / name).mkdir()
+    assert Folder(spark, tmp_path).find(all_but(left_out)) == sorted(others)
+
+
+def test_the_stream_forgets_finished_days_and_still_takes_each_file_once(store, tmp_path):
+    folder = tmp_path / "a {b,c} [1]"
+    follow = partial(follow_landing, store, str(folder / "landing"))
+    first, *_ = (land_on(folder, f"2025-04-{day}", day) for day in range(20, 31))
+    land_on(folder, "2025-05-01", 1)
+    land_on(folder, "2025-05-02", 2)
+    land(folder, "notes.txt", b"")
+    assert follow() == 70
+
+    # May's checkpoint starts from nothing, and yet the refused files do not fail the run again.
+    assert follow() == 0
+    assert files_of_batch(store, "landing-2025-05", 0).count() == 3
+
+    first.with_name("3_9_20260501_20260502T010000.csv").write_bytes(csv_bytes(daily_grid()))
+    assert follow() == 0
+    assert store.demand_rows().count() == 47
+    paths = values_of(store.run_log.read(), "path")
+    assert len(paths) == len(set(paths)) == 15
+
+
+def test_a_running_stream_takes_up_new_day_folders(spark, store, tmp_path):
+    def wait_for(condition) -> None:
+        deadline = time.monotonic() + 300
+        while not condition():
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    for day in (1, 2, 3):
+        land_on(tmp_path, f"2025-04-0{day}", day)
+    commits = Path(store.root, "streams", "landing-daily-2025-04", "commits")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(follow_landing, store, f"{tmp_path}/landing", "daily", "1 second")
+        try:
+            wait_for((commits / "0").exists)
+            draft = land_on(tmp_path / "draft", "2025-04-04", 4).parent
+            draft.rename(tmp_path / "landing" / "daily" / draft.name)
+            wait_for((commits / "1").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result() == store.last_status("landing-daily")["exit_code"] != 0
+    assert values_of(store.run_log.read(), "series_id") == [(1,), (2,), (3,), (4,)]

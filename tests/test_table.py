@@ -10,7 +10,7 @@ from loadcurve.storage.files import Folder
 from loadcurve.storage.publishing import Published, latest, publish
 from loadcurve.storage.scratch import new_folder, staged
 from loadcurve.storage.store import Store
-from loadcurve.storage.table import in_partitions
+from loadcurve.storage.table import Table, in_partitions
 from tests.samples import reading
 from tests.support import on, values_of
 
@@ -141,3 +141,10 @@ def test_scratch_space_lies_in_the_checkpoint_folder_and_is_given_back(spark):
         files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
         assert rows.count() == 3 and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_a_tables_path_is_not_taken_for_a_glob(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/copy [1] {{a,b}}", "id bigint, kind string", ["kind"])
+    table.append(spark.sql("VALUES (1, 'a'), (2, NULL) AS rows (id, kind)"))
+    assert [row.id for row in table.read(kind=[None]).collect()] == [2]
+    assert table.read().count() == 2
