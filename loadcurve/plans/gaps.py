@@ -106,7 +106,7 @@ def nightly_gap_report(
     as_of: dt.date = defaults.REPORT_DATE,
 ) -> DataFrame:
     """The days missing from the daily feed on the night ``as_of``, and which of them alert."""
-    store = inputs.empty_store(spark, out_dir)
+    store = inputs.empty_store(spark, data_dir, out_dir)
     series, captured = inputs.series(spark, data_dir), inputs.captured(spark, data_dir)
     gap_alerts.report_gaps(store, series, captured, inputs.acks(spark, data_dir), as_of)
     return gap_alerts.gap_reports(store).read(run_date=[as_of]).drop("message", "run_date")
@@ -136,7 +136,7 @@ LEFT JOIN acks USING (series_id, gap_date)
 def acknowledge_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record the operators' acknowledgements of lost days, and return each request's outcome."""
     return gap_alerts.acknowledge(
-        inputs.empty_store(spark, out_dir),
+        inputs.empty_store(spark, data_dir, out_dir),
         inputs.table(spark, data_dir, "ack_requests"),
         inputs.series(spark, data_dir),
         inputs.captured(spark, data_dir),

@@ -12,10 +12,14 @@ from loadcurve.jobs.captured_days import captured_days
 from loadcurve.operators import gaps
 from loadcurve.operators.alignment import hourly_pairs
 from loadcurve.operators.precedence import current_readings
+from loadcurve.schemas import TABLES
 from loadcurve.sources.tables import read_table
 from loadcurve.storage.files import Folder
 from loadcurve.storage.scratch import new_folder
-from loadcurve.storage.store import Store
+from loadcurve.storage.store import MAX_BUCKETS, Store
+
+# A store for one query has a bucket for this much of its input: some million readings.
+BUCKET_BYTES = 32 * 2**20
 
 
 def _folder_with(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -83,15 +87,25 @@ def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_pairs(readings(spark, data_dir), weather(spark, data_dir))
 
 
-def empty_store(spark: SparkSession, out_dir: str | None) -> Store:
-    """The store at ``out_dir``, or a new one in the shared checkpoint folder."""
-    return Store(spark, out_dir or new_folder(spark, "store"))
+def empty_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None, **baselines: DataFrame
+) -> Store:
+    """The store at ``out_dir``, or a new one in the shared checkpoint folder.
+
+    The former has room to grow. The latter will hold only what ``data_dir`` has now, so it gets as
+    many buckets as that needs, and a small input is not scattered over hundreds of tiny files.
+    """
+    if out_dir:
+        return Store(spark, out_dir, **baselines)
+    size = Folder(spark, data_dir).size(f"{{{','.join(TABLES)}}}*")
+    buckets = min(MAX_BUCKETS, 1 + size // BUCKET_BYTES)
+    return Store(spark, new_folder(spark, "store"), buckets=buckets, **baselines)
 
 
 def seeded_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     """As `empty_store`, but starting from the data folder's demand and weather."""
-    root = out_dir or new_folder(spark, "store")
-    return Store(spark, root, demand(spark, data_dir), weather(spark, data_dir))
+    baselines = {"demand": demand(spark, data_dir), "weather": weather(spark, data_dir)}
+    return empty_store(spark, data_dir, out_dir, **baselines)
 
 
 READINGS_SQL = """

@@ -66,7 +66,7 @@ def load_named_day(
 
 def load_supply_mix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the monthly files' supply, and report each month's energy by component."""
-    store = inputs.empty_store(spark, out_dir)
+    store = inputs.empty_store(spark, data_dir, out_dir)
     supply.load_supply(store, read_captures(spark, data_dir, MONTHLY))
     return supply_mix(supply.area_supply(store).read())
 
@@ -76,16 +76,17 @@ def demand_revision_history(
 ) -> DataFrame:
     """Every value that each half-hour's reading has had, and from when to when."""
     captures = (read_captures(spark, data_dir, feed) for feed in (DAILY, MONTHLY))
-    return revisions.rebuild_history(inputs.empty_store(spark, out_dir), *captures)
+    return revisions.rebuild_history(inputs.empty_store(spark, data_dir, out_dir), *captures)
 
 
 def run_load_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all three loads as the command line does, and return every file's logged outcome."""
-    config = Config(store=out_dir or new_folder(spark, "store"), tables=data_dir)
+    store = inputs.empty_store(spark, data_dir, out_dir)
+    config = Config(store=store.root, tables=data_dir, buckets=store.buckets)
     outcome = commands.run_loads(spark, config, commands.COMMANDS)
     if outcome.error:
         raise RuntimeError(f"the loads ended with exit code {outcome.exit_code}") from outcome.error
-    run_log = inputs.empty_store(spark, config.store).run_log.read()
+    run_log = store.run_log.read()
     return run_log.select("command", "capture_id", "verdict", "exit_code", "rows_written")
 
 
@@ -93,7 +94,7 @@ def backfill_monthly_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Fill an empty demand table from the monthly archive, and return what became of each month."""
-    store = inputs.empty_store(spark, out_dir)
+    store = inputs.empty_store(spark, data_dir, out_dir)
     return backfill.backfill(store, read_captures(spark, data_dir, MONTHLY)).drop("reason")
 
 
@@ -102,14 +103,14 @@ def files_to_temperature_report(
 ) -> DataFrame:
     """Rebuild the store from raw files alone, then correlate temperature and demand by hour."""
     captures = (read_captures(spark, data_dir, feed) for feed in (DAILY, MONTHLY, WEATHER))
-    return rebuild.rebuild_and_report(inputs.empty_store(spark, out_dir), *captures)
+    return rebuild.rebuild_and_report(inputs.empty_store(spark, data_dir, out_dir), *captures)
 
 
 def migrate_legacy_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The old demand table in the new layout, without the series that break its rules."""
-    store = inputs.empty_store(spark, out_dir)
+    store = inputs.empty_store(spark, data_dir, out_dir)
     migration.migrate_legacy(store, read_table(spark, data_dir, "legacy_demand"))
     return store.demand_rows()
 
@@ -126,7 +127,7 @@ WHERE series_id NOT IN (
 
 
 def _archived(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
-    store = inputs.empty_store(spark, out_dir)
+    store = inputs.empty_store(spark, data_dir, out_dir)
     files = (read_table(spark, data_dir, f"{feed}_files") for feed in (DAILY, MONTHLY))
     raw_archive.archive_captures(store, *files)
     return store

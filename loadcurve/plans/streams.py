@@ -62,7 +62,8 @@ def stream_current_daily_summary(
 ) -> DataFrame:
     """Daily means, peaks and peak periods, kept current as corrections supersede daily rows."""
     demand = stream_table(spark, data_dir, "area_demand")
-    summary = follow_daily_summary(inputs.empty_store(spark, out_dir), demand, threshold_mw)
+    store = inputs.empty_store(spark, data_dir, out_dir)
+    summary = follow_daily_summary(store, demand, threshold_mw)
     return summary.read().withColumnRenamed("periods_over", over_column(threshold_mw))
 
 
@@ -82,7 +83,7 @@ def stream_late_weather_pairs(
     """Each current reading with its temperature, or marked as still waiting for the weather."""
     demand = stream_table(spark, data_dir, "area_demand")
     weather = stream_table(spark, data_dir, "weather_hourly")
-    pairs = follow_weather_pairs(inputs.empty_store(spark, out_dir), demand, weather)
+    pairs = follow_weather_pairs(inputs.empty_store(spark, data_dir, out_dir), demand, weather)
     return pairs.read().drop("hour_ts")
 
 
@@ -100,7 +101,7 @@ def stream_gap_alerts(
 ) -> DataFrame:
     """Every night's alerts for missing daily files, until the file or an acknowledgement came."""
     return follow_gap_alerts(
-        inputs.empty_store(spark, out_dir),
+        inputs.empty_store(spark, data_dir, out_dir),
         stream_table(spark, data_dir, "daily_files"),
         inputs.series(spark, data_dir),
         read_table(spark, data_dir, "ack_requests"),

@@ -25,16 +25,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = "spark.sql.sources.parallelPartitionDiscovery"
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shuffle width are left to the cluster."""
     settings = {**SETTINGS, **(overrides or {})}
     spark = SparkSession.builder.appName("loadcurve").config(map=settings).getOrCreate()
-    # Spark lists a table with a task for each folder. One machine gains nothing beyond its cores.
-    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    # From 33 folders on, Spark lists a table in a job with a task for each. One machine lists a
+    # thousand faster without a job, and gains nothing from more tasks than it has cores.
+    listing = {"threshold": 1000, "parallelism": spark.sparkContext.defaultParallelism}
+    for name, value in listing.items():
+        if is_local(spark) and spark.conf.get(f"{_LISTING}.{name}", None) is None:
+            spark.conf.set(f"{_LISTING}.{name}", value)
     return spark
 
 

@@ -58,6 +58,11 @@ class Folder:
         found = self._glob(pattern) or ()
         return {entry.getPath().getName(): entry.getModificationTime() for entry in found}
 
+    def size(self, pattern: str) -> int:
+        """The bytes in and under the few entries that match a glob."""
+        found = self._glob(pattern) or ()
+        return sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in found)
+
     def last(self, pattern: str) -> str | None:
         """The last name in sort order that matches a glob, without fetching the others."""
         found = self._glob(pattern)

@@ -11,6 +11,8 @@ from loadcurve.schemas import CAPTURE_ORDER, DEMAND_COLUMNS, TABLES
 from loadcurve.storage.files import Folder, unique_name
 from loadcurve.storage.table import Table
 
+MAX_BUCKETS = 1024
+
 # The capture that a row came from, null if none. It stops a late, older file from winning.
 PROVENANCE = "captured_at timestamp_ntz, capture_id bigint"
 
@@ -40,7 +42,7 @@ class Store:
         buckets: int | None = None,
     ) -> None:
         self.spark = spark
-        self.buckets = buckets or min(1024, max(8, spark.sparkContext.defaultParallelism))
+        self.buckets = buckets or min(MAX_BUCKETS, max(8, spark.sparkContext.defaultParallelism))
         self.root = str(root).rstrip("/")
         self.demand = self.table(
             "area_demand",

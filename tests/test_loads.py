@@ -159,3 +159,14 @@ def test_writes_give_the_same_tables_when_nothing_may_be_broadcast(
 
     replayed = rows_of(batches.replay_write_log(spark, awkward_dir))
     assert_same_rows(replayed, run_sql(awkward_dir, batches.REPLAY_WRITE_LOG_SQL).to_pylist())
+
+
+def test_only_a_store_for_one_query_is_sized_by_its_input(spark, tmp_path, monkeypatch):
+    (tmp_path / "area_demand.parquet").mkdir()
+    for name in ("area_demand.parquet/part-0", "daily_files.parquet", "unrelated.parquet"):
+        (tmp_path / name).write_bytes(bytes(1000))
+    for bucket_bytes, buckets in ((10_000, 1), (100, 21), (1, 1024)):
+        monkeypatch.setattr(inputs, "BUCKET_BYTES", bucket_bytes)
+        assert inputs.empty_store(spark, str(tmp_path), None).buckets == buckets
+    kept = str(tmp_path / "store")
+    assert inputs.empty_store(spark, str(tmp_path), kept).buckets == Store(spark, kept).buckets
