@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -44,16 +45,23 @@ def test_a_rewrite_leaves_other_partitions_and_earlier_readers_alone(demand):
     assert len(folders & set(demand.folders())) == 2
 
 
-def test_one_machine_lists_many_folders_with_a_task_for_each_core(spark, table, store):
+def test_one_machine_lists_many_folders_with_a_task_for_each_core(spark, table, store, request):
     days = [f"{year}-{month:02d}-01" for year in (2023, 2024, 2025) for month in range(1, 13)]
     store.demand.replace(table("area_demand", [reading(day, 1.0) for day in days]))
     context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "few folders")
+    store.demand.read()
+
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    request.addfinalizer(partial(spark.conf.set, threshold, spark.conf.get(threshold)))
+    spark.conf.set(threshold, len(days) - 1)
     context.setLocalProperty("spark.jobGroup.id", "listing")
     rows = store.demand.read()
     context.setLocalProperty("spark.jobGroup.id", None)
     assert rows.count() == len(days)
 
     tracker = context.statusTracker()
+    assert not tracker.getJobIdsForGroup("few folders")
     (job,) = tracker.getJobIdsForGroup("listing")
     (stage,) = tracker.getJobInfo(job).stageIds
     assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
