@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from random import Random
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from loadcurve.jobs import raw_archive
-from loadcurve.jobs.bookmarks import recent_captures
+from loadcurve.jobs.bookmarks import Bookmark, recent_captures
 from loadcurve.jobs.screening import Screened
 from loadcurve.operators.captures import rows_kept
 from loadcurve.plans import streams
@@ -209,25 +212,95 @@ def test_the_stream_forgets_finished_days_and_still_takes_each_file_once(store,
     assert len(paths) == len(set(paths)) == 15
 
 
-def test_a_running_stream_takes_up_new_day_folders(spark, store, tmp_path):
-    def wait_for(condition) -> None:
-        deadline = time.monotonic() + 300
-        while not condition():
-            assert not running.done() and time.monotonic() < deadline
-            time.sleep(0.2)
+def wait_for(running: Future, condition: Callable[[], bool]) -> None:
+    deadline = time.monotonic() + 300
+    while not condition():
+        assert not running.done() and time.monotonic() < deadline
+        time.sleep(0.2)
+
 
+def test_a_running_stream_takes_up_new_day_folders(spark, store, tmp_path):
     for day in (1, 2, 3):
         land_on(tmp_path, f"2025-04-0{day}", day)
     commits = Path(store.root, "streams", "landing-daily-2025-04", "commits")
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(follow_landing, store, f"{tmp_path}/landing", "daily", "1 second")
         try:
-            wait_for((commits / "0").exists)
+            wait_for(running, (commits / "0").exists)
             draft = land_on(tmp_path / "draft", "2025-04-04", 4).parent
             draft.rename(tmp_path / "landing" / "daily" / draft.name)
-            wait_for((commits / "1").exists)
+            wait_for(running, (commits / "1").exists)
         finally:
             for query in spark.streams.active:
                 query.stop()
     assert running.result() == store.last_status("landing-daily")["exit_code"] != 0
     assert values_of(store.run_log.read(), "series_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_a_stopped_catch_up_closes_no_folder_that_it_has_not_taken(store, tmp_path, monkeypatch):
+    def stopped(query: StreamingQuery, *_: float) -> bool:
+        query.stop()
+        return True
+
+    for day in (1, 2, 3, 4):
+        land_on(tmp_path, f"2025-04-0{day}", day)
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamingQuery, "awaitTermination", stopped)
+        follow_landing(store, f"{tmp_path}/landing", "daily")
+    follow_landing(store, f"{tmp_path}/landing", "daily")
+    assert values_of(store.run_log.read(), "series_id") == [(1,), (2,), (3,), (4,)]
+    mark = Bookmark(store, f"{tmp_path}/landing", "daily", "landing-daily")
+    assert mark.done == {"2025-04-01", "2025-04-02"}
+
+
+def test_a_stream_ends_only_between_micro_batches(spark, store, tmp_path):
+    begun, ended = [], []
+
+    def slowly(_, number: int) -> None:
+        begun.append(number)
+        time.sleep(1.5)
+        ended.append(number)
+
+    for name in "abcdefgh":
+        land(tmp_path, name, b"")
+    files = stream_files(spark, f"{tmp_path}/landing", None, at_once=1)
+    assert run_stream(store, "probe", files, slowly, until=lambda: bool(begun))
+    assert ended == begun and 0 < len(begun) < 8
+
+
+def test_a_bookmark_is_outdated_by_a_new_folder_or_a_change_to_a_closed_one(store, tmp_path):
+    mark = partial(Bookmark, store, f"{tmp_path}/landing", "daily", "probe")
+    closed, _, still_open = (land_on(tmp_path, f"2025-04-0{day}") for day in (1, 2, 3))
+    mark().move()
+
+    before = mark()
+    still_open.with_name("late.csv").touch()
+    assert not before.is_outdated()
+    closed.with_name("late.csv").touch()
+    assert before.is_outdated()
+
+    before = mark()
+    land_on(tmp_path, "2025-04-04")
+    assert before.is_outdated()
+
+
+def test_a_running_stream_closes_finished_days_and_reopens_changed_ones(store, tmp_path):
+    landing, stop = f"{tmp_path}/landing", Event()
+    follow = partial(follow_landing, store, landing, "daily", stop=stop)
+    first, *_ = (land_on(tmp_path, f"2025-04-{day}", day) for day in (29, 30))
+    land_on(tmp_path, "2025-05-01", 1)
+    streams_of = Path(store.root, "streams")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(follow, every="1 second", review_seconds=0)
+        try:
+            wait_for(running, (streams_of / "landing-daily-2025-04/commits/0").exists)
+            late = land_on(tmp_path / "draft", "2025-04-29", 9)
+            new_day = land_on(tmp_path / "draft", "2025-05-02", 2).parent
+            late.rename(first.with_name(late.name))
+            new_day.rename(first.parent.with_name(new_day.name))
+            wait_for(running, (streams_of / "landing-daily-2025-05/commits/0").exists)
+        finally:
+            stop.set()
+    assert running.result() != 0
+    assert values_of(store.run_log.read(), "series_id") == [(1,), (2,), (9,), (29,), (30,)]
+    assert Bookmark(store, landing, "daily", "landing-daily").done == {"2025-04-29", "2025-04-30"}
