@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from loadcurve.functions.frames import salted_join
 from loadcurve.llm.batches import resized, text_or_empty
 from loadcurve.llm.tables import document_key, settle, without
-from loadcurve.llm.warc_reader import BLANK_LINE, RANGE_BYTES, base32_sha1, read_records
+from loadcurve.llm.warc_reader import (
+    BLANK_LINE,
+    RANGE_BYTES,
+    DamagedArchive,
+    base32_sha1,
+    read_records,
+    with_payloads,
+)
 from loadcurve.storage.files import Folder
 from loadcurve.storage.scratch import Workspace
 from loadcurve.storage.task_files import locate
@@ -33,6 +40,7 @@ RESPONSE, REVISIT = "response", "revisit"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
+_COUNT_FILE = "_SUCCESS"
 
 
 def _uri(url: bytes | None) -> str:
@@ -124,7 +132,8 @@ def write_pages(
     ``about:blank``; in any other, all but visible ASCII is percent-encoded. Other columns are
     ignored, and no rows give a folder without archives.
 
-    Only digests are shuffled to find the revisits. The file ``_SUCCESS`` is written last.
+    Only digests are shuffled to find the revisits. The file ``_SUCCESS`` is written last, and holds
+    the number of records.
     """
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
     if target.contains("."):
@@ -149,7 +158,7 @@ def write_pages(
         )
         records = records.withColumnRenamed("doc_id", "page_id")
         count = _write_archives(records, target.full_path(), date)
-    target.publish_text("_SUCCESS", "")
+    target.publish_text(_COUNT_FILE, str(count))
     return count
 
 
@@ -173,3 +182,40 @@ def read_pages(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
         header["warc-refers-to-page-id"].cast("bigint").alias("refers_to"),
         F.when(is_response, F.col("payload").cast("string")).alias("html"),
     )
+
+
+def restore_pages(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Every page that `write_pages` was given, a revisit too: ``page_id``, ``url`` and ``html``.
+
+    Urls are as they were written, and a null html comes back empty. Repeated rows and null ids come
+    back as they were. Raises `DamagedArchive` if the write never finished, if records have been
+    lost or added since, or if a revisit's response is not there.
+
+    Revisits are joined to where their response lies, and each task reads the payloads that it
+    needs. So none is shuffled, and the revisits of one page are shared among many tasks.
+    """
+    source = Folder(spark, folder)
+    if not source.contains(_COUNT_FILE):
+        raise DamagedArchive(f"{folder} was not written to its end")
+    header = F.col("headers")
+    index = read_records(spark, folder, range_bytes).select(
+        header["warc-page-id"].cast("bigint").alias("page_id"),
+        header["warc-target-uri"].alias("url"),
+        F.coalesce(header["warc-refers-to"], header["warc-record-id"]).alias("response"),
+        F.expr(f"if(record_type = '{RESPONSE}', struct(path, offset, length), NULL) AS place"),
+    )
+    with Workspace(spark, "page-index") as workspace:
+        index = settle(index, workspace)
+        responses = index.groupBy("response").agg(F.min("place").alias("place"))
+        pages = salted_join(index.drop("place"), responses, ["response"], salt_by="page_id")
+        pages = settle(pages.select("page_id", "url", "place.*"))
+
+    records, placed, size = pages.agg(F.count("*"), F.count("path"), F.sum("length")).first()
+    if (written := int(source.read_text(_COUNT_FILE))) != records:
+        raise DamagedArchive(f"{folder} has {records} records, but {written} were written")
+    if placed < records:
+        raise DamagedArchive(f"{folder} lacks the responses of {records - placed} revisits")
+
+    tasks = max(spark.sparkContext.defaultParallelism, (size or 0) // RANGE_BYTES)
+    pages = with_payloads(pages.repartitionByRange(tasks, "path", "offset", "page_id", "url"))
+    return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))

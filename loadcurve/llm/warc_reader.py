@@ -20,11 +20,14 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadcurve.llm.batches import BATCH_BYTES, arrow_schema
 from loadcurve.storage.task_files import locate
@@ -208,3 +211,43 @@ def read_records(
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(read, _RECORDS)
+
+
+def _payloads_at(places: Iterable[tuple[str, int]]) -> Iterator[bytes]:
+    """The payload at each path and offset. A run of equal places is read once."""
+    for path, of_file in groupby(places, itemgetter(0)):
+        system, name = locate(path)
+        with io.BufferedReader(system.open_input_file(name), _CHUNK_BYTES) as file:
+            for offset, repeats in groupby(of_file, itemgetter(1)):
+                try:
+                    payload = _as_row(path, _member_at(file, offset))["payload"]
+                except DamagedArchive as error:
+                    raise DamagedArchive(f"{path}: {error}") from error
+                yield from (payload for _ in repeats)
+
+
+def with_payloads(places: DataFrame) -> DataFrame:
+    """Set ``payload`` to that of the record at each row's ``path`` and ``offset``.
+
+    These are as `read_records` gave them, so a table of its small columns is an index by which
+    chosen records are read without the others. The payload is null where either is null, and a
+    place at which no sound record starts fails the job. Every row is kept with its other columns,
+    in the partition where it is.
+    """
+    places = places.drop("payload")
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            wanted = list(zip(batch["path"].to_pylist(), batch["offset"].to_pylist()))
+            found = _payloads_at(place for place in wanted if None not in place)
+            payloads, held = [], 0
+            for end, place in enumerate(wanted, 1):
+                payloads.append(None if None in place else next(found))
+                held += len(payloads[-1] or b"")
+                if held >= BATCH_BYTES or end == len(wanted):
+                    rows = batch.slice(end - len(payloads), len(payloads))
+                    yield rows.append_column("payload", pa.array(payloads, pa.binary()))
+                    payloads, held = [], 0
+
+    schema = StructType([*places.schema]).add("payload", "binary")
+    return places.sortWithinPartitions("path", "offset").mapInArrow(fetch, schema)

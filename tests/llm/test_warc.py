@@ -14,8 +14,8 @@ from itertools import accumulate
 import pytest
 from pyspark.errors import PythonException
 
-from loadcurve.llm.warc import read_pages, write_pages
-from loadcurve.llm.warc_reader import DamagedArchive, _member_at, read_records
+from loadcurve.llm.warc import read_pages, restore_pages, write_pages
+from loadcurve.llm.warc_reader import DamagedArchive, _member_at, read_records, with_payloads
 from tests.llm.corpus import odd_documents, prose, tally
 
 PAGES = "page_id bigint, url string, html string"
@@ -134,6 +134,43 @@ def test_an_archive_that_is_gzipped_as_a_whole_is_refused_before_it_is_inflated(
     assert file.tell() < 2 * len(record)
 
 
+def test_restoring_gives_every_page_its_html_back(spark, tmp_path):
+    pages = [*odd_documents(), *((n, "same é") for n in (9, 8, 8, None, *range(20, 300)))]
+    pages += [(8, "another text"), (None, "no id"), (None, "no id")]
+    pages += [(n, "0 " * 2_500_000) for n in (4, 5)]
+    rows = [(page_id, f"http://example.com/{page_id}", html) for page_id, html in pages]
+    folder = str(tmp_path / "crawl é 100%")
+    write_pages(as_pages(spark, rows), folder)
+
+    restored = restore_pages(spark, folder).selectExpr("*", "spark_partition_id()").collect()
+    assert Counter(row[:3] for row in restored) == Counter((*row[:2], row[2] or "") for row in rows)
+    assert len({row[3] for row in restored if row.html == "same é"}) > 1
+
+
+def test_an_incomplete_folder_is_not_restored(spark, tmp_path):
+    record = b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Refers-To: <gone>\r\nContent-Length: 0"
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(record + b"\r\n" * 4))
+    with pytest.raises(DamagedArchive, match="not written to its end"):
+        restore_pages(spark, str(tmp_path))
+    for count, fault in {"2": "1 records, but 2 were", "1": "responses of 1 revisits"}.items():
+        (tmp_path / "_SUCCESS").write_text(count)
+        with pytest.raises(DamagedArchive, match=fault):
+            restore_pages(spark, str(tmp_path))
+
+
+def test_chosen_records_are_read_by_their_place_alone(spark, tmp_path):
+    large, path = b"x" * 1_500_000, str(tmp_path / "a.warc.gz")
+    (tmp_path / "a.warc.gz").write_bytes(b"junk" + member(large) + member(b"last"))
+    rows = [(path, 4, n, large) for n in range(3)] + [(path, 4 + len(member(large)), 3, b"last")]
+    rows += [(None, 4, 4, None), (path, None, 5, None)]
+    schema = "path string, offset bigint, n int, payload string"
+    places = spark.createDataFrame([(*row[:3], "clash") for row in rows], schema).coalesce(1)
+    assert tally(with_payloads(places)) == Counter(rows)
+    with pytest.raises(PythonException, match=r"a\.warc\.gz: .* at byte 0"):
+        with_payloads(places.selectExpr("path", "0L AS offset")).collect()
+
+
 def test_no_pages(spark, tmp_path):
     assert write_pages(as_pages(spark, []), f"{tmp_path}/a") == 0
     assert read_pages(spark, f"{tmp_path}/a").collect() == []
+    assert restore_pages(spark, f"{tmp_path}/a").collect() == []
