@@ -133,6 +133,8 @@ def follow_weather_pairs(
         )
         new_hours = broadcast_if_small(temperatures(batch.where(is_weather)), hour_count)
         known_hours = temperatures(on_days(hours.read(month=_months(dates), bucket=areas), dates))
+        # Weather compresses so well that Spark, going by file sizes, would broadcast millions.
+        known_hours = broadcast_if_small(known_hours, known_hours.count())
         arrived = pairs.conform(with_hour(batch.where(~is_weather)))
         corrected = broadcast_if_small(arrived.select("series_id", "ts"), reading_count)
 

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadcurve.functions import frames
 from loadcurve.plans import inputs, streams
 from loadcurve.plans.catalog import sql_statements
 from loadcurve.plans.defaults import REPORT_DATE
@@ -96,6 +97,29 @@ def test_a_reading_waits_for_its_weather_and_other_days_stay_as_they_are(spark,
     assert second == [(1, True, 4), (2, True, None)]
 
 
+def test_more_hours_than_the_row_limit_are_not_broadcast_however_small_their_files(
+    spark, tmp_path, monkeypatch, capsys
+):
+    write = Table._write
+
+    def explained(table: Table, rows):
+        if table.path.endswith("weather_pairs"):
+            rows.explain()
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", explained)
+    monkeypatch.setattr(frames, "BROADCAST_ROW_LIMIT", 10)
+    data_dir = write_tables(
+        tmp_path,
+        area_demand=[reading("2026-04-01 05:30", 1.0)],
+        weather_hourly=[weather_hour(f"2026-04-01 {n:02}:00", float(n)) for n in range(24)],
+    )
+    pairs = streams.stream_late_weather_pairs(spark, data_dir, str(tmp_path / "store"))
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert values_of(pairs, "has_weather", "temperature_c") == [(True, 5)]
+
+
 def test_a_correction_lowers_the_peak_of_its_day_only(spark, tmp_path):
     def after(*arrivals: dict) -> list[tuple]:
         data_dir = write_tables(tmp_path, area_demand=list(arrivals))
