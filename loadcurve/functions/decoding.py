@@ -7,15 +7,33 @@ whole job on one bad byte, where only that file should be refused.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 CP932 = "cp932"
 
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(files: DataFrame) -> DataFrame:
+    """Have ``files`` reach Python `BATCH_BYTES` at a time, unless their session sets its own size.
+
+    Spark's default is 64 MB, and every worker holds several copies of its batch. The size can only
+    be given to the session, where it stays for the lazy result.
+    """
+    settings = files.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return files
+
 
 def decode_strictly(content: Column, encoding: str) -> Column:
-    """The text of ``content``; null if it is null or any byte does not decode."""
+    """The text of ``content``; null if it is null or any byte does not decode.
+
+    Where ``content`` is a whole file, take its rows `in_small_batches`.
+    """
 
     @F.arrow_udf(StringType())
     def decode(files: pa.Array) -> pa.Array:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.decoding import CP932, decode_strictly, in_small_batches
 from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.text import split_lines
@@ -34,9 +34,8 @@ def profile_files(captures: DataFrame) -> DataFrame:
         CP932: decode_strictly(content, CP932),
         "shift_jis": decode_strictly(content, "shift_jis"),
     }
-    files = compute_once(
-        captures.where(content.isNotNull()), raw=F.decode(content, _BYTEWISE), **texts
-    )
+    files = in_small_batches(captures).where(content.isNotNull())
+    files = compute_once(files, raw=F.decode(content, _BYTEWISE), **texts)
     files = compute_once(files, preview=_top_lines(F.coalesce(*texts), PREVIEW_LINES))
 
     def fields_in(line_no: int) -> Column:
@@ -67,7 +66,7 @@ def layout_drift(captures: DataFrame) -> DataFrame:
     """
     top = _top_lines(F.decode("content", _BYTEWISE), HEADER_LINE)
     header_bytes = F.encode(F.get(top, HEADER_LINE - 1), _BYTEWISE)
-    headers = captures.withColumns(
+    headers = in_small_batches(captures).withColumns(
         {"available": F.col("content").isNotNull(), "header": decode_strictly(header_bytes, CP932)}
     )
     layouts = (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.decoding import CP932, decode_strictly, in_small_batches
 from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import all_of, first_case
 from loadcurve.functions.text import (
@@ -76,7 +76,7 @@ def with_header(captures: DataFrame) -> DataFrame:
     text = decode_strictly(F.when(_was_served(), F.col("content")), CP932)
     top = F.transform(F.slice("lines", 1, LAST_HEADER_LINE), split_cells)
     position = F.array_position(F.transform(top, is_header), True).cast("int")
-    files = compute_once(captures, lines=split_lines(text))
+    files = compute_once(in_small_batches(captures), lines=split_lines(text))
     files = compute_once(files, header_line=F.nullifzero(position))
     line_no = F.col("header_line")
     return compute_once(

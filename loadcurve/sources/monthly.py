@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadcurve.functions.decoding import CP932, decode_strictly
+from loadcurve.functions.decoding import CP932, decode_strictly, in_small_batches
 from loadcurve.functions.frames import compute_once
 from loadcurve.functions.logic import all_of, first_case, is_true
 from loadcurve.functions.text import (
@@ -85,7 +85,8 @@ def _with_periods(captures: DataFrame, optional: Mapping[str, str]) -> DataFrame
         )
 
     header_line = F.coalesce(F.get("lines", HEADER_LINE - 1), F.lit(""))
-    files = compute_once(captures, lines=split_lines(decode_strictly(F.col("content"), CP932)))
+    text = decode_strictly(F.col("content"), CP932)
+    files = compute_once(in_small_batches(captures), lines=split_lines(text))
     files = compute_once(files, header=trimmed_cells(header_line))
     files = compute_once(
         files,
