@@ -15,6 +15,7 @@ from tests.support import rows_of, write_tables
 QUERIES = all_queries()
 READERS = [
     "curtailment_share",
+    "load_supply_mix",
 ]
 
 
