@@ -16,6 +16,7 @@ QUERIES = all_queries()
 READERS = [
     "curtailment_share",
     "load_supply_mix",
+    "reload_from_raw_archive",
 ]
 
 
