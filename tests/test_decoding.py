@@ -17,6 +17,7 @@ READERS = [
     "curtailment_share",
     "load_supply_mix",
     "reload_from_raw_archive",
+    "monthly_correction_diff",
 ]
 
 
