@@ -18,6 +18,7 @@ READERS = [
     "load_supply_mix",
     "reload_from_raw_archive",
     "monthly_correction_diff",
+    "load_monthly_files",
 ]
 
 
