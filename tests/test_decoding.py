@@ -19,6 +19,7 @@ READERS = [
     "reload_from_raw_archive",
     "monthly_correction_diff",
     "load_monthly_files",
+    "backfill_monthly_archive",
 ]
 
 
