@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 # At a few fixed-width key columns per row, this many rows make a hash table of some 50 MB.
 BROADCAST_ROW_LIMIT = 500_000
+# A task that sorts this many narrow rows, and then groups them finely, holds some 200 MB.
+TASK_ROWS = 500_000
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -47,6 +50,17 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def divide_if_large(rows: DataFrame, at_most: int, *key: str) -> DataFrame:
+    """Shuffle by ``key`` into a task per `TASK_ROWS`, if ``at_most`` rows need more than the cores.
+
+    Left alone, Spark sizes tasks by compressed bytes, of which a sort or a hash table takes a
+    multiple, and never makes more of them than the session has shuffle partitions.
+    """
+    tasks = math.ceil(at_most / TASK_ROWS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *key) if tasks > cores else rows
+
+
 def broadcast_if_small(keys: DataFrame, at_most: int) -> DataFrame:
     """Broadcast ``keys`` if its counted bound of ``at_most`` rows allows, else have it shuffled."""
     return keys.hint("broadcast" if at_most <= BROADCAST_ROW_LIMIT else "merge")

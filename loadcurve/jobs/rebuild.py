@@ -18,7 +18,8 @@ _REPORT = (
 
 def write_temperature_report(store: Store) -> DataFrame:
     """Correlate the stored demand and weather by hour of day, and keep the result in the store."""
-    readings = current_readings(store.demand_rows())
+    demand = store.demand_rows()
+    readings = current_readings(demand, at_most=demand.count())
     report = store.table("temperature_report", _REPORT, sort_by=["series_id", "hour_of_day"])
     report.replace(correlate_by_hour(readings, store.weather_rows(), HOURLY_MEANS))
     return report.read()

@@ -44,9 +44,10 @@ def _split(
 ) -> tuple[DataFrame, DataFrame]:
     """Training and test pairs. Splitting before pairing lets each side scan only its own days."""
     train, test = F.to_date("ts") < cutoff, F.to_date("ts") >= cutoff
+    rows = demand.count()
     return (
-        pair(current_readings(demand, train), weather.where(train)),
-        pair(current_readings(demand, test), weather.where(test)),
+        pair(current_readings(demand, train, at_most=rows), weather.where(train)),
+        pair(current_readings(demand, test, at_most=rows), weather.where(test)),
     )
 
 

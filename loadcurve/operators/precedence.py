@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadcurve.functions.frames import keep_first
+from loadcurve.functions.frames import divide_if_large, keep_first
 from loadcurve.functions.times import month_start, on_days, period_bounds
 from loadcurve.schemas import MONTHLY
 
@@ -26,18 +26,23 @@ def _in_time_order() -> WindowSpec:
     return Window.partitionBy("series_id", "month").orderBy("day", "ts", F.col("source") == MONTHLY)
 
 
-def current_readings(demand: DataFrame, times: Column | None = None) -> DataFrame:
+def current_readings(demand: DataFrame, times: Column | None = None, at_most: int = 0) -> DataFrame:
     """One reading per series and half-hour: the whole monthly row, else the daily one.
 
     ``times`` is a condition on ``ts``. Given here, it reaches the scan; applied later, it does not.
 
+    ``at_most`` is a counted bound on the rows of ``demand``. With it, a large table is shuffled
+    into tasks of a fixed size, so that neither the sort nor later groups in place grow with it.
+
     The result has the added columns ``month`` and ``day``, and is partitioned by series and month.
     That unit is too small for any series to skew, yet large enough for later partial aggregates to
-    shrink, however many partitions there are. A table bucketed by series is not shuffled at all.
+    shrink, however many partitions there are. A table bucketed by series needs no bound, and is
+    then not shuffled at all.
     """
     superseded = F.lead("ts").over(_in_time_order()).eqNullSafe(F.col("ts"))
+    rows = _with_calendar(demand if times is None else demand.where(times))
     return (
-        _with_calendar(demand if times is None else demand.where(times))
+        divide_if_large(rows, at_most, "series_id", "month")
         .withColumn("superseded", superseded)
         .where(~F.col("superseded"))
         .drop("superseded")

@@ -80,7 +80,8 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_readings(demand(spark, data_dir))
+    rows = demand(spark, data_dir)
+    return current_readings(rows, at_most=rows.count())
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ def _r_by_hour(readings: DataFrame, weather: DataFrame, grain: str) -> DataFrame
 
 def corr_by_hour_on_the_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation within each hour of day, from the :00 readings only."""
-    readings = current_readings(inputs.demand(spark, data_dir), F.minute("ts") == 0)
+    demand = inputs.demand(spark, data_dir)
+    readings = current_readings(demand, F.minute("ts") == 0, at_most=demand.count())
     return _r_by_hour(readings, inputs.weather(spark, data_dir), ON_THE_HOUR)
 
 
