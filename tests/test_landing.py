@@ -22,6 +22,7 @@ from loadcurve.operators.captures import rows_kept
 from loadcurve.plans import streams
 from loadcurve.sources.landing import all_but, stream_files
 from loadcurve.storage.files import Folder
+from loadcurve.storage.store import Store
 from loadcurve.streaming.landing import follow_landing
 from loadcurve.streaming.runner import files_of_batch, run_stream
 from tests import brute_force
@@ -304,3 +305,27 @@ def test_a_running_stream_closes_finished_days_and_reopens_changed_ones(store, t
     assert running.result() != 0
     assert values_of(store.run_log.read(), "series_id") == [(1,), (2,), (9,), (29,), (30,)]
     assert Bookmark(store, landing, "daily", "landing-daily").done == {"2025-04-29", "2025-04-30"}
+
+
+def test_many_files_take_few_tasks_and_the_large_ones_are_dealt_out(spark, tmp_path, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    listing_tasks, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", {}
+    for n in range(100 * cores):
+        land(tmp_path, f"daily/{n}.csv", b"x")
+    for n in range(30):
+        land(tmp_path, f"monthly/{n}.csv", b"x" * 1000)
+
+    def look(_, files, only_new) -> list[int]:
+        large = files.where("feed = 'monthly'").selectExpr("input_file_name()")
+        seen["listing_tasks"] = int(session.conf.get(listing_tasks))
+        seen["rows"], seen["parts"] = files.count(), len(files.inputFiles())
+        seen["parts_with_large_files"] = len(set(large.collect()))
+        return []
+
+    monkeypatch.setattr("loadcurve.streaming.landing._load_files", look)
+    follow_landing(Store(session, str(tmp_path / "store")), str(tmp_path / "landing"))
+    assert seen["rows"] == 100 * cores + 30
+    assert seen["listing_tasks"] == cores and session.conf.get(listing_tasks, None) is None
+    # The names of empty files are kept in a part of their own.
+    assert seen["parts"] <= cores + 1
+    assert seen["parts_with_large_files"] >= min(cores, 3)
