@@ -20,6 +20,7 @@ READERS = [
     "monthly_correction_diff",
     "load_monthly_files",
     "backfill_monthly_archive",
+    "load_daily_captures",
 ]
 
 
