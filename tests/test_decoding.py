@@ -21,6 +21,7 @@ READERS = [
     "load_monthly_files",
     "backfill_monthly_archive",
     "load_daily_captures",
+    "read_daily_demand",
 ]
 
 
