@@ -22,6 +22,7 @@ READERS = [
     "backfill_monthly_archive",
     "load_daily_captures",
     "read_daily_demand",
+    "resolve_unit_columns",
 ]
 
 
