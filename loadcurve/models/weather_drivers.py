@@ -31,6 +31,8 @@ def _valid_in_each_hour(weather: DataFrame) -> DataFrame:
     """For each area and hour with a temperature, the ``conditions`` of the hour from ``ts`` on."""
     at_start = weather.select("area_id", "ts", "temperature_c", *INSTANTANEOUS)
     during = weather.selectExpr("area_id", "ts - INTERVAL 1 HOUR AS ts", *ACCUMULATED)
+    # Both sides have as many rows, but by its file size Spark would give one whole to every task.
+    during = during.hint("merge")
     hours = at_start.where(F.isnotnull("temperature_c")).join(during, ["area_id", "ts"], "left")
     return hours.withColumn("conditions", F.struct("temperature_c", *INSTANTANEOUS, *ACCUMULATED))
 
