@@ -23,6 +23,7 @@ READERS = [
     "load_daily_captures",
     "read_daily_demand",
     "resolve_unit_columns",
+    "convert_and_bound_daily",
 ]
 
 
