@@ -24,6 +24,7 @@ READERS = [
     "read_daily_demand",
     "resolve_unit_columns",
     "convert_and_bound_daily",
+    "gate_daily_captures",
 ]
 
 
