@@ -83,5 +83,7 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        # A local rename into a missing folder becomes a copy, which a reader can find half done.
+        self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
