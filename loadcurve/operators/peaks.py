@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcurve.functions.frames import divide_if_large
 from loadcurve.functions.logic import first_case
 from loadcurve.functions.stats import percent, round_half_away
 from loadcurve.functions.times import SATURDAY, SUNDAY, day_of_week, is_holiday
@@ -79,16 +80,21 @@ def peak_timing_by_day_type(readings: DataFrame, holidays: Collection[dt.date])
     )
 
 
-def area_coincident_peaks(readings: DataFrame) -> DataFrame:
+def area_coincident_peaks(readings: DataFrame, at_most: int = 0) -> DataFrame:
     """Each area's daily peak of combined demand, against the sum of its series' own peaks.
 
-    A series' own peak travels on one of its readings, so a single partial aggregation by area
-    and half-hour yields both sums, however many series an area has.
+    A series' own peak travels on one of its readings, so a single shuffle by area and day yields
+    both sums. A task holds only the sums per half-hour, however many series an area has.
+
+    ``at_most`` is a counted bound on the ``readings``. With it, that shuffle makes tasks of a fixed
+    size.
     """
     by_size = Window.partitionBy(*SERIES_DAY, "area_id").orderBy(F.desc("demand_mw"), "ts")
     own_peak = F.when(F.row_number().over(by_size) == 1, F.col("demand_mw"))
     loads = (
         readings.withColumn("own_peak_mw", own_peak)
+        .repartition("area_id", "day")
+        .transform(divide_if_large, at_most, "area_id", "day")
         .groupBy("area_id", "day", "ts")
         .agg(
             F.sum("demand_mw").alias("peak_mw"),

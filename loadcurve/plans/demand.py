@@ -213,7 +213,7 @@ GROUP BY ALL
 
 def area_coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's daily peak of combined demand, and how closely its series peak together."""
-    return peaks.area_coincident_peaks(inputs.readings(spark, data_dir))
+    return peaks.area_coincident_peaks(*inputs.counted_readings(spark, data_dir))
 
 
 AREA_COINCIDENT_PEAKS_SQL = f"""WITH {READINGS_SQL},

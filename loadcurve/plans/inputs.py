@@ -79,9 +79,15 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "demand_series")
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def counted_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The current readings, and a bound on their number by which to size later shuffles."""
     rows = demand(spark, data_dir)
-    return current_readings(rows, at_most=rows.count())
+    at_most = rows.count()
+    return current_readings(rows, at_most=at_most), at_most
+
+
+def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counted_readings(spark, data_dir)[0]
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
